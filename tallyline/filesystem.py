@@ -35,6 +35,11 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def first_name(spark: SparkSession, folder: str) -> str | None:
+    """The first data file or subfolder in a folder. Spark names files after their job, so a rewrite changes it."""
+    return next((name for name in names_in(spark, folder) if not name.startswith(("_", "."))), None)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
     system, location = _locate(spark, path)

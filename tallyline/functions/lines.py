@@ -1,4 +1,4 @@
-"""What kind of order line a row is. None of these predicates is ever null."""
+"""What kind of order line a row is, and which order it belongs to. The predicates are never null."""
 
 from __future__ import annotations
 
@@ -51,3 +51,14 @@ def is_aged() -> Column:
 def is_fba() -> Column:
     """The line shipped from a warehouse run by amazon."""
     return F.coalesce(F.contains("warehouse", F.lit(FBA_MARK)), F.lit(False))
+
+
+def kind_counts() -> list[Column]:
+    """The aggregates ``sale_lines``, ``refund_lines`` and ``resend_lines``."""
+    kinds = {"sale": is_sale(), "refund": is_refund(), "resend": is_resend()}
+    return [F.count_if(rows).alias(f"{kind}_lines") for kind, rows in kinds.items()]
+
+
+def order_identity() -> Column:
+    """A text that names the line's order across platforms, or null if the line has no order code."""
+    return F.when(is_filled("order_code"), F.concat_ws(":", "order_code", "platform", F.length("platform")))

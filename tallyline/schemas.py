@@ -38,6 +38,12 @@ CREDITED_COLUMNS = (*ENRICHED_COLUMNS, "salesperson")
 STATEMENT_COLUMNS = (*CREDITED_COLUMNS, "product_title")
 PRIOR_STATEMENT_COLUMNS = (*ORDER_COLUMNS, "developed_flag", "salesperson")
 
+# A store is an account on one platform. The same account name may recur on another.
+STORE = ["platform", "account"]
+
+# An item is one product within one order. A refund or resend repeats the item of its sale.
+ITEM_KEY = ["platform", "order_code", "sku"]
+
 # The names under which other systems know the statement's columns. The rest keep their own.
 PUBLISHED_NAMES = {
     "order_type": "orderType",

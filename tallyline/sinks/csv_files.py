@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 
+from tallyline import filesystem
 from tallyline.sources.csv_files import DIALECT, LINE_END, read_written_csv
 
 # Spreadsheets recognise UTF-8 by this mark. As the start of the first column name it opens every file.
@@ -40,8 +41,13 @@ def write_report(report: DataFrame, path: str, order: Sequence[Column | str]) ->
     return read_written_csv(report.sparkSession, path, report.schema)
 
 
-def write_report_per(reports: DataFrame, path: str, key: str, order: Sequence[str]) -> None:
-    """Write one single-file report per value of ``key``, leaving the reports of other values as they are."""
-    reports = reports.select(*(name for name in reports.columns if name != key), key)
-    arranged = reports.repartition(key).sortWithinPartitions(key, *order)
+def write_report_per(reports: DataFrame, path: str, key: str, values: Sequence[object], order: Sequence[str]) -> None:
+    """Replace the single-file report ``<path>/<key>=<value>`` for each of the values, and leave all others."""
+    spark, content = reports.sparkSession, reports.drop(key)
+    folders = (f"{path}/{key}={value}" for value in values)
+    old_files = {folder: filesystem.first_name(spark, folder) for folder in folders}
+    arranged = reports.select(*content.columns, key).repartition(key).sortWithinPartitions(key, *order)
     _writer(arranged).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).partitionBy(key).csv(path)
+    for folder, old_file in old_files.items():
+        if filesystem.first_name(spark, folder) == old_file:
+            write_report(content.limit(0), folder, order)

@@ -26,11 +26,10 @@ def refresh_file_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder}/table={name}"
-    old_file = next(filesystem.names_in(spark, path), None)
+    old_file = filesystem.first_name(spark, path)
     writer = rows.withColumn("table", F.lit(name)).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, "overwrite", "table")
-    untouched = filesystem.exists(spark, f"{path}/{old_file}") if old_file else not filesystem.exists(spark, path)
-    if untouched:
+    if filesystem.first_name(spark, path) == old_file:
         # Without rows there was no partition to swap in.
         rows.limit(0).write.parquet(path, "overwrite")
     return spark.read.schema(rows.schema).parquet(path)

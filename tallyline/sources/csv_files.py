@@ -22,6 +22,6 @@ READ_OPTIONS = {**DIALECT, "multiLine": "true", "nullValue": "\uffff"}
 LINE_END = "\n"
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back files that this library wrote, value for value. A damaged record is an error."""
     return spark.read.schema(schema).options(**READ_OPTIONS, lineSep=LINE_END, mode="FAILFAST").csv(path)

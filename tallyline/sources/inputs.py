@@ -55,10 +55,7 @@ class ParquetFolder:
     def _columns(self, spark: SparkSession, table: str) -> list[str]:
         """The stored column names. One footer tells them, unless the table is partitioned into subfolders."""
         path = self.path(table)
-        file = path
-        if not filesystem.is_file(spark, path):
-            visible = (name for name in filesystem.names_in(spark, path) if not name.startswith(("_", ".")))
-            file = f"{path}/{next(visible, '')}"
+        file = path if filesystem.is_file(spark, path) else f"{path}/{filesystem.first_name(spark, path) or ''}"
         if filesystem.is_file(spark, file):
             return filesystem.parquet_columns(spark, file)
         return spark.read.parquet(path).columns
