@@ -13,7 +13,7 @@ from tallyline.plans.ledger import Ledger
 from tallyline.schemas import ORDER_COLUMNS
 from tallyline.session import run_together
 from tallyline.settings import DEFAULTS, Settings
-from tallyline.sinks.incremental import IncrementalTable
+from tallyline.sinks.incremental import IncrementalTable, delivery_label
 from tallyline.sinks.tables import replace_table
 from tallyline.sources.inputs import Source
 from tallyline.vocabulary import CURRENT, PRIOR
@@ -54,7 +54,7 @@ def merge_into_history(root: str, delivery: str, lines: DataFrame) -> Incrementa
     history = IncrementalTable(lines.sparkSession, root, delivered.schema, partition_by="pay_month")
     run_together(
         lines.sparkSession,
-        lambda: replace_table(lines.filter(~identifiable), f"{root}/quarantine/delivery={delivery}"),
+        lambda: replace_table(lines.filter(~identifiable), f"{root}/quarantine/{delivery_label(delivery)}"),
         lambda: history.merge(delivery, delivered, _replace_versions),
     )
     return history

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,12 +40,10 @@ def statement_reassignment(spark: SparkSession, source: Source, settings: Settin
     credited = normalise_salesperson(credited).withColumn("shard", _shard())
     root = f"{output_folder(spark, settings)}/credited_lines/{settings.run_date}"
     table = IncrementalTable(spark, root, credited.schema, partition_by="shard")
-    table.update(f"owners-{old_month}", lambda stored: credited)
+    table.merge(f"owners-{old_month}", credited, DataFrame.unionByName)
 
     changed = materialize(changed_accounts(old_owners, new_owners).withColumn("shard", _shard()))
-    table.update(
-        f"owners-{new_month}", lambda stored: reassign(table.partitions_of(stored, changed), changed, new_owners)
-    )
+    table.merge(f"owners-{new_month}", changed, partial(reassign, owners=new_owners))
     affected = lookup(table.read().filter(F.col("shard") >= 0), changed.select(*STORE), STORE, "semi")
     return as_doubles(_credit_changes(affected, old_owners))
 

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_label, pay_date
 from tallyline.functions.measures import as_doubles, totals
 from tallyline.plans.ledger import Ledger
+from tallyline.schemas import MONEY_SUM
 from tallyline.settings import DEFAULTS, Settings
-from tallyline.sinks.incremental import IncrementalTable, adding_on, widen_sums
+from tallyline.sinks.incremental import IncrementalTable, adding_on
 from tallyline.sources.inputs import Source
 from tallyline.vocabulary import CURRENT, PRIOR
 from tallyline.workspace import output_folder
 
 KEYS = ("pay_date", "platform", "salesperson")
+SCHEMA = f"""
+    pay_date date, platform string, salesperson string, line_count bigint,
+    revenue {MONEY_SUM}, profit {MONEY_SUM}, deliveries int, pay_month string
+"""
 
 
 def daily_totals_merge(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,9 +36,8 @@ def daily_totals_merge(spark: SparkSession, source: Source, settings: Settings =
 
 def add_to_daily_totals(root: str, delivery: str, lines: DataFrame, ledger: Ledger) -> IncrementalTable:
     """Credit net lines to the ledger's owners and add them to the totals at ``root``. Late lines add to old days."""
-    sums = widen_sums(daily_sums(lines, ledger))
-    sums = sums.withColumns({"deliveries": F.lit(1), "pay_month": month_label("pay_date")})
-    table = IncrementalTable(ledger.spark, root, sums.schema, partition_by="pay_month")
+    sums = daily_sums(lines, ledger).withColumns({"deliveries": F.lit(1), "pay_month": month_label("pay_date")})
+    table = IncrementalTable(ledger.spark, root, SCHEMA, partition_by="pay_month")
     table.merge(delivery, sums, adding_on([*KEYS, "pay_month"]))
     return table
 

@@ -13,7 +13,7 @@ from tallyline.functions.lines import is_sale
 from tallyline.operators import attribution, catalogue, cleaning, enrichment, owners, rule_lists
 from tallyline.operators.joins import salt_together
 from tallyline.settings import Settings
-from tallyline.sources.inputs import Frames, Source, read_table
+from tallyline.sources.inputs import Source, read_table
 from tallyline.vocabulary import AMAZON_SHEET, CURRENT, PRIOR
 
 # Which rule lists a view consults. A job names only those that bear on its result, and reads no others.
@@ -45,11 +45,6 @@ class Ledger:
         for name in schemas.input_columns(self.settings):
             self.table(name)
 
-    def for_delivery(self, orders: DataFrame) -> Ledger:
-        """The same ledger with one delivery of raw rows in place of this month's orders."""
-        source = Frames({**self._tables, schemas.ORDER_TABLES[CURRENT]: orders}, otherwise=self.source)
-        return Ledger(orders.sparkSession, source, self.settings)
-
     def raw(self, *periods: str) -> DataFrame:
         """The order rows exactly as delivered, labelled with their ``period``."""
         labelled = (

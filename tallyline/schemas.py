@@ -38,6 +38,16 @@ CREDITED_COLUMNS = (*ENRICHED_COLUMNS, "salesperson")
 STATEMENT_COLUMNS = (*CREDITED_COLUMNS, "product_title")
 PRIOR_STATEMENT_COLUMNS = (*ORDER_COLUMNS, "developed_flag", "salesperson")
 
+# The columns of typed lines that are not text.
+COLUMN_TYPES = {
+    "revenue": MONEY,
+    "profit": MONEY,
+    "quantity": "int",
+    "unit_cost": MONEY,
+    "paid_at": "timestamp_ntz",
+    "stock_value": "decimal(29,4)",
+}
+
 # A store is an account on one platform. The same account name may recur on another.
 STORE = ["platform", "account"]
 
@@ -81,3 +91,8 @@ def input_columns(settings: Settings) -> dict[str, tuple[str, ...]]:
 def text_schema(columns: Iterable[str]) -> StructType:
     """A schema of nullable text columns."""
     return StructType([StructField(name, StringType()) for name in columns])
+
+
+def line_schema(columns: Iterable[str]) -> StructType:
+    """The schema of typed lines with the given columns."""
+    return StructType.fromDDL(", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in columns))

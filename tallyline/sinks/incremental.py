@@ -7,10 +7,13 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import StructType
 
 from tallyline import filesystem
-from tallyline.schemas import MONEY_SUM
+from tallyline.sinks.tables import no_rows, read_stored
+
+# Given the stored rows of some partitions and a delivery, returns those partitions' whole new content.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _MARKER = "delivery="
 
@@ -20,12 +23,14 @@ class IncrementalTable:
 
     Overwriting several partitions is not atomic, so an update is written in full to a staging folder
     first, then copied over its partitions, and then recorded. A run that stops before the staged update
-    is complete has changed nothing; after that, the next run repeats the copy. One writer at a time.
+    is complete has changed nothing; after that, the next run repeats the copy.
+
+    There must be one writer at a time, and partition values must be numbers, dates or plain words.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, partition_by: str | None = None):
         self.spark = spark
-        self.schema = schema.toNullable()
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.partition_by = partition_by
         self.path = f"{root}/rows"
         self._applied = f"{root}/applied"
@@ -34,90 +39,83 @@ class IncrementalTable:
     def read(self) -> DataFrame:
         """The stored rows."""
         if not self._is_loaded():
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
-        return self._read(self.path)
+            return no_rows(self.spark, self.schema)
+        return read_stored(self.spark, self.path, self.schema)
 
     def deliveries(self) -> set[str]:
         """The names of the deliveries that the table holds."""
         return set(self._marked_in(self._applied))
 
-    def merge(self, delivery: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, delivery: str, rows: DataFrame, combine: Combine) -> None:
         """Replace the partitions in which ``rows`` fall with ``combine(their stored rows, rows)``.
 
-        A first delivery is stored as it is. One that the table already holds changes nothing.
+        Other partitions are not even opened. A delivery that the table already holds changes nothing.
         """
-        self.update(delivery, lambda stored: combine(self.partitions_of(stored, rows), rows), first_load=rows)
-
-    def update(
-        self, delivery: str, change: Callable[[DataFrame], DataFrame], first_load: DataFrame | None = None
-    ) -> None:
-        """Apply ``change(stored rows)``, which returns the whole new content of each partition that it alters."""
-        self._finish_stopped_update()
-        if filesystem.exists(self.spark, self._marker(self._applied, delivery)):
+        self._finish_stopped_merge()
+        if self._holds(delivery):
             return
         if not self._is_loaded():
-            self._publish(delivery, change(self.read()) if first_load is None else first_load, "static")
+            # There is nothing to lose yet, so the first delivery needs no staging.
+            self._write(combine(self.read(), rows), self.path, "static")
+            self._mark(self._applied, delivery)
             return
+
+        stored, touched = self.read(), []
+        if self.partition_by:
+            # One value per folder, so the list is no longer than Spark's own listing of the table.
+            touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+            stored = stored.filter(F.col(self.partition_by).isin(touched))
         with filesystem.staging_folder(self.spark, self._staging) as stage:
-            change(self.read()).to(self.schema).write.parquet(f"{stage}/rows")
-            filesystem.touch(self.spark, self._marker(stage, delivery))
-            self._publish(delivery, self._read(f"{stage}/rows"), "dynamic")
-
-    def partitions_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions in which ``rows`` fall. The others are not opened."""
-        if self.partition_by is None:
-            return stored
-        # One value per folder, so the list is no longer than Spark's own listing of the table.
-        touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-        return stored.filter(F.col(self.partition_by).isin(touched))
-
-    def _finish_stopped_update(self) -> None:
-        for name in list(filesystem.names_in(self.spark, self._staging)):
+            self._write(combine(stored, rows), f"{stage}/rows", "static")
+            for partition in (f"{self.partition_by}={value}" for value in touched):
+                if not filesystem.exists(self.spark, f"{stage}/rows/{partition}"):
+                    filesystem.touch(self.spark, f"{stage}/emptied/{partition}")
+            self._mark(stage, delivery)
+            self._publish(stage, delivery)
+
+    def _finish_stopped_merge(self) -> None:
+        for name in filesystem.names_in(self.spark, self._staging):
             stage = f"{self._staging}/{name}"
             for delivery in self._marked_in(stage):
-                if not filesystem.exists(self.spark, self._marker(self._applied, delivery)):
-                    self._publish(delivery, self._read(f"{stage}/rows"), "dynamic")
+                if not self._holds(delivery):
+                    self._publish(stage, delivery)
 
-    def _publish(self, delivery: str, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.to(self.schema).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, "overwrite", self.partition_by)
-        filesystem.touch(self.spark, self._marker(self._applied, delivery))
+    def _publish(self, stage: str, delivery: str) -> None:
+        staged = read_stored(self.spark, f"{stage}/rows", self.schema)
+        self._write(staged, self.path, "dynamic")
+        for partition in filesystem.names_in(self.spark, f"{stage}/emptied"):
+            staged.limit(0).drop(self.partition_by).write.parquet(f"{self.path}/{partition}", "overwrite")
+        self._mark(self._applied, delivery)
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
+        columns = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
+        writer = rows.selectExpr(*columns).write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(path, "overwrite", self.partition_by)
 
     def _is_loaded(self) -> bool:
         return filesystem.first_name(self.spark, self._applied) is not None
 
+    def _holds(self, delivery: str) -> bool:
+        return filesystem.exists(self.spark, f"{self._applied}/{delivery_label(delivery)}")
+
+    def _mark(self, folder: str, delivery: str) -> None:
+        filesystem.touch(self.spark, f"{folder}/{delivery_label(delivery)}")
+
     def _marked_in(self, folder: str) -> list[str]:
         names = filesystem.names_in(self.spark, folder)
         return [unquote(name.removeprefix(_MARKER)) for name in names if name.startswith(_MARKER)]
 
-    @staticmethod
-    def _marker(folder: str, delivery: str) -> str:
-        return f"{folder}/{_MARKER}{quote(delivery, safe='')}"
 
+def delivery_label(delivery: str) -> str:
+    """A delivery's name in a form that is safe as the name of a file or folder."""
+    return _MARKER + quote(delivery, safe="")
 
-def widen_sums(rows: DataFrame) -> DataFrame:
-    """Give every exact amount the widest type, so that stored sums keep their schema as they grow."""
-    amounts = (field.name for field in rows.schema if isinstance(field.dataType, DecimalType))
-    return rows.withColumns({name: F.col(name).cast(MONEY_SUM) for name in amounts})
 
-
-def adding_on(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def adding_on(keys: Sequence[str]) -> Combine:
     """Combine by adding up all other columns per key. A sum stays null until it meets a value."""
 
     def add(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in stored.columns if name not in keys)
-        return stored.unionByName(delivered).groupBy(*keys).agg(*sums)
+        return stored.unionByName(delivered.select(*stored.columns)).groupBy(*keys).agg(*sums)
 
     return add
-
-
-def replacing_on(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Combine by letting each delivered row replace the stored one with its unique, non-null key."""
-
-    def replace(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return stored.join(delivered, list(keys), "anti").unionByName(delivered)
-
-    return replace

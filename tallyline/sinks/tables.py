@@ -1,21 +1,44 @@
-"""Tables that are replaced as a whole. Each writer returns the table, read back."""
+"""Tables that are replaced as a whole or appended to. A writer that replaces one returns it, read back."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyline import filesystem
 from tallyline.sources.inputs import Database
 from tallyline.workspace import materialize
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table with its columns in the schema's order. It is empty if nothing has been written yet."""
+    if not filesystem.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet table that can be rebuilt at any time, partitions that no longer occur included."""
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_stored(rows.sparkSession, path, rows.schema)
+
+
+def append_delivery(rows: DataFrame, path: str, number: int) -> None:
+    """Add a numbered delivery to a Parquet table as a partition of its own, so that repeating it doubles nothing."""
+    rows.write.parquet(f"{path}/delivery={number}", "overwrite")
+
+
+def file_table_path(folder: str, name: str) -> str:
+    """Where ``refresh_file_table`` keeps a table."""
+    return f"{folder}/table={name}"
 
 
 def refresh_file_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -25,14 +48,14 @@ def refresh_file_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     it in only when the whole job has succeeded, so the rows are written just once.
     """
     spark = rows.sparkSession
-    path = f"{folder}/table={name}"
+    path = file_table_path(folder, name)
     old_file = filesystem.first_name(spark, path)
     writer = rows.withColumn("table", F.lit(name)).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, "overwrite", "table")
     if filesystem.first_name(spark, path) == old_file:
         # Without rows there was no partition to swap in.
         rows.limit(0).write.parquet(path, "overwrite")
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_stored(spark, path, rows.schema)
 
 
 def refresh_database_table(rows: DataFrame, database: Database, name: str) -> DataFrame:

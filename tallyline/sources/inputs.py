@@ -109,10 +109,19 @@ class Frames:
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """The table from wherever it was said to be."""
+        holder = self._holder(table)
+        return holder if isinstance(holder, DataFrame) else as_source(holder).load(spark, table)
+
+    def stream(self, spark: SparkSession, table: str, options: Mapping[str, str]) -> DataFrame:
+        """The table as a stream. Giving a streaming DataFrame connects any source that Spark has."""
+        holder = self._holder(table)
+        return holder if isinstance(holder, DataFrame) else stream_orders(spark, holder, table, options)
+
+    def _holder(self, table: str) -> DataFrame | Source:
         holder = self.tables.get(table, self.otherwise)
         if holder is None:
             raise InputError(f"no source was given for table {table}")
-        return holder if isinstance(holder, DataFrame) else as_source(holder).load(spark, table)
+        return holder
 
 
 def as_source(source: Source) -> TableSource:
@@ -132,6 +141,14 @@ def read_table(spark: SparkSession, source: Source, table: str, columns: Sequenc
     return _as_text(stored, {name: spelled[name.lower()] for name in columns})
 
 
+def stream_orders(spark: SparkSession, source: Source, table: str, options: Mapping[str, str]) -> DataFrame:
+    """An order table as a stream of text rows."""
+    holder = as_source(source)
+    if not hasattr(holder, "stream"):
+        raise InputError(f"a {type(holder).__name__} cannot deliver {table} as a stream")
+    return bind_order_columns(holder.stream(spark, table, options), table)
+
+
 def bind_order_columns(stored: DataFrame, table: str = "orders") -> DataFrame:
     """Name the columns of an order table by position, whatever its export calls them."""
     if len(stored.columns) != len(ORDER_COLUMNS):

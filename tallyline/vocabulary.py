@@ -40,6 +40,9 @@ UNASSIGNED = "未指定"
 ACCOUNT_PLACEHOLDERS = ("未指定", "未分配")
 PRODUCT_PLACEHOLDERS = ("未指定", "不做", "侵权", "危险品")
 
+# The placeholders that mark a product as one not to be offered: infringing, hazardous.
+PRODUCT_WARNINGS = ("侵权", "危险品")
+
 # Warehouses whose stock is classed as domestic.
 DOMESTIC_WAREHOUSES = ("SH [上海奉贤仓]", "WZC [温州仓]", "SZC [深圳仓]")
 
