@@ -46,8 +46,13 @@ def classify_warehouse(lines: DataFrame) -> DataFrame:
     return lines.withColumn("stock_class", F.when(domestic, words.DOMESTIC).otherwise(words.OVERSEAS))
 
 
-def tag_clearance(lines: DataFrame) -> DataFrame:
-    """Class a line as clearance if it was paid at or after its SKU's clearance start."""
+def tag_clearance(lines: DataFrame, on_miss: str = "keep") -> DataFrame:
+    """Class a line as clearance if it was paid at or after its SKU's clearance start.
+
+    Other lines keep their class, or lose it if ``on_miss`` is ``"null"``.
+    """
+    if on_miss == "null":
+        lines = lines.withColumn("stock_class", F.lit(None))
     return _overrule(lines, "stock_class", F.expr("clearance_at <= paid_at"), words.CLEARANCE)
 
 
@@ -88,7 +93,7 @@ def flag_developed_prior(lines: DataFrame) -> DataFrame:
     return flag_developed(lines, "developed_prior")
 
 
-def enrich_orders(lines: DataFrame, rules: DataFrame, warehouse_keys: DataFrame) -> DataFrame:
+def enrich_orders(lines: DataFrame, rules: DataFrame, warehouse_keys: DataFrame, on_miss: str = "keep") -> DataFrame:
     """Adjust this month's lines and add ``stock_value``, ``stock_class`` and ``developed_flag``.
 
     The join on the SKU comes last, so that the owner and title lookups can reuse its partitioning.
@@ -98,7 +103,7 @@ def enrich_orders(lines: DataFrame, rules: DataFrame, warehouse_keys: DataFrame)
         .transform(with_sku_rules, rules)
         .transform(adjust_amounts)
         .transform(classify_warehouse)
-        .transform(tag_clearance)
+        .transform(tag_clearance, on_miss)
         .transform(tag_new_listing)
         .transform(tag_aged_by_sku)
         .transform(tag_aged_by_warehouse)

@@ -14,6 +14,7 @@ from tallyline.operators.catalogue import attach_titles, product_titles
 from tallyline.operators.site_report import BUCKET_INPUTS, site_report
 from tallyline.plans.ledger import Ledger
 from tallyline.plans.outputs import STATEMENT_TABLE, Outputs, control_measures, control_totals
+from tallyline.plans.reports import site_sums
 from tallyline.schemas import STATEMENT_COLUMNS
 from tallyline.session import run_together
 from tallyline.settings import DEFAULTS, Settings
@@ -69,6 +70,12 @@ def export_reports(spark: SparkSession, source: Source, settings: Settings = DEF
     return as_doubles(control_totals(_write_reports(Outputs(spark, settings), normalise_salesperson(assigned), prior)))
 
 
+def export_site_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write only the site report, both periods in one go, and return its control totals."""
+    written = Outputs(spark, settings).report("site_report", site_report(site_sums(Ledger(spark, source, settings))))
+    return as_doubles(control_totals({"site_report": written}))
+
+
 def _credit_both_periods(ledger: Ledger) -> list[DataFrame]:
     ledger.check_inputs()
     return run_together(

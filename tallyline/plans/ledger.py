@@ -117,8 +117,7 @@ class Ledger:
 
     def enriched(self, lists: Collection[str] = ALL_LISTS) -> DataFrame:
         """This month's lines, adjusted and classified."""
-        lines = enrichment.enrich_orders(self.typed(CURRENT), self.sku_rules(lists), self.warehouse_keys())
-        return lines.select(*schemas.ENRICHED_COLUMNS)
+        return self._enrich(self.typed(CURRENT), self.sku_rules(lists)).select(*schemas.ENRICHED_COLUMNS)
 
     def assigned(self, lists: Collection[str] = ALL_LISTS) -> DataFrame:
         """This month's classified lines with their owners as the owner tables spell them, or null."""
@@ -142,6 +141,12 @@ class Ledger:
         credited = attribution.normalise_salesperson(self._assign(flagged, site_owners))
         return credited.select(*schemas.PRIOR_STATEMENT_COLUMNS)
 
+    def _enrich(self, lines: DataFrame, rules: DataFrame) -> DataFrame:
+        on_miss = self.settings.clearance_miss
+        if on_miss == "null" and rule_lists.active_batches(self.table("clearance_batches")).isEmpty():
+            on_miss = "keep"
+        return enrichment.enrich_orders(lines, rules, self.warehouse_keys(), on_miss)
+
     def _assign(self, lines: DataFrame, site_owners: DataFrame, owner_month: str | None = None) -> DataFrame:
         accounts = self.account_assignments(owner_month)
         return attribution.assign_owners(lines, accounts, site_owners, self.settings.site_owner_columns)
@@ -152,5 +157,5 @@ class Ledger:
         lines, rules, site_owners, *titles = salt_together(
             creditable, ["sku"], self.sku_rules(lists), self.site_owners(), *titles
         )
-        assigned = self._assign(enrichment.enrich_orders(lines, rules, self.warehouse_keys()), site_owners)
+        assigned = self._assign(self._enrich(lines, rules), site_owners)
         return reduce(catalogue.attach_titles, titles, assigned)

@@ -6,6 +6,7 @@ import calendar
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from typing import Literal
 
 ONE_DAY = timedelta(days=1)
 
@@ -24,6 +25,8 @@ class Settings:
             Several sites may share a column.
         excluded_skus: Product codes that are not real products.
         strict: Stop at an unreadable number or time instead of reading it as null.
+        clearance_miss: What a domestic or overseas line is classed as while any clearance batch is active.
+            ``"keep"`` leaves its class; ``"null"`` blanks it, so that only the three special classes are reported.
         output_dir: Where files and tables are kept. Without it, each call writes to a new folder
             under ``spark.checkpoint.dir``, so incremental jobs and streams start from nothing.
     """
@@ -33,6 +36,7 @@ class Settings:
     site_owner_columns: Mapping[str, str] = field(default_factory=lambda: {"UK": "owner_uk", "US": "owner_us"})
     excluded_skus: tuple[str, ...] = ("S3148030710", "TEST1")
     strict: bool = False
+    clearance_miss: Literal["keep", "null"] = "keep"
     output_dir: str | None = None
 
     def __post_init__(self) -> None:
@@ -41,6 +45,8 @@ class Settings:
                 raise TypeError(f"{name} must be a sequence of names, not one string")
         if not self.platforms:
             raise ValueError("at least one platform is needed")
+        if self.clearance_miss not in ("keep", "null"):
+            raise ValueError('clearance_miss must be "keep" or "null"')
 
     @property
     def owner_month(self) -> str:
