@@ -83,7 +83,8 @@ def frequent_sku_bundles(
 ) -> DataFrame:
     """Find the sets of SKUs, of any size, that are ordered together often enough to be sold as a bundle.
 
-    Support is measured against the orders of two or more SKUs.
+    Support is measured against the orders of two or more SKUs. Every subset of a bundle is a bundle too,
+    so the result doubles with each SKU of the largest one: raise the thresholds if wholesale orders recur.
     """
     bundles = frequent_sets(basket_items(Ledger(spark, source, settings).sales()), min_orders, min_support)
     return bundles.select(
