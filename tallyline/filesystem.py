@@ -5,12 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -46,12 +47,21 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
-def parquet_columns(spark: SparkSession, file: str) -> list[str]:
-    """The column names in one Parquet file's footer, read without starting a job."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    _, location = _locate(spark, file)
-    footer = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), location)
-    return [column.getName() for column in footer.getFileMetaData().getSchema().getFields()]
+class ParquetLayout(NamedTuple):
+    """What a Parquet file's footer says about it."""
+
+    columns: list[str]
+    row_groups: int
+    rows_per_group: int
+
+
+def parquet_layout(spark: SparkSession, file: str) -> ParquetLayout:
+    """Read one file's footer, without starting a job."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, file)[1])
+    columns = [column.getName() for column in footer.getFileMetaData().getSchema().getFields().toArray()]
+    groups = footer.getBlocks()
+    return ParquetLayout(columns, len(groups), groups[0].getRowCount() if groups else 0)
 
 
 def scratch_folder(spark: SparkSession, parent: str) -> str:

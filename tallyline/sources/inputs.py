@@ -8,15 +8,19 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline import filesystem
 from tallyline.schemas import ORDER_COLUMNS, ORDER_TABLES, text_schema
 from tallyline.sources.csv_files import READ_OPTIONS
 from tallyline.workspace import materialize
 
+# Fewer rows than this are not worth a task of their own.
+ROWS_PER_TASK = 25_000
+
 
 class InputError(ValueError):
-    """An input table does not have the columns that the jobs need."""
+    """An input table is missing, or does not have the columns that the jobs need."""
 
 
 class TableSource(Protocol):
@@ -41,24 +45,37 @@ class ParquetFolder:
         return f"{self.root.rstrip('/')}/{table}.parquet"
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table, with every column declared as text."""
-        return spark.read.schema(text_schema(self._columns(spark, table))).parquet(self.path(table))
+        """The table, with every column declared as text.
+
+        Spark cannot split a row group. A table that is one file with only a few is dealt over the idle
+        cores before its text is converted; a larger table is never shuffled for this.
+        """
+        layout = self._layout(spark, table)
+        rows = spark.read.schema(text_schema(layout.columns)).parquet(self.path(table))
+        tasks = min(spark.sparkContext.defaultParallelism, layout.row_groups * layout.rows_per_group // ROWS_PER_TASK)
+        if tasks > 2 * layout.row_groups:
+            return rows.repartition(tasks, F.expr("_metadata.row_index div 64"))
+        return rows
 
     def stream(self, spark: SparkSession, table: str, options: Mapping[str, str]) -> DataFrame:
         """The table's files as a stream, including those that arrive later."""
-        path = self.path(table)
+        path, schema = self.path(table), text_schema(self._layout(spark, table).columns)
         if filesystem.is_file(spark, path):
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return spark.readStream.schema(text_schema(self._columns(spark, table))).options(**options).parquet(path)
+        return spark.readStream.schema(schema).options(**options).parquet(path)
 
-    def _columns(self, spark: SparkSession, table: str) -> list[str]:
-        """The stored column names. One footer tells them, unless the table is partitioned into subfolders."""
+    def _layout(self, spark: SparkSession, table: str) -> filesystem.ParquetLayout:
+        """The stored columns and, for a single file, its row groups. One footer tells, unless there are subfolders."""
         path = self.path(table)
-        file = path if filesystem.is_file(spark, path) else f"{path}/{filesystem.first_name(spark, path) or ''}"
-        if filesystem.is_file(spark, file):
-            return filesystem.parquet_columns(spark, file)
-        return spark.read.parquet(path).columns
+        if filesystem.is_file(spark, path):
+            return filesystem.parquet_layout(spark, path)
+        first = filesystem.first_name(spark, path)
+        if first is None:
+            raise InputError(f"table {table} has no files at {path}")
+        is_flat = filesystem.is_file(spark, f"{path}/{first}")
+        stored = filesystem.parquet_layout(spark, f"{path}/{first}") if is_flat else spark.read.parquet(path)
+        return filesystem.ParquetLayout(stored.columns, row_groups=0, rows_per_group=0)
 
 
 @dataclass(frozen=True)
