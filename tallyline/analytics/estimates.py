@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import pay_date
-from tallyline.functions.lines import is_sale, order_identity
+from tallyline.functions.lines import is_filled, is_sale
 from tallyline.functions.measures import ratio, totals
 from tallyline.operators.site_report import BUCKET_INPUTS, with_buckets
 from tallyline.plans.ledger import CLASS_LISTS, Ledger
@@ -37,14 +37,15 @@ def approx_distinct_orders(spark: SparkSession, source: Source, settings: Settin
     The summaries stay in the output folder, and ``distinct_estimates`` combines any choice of their days.
     """
     ledger = Ledger(spark, source, settings)
-    # Sketches skip empty text, which is a SKU like any other, so they are fed its hash.
+    # Sketches skip empty text, which is a SKU like any other, so they are fed hashes.
+    order = F.when(is_filled("order_code"), F.xxhash64("platform", "order_code"))
     sku = F.when(F.isnotnull("sku"), F.xxhash64("sku"))
     cells = (
         ledger.credit(ledger.comparable())
         .groupBy("period", *BUCKET_INPUTS, pay_date().alias("pay_date"))
         .agg(
             F.count("*").alias("line_count"),
-            F.hll_sketch_agg(order_identity(), DISTINCT_SKETCH_BITS).alias("orders"),
+            F.hll_sketch_agg(order, DISTINCT_SKETCH_BITS).alias("orders"),
             F.hll_sketch_agg(sku, DISTINCT_SKETCH_BITS).alias("skus"),
         )
     )

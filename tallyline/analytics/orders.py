@@ -9,7 +9,7 @@ from tallyline.functions.dates import seconds_between
 from tallyline.functions.lines import is_filled, is_refund, is_resend, is_sale
 from tallyline.functions.measures import as_doubles, ratio, total
 from tallyline.operators.as_of import as_of_join
-from tallyline.operators.baskets import basket_items, frequent_pairs, frequent_sets
+from tallyline.operators.baskets import baskets_of, frequent_pairs, frequent_sets
 from tallyline.plans.ledger import Ledger
 from tallyline.schemas import ITEM_KEY
 from tallyline.settings import DEFAULTS, Settings
@@ -66,10 +66,9 @@ def sku_copurchase_pairs(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, min_orders: int = 3
 ) -> DataFrame:
     """Find the SKUs that buyers order together, and their ``lift``: how much more often than by chance."""
-    items = basket_items(Ledger(spark, source, settings).sales())
-    all_baskets = items.agg(F.count_distinct("basket")).scalar()
-    lift = ratio("pair_orders", "orders_a") * ratio(all_baskets, "orders_b")
-    pairs = frequent_pairs(items, min_orders)
+    baskets = baskets_of(Ledger(spark, source, settings).sales())
+    lift = ratio("pair_orders", "orders_a") * ratio(F.lit(baskets.number()), "orders_b")
+    pairs = frequent_pairs(baskets, min_orders)
     return pairs.select("sku_a", "sku_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
@@ -86,7 +85,7 @@ def frequent_sku_bundles(
     Support is measured against the orders of two or more SKUs. Every subset of a bundle is a bundle too,
     so the result doubles with each SKU of the largest one: raise the thresholds if wholesale orders recur.
     """
-    bundles = frequent_sets(basket_items(Ledger(spark, source, settings).sales()), min_orders, min_support)
+    bundles = frequent_sets(baskets_of(Ledger(spark, source, settings).sales()), min_orders, min_support)
     return bundles.select(
         F.array_join("skus", "|").alias("bundle"), F.size("skus").alias("sku_count"), "order_count", "support"
     )

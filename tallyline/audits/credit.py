@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.lines import has_value, is_refund
-from tallyline.functions.measures import as_doubles, or_zero, total
+from tallyline.functions.measures import as_doubles, or_zero, total, totals
 from tallyline.operators.attribution import is_creditable
 from tallyline.operators.catalogue import catalogue_skus
 from tallyline.operators.cleaning import is_excluded, type_orders
 from tallyline.operators.joins import lookup
-from tallyline.operators.owners import OWNER_KEY, reported_site, with_owner_key
+from tallyline.operators.owners import OWNER_KEY, reported_site
 from tallyline.plans.ledger import Ledger
+from tallyline.schemas import STORE
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sources.inputs import Source
 from tallyline.vocabulary import CURRENT, EBAY
@@ -23,20 +24,15 @@ _CHANGE_NAMES = {"line_count": "line_change", "revenue": "revenue_change", "prof
 def statement_reconciliation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain, rule by rule, how the raw table's line count, revenue and profit become the statement's.
 
-    Each raw row is weighted by how often it appears at each stage, so one scan gives all seven.
+    The raw rows are summed once, and each sum is weighted by how often its rows appear at each stage.
     """
-    ledger = Ledger(spark, source, settings)
-    owner_counts = ledger.owner_rows().groupBy(*OWNER_KEY).agg(F.count("*").alias("owner_rows"))
-    title_counts = ledger.table("products").groupBy("sku").agg(F.count("*").alias("product_rows"))
-    lines = with_owner_key(type_orders(ledger.raw(CURRENT)))
-    lines = lookup(lookup(lines, owner_counts, OWNER_KEY), title_counts, ["sku"])
-
+    sums = _sums_with_copies(Ledger(spark, source, settings))
     once = F.lit(1)
     reported = F.when(F.col("platform").isin(*settings.platforms), once)
     real = F.when(~is_excluded(settings.excluded_skus), reported)
     creditable = F.when(is_creditable(settings.site_owner_columns), real)
-    credited = creditable * F.coalesce("owner_rows", once)
-    gross, net = F.col("revenue"), F.when(~is_refund(), F.col("revenue"))
+    credited = creditable * F.coalesce("account_rows", "listing_rows", once)
+    gross, net = F.col("revenue"), F.col("net_revenue")
     stages = {
         "raw": (once, gross),
         "platforms": (reported, gross),
@@ -46,7 +42,7 @@ def statement_reconciliation(spark: SparkSession, source: Source, settings: Sett
         "owners": (credited, net),
         "titles": (credited * F.coalesce("product_rows", once), net),
     }
-    figures = lines.agg(F.array(*(_stage_figures(name, *stage) for name, stage in stages.items())).alias("stages"))
+    figures = sums.agg(F.array(*(_stage_figures(name, *stage) for name, stage in stages.items())).alias("stages"))
 
     this, previous = F.col("this"), F.get("stages", F.col("index") - 1)
     report = figures.select("stages", F.posexplode("stages").alias("index", "this")).select(
@@ -57,10 +53,32 @@ def statement_reconciliation(spark: SparkSession, source: Source, settings: Sett
     return as_doubles(report)
 
 
+def _sums_with_copies(ledger: Ledger) -> DataFrame:
+    """This month's raw amounts, with the numbers of owner rows and catalogue rows that their lines meet."""
+    listing = ["platform", "site", "sku"]
+    accounts = ledger.account_assignments().filter(~has_value("platform", EBAY))
+    listings = ledger.site_assignments().withColumn("platform", F.lit(EBAY))
+    return (
+        lookup(type_orders(ledger.raw(CURRENT)), _row_counts(accounts, STORE, "account_rows"), STORE)
+        .groupBy(*listing, "account_rows")
+        .agg(
+            F.count("*").alias("line_count"),
+            *totals("revenue", "profit"),
+            total("revenue", ~is_refund()).alias("net_revenue"),
+        )
+        .join(_row_counts(listings, listing, "listing_rows"), listing, "left")
+        .join(_row_counts(ledger.table("products"), ["sku"], "product_rows"), "sku", "left")
+    )
+
+
+def _row_counts(table: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return table.groupBy(*keys).agg(F.count("*").alias(name))
+
+
 def _stage_figures(name: str, copies: Column, revenue: Column) -> Column:
     return F.struct(
         F.lit(name).alias("stage"),
-        total(copies).alias("line_count"),
+        total(copies * F.col("line_count")).alias("line_count"),
         total(copies * revenue).alias("revenue"),
         total(copies * F.col("profit")).alias("profit"),
     )

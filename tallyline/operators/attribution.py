@@ -36,7 +36,7 @@ def attribute_by_site_sku(lines: DataFrame, site_owners: DataFrame) -> DataFrame
     The site is a condition of the join, not one of its keys, so lines partitioned by SKU stay where they are.
     """
     owner = F.try_element_at("site_owners", "site")
-    owned = lookup(lines, site_owners, ["sku"], where=has_value("platform", EBAY) & F.isnotnull(owner))
+    owned = lookup(lines, site_owners, ["sku"], where=F.isnotnull(owner), only=F.col("platform") == EBAY)
     return owned.withColumn("listing_owner", owner).drop("site_owners")
 
 
@@ -46,8 +46,8 @@ def assign_owners(
     """Add ``salesperson`` as the owner tables spell it, or null, and drop the lines that cannot be credited."""
     return (
         lines.filter(is_creditable(ebay_sites))
-        .transform(attribute_by_site_sku, site_owners)
         .transform(attribute_by_account, assignments)
+        .transform(attribute_by_site_sku, site_owners)
         .withColumn("salesperson", F.coalesce("listing_owner", "account_owner"))
         .drop("listing_owner", "account_owner")
     )

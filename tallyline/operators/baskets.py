@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +19,33 @@ from tallyline.workspace import materialize
 BLOCK_SIZE = 32
 
 
-def basket_items(sales: DataFrame) -> DataFrame:
-    """The distinct ``basket`` and ``sku`` pairs, stored. A basket is an order code on one platform."""
-    named = sales.filter(is_filled("order_code") & is_filled("sku"))
-    return materialize(named.select(order_identity().alias("basket"), "sku").distinct())
+class Baskets(NamedTuple):
+    """Stored tables about baskets. A basket is the set of SKUs sold under one order code on one platform.
+
+    Attributes:
+        items: The distinct pairs of ``basket`` and ``sku``.
+        sizes: The mixed baskets, those of two or more SKUs, with their ``size``.
+        mixed: The items of the mixed baskets, each with its basket's ``size``.
+    """
 
+    items: DataFrame
+    sizes: DataFrame
+    mixed: DataFrame
 
-def mixed_baskets(items: DataFrame) -> DataFrame:
-    """The baskets of two or more SKUs, with their ``size``."""
-    return items.groupBy("basket").agg(F.count("*").alias("size")).filter("size > 1")
+    def number(self) -> int:
+        """How many baskets there are, of any size."""
+        return self.items.count() - self.mixed.count() + self.sizes.count()
 
 
-def frequent_pairs(items: DataFrame, min_orders: int) -> DataFrame:
+def baskets_of(sales: DataFrame) -> Baskets:
+    """Form the baskets of the sales that have an order code and a SKU."""
+    named = sales.filter(is_filled("order_code") & is_filled("sku"))
+    items = materialize(named.select(order_identity().alias("basket"), "sku").distinct())
+    sizes = materialize(items.groupBy("basket").agg(F.count("*").alias("size")).filter("size > 1"))
+    return Baskets(items, sizes, materialize(lookup(items, sizes, ["basket"], "inner")))
+
+
+def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
     """The SKU pairs that share at least ``min_orders`` baskets, with each SKU's own number of baskets.
 
     Pairing everything in a wholesale order would be quadratic. But a pair that shares k baskets shares
@@ -37,29 +53,27 @@ def frequent_pairs(items: DataFrame, min_orders: int) -> DataFrame:
     while candidates are counted, and those baskets are then checked for the candidates alone. This is
     the prefix filter of set-similarity joins; it misses no pair.
     """
-    mixed = lookup(items, mixed_baskets(items), ["basket"], "inner")
-    large = mixed.filter(F.col("size") > BLOCK_SIZE)
+    large = baskets.mixed.filter(F.col("size") > BLOCK_SIZE)
     largest = top_per_group(large, ["sku"], [F.desc("size"), "basket"], min_orders - 1)
     skus = materialize(
-        items.groupBy("sku")
+        baskets.items.groupBy("sku")
         .agg(F.count("*").alias("orders"))
         .filter(F.col("orders") >= min_orders)
         .join(largest.groupBy("sku").agg(F.collect_list("basket").alias("deferred")), "sku", "left")
         .withColumn("deferred", F.coalesce("deferred", F.array()))
     )
 
-    pairs = _count_candidates(lookup(mixed, skus, ["sku"], "inner").filter("NOT array_contains(deferred, basket)"))
-    for side in "ab":
-        pairs = lookup(pairs, skus.toDF(*(f"{name}_{side}" for name in skus.columns)), [f"sku_{side}"], "inner")
-
-    deferred = F.array_union("deferred_a", "deferred_b")
-    to_check = (
-        pairs.filter(F.col("counted") + F.size(deferred) >= min_orders)
-        .withColumn("basket", F.explode_outer(deferred))
-        .withColumn("sku", F.expr("if(array_contains(deferred_a, basket), sku_b, sku_a)"))
+    counted = lookup(baskets.mixed, skus, ["sku"], "inner").filter("NOT array_contains(deferred, basket)")
+    candidates = materialize(
+        _count_candidates(counted.select("basket", "size", F.struct(*skus.columns).alias("item")))
+        .selectExpr("counted", *(f"{side}.{name} AS {name}_{side}" for side in "ab" for name in skus.columns))
+        .withColumn("deferred", F.array_union("deferred_a", "deferred_b"))
+        .filter(F.col("counted") + F.size("deferred") >= min_orders)
     )
+    partner = F.expr("if(array_contains(deferred_a, basket), sku_b, sku_a)")
+    to_check = candidates.withColumn("basket", F.explode_outer("deferred")).withColumn("sku", partner)
     return (
-        lookup(to_check, items.withColumn("shared", F.lit(True)), ["basket", "sku"])
+        lookup(to_check, large.select("basket", "sku", F.lit(True).alias("shared")), ["basket", "sku"])
         .groupBy("sku_a", "sku_b", "orders_a", "orders_b")
         .agg((F.max("counted") + F.count("shared")).alias("pair_orders"))
         .filter(F.col("pair_orders") >= min_orders)
@@ -71,40 +85,38 @@ def _count_candidates(items: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("size") / BLOCK_SIZE)
     placed = items.select(
         "basket",
-        "sku",
-        F.pmod(F.xxhash64("sku"), blocks).alias("block"),
+        "item",
+        F.pmod(F.xxhash64("item.sku"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
     )
     tiles = placed.groupBy(
         "basket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     ).agg(
-        F.expr("collect_list(sku) FILTER (WHERE block <= partner)").alias("lows"),
-        F.expr("collect_list(sku) FILTER (WHERE block >= partner)").alias("highs"),
+        F.expr("collect_list(item) FILTER (WHERE block <= partner)").alias("lows"),
+        F.expr("collect_list(item) FILTER (WHERE block >= partner)").alias("highs"),
     )
     return (
         tiles.withColumn("one", F.explode("lows"))
         .withColumn("other", F.explode("highs"))
-        .filter("low < high OR one < other")
-        .groupBy(F.least("one", "other").alias("sku_a"), F.greatest("one", "other").alias("sku_b"))
+        .filter("low < high OR one.sku < other.sku")
+        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .agg(F.count("*").alias("counted"))
     )
 
 
-def frequent_sets(items: DataFrame, min_orders: int, min_support: float) -> DataFrame:
+def frequent_sets(baskets: Baskets, min_orders: int, min_support: float) -> DataFrame:
     """The sorted sets of two or more ``skus`` that enough mixed baskets hold, with ``order_count`` and ``support``.
 
     Sets grow by one SKU per pass, and only frequent sets are extended. Baskets are first cut down to the
     frequent SKUs, of which there are at most the mean basket size divided by ``min_support``; so a huge
     order costs no more than one that holds each of those once.
     """
-    baskets = materialize(mixed_baskets(items))
-    basket_count = baskets.count()
+    basket_count = baskets.sizes.count()
     enough = F.col("order_count") >= max(min_orders, math.ceil(Fraction(str(min_support)) * basket_count))
 
-    mixed = lookup(items, baskets, ["basket"], "semi")
-    frequent_skus = mixed.groupBy("sku").agg(F.count("*").alias("order_count")).filter(enough)
+    frequent_skus = baskets.mixed.groupBy("sku").agg(F.count("*").alias("order_count")).filter(enough)
     contents = materialize(
-        lookup(items, materialize(frequent_skus), ["sku"], "semi")
+        lookup(baskets.mixed, materialize(frequent_skus), ["sku"], "semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("sku")).alias("content"))
         .filter(F.size("content") > 1)

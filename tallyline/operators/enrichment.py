@@ -73,8 +73,9 @@ def warehouse_stock_key() -> Column:
 
 def with_warehouse_rules(lines: DataFrame, stock_keys: DataFrame) -> DataFrame:
     """Add ``aged_in_warehouse``: true for an amazon line whose stock is among the distinct ``stock_keys``."""
-    keyed = lines.withColumn("stock_key", F.when(has_value("platform", words.AMAZON), warehouse_stock_key()))
-    return lookup(keyed, stock_keys.withColumn("aged_in_warehouse", F.lit(True)), ["stock_key"]).drop("stock_key")
+    keyed = lines.withColumn("stock_key", warehouse_stock_key())
+    listed = stock_keys.withColumn("aged_in_warehouse", F.lit(True))
+    return lookup(keyed, listed, ["stock_key"], only=F.col("platform") == words.AMAZON).drop("stock_key")
 
 
 def tag_aged_by_warehouse(lines: DataFrame) -> DataFrame:

@@ -31,35 +31,51 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", where: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    where: Column | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` on equally named keys, and optionally a further condition.
+    """Join ``rows`` to ``table`` on equally named keys, and optionally a further condition ``where``.
 
-    The result is that of a plain left, inner, semi or anti join: null keys match nothing, and a
-    repeated table key repeats the row.
+    The result is that of a plain left, inner, semi or anti join: null keys match nothing, and a repeated
+    table key repeats the row. In a left join, ``only`` names the rows that may match; the rest are spared
+    the shuffle.
+
+    Unless the table is broadcast, the keys of ``rows`` are sampled first, so the rows should be cheap to
+    produce: a scan or a stored table rather than the result of further shuffles.
     """
-    shared = _shared_salt(on)
-    if shared in table.columns:
-        return _join(rows, table, [*on, shared], how, where)
+    conditions = [condition for condition in (only, where) if condition is not None]
+    fanout_column, shared_salt = _shared_columns(on)
+    if shared_salt in table.columns:
+        dealt = rows if shared_salt in rows.columns else _deal(rows, F.col(fanout_column), shared_salt)
+        return _join(dealt, table, [*on, shared_salt], how, conditions)
     if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), on, how, where)
-    fanout = _fanout(rows, on)
-    salted = _join(_deal(rows, fanout, "_salt"), _copy(table, fanout, "_salt"), [*on, "_salt"], how, where)
-    return salted.drop("_salt")
+        return _join(rows, F.broadcast(table), on, how, conditions)
+
+    candidates = rows if only is None else rows.filter(only)
+    fanout, salt = _fanout(candidates, on), "_salt"
+    joined = _join(_deal(candidates, fanout, salt), _copy(table, fanout, salt), [*on, salt], how, conditions).drop(salt)
+    if only is None:
+        return joined
+    return joined.unionByName(rows.filter(~F.coalesce(only, F.lit(False))), allowMissingColumns=True)
 
 
 def salt_together(rows: DataFrame, on: Sequence[str], *tables: DataFrame) -> tuple[DataFrame, ...]:
     """Prepare several lookups on the same key, so that they shuffle the rows once between them.
 
-    Returns the rows and the tables, to be passed to ``lookup`` as usual. Unless every table can be
-    broadcast, the rows carry a helper column until the caller selects the columns it wants.
+    Returns the rows and the tables, to be passed to ``lookup`` as usual. If two or more of the tables are
+    too large to broadcast, the rows carry helper columns until the caller selects those it wants.
     """
     small = [fits_broadcast(table) for table in tables]
-    if all(small):
+    if small.count(False) < 2:
         return rows, *tables
-    fanout, salt = _fanout(rows, on), _shared_salt(on)
+    fanout, (fanout_column, salt) = _fanout(rows, on), _shared_columns(on)
     copied = (table if fits else _copy(table, fanout, salt) for table, fits in zip(tables, small))
-    return _deal(rows, fanout, salt), *copied
+    return rows.withColumn(fanout_column, fanout), *copied
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -67,8 +83,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shared_salt(on: Sequence[str]) -> str:
-    return "_salt_" + "_".join(on)
+def _shared_columns(on: Sequence[str]) -> tuple[str, str]:
+    return "_fanout_" + "_".join(on), "_salt_" + "_".join(on)
 
 
 def _fanout(rows: DataFrame, on: Sequence[str]) -> Column:
@@ -101,8 +117,7 @@ def _copy(table: DataFrame, fanout: Column, salt: str) -> DataFrame:
     return table.withColumn(salt, F.explode(F.sequence(F.lit(0), fanout - 1)))
 
 
-def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, conditions: Sequence[Column]) -> DataFrame:
     aliases = {key: f"_table_{key}" for key in on}
     same_key = F.expr(" AND ".join(f"`{key}` = `{alias}`" for key, alias in aliases.items()))
-    joined = rows.join(table.withColumnsRenamed(aliases), same_key if where is None else same_key & where, how)
-    return joined.drop(*aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), [same_key, *conditions], how).drop(*aliases.values())

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.joins import shuffle_partitions
+from tallyline.workspace import materialize
+
 # A known code is filed under three kinds of variant: itself; itself without the character at position n,
 # under n; and itself without any one character.
 WHOLE = -1
 ANY_POSITION = 0
 
+_FILED_UNDER = ["kind", "variant"]
+
 
 def nearest_codes(codes: DataFrame, known: DataFrame, name: str) -> DataFrame:
     """For each code with a known code at most one edit away: ``distance``, ``candidate_count`` and ``suggestion``.
@@ -22,20 +27,18 @@ def nearest_codes(codes: DataFrame, known: DataFrame, name: str) -> DataFrame:
     Each candidate is reached through exactly one variant, so known codes are counted per variant before
     the join and no code meets more rows than it has variants.
     """
+    # A code with a character too few is a known code's variant; one with a character too many has it as a variant.
+    probes = _variants(codes, name, whole_under=[WHOLE, ANY_POSITION], shortened_under=WHOLE)
+    is_same = (F.col("kind") == WHOLE) & (F.col("position") == 0)
+    probes = materialize(probes.select(name, *_FILED_UNDER, F.when(is_same, 0).otherwise(1).alias("distance")))
     filed = (
-        _with_plain_form(known, name)
-        .select(name, F.inline(_variants(whole_under=WHOLE, shortened_under=ANY_POSITION)))
-        .groupBy("kind", "variant")
+        _variants(known, name, whole_under=[WHOLE], shortened_under=ANY_POSITION)
+        .join(probes, _FILED_UNDER, "semi")
+        .groupBy(*_FILED_UNDER)
         .agg(F.count("*").alias("candidates"), F.min(name).alias("suggestion"))
     )
-    # A code with a character too few is a known code's variant; one with a character too many has it as a variant.
-    one_edit = _variants(whole_under=ANY_POSITION, shortened_under=WHOLE)
-    same = F.array(_variant(WHOLE, F.col("plain")))
-    probes = _with_plain_form(codes, name).select(name, "plain", F.inline(F.concat(same, one_edit)))
-    distance = F.when((F.col("kind") == WHOLE) & F.expr("variant = plain"), 0).otherwise(1)
     return (
-        probes.select(name, "kind", "variant", distance.alias("distance"))
-        .join(filed, ["kind", "variant"])
+        probes.join(filed, _FILED_UNDER)
         .groupBy(name, "distance")
         .agg(F.sum("candidates").alias("candidate_count"), F.min("suggestion").alias("suggestion"))
         .groupBy(name)
@@ -44,19 +47,21 @@ def nearest_codes(codes: DataFrame, known: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _with_plain_form(codes: DataFrame, name: str) -> DataFrame:
-    plain = F.translate(F.trim(name), string.ascii_lowercase, string.ascii_uppercase)
-    shortened = "if(plain = '', array(), transform(sequence(1, length(plain)), n -> overlay(plain, '', n, 1)))"
-    return codes.withColumn("plain", plain).withColumn("shortened", F.expr(shortened))
-
-
-def _variant(kind: Column | int, text: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), text.alias("variant"))
-
-
-def _variants(whole_under: int, shortened_under: int) -> Column:
-    return F.concat(
-        F.array(_variant(whole_under, F.col("plain"))),
-        F.transform("shortened", lambda text, index: _variant(index + 1, text)),
-        F.transform(F.array_distinct("shortened"), lambda text: _variant(shortened_under, text)),
+def _variants(codes: DataFrame, name: str, whole_under: list[int], shortened_under: int) -> DataFrame:
+    """Each code's plain form, at position 0, and that form without the character at each position."""
+    position = F.col("position")
+    # Dropping any character of a run gives the same text, which must be filed without a position only once.
+    starts_run = F.expr("position = 1 OR substr(plain, position, 1) != substr(plain, position - 1, 1)")
+    kinds = (
+        F.when(position == 0, F.lit(whole_under))
+        .when(starts_run, F.array(position, F.lit(shortened_under)))
+        .otherwise(F.array(position))
+    )
+    return (
+        # The rows are about to multiply, which Spark cannot foresee when it merges small partitions.
+        codes.repartition(shuffle_partitions(codes), name)
+        .withColumn("plain", F.translate(F.trim(name), string.ascii_lowercase, string.ascii_uppercase))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("plain"))))
+        .withColumn("variant", F.expr("if(position = 0, plain, overlay(plain, '', position, 1))"))
+        .withColumn("kind", F.explode(kinds))
     )

@@ -97,10 +97,13 @@ class Ledger:
         """The ebay owners of each catalogue row."""
         return owners.site_owners(self.table("products"), self.settings.site_owner_columns)
 
+    def site_assignments(self) -> DataFrame:
+        """The ebay owners, as one row per site, SKU and owner."""
+        return owners.site_assignments(self.table("products"), self.settings.site_owner_columns)
+
     def owner_rows(self, owner_month: str | None = None) -> DataFrame:
         """The account and ebay owners of the reported platforms, under one key."""
-        by_site = owners.site_assignments(self.table("products"), self.settings.site_owner_columns)
-        rows = owners.owner_rows(self.account_assignments(owner_month), by_site)
+        rows = owners.owner_rows(self.account_assignments(owner_month), self.site_assignments())
         return cleaning.select_platforms(rows, self.settings.platforms)
 
     def credit(self, lines: DataFrame, owner_month: str | None = None) -> DataFrame:

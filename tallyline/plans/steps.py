@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.lines import has_value
 from tallyline.functions.measures import as_doubles
-from tallyline.operators import attribution, catalogue, cleaning, enrichment, owners, rule_lists, site_report
+from tallyline.operators import attribution, catalogue, cleaning, enrichment, rule_lists, site_report
 from tallyline.plans import outputs
 from tallyline.plans.ledger import Ledger
 from tallyline.settings import DEFAULTS, Settings
@@ -31,7 +31,7 @@ def account_assignments(spark: SparkSession, source: Source, settings: Settings
 
 def site_assignments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the owners of each SKU on each ebay site."""
-    return owners.site_assignments(Ledger(spark, source, settings).table("products"), settings.site_owner_columns)
+    return Ledger(spark, source, settings).site_assignments()
 
 
 def product_titles(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
