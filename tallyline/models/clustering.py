@@ -21,8 +21,9 @@ def with_clusters(rows: DataFrame, keys: Sequence[str], point: Column, count: in
 
     ``rows`` should be a stored table with unique ``keys``; ``point`` is an array of doubles.
     """
-    size = rows.count()
-    if size == 0 or count < 2:
+    size, distinct = rows.agg(F.count("*"), F.count_distinct(F.xxhash64(point))).first()
+    count = min(count, distinct)
+    if count < 2:
         return rows.withColumn(name, F.lit(1))
     located = rows.withColumn("features", array_to_vector(point))
     # Starting centres are drawn partition by partition, so the layout must follow from the data alone.

@@ -50,6 +50,8 @@ def stream_loss_alerts(
 
     def revise(spans: DataFrame, number: int) -> None:
         with cached(spans):
+            # Spark saves a batch's state only if the batch is computed, also when the table already holds it.
+            spans.count()
             alerts.merge(str(number), spans, _revised_alerts)
 
     feed.run(spark, suspects.writeStream.outputMode("update").foreachBatch(revise), root)

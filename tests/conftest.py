@@ -10,13 +10,19 @@ import pytest
 
 from tallyline.session import build_session
 from tallyline.settings import DEFAULTS
+from tests.tables import awkward_tables, write_inputs
 
 pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -28,6 +34,27 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample(samples) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def varied(request) -> str:
+    """Each kind of input folder in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def output(tmp_path) -> Path:
     return tmp_path / "output"

@@ -1,15 +1,20 @@
-"""Help with session options, query plans, written files and simulated stops."""
+"""Help with small DataFrames, session options, query plans, written files and simulated stops."""
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterator, Mapping
+import itertools
+import pkgutil
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # What a session does when no table is small: every join is shuffled and no partitions are merged.
 LARGE_TABLES = {
@@ -18,6 +23,13 @@ LARGE_TABLES = {
 }
 
 
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Change options of the session for the length of the block."""
@@ -32,16 +44,16 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 
 
 @contextmanager
-def stopped_at(target: str, call: int = 1, original=None) -> Iterator[None]:
-    """Require the block to die at the given call of a function. Earlier calls go to ``original``."""
-    calls = 0
+def stopped_at(target: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Require the block to die at the given call of a function: before that call does its work, or after."""
+    original, calls = pkgutil.resolve_name(target), itertools.count(1)
 
     def stop(*args, **kwargs):
-        nonlocal calls
-        calls += 1
-        if calls >= call:
-            raise RuntimeError("simulated stop")
-        return original(*args, **kwargs)
+        if next(calls) < call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("simulated stop")
 
     with patch(target, stop), pytest.raises(Exception, match="simulated stop"):
         yield
