@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import seconds_between
@@ -17,22 +17,40 @@ from tallyline.sources.inputs import Source
 from tallyline.vocabulary import CURRENT
 from tallyline.workspace import materialize
 
+SECONDS_PER_DAY = 86_400
+
 
 def refund_sale_matching(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace each of this month's refunds and resends to the latest earlier sale of its item, in either month.
 
     Among sales of the same moment, the one with the greatest revenue and then profit is taken.
     """
-    ledger, shown = Ledger(spark, source, settings), ("order_type", *ITEM_KEY, "paid_at", "profit")
+    return as_doubles(_traced_reversals(Ledger(spark, source, settings)))
+
+
+def refund_lag_curve(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show per platform how many whole days after their sales this month's refunds came, and what they cost.
+
+    ``cumulative_share`` tells how long a sale must stand before its profit can be taken as earned.
+    """
+    matched = _traced_reversals(Ledger(spark, source, settings)).filter(is_refund() & F.isnotnull("lag_seconds"))
+    days = matched.groupBy("platform", F.expr(f"lag_seconds div {SECONDS_PER_DAY}").alias("lag_days")).agg(
+        F.count("*").alias("refund_lines"), total("profit").alias("refund_amount")
+    )
+    platform, refunds = Window.partitionBy("platform"), F.sum("refund_lines")
+    share = ratio(refunds.over(platform.orderBy("lag_days")), refunds.over(platform))
+    return as_doubles(days.withColumn("cumulative_share", share))
+
+
+def _traced_reversals(ledger: Ledger) -> DataFrame:
+    shown = ("order_type", *ITEM_KEY, "paid_at", "profit")
     reversals = materialize(ledger.typed(CURRENT).filter(~is_sale()).select(*shown))
     sales = ledger.sales().filter(is_filled("order_code")).select(*ITEM_KEY, "paid_at", "revenue", "profit")
     sale = F.col("match")
-    return as_doubles(
-        as_of_join(reversals, sales, ITEM_KEY, "paid_at").select(
-            *shown,
-            *(sale[name].alias(f"sale_{name}") for name in ("paid_at", "revenue", "profit")),
-            seconds_between(sale["paid_at"], F.col("paid_at")).alias("lag_seconds"),
-        )
+    return as_of_join(reversals, sales, ITEM_KEY, "paid_at").select(
+        *shown,
+        *(sale[name].alias(f"sale_{name}") for name in ("paid_at", "revenue", "profit")),
+        seconds_between(sale["paid_at"], F.col("paid_at")).alias("lag_seconds"),
     )
 
 

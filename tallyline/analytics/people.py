@@ -1,4 +1,4 @@
-"""How each salesperson is doing, and why."""
+"""How each salesperson and developer is doing, and why."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import each_day, pay_date
 from tallyline.functions.lines import has_value, is_current, is_sale
-from tallyline.functions.measures import as_doubles, growth, or_zero, ratio, subtotal, total, totals
+from tallyline.functions.measures import as_doubles, ratio, subtotal, total, totals
 from tallyline.operators.attribution import credit_sums
 from tallyline.operators.catalogue import first_titles
 from tallyline.operators.owners import OWNER_KEY
+from tallyline.operators.reports import compare_periods
 from tallyline.operators.running import top_per_group
 from tallyline.operators.sampling import sample_per_group
 from tallyline.plans.ledger import Ledger
+from tallyline.plans.reports import developer_figures
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sources.inputs import Source
 from tallyline.vocabulary import CURRENT, EBAY, UNASSIGNED
@@ -34,16 +36,12 @@ def split_credit_totals(spark: SparkSession, source: Source, settings: Settings
 def salesperson_period_comparison(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each salesperson's month so far with the comparable days of last month."""
     ledger = Ledger(spark, source, settings)
-    measures = []
-    for name in ("revenue", "profit"):
-        current, prior = subtotal(name, is_current()), subtotal(name, ~is_current())
-        measures += [
-            current.alias(f"current_{name}"),
-            prior.alias(f"prior_{name}"),
-            (or_zero(current) - or_zero(prior)).alias(f"{name}_change"),
-            growth(current, prior).alias(f"{name}_growth"),
-        ]
-    return as_doubles(ledger.credit_sums(ledger.comparable(), ["period"]).groupBy("salesperson").agg(*measures))
+    return as_doubles(compare_periods(ledger.credit_sums(ledger.comparable(), ["period"]), "salesperson"))
+
+
+def developer_period_comparison(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare what each developer's new products have earned this month with what last month's had by now."""
+    return as_doubles(compare_periods(developer_figures(Ledger(spark, source, settings)), "developer"))
 
 
 def salesperson_daily_progress(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import each_day, pay_date
 from tallyline.functions.lines import is_current, is_sale, kind_counts, order_identity
 from tallyline.functions.measures import as_doubles, growth, or_zero, ratio, subtotal, totals
+from tallyline.operators.reports import compare_periods
 from tallyline.operators.running import totals_with_median
 from tallyline.operators.site_report import bucket_totals
 from tallyline.plans.ledger import Ledger
@@ -38,6 +39,12 @@ def site_period_comparison(spark: SparkSession, source: Source, settings: Settin
     )
 
 
+def account_period_comparison(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare each row of the account report with the same account over the comparable days of last month."""
+    ledger = Ledger(spark, source, settings)
+    return as_doubles(compare_periods(ledger.credit_sums(ledger.comparable(), ["period", "account"]), "account"))
+
+
 def store_hierarchy_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give this month's results at every depth from company (0) through platform and site to store account (3)."""
     ledger = Ledger(spark, source, settings)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.lines import has_value, is_refund
+from tallyline.functions.lines import has_value, is_among, is_refund
 from tallyline.functions.measures import as_doubles, or_zero, total, totals
 from tallyline.operators.attribution import is_creditable
 from tallyline.operators.catalogue import catalogue_skus
-from tallyline.operators.cleaning import is_excluded, type_orders
+from tallyline.operators.cleaning import type_orders
+from tallyline.operators.enrichment import zero_refund_revenue
 from tallyline.operators.joins import lookup
 from tallyline.operators.owners import OWNER_KEY, reported_site
 from tallyline.plans.ledger import Ledger
@@ -28,8 +31,8 @@ def statement_reconciliation(spark: SparkSession, source: Source, settings: Sett
     """
     sums = _sums_with_copies(Ledger(spark, source, settings))
     once = F.lit(1)
-    reported = F.when(F.col("platform").isin(*settings.platforms), once)
-    real = F.when(~is_excluded(settings.excluded_skus), reported)
+    reported = F.when(is_among("platform", settings.platforms), once)
+    real = F.when(~is_among("sku", settings.excluded_skus), reported)
     creditable = F.when(is_creditable(settings.site_owner_columns), real)
     credited = creditable * F.coalesce("account_rows", "listing_rows", once)
     gross, net = F.col("revenue"), F.col("net_revenue")
@@ -84,6 +87,30 @@ def _stage_figures(name: str, copies: Column, revenue: Column) -> Column:
     )
 
 
+def dropped_line_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total the lines that no report shows, by the ``platform``, ``sku`` or ebay ``site`` for which they are dropped.
+
+    ``misspelled`` marks a reported platform or site in another case or with padding: revenue that is
+    lost to a typing mistake rather than left out on purpose.
+    """
+
+    def cause(column: str, reported: Iterable[str] = ()) -> Column:
+        misspelled = is_among(F.lower(F.trim(column)), map(str.lower, reported))
+        return F.struct(F.lit(column).alias("reason"), F.col(column).alias("value"), misspelled.alias("misspelled"))
+
+    dropped_for = (
+        F.when(~is_among("platform", settings.platforms), cause("platform", settings.platforms))
+        .when(is_among("sku", settings.excluded_skus), cause("sku"))
+        .when(~is_creditable(settings.site_owner_columns), cause("site", settings.site_owner_columns))
+    )
+    dropped = Ledger(spark, source, settings).raw().withColumn("cause", dropped_for).dropna(subset="cause")
+    return as_doubles(
+        zero_refund_revenue(type_orders(dropped))
+        .groupBy("period", "cause.reason", "cause.value", "cause.misspelled")
+        .agg(F.count("*").alias("line_count"), *totals("revenue", "profit"))
+    )
+
+
 def unassigned_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which accounts and ebay SKUs need an owner, why, and how much revenue is waiting on each.
 

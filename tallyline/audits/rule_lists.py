@@ -1,4 +1,4 @@
-"""An audit of the hand-kept rule lists."""
+"""Audits of the hand-kept rule lists."""
 
 from __future__ import annotations
 
@@ -7,15 +7,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline import vocabulary as words
 from tallyline.functions.lines import has_value
+from tallyline.functions.measures import as_doubles, totals
 from tallyline.functions.parsing import is_blank
+from tallyline.operators import enrichment
 from tallyline.operators.catalogue import catalogue_skus
 from tallyline.operators.joins import lookup
 from tallyline.operators.rule_lists import active_batches
-from tallyline.plans.ledger import Ledger
+from tallyline.plans.ledger import CLASS_LISTS, Ledger
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sources.inputs import Source
-from tallyline.vocabulary import AMAZON_SHEET, LAST_MONTH_SHEET, OTHER_PLATFORMS_SHEET, THIS_MONTH_SHEET
 from tallyline.workspace import materialize
 
 
@@ -26,7 +28,7 @@ def rule_list_audit(spark: SparkSession, source: Source, settings: Settings = DE
     known = skus.select("sku", F.lit(False)).union(_known_stock_keys(ledger, skus).select("stock_key", F.lit(True)))
     known = known.toDF("entry", "names_warehouse").withColumn("known", F.lit(True))
 
-    names_warehouse = has_value("list_name", "aged_stock") & has_value("sheet", AMAZON_SHEET)
+    names_warehouse = has_value("list_name", "aged_stock") & has_value("sheet", words.AMAZON_SHEET)
     entries = _entries(ledger).withColumn("names_warehouse", names_warehouse)
     blank = is_blank("entry")
     problems = F.array(
@@ -42,6 +44,24 @@ def rule_list_audit(spark: SparkSession, source: Source, settings: Settings = DE
     )
 
 
+def stock_class_overlaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total this month's lines that a list would have classed otherwise, had a stronger rule not overruled it.
+
+    This is how much clearance and new-listing business the report by class shows under another name.
+    """
+    ledger = Ledger(spark, source, settings)
+    listed = enrichment.with_warehouse_rules(ledger.net(words.CURRENT), ledger.warehouse_keys())
+    classes = enrichment.classify_stock(enrichment.with_sku_rules(listed, ledger.sku_rules(CLASS_LISTS)))
+    rules = {words.CLEARANCE: enrichment.on_clearance(), words.NEW_LISTING: enrichment.is_new_listing()}
+    weaker = F.array(*(F.when(applies, stock_class) for stock_class, applies in rules.items()))
+    return as_doubles(
+        classes.withColumn("overruled_class", F.explode(weaker))
+        .filter("overruled_class != stock_class")
+        .groupBy("platform", "stock_class", "overruled_class")
+        .agg(F.count("*").alias("line_count"), *totals("revenue", "profit"))
+    )
+
+
 def _entries(ledger: Ledger) -> DataFrame:
     """The distinct entries of all lists, with their number of rows and whether a rule reads their sheet."""
 
@@ -49,8 +69,8 @@ def _entries(ledger: Ledger) -> DataFrame:
         return table.select(F.lit(name), sheet, entry, is_read).toDF("list_name", "sheet", "entry", "is_read")
 
     items = lookup(ledger.table("clearance_items"), active_batches(ledger.table("clearance_batches")), ["batch"])
-    read_period = F.col("list_period").isin(THIS_MONTH_SHEET, LAST_MONTH_SHEET)
-    read_scope = F.col("list_scope").isin(AMAZON_SHEET, OTHER_PLATFORMS_SHEET)
+    read_period = F.col("list_period").isin(words.THIS_MONTH_SHEET, words.LAST_MONTH_SHEET)
+    read_scope = F.col("list_scope").isin(words.AMAZON_SHEET, words.OTHER_PLATFORMS_SHEET)
     lists = [
         rows("new_listings", ledger.table("new_listings"), F.lit(None).cast("string"), "sku", F.lit(True)),
         rows("clearance_items", items, "batch", "sku", F.isnotnull("effective_at")),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ def has_value(name: str, value: object) -> Column:
     return F.equal_null(name, F.lit(value))
 
 
+def is_among(text: Column | str, values: Iterable[str]) -> Column:
+    """Whether a column holds one of ``values``; false, not null, where the column is null."""
+    column = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(column.isin(list(values)), F.lit(False))
+
+
 def is_filled(name: str) -> Column:
     """Whether a text is neither null nor empty."""
     return F.coalesce(name, F.lit("")) != ""

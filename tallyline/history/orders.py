@@ -17,7 +17,7 @@ from tallyline.sinks.incremental import IncrementalTable, delivery_label
 from tallyline.sinks.tables import replace_table
 from tallyline.sources.inputs import Source
 from tallyline.vocabulary import CURRENT, PRIOR
-from tallyline.workspace import output_folder
+from tallyline.workspace import materialize, output_folder
 
 # Lines that agree in these columns, null equalling null, are versions of one another.
 IDENTITY = ("platform", "order_code", "sku", "order_type", "paid_at")
@@ -61,8 +61,10 @@ def merge_into_history(root: str, delivery: str, lines: DataFrame) -> Incrementa
 
 
 def _replace_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Few lines come twice. Finding them from the identities alone spares the whole rows a shuffle."""
     stored, delivered = (side.withColumn("identity", F.struct(*IDENTITY)) for side in (stored, delivered))
-    kept = lookup(stored, delivered.select("identity").distinct(), ["identity"], "anti")
-    earlier = stored.select("identity", F.lit(True).alias("replaced")).distinct()
-    merged = lookup(delivered.drop("replaced"), earlier, ["identity"]).fillna(False, "replaced")
+    known, offered = (side.select("identity").distinct() for side in (stored, delivered))
+    repeated = materialize(known.join(offered, "identity", "semi").withColumn("replaced", F.lit(True)))
+    kept = lookup(stored, repeated, ["identity"], "anti")
+    merged = lookup(delivered.drop("replaced"), repeated, ["identity"]).fillna(False, "replaced")
     return kept.unionByName(merged).drop("identity")

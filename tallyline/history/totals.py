@@ -13,7 +13,7 @@ from tallyline.settings import DEFAULTS, Settings
 from tallyline.sinks.incremental import IncrementalTable, adding_on
 from tallyline.sources.inputs import Source
 from tallyline.vocabulary import CURRENT, PRIOR
-from tallyline.workspace import output_folder
+from tallyline.workspace import cached_summary, output_folder
 
 KEYS = ("pay_date", "platform", "salesperson")
 SCHEMA = f"""
@@ -38,7 +38,8 @@ def add_to_daily_totals(root: str, delivery: str, lines: DataFrame, ledger: Ledg
     """Credit net lines to the ledger's owners and add them to the totals at ``root``. Late lines add to old days."""
     sums = daily_sums(lines, ledger).withColumns({"deliveries": F.lit(1), "pay_month": month_label("pay_date")})
     table = IncrementalTable(ledger.spark, root, SCHEMA, partition_by="pay_month")
-    table.merge(delivery, sums, adding_on([*KEYS, "pay_month"]))
+    with cached_summary(sums) as sums:
+        table.merge(delivery, sums, adding_on([*KEYS, "pay_month"]))
     return table
 
 

@@ -21,15 +21,15 @@ def with_clusters(rows: DataFrame, keys: Sequence[str], point: Column, count: in
 
     ``rows`` should be a stored table with unique ``keys``; ``point`` is an array of doubles.
     """
-    size, distinct = rows.agg(F.count("*"), F.count_distinct(F.xxhash64(point))).first()
-    count = min(count, distinct)
-    if count < 2:
+    size = rows.count()
+    if size == 0 or count < 2:
         return rows.withColumn(name, F.lit(1))
     located = rows.withColumn("features", array_to_vector(point))
     # Starting centres are drawn partition by partition, so the layout must follow from the data alone.
     partitions = max(MIN_PARTITIONS, math.ceil(size / ROWS_PER_PARTITION))
     with cached(located.repartition(partitions, *keys).sortWithinPartitions(*keys).select("features")) as points:
-        model = KMeans(k=count, seed=0, maxIter=100, tol=0.005).fit(points)
+        # Unlike the block solver, the row solver copes with finding fewer centres than were asked for.
+        model = KMeans(k=count, seed=0, maxIter=100, tol=0.005, solver="row").fit(points)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) + 1 for centre in centres]

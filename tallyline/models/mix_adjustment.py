@@ -20,7 +20,7 @@ from tallyline.plans.ledger import Ledger
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sources.inputs import Source
 from tallyline.vocabulary import CURRENT
-from tallyline.workspace import cached, materialize
+from tallyline.workspace import materialize
 
 # The solver stops when the residual has shrunk to this share of its first size.
 TOLERANCE = 1e-12
@@ -59,24 +59,25 @@ def mix_adjusted_margins(
 def _personal_effects(cells: DataFrame, ridge: float) -> np.ndarray:
     seller = F.expr("struct(person, double(revenue) AS weight, profit - overall * revenue AS surplus)")
     # A SKU has one entry per salesperson at most, however many lines it has.
-    skus = cells.groupBy("sku").agg(
-        F.collect_list(seller).alias("sellers"),
-        (F.sum(seller["weight"]) + ridge).alias("sku_weight"),
-        F.sum(seller["surplus"]).alias("sku_surplus"),
+    skus = materialize(
+        cells.groupBy("sku").agg(
+            F.collect_list(seller).alias("sellers"),
+            (F.sum(seller["weight"]) + ridge).alias("sku_weight"),
+            F.sum(seller["surplus"]).alias("sku_surplus"),
+        )
     )
-    with cached(skus.drop("sku")) as skus:
 
-        def multiply(vector: np.ndarray) -> np.ndarray:
-            effects = F.lit(vector)
-            explained = F.aggregate("sellers", F.lit(0.0), lambda so_far, s: so_far + s.weight * effects[s.person])
-            own_part = F.col("weight") * (effects[F.col("person")] - F.col("absorbed"))
-            (sums,) = _sum_per_person(skus.withColumn("absorbed", explained / F.col("sku_weight")), own_part)
-            return sums + ridge * vector
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        effects = F.lit(vector)
+        explained = F.aggregate("sellers", F.lit(0.0), lambda so_far, one: so_far + one.weight * effects[one.person])
+        own_part = F.col("weight") * (F.get(effects, "person") - F.col("absorbed"))
+        (sums,) = _sum_per_person(skus.withColumn("absorbed", explained / F.col("sku_weight")), own_part)
+        return sums + ridge * vector
 
-        target, diagonal = _sum_per_person(
-            skus, F.expr("surplus - weight * sku_surplus / sku_weight"), F.expr("weight * (1 - weight / sku_weight)")
-        )
-        return _conjugate_gradients(multiply, target, diagonal + ridge)
+    target, diagonal = _sum_per_person(
+        skus, F.expr("surplus - weight * sku_surplus / sku_weight"), F.expr("weight * (1 - weight / sku_weight)")
+    )
+    return _conjugate_gradients(multiply, target, diagonal + ridge)
 
 
 def _sum_per_person(skus: DataFrame, *values: Column) -> np.ndarray:

@@ -7,6 +7,8 @@ has little history: the posterior mean under a gamma prior.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ from tallyline.functions.measures import total
 from tallyline.models.layered import LayeredModel
 from tallyline.plans.ledger import Ledger
 from tallyline.schemas import ITEM_KEY
+from tallyline.session import run_together
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sources.inputs import Source
 from tallyline.vocabulary import CURRENT, PRIOR
-from tallyline.workspace import output_folder
+from tallyline.workspace import materialize, output_folder
 
 # The prior weighs as much as this many refunds that came exactly as expected.
 PRIOR_REFUNDS = 4.0
@@ -39,8 +42,9 @@ MODEL = LayeredModel(
 def refund_risk_model(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn from last month which items get refunded, store the model, and score this month's items."""
     ledger, path = Ledger(spark, source, settings), f"{output_folder(spark, settings)}/models/refund_risk"
-    train(sold_items(ledger.typed(PRIOR)), path)
-    return score(sold_items(ledger.typed(CURRENT)), path).select(*ITEM_KEY, "refunded", "risk")
+    earlier, current = sold_items(ledger.typed(PRIOR)), sold_items(ledger.typed(CURRENT))
+    _, items = run_together(spark, partial(train, earlier, path), partial(materialize, current))
+    return score(items, path).select(*ITEM_KEY, "refunded", "risk")
 
 
 def sold_items(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.lines import has_value
+from tallyline.functions.lines import has_value, is_among
 from tallyline.functions.measures import totals
 from tallyline.operators.joins import lookup
 from tallyline.operators.owners import OWNER_KEY, with_owner_key
@@ -21,7 +21,7 @@ from tallyline.vocabulary import EBAY, UNASSIGNED
 
 def is_creditable(ebay_sites: Iterable[str]) -> Column:
     """Whether a line can be credited: any line but those of ebay sites that have no owner column."""
-    return ~has_value("platform", EBAY) | F.coalesce(F.col("site").isin(*ebay_sites), F.lit(False))
+    return ~has_value("platform", EBAY) | is_among("site", ebay_sites)
 
 
 def attribute_by_account(lines: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -59,15 +59,23 @@ def normalise_salesperson(lines: DataFrame) -> DataFrame:
 
 
 def sum_by_owner_key(lines: DataFrame, ebay_sites: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
-    """``line_count``, ``revenue`` and ``profit`` of the creditable lines per owner key and the columns ``by``.
+    """The ``line_count`` and summed amounts of the creditable lines, per owner key and the columns ``by``.
 
     Those columns must have few values; then no key keeps many rows, however many lines it had.
     """
-    keys = dict.fromkeys([*OWNER_KEY, *by])
-    keyed = with_owner_key(lines.filter(is_creditable(ebay_sites)))
-    return keyed.groupBy(*keys).agg(F.count("*").alias("line_count"), *totals("revenue", "profit"))
+    keyed = with_owner_key(lines.filter(is_creditable(ebay_sites))).withColumn("line_count", F.lit(1))
+    return keyed.groupBy(*dict.fromkeys([*OWNER_KEY, *by])).agg(*totals(*_amounts_in(keyed)))
 
 
 def credit_sums(sums: DataFrame, owner_rows: DataFrame) -> DataFrame:
-    """Credit the result of ``sum_by_owner_key`` to the people in ``owners.owner_rows``."""
-    return sums.join(owner_rows, OWNER_KEY, "left").fillna(UNASSIGNED, "salesperson")
+    """Credit the result of ``sum_by_owner_key`` to the people in ``owners.owner_rows``.
+
+    A person's repeated owner rows multiply the amounts rather than the rows.
+    """
+    owners = owner_rows.groupBy(*owner_rows.columns).agg(F.count("*").alias("_copies"))
+    credited = sums.join(owners, OWNER_KEY, "left").fillna({"salesperson": UNASSIGNED, "_copies": 1})
+    return credited.withColumns({name: F.expr(f"{name} * _copies") for name in _amounts_in(sums)}).drop("_copies")
+
+
+def _amounts_in(rows: DataFrame) -> list[str]:
+    return [name for name in ("line_count", "revenue", "profit", "stock_value") if name in rows.columns]

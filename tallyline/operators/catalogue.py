@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup
@@ -18,6 +18,12 @@ def product_titles(products: DataFrame) -> DataFrame:
     return products.select("sku", "product_title")
 
 
+def numbered_titles(products: DataFrame) -> DataFrame:
+    """The titles with ``title_number``, by which the copies of a titled line can be told from the line itself."""
+    number = F.row_number().over(Window.partitionBy("sku").orderBy("product_title"))
+    return product_titles(products).dropna(subset="sku").withColumn("title_number", number)
+
+
 def first_titles(products: DataFrame) -> DataFrame:
     """One title per SKU, the smallest, for reports whose rows must not be repeated."""
     return products.groupBy("sku").agg(F.min("product_title").alias("product_title"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import midnight
+from tallyline.functions.lines import is_among
 from tallyline.functions.parsing import is_blank, parse_amount, parse_quantity, parse_time
 from tallyline.settings import Settings
 
@@ -25,14 +26,9 @@ def select_platforms(lines: DataFrame, platforms: Sequence[str]) -> DataFrame:
     return lines.filter(F.col("platform").isin(*platforms))
 
 
-def is_excluded(skus: Sequence[str]) -> Column:
-    """Whether the line's SKU is one of the excluded ones. A null SKU is not."""
-    return F.coalesce(F.col("sku").isin(*skus), F.lit(False))
-
-
 def exclude_skus(lines: DataFrame, skus: Sequence[str]) -> DataFrame:
-    """Drop the lines of test and placeholder products."""
-    return lines.filter(~is_excluded(skus))
+    """Drop the lines of test and placeholder products. Lines without a SKU stay."""
+    return lines.filter(~is_among("sku", skus))
 
 
 def is_unreadable(name: str) -> Column:

@@ -46,19 +46,26 @@ def classify_warehouse(lines: DataFrame) -> DataFrame:
     return lines.withColumn("stock_class", F.when(domestic, words.DOMESTIC).otherwise(words.OVERSEAS))
 
 
-def tag_clearance(lines: DataFrame, on_miss: str = "keep") -> DataFrame:
-    """Class a line as clearance if it was paid at or after its SKU's clearance start.
+def on_clearance() -> Column:
+    """Whether the line was paid at or after its SKU's clearance start."""
+    return F.expr("clearance_at <= paid_at")
 
-    Other lines keep their class, or lose it if ``on_miss`` is ``"null"``.
-    """
+
+def is_new_listing() -> Column:
+    """Whether the line's SKU was declared new and the line is on wish, the only platform with that class."""
+    return has_value("platform", words.WISH) & F.col("new_listing")
+
+
+def tag_clearance(lines: DataFrame, on_miss: str = "keep") -> DataFrame:
+    """Class the lines on clearance as such. The others keep their class, or lose it if ``on_miss`` is ``"null"``."""
     if on_miss == "null":
         lines = lines.withColumn("stock_class", F.lit(None))
-    return _overrule(lines, "stock_class", F.expr("clearance_at <= paid_at"), words.CLEARANCE)
+    return _overrule(lines, "stock_class", on_clearance(), words.CLEARANCE)
 
 
 def tag_new_listing(lines: DataFrame) -> DataFrame:
-    """Class a wish line as a new listing if its SKU was declared new. No other platform has this class."""
-    return _overrule(lines, "stock_class", has_value("platform", words.WISH) & F.col("new_listing"), words.NEW_LISTING)
+    """Class the new listings as such."""
+    return _overrule(lines, "stock_class", is_new_listing(), words.NEW_LISTING)
 
 
 def tag_aged_by_sku(lines: DataFrame) -> DataFrame:
@@ -83,6 +90,17 @@ def tag_aged_by_warehouse(lines: DataFrame) -> DataFrame:
     return _overrule(lines, "stock_class", F.col("aged_in_warehouse"), words.AGED)
 
 
+def classify_stock(lines: DataFrame, on_miss: str = "keep") -> DataFrame:
+    """Set ``stock_class`` by all rules, from the weakest to the strongest."""
+    return (
+        lines.transform(classify_warehouse)
+        .transform(tag_clearance, on_miss)
+        .transform(tag_new_listing)
+        .transform(tag_aged_by_sku)
+        .transform(tag_aged_by_warehouse)
+    )
+
+
 def flag_developed(lines: DataFrame, listed: Column | str = "developed_current") -> DataFrame:
     """Add ``developed_flag``, by this month's list unless another condition is given."""
     is_listed = F.coalesce(listed, F.lit(False))
@@ -103,11 +121,7 @@ def enrich_orders(lines: DataFrame, rules: DataFrame, warehouse_keys: DataFrame,
         lines.transform(with_warehouse_rules, warehouse_keys)
         .transform(with_sku_rules, rules)
         .transform(adjust_amounts)
-        .transform(classify_warehouse)
-        .transform(tag_clearance, on_miss)
-        .transform(tag_new_listing)
-        .transform(tag_aged_by_sku)
-        .transform(tag_aged_by_warehouse)
+        .transform(classify_stock, on_miss)
         .transform(flag_developed)
         .drop("aged_in_warehouse", *RULE_COLUMNS)
     )

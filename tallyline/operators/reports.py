@@ -1,7 +1,7 @@
 """The daily summaries of credited lines.
 
 Each is a single aggregation with conditional sums, so its input is scanned once and reduced before the
-shuffle. Except for the scorecard, which tests each line's profit, they accept summed rows as well.
+shuffle. They accept summed rows as well as lines; for the scorecard, losing lines must be summed apart.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from tallyline.functions.lines import has_value, is_aged, is_fba, is_loss
-from tallyline.functions.measures import subtotal, total, totals
+from tallyline.functions.lines import has_value, is_aged, is_current, is_fba, is_loss
+from tallyline.functions.measures import growth, or_zero, subtotal, total, totals
 from tallyline.vocabulary import DEVELOPED
 
 
@@ -66,3 +66,17 @@ def account_report(lines: DataFrame) -> DataFrame:
 def loss_lines(lines: DataFrame) -> DataFrame:
     """The loss-making sales, with ``regular`` telling those that were not aged stock."""
     return lines.filter(is_loss()).withColumn("regular", ~is_aged())
+
+
+def compare_periods(lines: DataFrame, key: str) -> DataFrame:
+    """Both periods' revenue and profit side by side, with change and growth. A period without lines is null."""
+    measures = []
+    for name in ("revenue", "profit"):
+        current, prior = subtotal(name, is_current()), subtotal(name, ~is_current())
+        measures += [
+            current.alias(f"current_{name}"),
+            prior.alias(f"prior_{name}"),
+            (or_zero(current) - or_zero(prior)).alias(f"{name}_change"),
+            growth(current, prior).alias(f"{name}_growth"),
+        ]
+    return lines.groupBy(key).agg(*measures).dropna(subset=key)

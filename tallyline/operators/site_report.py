@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline import vocabulary as words
-from tallyline.functions.lines import has_value, is_current, is_fba, is_refund
+from tallyline.functions.lines import has_value, is_among, is_current, is_fba, is_refund
 from tallyline.functions.measures import total, totals
 
 # The only columns on which a line's buckets depend.
@@ -25,7 +25,7 @@ ALL_SECTIONS = (*SITE_SECTIONS, *WAREHOUSE_SECTIONS)
 def _buckets() -> list[tuple[str, Column | str, Column]]:
     """Section, published label and condition of every bucket, in report order."""
     site, warehouse = F.col("site"), F.col("warehouse")
-    british = F.coalesce(site.isin(*words.UK_SITES), F.lit(False))
+    british = is_among(site, words.UK_SITES)
     on_amazon, fba = has_value("platform", words.AMAZON), is_fba()
     return [
         ("site", site, F.col("platform").isin(*words.PER_SITE_PLATFORMS)),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 from tallyline.functions.measures import as_doubles
 from tallyline.operators import reports
 from tallyline.operators.attribution import normalise_salesperson
-from tallyline.operators.catalogue import attach_titles, product_titles
 from tallyline.operators.site_report import BUCKET_INPUTS, site_report
 from tallyline.plans.ledger import Ledger
 from tallyline.plans.outputs import STATEMENT_TABLE, Outputs, control_measures, control_totals
 from tallyline.plans.reports import site_sums
-from tallyline.schemas import STATEMENT_COLUMNS
+from tallyline.schemas import CREDITED_COLUMNS, STATEMENT_COLUMNS
 from tallyline.session import run_together
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sources.inputs import Database, Source
@@ -37,10 +37,10 @@ def daily_run(
     All inputs are checked before the first write. Each month's lines are credited once, and every output
     replaces its previous version, so a stopped run is simply started again.
     """
-    ledger, outputs = Ledger(spark, source, settings), Outputs(spark, settings)
-    assigned, prior = _credit_both_periods(ledger)
-    credited = normalise_salesperson(assigned)
-    statement = attach_titles(credited, product_titles(ledger.table("products")))
+    outputs = Outputs(spark, settings)
+    titled, prior = _credit_both_periods(Ledger(spark, source, settings), Ledger.titled)
+    assigned = titled.filter("coalesce(title_number, 1) = 1").select(*CREDITED_COLUMNS)
+    credited, statement = normalise_salesperson(assigned), normalise_salesperson(titled).select(*STATEMENT_COLUMNS)
 
     detail, statement_file, statement_table, report_files = run_together(
         spark,
@@ -66,8 +66,8 @@ def export_statement(spark: SparkSession, source: Source, settings: Settings = D
 
 def export_reports(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Write only the report files, and return the control totals of each."""
-    assigned, prior = _credit_both_periods(Ledger(spark, source, settings))
-    return as_doubles(control_totals(_write_reports(Outputs(spark, settings), normalise_salesperson(assigned), prior)))
+    credited, prior = _credit_both_periods(Ledger(spark, source, settings), Ledger.credited)
+    return as_doubles(control_totals(_write_reports(Outputs(spark, settings), credited, prior)))
 
 
 def export_site_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,11 +76,11 @@ def export_site_report(spark: SparkSession, source: Source, settings: Settings =
     return as_doubles(control_totals({"site_report": written}))
 
 
-def _credit_both_periods(ledger: Ledger) -> list[DataFrame]:
+def _credit_both_periods(ledger: Ledger, this_month: Callable[[Ledger], DataFrame]) -> list[DataFrame]:
     ledger.check_inputs()
     return run_together(
         ledger.spark,
-        lambda: materialize(ledger.assigned()),
+        lambda: materialize(this_month(ledger)),
         lambda: materialize(ledger.prior_statement().select(*PRIOR_REPORT_INPUTS)),
     )
 

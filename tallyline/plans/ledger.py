@@ -122,18 +122,27 @@ class Ledger:
         """This month's lines, adjusted and classified."""
         return self._enrich(self.typed(CURRENT), self.sku_rules(lists)).select(*schemas.ENRICHED_COLUMNS)
 
+    def class_sums(self, lists: Collection[str]) -> DataFrame:
+        """This month's credited amounts per stock class and order type, with losing lines summed apart."""
+        lines = self.enriched(lists).withColumn("below_zero", F.col("profit") < 0)
+        return self.credit_sums(lines, ["stock_class", "order_type", "below_zero"])
+
     def assigned(self, lists: Collection[str] = ALL_LISTS) -> DataFrame:
         """This month's classified lines with their owners as the owner tables spell them, or null."""
         return self._assign_classified(lists).select(*schemas.CREDITED_COLUMNS)
 
     def credited(self, lists: Collection[str] = ALL_LISTS) -> DataFrame:
-        """This month's classified lines, credited to salespeople. The daily reports sum these."""
+        """This month's classified lines, credited to salespeople."""
         return attribution.normalise_salesperson(self.assigned(lists))
 
+    def titled(self) -> DataFrame:
+        """The ``assigned`` lines once per catalogue row, with its ``product_title`` and ``title_number``."""
+        titled = self._assign_classified(ALL_LISTS, catalogue.numbered_titles(self.table("products")))
+        return titled.select(*schemas.STATEMENT_COLUMNS, "title_number")
+
     def statement(self) -> DataFrame:
         """This month's credited lines with product titles."""
-        titled = self._assign_classified(ALL_LISTS, catalogue.product_titles(self.table("products")))
-        return attribution.normalise_salesperson(titled).select(*schemas.STATEMENT_COLUMNS)
+        return attribution.normalise_salesperson(self.titled()).drop("title_number")
 
     def prior_statement(self) -> DataFrame:
         """Last month's comparable lines, flagged by last month's developed list and credited to today's owners."""

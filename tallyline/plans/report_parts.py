@@ -31,7 +31,7 @@ def salesperson_totals(spark: SparkSession, source: Source, settings: Settings =
 
 def aged_stock_value(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the purchase value of the aged stock that each salesperson moved this month."""
-    return _per_salesperson(Ledger(spark, source, settings).credited(AGED_LIST), reports.aged_stock_value())
+    return _per_salesperson(Ledger(spark, source, settings).class_sums(AGED_LIST), reports.aged_stock_value())
 
 
 def loss_profit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,7 +42,7 @@ def loss_profit(spark: SparkSession, source: Source, settings: Settings = DEFAUL
 
 def regular_loss_profit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give what each salesperson's loss-making sales lost this month, aged stock aside."""
-    return _per_salesperson(Ledger(spark, source, settings).credited(AGED_LIST), reports.regular_loss_profit())
+    return _per_salesperson(Ledger(spark, source, settings).class_sums(AGED_LIST), reports.regular_loss_profit())
 
 
 def developer_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

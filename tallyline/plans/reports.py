@@ -24,13 +24,13 @@ DEVELOPER_FILES = {CURRENT: "developer_current", PRIOR: "developer_prior"}
 
 def salesperson_scorecard(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Report each salesperson's profit, revenue, aged stock moved and losses this month."""
-    report = reports.salesperson_scorecard(Ledger(spark, source, settings).credited(AGED_LIST))
+    report = reports.salesperson_scorecard(Ledger(spark, source, settings).class_sums(AGED_LIST))
     return as_doubles(Outputs(spark, settings).report("salesperson_scorecard", report))
 
 
 def salesperson_by_class(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Report each salesperson's profit and revenue by stock class: domestic, overseas, clearance, new or aged."""
-    report = reports.salesperson_by_class(Ledger(spark, source, settings).credited(CLASS_LISTS))
+    report = reports.salesperson_by_class(Ledger(spark, source, settings).class_sums(CLASS_LISTS))
     return as_doubles(Outputs(spark, settings).report("salesperson_by_class", report))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyline.operators.cleaning import clean_orders
 from tallyline.plans.ledger import Ledger
 from tallyline.schemas import ORDER_TABLES
+from tallyline.session import is_local
 from tallyline.settings import Settings
 from tallyline.sources.inputs import Frames, Source, stream_orders
 from tallyline.vocabulary import CURRENT
@@ -55,7 +56,9 @@ class Feed:
     def run(self, spark: SparkSession, writer: DataStreamWriter, root: str) -> None:
         """Run a query with its progress kept under ``root``, beside the table that it writes."""
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        with _session_defaults(spark, STATE_DEFAULTS):
+        # Each shuffle partition has a state store of its own, and one machine has no use for Spark's default of 200.
+        stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+        with _session_defaults(spark, STATE_DEFAULTS | stores):
             query = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
         try:
             query.awaitTermination()

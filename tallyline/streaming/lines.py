@@ -19,9 +19,6 @@ from tallyline.workspace import output_folder
 
 REFUND_WINDOW_HOURS = 720
 
-# The sales of one item are kept in this many parts of the join's state. Fixed for the life of a checkpoint.
-SALE_SALTS = 8
-
 
 def stream_statement(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, feed: Feed = CATCH_UP
@@ -59,19 +56,20 @@ def stream_distinct_lines(
 
 
 def stream_refund_matches(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, feed: Feed = CATCH_UP
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, feed: Feed = CATCH_UP, salts: int = 8
 ) -> DataFrame:
     """Pair each refund with every sale of its item in the 30 days before, whichever of the two arrives first.
 
-    Both months are read as streams. Sales are dealt over a few salts, and the far fewer refunds go to each.
+    Both months are read as streams. An item's sales are dealt over ``salts`` parts of the join's state,
+    and its far fewer refunds go to each part. That number must not change once the stream has run.
     """
     root = f"{output_folder(spark, settings)}/live/refund_matches"
     both_months = feed.typed(spark, source, settings, PRIOR).union(feed.typed(spark, source, settings, CURRENT))
     lines = both_months.filter(is_filled("order_code"))
 
-    one_salt = F.pmod(F.hash("paid_at", F.spark_partition_id()), SALE_SALTS)
+    one_salt = F.pmod(F.hash("paid_at", F.spark_partition_id()), salts)
     sales = lines.filter(is_sale()).select(*ITEM_KEY, one_salt, "paid_at", "profit")
-    every_salt = F.explode(F.lit(list(range(SALE_SALTS))))
+    every_salt = F.explode(F.lit(list(range(salts))))
     refunds = lines.filter(is_refund()).select(*ITEM_KEY, every_salt, "paid_at", "profit")
     keys = [*ITEM_KEY, "salt"]
     pairs = (

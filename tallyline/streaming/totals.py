@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_label, pay_hour
-from tallyline.functions.measures import as_doubles
+from tallyline.functions.measures import as_doubles, totals
 from tallyline.operators.reports import salesperson_scorecard
-from tallyline.operators.site_report import bucket_totals
+from tallyline.operators.site_report import BUCKET_INPUTS, bucket_totals
 from tallyline.plans.ledger import AGED_LIST, Ledger
 from tallyline.schemas import MONEY_SUM
 from tallyline.settings import DEFAULTS, Settings
@@ -16,7 +15,7 @@ from tallyline.sinks.incremental import IncrementalTable, adding_on
 from tallyline.sources.inputs import Source
 from tallyline.streaming.feed import CATCH_UP, Feed
 from tallyline.vocabulary import CURRENT
-from tallyline.workspace import cached, output_folder
+from tallyline.workspace import cached_summary, output_folder
 
 SCORECARD_SCHEMA = f"""
     salesperson string, line_count bigint, profit {MONEY_SUM}, revenue {MONEY_SUM},
@@ -36,7 +35,7 @@ def stream_scorecard(
     table = IncrementalTable(spark, root, SCORECARD_SCHEMA)
 
     def add(ledger: Ledger, number: int) -> None:
-        sums = salesperson_scorecard(ledger.credited(AGED_LIST), F.count("*").alias("line_count"))
+        sums = salesperson_scorecard(ledger.class_sums(AGED_LIST), *totals("line_count"))
         table.merge(str(number), sums, adding_on(["salesperson"]))
 
     feed.run_with_ledger(spark, source, settings, root, add)
@@ -51,9 +50,10 @@ def stream_site_hourly(
     table = IncrementalTable(spark, root, HOURLY_SCHEMA, partition_by="pay_month")
 
     def add(ledger: Ledger, number: int) -> None:
-        lines = ledger.credit(ledger.net(CURRENT).dropna(subset="paid_at")).withColumn("hour_start", pay_hour())
-        hourly = bucket_totals(lines, ["hour_start"], F.count("*").alias("line_count"))
-        with cached(hourly.withColumn("pay_month", month_label("hour_start"))) as sums:
+        lines = ledger.net(CURRENT).dropna(subset="paid_at").withColumn("hour_start", pay_hour())
+        credited = ledger.credit_sums(lines, ["hour_start", "order_type", *BUCKET_INPUTS])
+        hourly = bucket_totals(credited, ["hour_start"], *totals("line_count"))
+        with cached_summary(hourly.withColumn("pay_month", month_label("hour_start"))) as sums:
             table.merge(str(number), sums, adding_on(["hour_start", "section", "bucket", "pay_month"]))
 
     feed.run_with_ledger(spark, source, settings, root, add)

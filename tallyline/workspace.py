@@ -5,11 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.filesystem import scratch_folder
+from tallyline.session import is_local
 from tallyline.settings import Settings
 
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-"))
     return context.getCheckpointDir()
@@ -54,3 +55,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def cached_summary(summary: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``cached`` for a small aggregate, whose nearly empty partitions Spark would not merge once it is cached."""
+    return cached(summary.coalesce(summary.sparkSession.sparkContext.defaultParallelism))

@@ -9,7 +9,6 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import example, given, strategies
 from hypothesis import settings as hypothesis_settings
-from pyspark.sql import functions as F
 
 from tallyline.audits.orders import order_quarantine
 from tallyline.plans import daily, statements
@@ -51,8 +50,8 @@ def test_a_failed_refresh_keeps_the_old_rows_and_an_empty_one_removes_them(spark
     folder = str(tmp_path)
     refresh_file_table(spark.range(2), folder, "neighbour")
     refresh_file_table(spark.range(5), folder, "numbers")
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("late")).alias("id"))
-    with pytest.raises(Exception, match="late"):
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('last row')) AS id")
+    with pytest.raises(Exception, match="last row"):
         refresh_file_table(failing, folder, "numbers")
     assert spark.read.parquet(f"{folder}/table=numbers").count() == 5
 

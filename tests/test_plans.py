@@ -26,7 +26,7 @@ def order_scans(plan):
 
 
 def test_the_scorecard_scans_only_the_rows_and_columns_it_needs(ledger):
-    plan = plan_of(reports.salesperson_scorecard(ledger.credited(AGED_LIST)))
+    plan = plan_of(reports.salesperson_scorecard(ledger.class_sums(AGED_LIST)))
     (scan,) = order_scans(plan)
     assert "In(platform" in scan.partition("PushedFilters")[2]
     assert not re.search("order_code|item_id|developer|country", scan.partition("ReadSchema")[2])
