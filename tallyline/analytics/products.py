@@ -195,8 +195,8 @@ def listing_sku_families(spark: SparkSession, source: Source, settings: Settings
     Links are followed however far they lead. A family is named after its smallest SKU.
     """
     ledger, listing = Ledger(spark, source, settings), ["platform", "item_id"]
-    lines = lookup(ledger.net(), catalogue_skus(ledger.table("products")), ["sku"], "semi")
-    offers = materialize(lines.groupBy(*listing, "sku").agg(*totals("revenue", "profit")))
+    sums = materialize(ledger.net().groupBy(*listing, "sku").agg(*totals("revenue", "profit")))
+    offers = materialize(lookup(sums, catalogue_skus(ledger.table("products")), ["sku"], "semi"))
 
     # Linking each SKU to its listing's smallest one connects the listing with one link per SKU, not per pair.
     listed = offers.filter(is_filled("item_id"))

@@ -16,6 +16,9 @@ from tallyline.sources.inputs import CsvFolder, Database, Frames, InputError, So
 from tallyline.streaming.feed import Feed
 from tallyline.streaming.file_ingest import ingest_order_files
 
+# How to read a job's own parameter from text, by its annotation.
+_CONVERTERS = {"int": int, "float": float, "date | None": date.fromisoformat}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit status."""
@@ -59,24 +62,25 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the files and tables that the job keeps")
     run.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     run.add_argument("--platforms", nargs="+", default=DEFAULTS.platforms, metavar="NAME")
-    run.add_argument("--ebay-sites", nargs="+", type=_site_and_column, metavar="SITE=OWNER_COLUMN")
+    run.add_argument("--ebay-sites", nargs="+", type=_pair, metavar="SITE=OWNER_COLUMN")
     run.add_argument("--excluded-skus", nargs="*", default=DEFAULTS.excluded_skus, metavar="SKU")
     run.add_argument("--strict", action="store_true", help="stop at an unreadable number or time")
     run.add_argument("--database", type=Path, metavar="FILE", help="JSON file with the fields of a Database")
     run.add_argument("--from-database", nargs="+", default=(), metavar="TABLE", help="inputs to read from there")
     run.add_argument("--to-database", action="store_true", help="keep the statement table there")
     run.add_argument("--poll-every", metavar="INTERVAL", help='keep a stream running, such as "1 minute"')
+    run.add_argument("--set", nargs="+", type=_pair, default=(), metavar="NAME=VALUE", help="the job's own parameters")
     run.add_argument("--master", help="Spark master; leave out under spark-submit")
     run.add_argument("--save", metavar="PATH", help="write the job's result to a new Parquet folder")
     run.add_argument("--show", type=int, default=50, metavar="ROWS", help="otherwise print this many of its rows")
     return parser
 
 
-def _site_and_column(text: str) -> tuple[str, str]:
-    site, _, column = text.rpartition("=")
-    if not site or not column:
-        raise argparse.ArgumentTypeError(f"{text} is not of the form SITE=OWNER_COLUMN")
-    return site, column
+def _pair(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not name or not value:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=VALUE")
+    return name, value
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -100,12 +104,13 @@ def _source(options: argparse.Namespace, database: Database | None) -> Source:
 
 
 def _extras(job: Job, options: argparse.Namespace, database: Database | None) -> dict[str, object]:
-    extras = {}
+    signature = inspect.getfullargspec(job)
+    types = {name: signature.annotations[name] for name in signature.kwonlyargs}
+    extras = {name: _CONVERTERS.get(types.get(name), str)(value) for name, value in options.set}
     if options.to_database:
         extras["database"] = database
     if options.poll_every:
         extras["feed"] = Feed(poll_every=options.poll_every)
-    unused = extras.keys() - inspect.signature(job).parameters.keys()
-    if unused:
+    if unused := extras.keys() - types.keys():
         raise ValueError(f"job {options.job} takes no {' or '.join(sorted(unused))}")
     return extras

@@ -27,7 +27,7 @@ def order_history_upsert(spark: SparkSession, source: Source, settings: Settings
     """Merge last month's and then this month's table into the order history, and return the history.
 
     ``merge_action`` says what the second merge did: ``inserted`` the line, ``replaced`` an earlier
-    version with it, or ``kept`` it from before.
+    version with it, or ``kept`` it from before. Each table is merged once per run date.
     """
     ledger, root = Ledger(spark, source, settings), f"{output_folder(spark, settings)}/order_history"
     latest = f"{settings.run_date}-current"

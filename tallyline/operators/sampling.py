@@ -26,7 +26,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     raced = copies.withColumn("_finish", F.sum(interval).over(Window.partitionBy(*rows.columns).orderBy("_copy")))
     drawn = top_per_group(raced, keys, ["_finish", *rows.columns], size, "draw_number")
 
-    group_size = F.count("*")
-    weights = rows.groupBy(*keys).agg((group_size / F.least(group_size, F.lit(size))).alias("weight"))
+    group_size = F.sum("_copies")
+    weights = distinct.groupBy(*keys).agg((group_size / F.least(group_size, F.lit(size))).alias("weight"))
     others = (name for name in rows.columns if name not in keys)
     return drawn.join(weights, list(keys)).select(*keys, "draw_number", "weight", *others)

@@ -60,7 +60,6 @@ def refresh_file_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def refresh_database_table(rows: DataFrame, database: Database, name: str) -> DataFrame:
     """Replace the rows of a database table, keeping its definition. It is emptied only once the new rows exist."""
-    table, properties = database.name_of(name), dict(database.properties)
-    materialize(rows).write.option("truncate", "true").jdbc(database.url, table, "overwrite", properties)
-    reader = rows.sparkSession.read.option("preferTimestampNTZ", "true")
-    return reader.jdbc(database.url, table, properties=properties)
+    writer = materialize(rows).write.option("truncate", "true")
+    writer.jdbc(database.url, database.name_of(name), "overwrite", dict(database.properties))
+    return database.read(rows.sparkSession, name)

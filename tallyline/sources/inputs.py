@@ -96,6 +96,7 @@ class Database:
     Attributes:
         url: The JDBC URL.
         properties: Options of Spark's JDBC source, such as ``user``, ``password`` and ``fetchsize``.
+            ``numPartitions`` limits the connections that write at once.
         table_names: The database's name for each table that it calls something else.
         slices: For a large table, SQL conditions that split it into parts to be read in parallel.
             Every row must meet exactly one of them.
@@ -112,9 +113,13 @@ class Database:
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """A snapshot of the table, so that the database is read once and every step sees the same rows."""
+        return materialize(self.read(spark, table))
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table as the database has it whenever the result is used."""
         slices = list(self.slices.get(table, ())) or None
-        rows = spark.read.jdbc(self.url, self.name_of(table), predicates=slices, properties=dict(self.properties))
-        return materialize(rows)
+        reader = spark.read.option("preferTimestampNTZ", "true")
+        return reader.jdbc(self.url, self.name_of(table), predicates=slices, properties=dict(self.properties))
 
 
 @dataclass(frozen=True)

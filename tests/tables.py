@@ -50,7 +50,10 @@ def deliver(folder: Path, table: str, rows: Sequence[tuple], columns: Sequence[s
         name: pa.array([None if row[index] is None else str(row[index]) for row in rows], pa.string())
         for index, name in enumerate(columns or input_columns(DEFAULTS)[table])
     }
-    pq.write_table(pa.table(texts), path / f"{len(list(path.iterdir())):04}.parquet")
+    # A running stream must not see the file before it is complete.
+    name = f"{len(list(path.iterdir())):04}.parquet"
+    pq.write_table(pa.table(texts), path / f".{name}")
+    (path / f".{name}").rename(path / name)
 
 
 def write_inputs(folder: Path, files: int = 1, **tables: Sequence[tuple]) -> str:

@@ -26,10 +26,11 @@ def test_a_job_runs_with_the_given_settings(spark, inputs, output, capsys):
     assert [row[0] for row in csv_records(output / "reports" / "salesperson_scorecard")[1:]] == ["march", "una"]
 
 
-def test_a_result_can_be_saved(spark, inputs, output):
-    source = write_inputs(inputs, current_orders=[line(profit="-1"), line()])
-    assert main(["run", "loss_lines", "--input", source, "--run-date", "2024-02-26", "--save", str(output)]) == 0
-    assert spark.read.parquet(str(output)).count() == 1
+def test_a_job_takes_its_own_parameters_and_its_result_can_be_saved(spark, inputs, output):
+    source = write_inputs(inputs, current_orders=[line()] * 5)
+    options = ["--run-date", "2024-02-26", "--set", "size=3", "--save", str(output)]
+    assert main(["run", "credit_audit_sample", "--input", source, *options]) == 0
+    assert spark.read.parquet(str(output)).count() == 3
 
 
 @pytest.mark.parametrize(
@@ -38,7 +39,8 @@ def test_a_result_can_be_saved(spark, inputs, output):
         ("no_such_job", "there is no job"),
         ("daily_run --to-database", "need --database"),
         ("daily_run --poll-every 1m", "takes no feed"),
-        ("daily_run --ebay-sites UK", "SITE=OWNER_COLUMN"),
+        ("daily_run --ebay-sites UK", "not of the form NAME=VALUE"),
+        ("daily_run --set seed=1", "takes no seed"),
         ("daily_run", "current_orders has no files"),
     ],
 )

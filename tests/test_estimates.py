@@ -9,17 +9,19 @@ import pytest
 
 from tallyline.analytics import estimates
 from tallyline.analytics.people import credit_audit_sample
-from tallyline.definitions import definition
-from tests.comparison import defined, rows_of, run_sql
+from tests.comparison import defined, rows_of
 
-EXACT_DISTINCT_COUNTS = f"""
-    SELECT period, section, bucket, count(*),
-        count(DISTINCT (platform, order_code)) FILTER (order_code <> ''), count(DISTINCT sku)
-    FROM ({definition("bucketed_lines")})
-"""
 
+def exact_counts(lines):
+    rows = []
+    for bucket, group in lines.groupby(["period", "section", "bucket"]):
+        orders = group.loc[group["order_code"].fillna("") != "", ["platform", "order_code"]].drop_duplicates()
+        rows.append((*bucket, len(group), len(orders), group["sku"].nunique()))
+    return sorted(rows)
 
-def assert_counts_close(found, exact):
+
+def assert_counts_close(result, lines):
+    found, exact = sorted(rows_of(result)), exact_counts(lines)
     assert [row[:4] for row in found] == [row[:4] for row in exact]
     for estimated, counted in zip(found, exact):
         assert estimated[4:] == pytest.approx(counted[4:], rel=0.05, abs=2)
@@ -27,18 +29,16 @@ def assert_counts_close(found, exact):
 
 
 def test_distinct_counts_over_all_days_and_over_some(spark, varied, settings, output):
-    found = estimates.approx_distinct_orders(spark, varied, settings)
-    assert_counts_close(rows_of(found), rows_of(run_sql(varied, f"{EXACT_DISTINCT_COUNTS} GROUP BY ALL")))
+    lines = defined(varied, "bucketed_lines").to_pandas()
+    assert_counts_close(estimates.approx_distinct_orders(spark, varied, settings), lines)
 
     summaries = spark.read.parquet(str(output / "daily_bucket_summaries"))
     recent = estimates.distinct_estimates(summaries.filter("pay_date >= '2024-02-12'"))
-    exact = run_sql(varied, f"{EXACT_DISTINCT_COUNTS} WHERE paid_at >= '2024-02-12' GROUP BY ALL")
-    assert_counts_close(rows_of(recent), rows_of(exact))
+    assert_counts_close(recent, lines[lines["paid_at"] >= "2024-02-12"])
 
 
 def test_margin_quantiles_are_within_a_percent_of_their_rank(spark, varied):
-    sales = f"FROM ({definition('enriched_lines')}) WHERE is_sale AND revenue > 0 AND profit IS NOT NULL"
-    exact = rows_of(run_sql(varied, f"SELECT platform, stock_class, list(profit / revenue) {sales} GROUP BY ALL"))
+    exact = rows_of(defined(varied, "sale_margins"))
     found = rows_of(estimates.approx_margin_quantiles(spark, varied))
     assert [row[:3] for row in found] == [(*row[:2], len(row[2])) for row in exact]
     for row, (*_, margins) in zip(found, exact):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -51,7 +53,7 @@ def test_refunds_and_sales_pair_across_restarts_whichever_comes_first(spark, inp
     assert lines.stream_refund_matches(spark, source, settings).isEmpty()
 
     times = ["2024-01-10 11:59:59", "2024-01-10 12:00:00", "2024-02-09 12:00:00", "2024-02-09 12:00:01", None]
-    deliver(inputs, "prior_orders", [line(paid_at=time) for time in times])
+    deliver(inputs, "prior_orders", [line(paid_at=paid_at) for paid_at in times])
     assert lines.stream_refund_matches(spark, source, settings).count() == 2
 
     deliver(inputs, "current_orders", [refund])
@@ -84,6 +86,26 @@ def test_any_streaming_dataframe_can_feed_a_stream_and_the_session_is_left_as_it
     assert not spark.streams.active
 
 
+def test_a_polling_stream_takes_in_files_while_it_runs(spark, inputs, settings, output):
+    def wait_for_delivery(number):
+        deadline = time.monotonic() + 120
+        while not (output / "live" / "scorecard" / "checkpoint" / "commits" / str(number)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    source = write_inputs(inputs, current_orders=[line()])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(totals.stream_scorecard, spark, source, settings, feed=Feed(poll_every="1 second"))
+        try:
+            wait_for_delivery(0)
+            deliver(inputs, "current_orders", [line(profit="-5")])
+            wait_for_delivery(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [("未指定", 2, -3, 20, None, -5, -5)]
+
+
 def test_export_files_are_loaded_once_and_misshapen_records_set_aside(spark, inputs, settings, output):
     def export(name, records, line_end):
         with (inputs / name).open("w", encoding="utf-8-sig", newline="") as file:
