@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder that holds the input tables")
     run.add_argument("--input-format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--output", help="folder for the files and tables that the job keeps")
+    run.add_argument("--typed-dir", metavar="PATH", help="start from the lines that typed_orders stored there")
     run.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     run.add_argument("--platforms", nargs="+", default=DEFAULTS.platforms, metavar="NAME")
     run.add_argument("--ebay-sites", nargs="+", type=_pair, metavar="SITE=OWNER_COLUMN")
@@ -91,6 +92,7 @@ def _settings(options: argparse.Namespace) -> Settings:
         excluded_skus=tuple(options.excluded_skus),
         strict=options.strict,
         output_dir=options.output,
+        typed_dir=options.typed_dir,
     )
 
 

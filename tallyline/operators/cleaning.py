@@ -49,10 +49,14 @@ def type_orders(lines: DataFrame, strict: bool = False) -> DataFrame:
     return lines.withColumns(converted)
 
 
+def reported_lines(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The lines of the reported platforms and real products."""
+    return exclude_skus(select_platforms(lines, settings.platforms), settings.excluded_skus)
+
+
 def clean_orders(raw: DataFrame, settings: Settings) -> DataFrame:
-    """The typed lines of the reported platforms and real products."""
-    reported = exclude_skus(select_platforms(raw, settings.platforms), settings.excluded_skus)
-    return type_orders(reported, settings.strict)
+    """The reported lines, typed."""
+    return type_orders(reported_lines(raw, settings), settings.strict)
 
 
 def prior_period_cutoff(lines: DataFrame, settings: Settings) -> DataFrame:

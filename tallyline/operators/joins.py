@@ -88,11 +88,11 @@ def _shared_columns(on: Sequence[str]) -> tuple[str, str]:
 
 
 def _fanout(rows: DataFrame, on: Sequence[str]) -> Column:
-    """Into how many parts to cut each key, so that no part exceeds half of a task's fair share.
+    """Into how many parts to cut each key, so that no part exceeds a quarter of a task's fair share.
 
     Fewer than ``parts`` keys can each hold more than one part's worth of rows, which bounds the list.
     """
-    parts = 2 * shuffle_partitions(rows)
+    parts = 4 * shuffle_partitions(rows)
     fingerprint = F.xxhash64(*on)
     sampled = rows.select(fingerprint.alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
     counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(parts + 1))
@@ -101,7 +101,8 @@ def _fanout(rows: DataFrame, on: Sequence[str]) -> Column:
     keys_by_fanout = defaultdict(list)
     for key, count in counts.items():
         if count >= MIN_SAMPLED_ROWS and count * parts > sample_size:
-            keys_by_fanout[2 ** math.ceil(math.log2(count * parts / sample_size))].append(key)
+            # Few distinct widths keep the expression short, and odd ones fall in step with no pattern of partitions.
+            keys_by_fanout[2 ** math.ceil(math.log2(count * parts / sample_size)) + 1].append(key)
     fanout = F.lit(1)
     for width, keys in keys_by_fanout.items():
         fanout = F.when(fingerprint.isin(keys), width).otherwise(fanout)
@@ -110,7 +111,7 @@ def _fanout(rows: DataFrame, on: Sequence[str]) -> Column:
 
 def _deal(rows: DataFrame, fanout: Column, salt: str) -> DataFrame:
     # The input partition separates even identical rows, and unlike a random number it is the same on a retry.
-    return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id()), fanout))
+    return rows.withColumn(salt, F.spark_partition_id() % fanout)
 
 
 def _copy(table: DataFrame, fanout: Column, salt: str) -> DataFrame:

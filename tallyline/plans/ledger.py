@@ -14,6 +14,7 @@ from tallyline.operators import attribution, catalogue, cleaning, enrichment, ow
 from tallyline.operators.joins import salt_together
 from tallyline.settings import Settings
 from tallyline.sources.inputs import Source, read_table
+from tallyline.sources.typed_store import TypedStore
 from tallyline.vocabulary import AMAZON_SHEET, CURRENT, PRIOR
 
 # Which rule lists a view consults. A job names only those that bear on its result, and reads no others.
@@ -55,7 +56,11 @@ class Ledger:
 
     def typed(self, *periods: str) -> DataFrame:
         """The typed lines of the reported platforms and real products."""
-        return cleaning.clean_orders(self.raw(*periods), self.settings)
+        if self.settings.typed_dir is None:
+            return cleaning.clean_orders(self.raw(*periods), self.settings)
+        store = TypedStore(self.settings.typed_dir)
+        stored = reduce(DataFrame.union, (store.read(self.spark, period) for period in periods or (CURRENT, PRIOR)))
+        return cleaning.reported_lines(stored, self.settings)
 
     def net(self, *periods: str) -> DataFrame:
         """The typed lines, with no revenue on refunds."""
@@ -106,9 +111,9 @@ class Ledger:
         rows = owners.owner_rows(self.account_assignments(owner_month), self.site_assignments())
         return cleaning.select_platforms(rows, self.settings.platforms)
 
-    def credit(self, lines: DataFrame, owner_month: str | None = None) -> DataFrame:
+    def credit(self, lines: DataFrame) -> DataFrame:
         """Credit any typed lines one by one, without classifying them."""
-        return attribution.normalise_salesperson(self._assign(lines, self.site_owners(), owner_month))
+        return attribution.normalise_salesperson(self._assign(lines, self.site_owners()))
 
     def owner_sums(self, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Line count, revenue and profit per owner key and some columns with few values."""
@@ -159,8 +164,8 @@ class Ledger:
             on_miss = "keep"
         return enrichment.enrich_orders(lines, rules, self.warehouse_keys(), on_miss)
 
-    def _assign(self, lines: DataFrame, site_owners: DataFrame, owner_month: str | None = None) -> DataFrame:
-        accounts = self.account_assignments(owner_month)
+    def _assign(self, lines: DataFrame, site_owners: DataFrame) -> DataFrame:
+        accounts = self.account_assignments()
         return attribution.assign_owners(lines, accounts, site_owners, self.settings.site_owner_columns)
 
     def _assign_classified(self, lists: Collection[str], *titles: DataFrame) -> DataFrame:

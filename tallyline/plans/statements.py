@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.lines import has_value, is_current
 from tallyline.functions.measures import as_doubles
 from tallyline.operators import reports
 from tallyline.operators.catalogue import catalogue_skus
+from tallyline.operators.cleaning import clean_orders
 from tallyline.plans.ledger import CLASS_LISTS, Ledger
 from tallyline.plans.outputs import Outputs
-from tallyline.schemas import CREDITED_COLUMNS, ORDER_COLUMNS
+from tallyline.schemas import CREDITED_COLUMNS
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sinks.tables import replace_table
 from tallyline.sources.inputs import Database, Source
+from tallyline.sources.typed_store import TypedStore
 from tallyline.vocabulary import CURRENT, PRIOR
 from tallyline.workspace import materialize, output_folder
 
@@ -25,14 +26,10 @@ def typed_orders(spark: SparkSession, source: Source, settings: Settings = DEFAU
     An unreadable value becomes null and its line stays. With ``settings.strict`` it stops the job
     before the stored lines are touched.
     """
-    lines = Ledger(spark, source, settings).typed()
-    if settings.strict:
-        lines = materialize(lines)
-    # Folder names stay in ASCII, which every file system and locale can store.
-    lines = lines.withColumn("period", F.when(is_current(), "current").otherwise("prior"))
-    stored = replace_table(lines, f"{output_folder(spark, settings)}/typed_orders", ["period", "platform"])
-    period = F.when(has_value("period", "current"), CURRENT).otherwise(PRIOR)
-    return as_doubles(stored.select(period.alias("period"), *ORDER_COLUMNS))
+    lines = clean_orders(Ledger(spark, source, settings).raw(), settings)
+    store = TypedStore(f"{output_folder(spark, settings)}/typed_orders")
+    store.write(materialize(lines) if settings.strict else lines)
+    return as_doubles(store.read(spark, CURRENT).union(store.read(spark, PRIOR)))
 
 
 def clearance_skus(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -29,6 +29,8 @@ class Settings:
             ``"keep"`` leaves its class; ``"null"`` blanks it, so that only the three special classes are reported.
         output_dir: Where files and tables are kept. Without it, each call writes to a new folder
             under ``spark.checkpoint.dir``, so incremental jobs and streams start from nothing.
+        typed_dir: The ``typed_orders`` folder that the job of that name wrote from the same inputs.
+            Batch jobs then read their lines from it, instead of each converting the text again.
     """
 
     run_date: date
@@ -38,6 +40,7 @@ class Settings:
     strict: bool = False
     clearance_miss: Literal["keep", "null"] = "keep"
     output_dir: str | None = None
+    typed_dir: str | None = None
 
     def __post_init__(self) -> None:
         for name in ("platforms", "excluded_skus"):

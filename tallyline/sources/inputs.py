@@ -58,8 +58,10 @@ class ParquetFolder:
         return rows
 
     def stream(self, spark: SparkSession, table: str, options: Mapping[str, str]) -> DataFrame:
-        """The table's files as a stream, including those that arrive later."""
-        path, schema = self.path(table), text_schema(self._layout(spark, table).columns)
+        """An order table's files as a stream, including those that arrive later. Its folder may still be empty."""
+        path = self.path(table)
+        is_empty = filesystem.exists(spark, path) and filesystem.first_name(spark, path) is None
+        schema = text_schema(ORDER_COLUMNS if is_empty else self._layout(spark, table).columns)
         if filesystem.is_file(spark, path):
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"

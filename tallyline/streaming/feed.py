@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -75,7 +75,8 @@ class Feed:
         """
 
         def deliver(orders: DataFrame, number: int) -> None:
-            handle(Ledger(orders.sparkSession, Frames({ORDER_TABLES[CURRENT]: orders}, source), settings), number)
+            tables = Frames({ORDER_TABLES[CURRENT]: orders}, otherwise=source)
+            handle(Ledger(orders.sparkSession, tables, replace(settings, typed_dir=None)), number)
 
         self.run(spark, self.raw(spark, source).writeStream.foreachBatch(deliver), root)
 

@@ -106,6 +106,14 @@ def test_strict_mode_stops_at_an_unreadable_value_and_keeps_the_stored_lines(spa
     assert dict(stored.dtypes)["profit"] == "decimal(18,4)"
 
 
+def test_jobs_can_start_from_the_stored_typed_lines(spark, awkward, settings, output):
+    statements.typed_orders(spark, awkward, settings)
+    without_orders = Frames({"current_orders": None, "prior_orders": None}, otherwise=awkward)
+    from_store = replace(DEFAULTS, typed_dir=str(output / "typed_orders"))
+    for job in (statements.current_statement, statements.prior_statement):
+        assert_same(job(spark, without_orders, from_store), defined(awkward, job.__name__))
+
+
 def test_platforms_and_excluded_skus_are_settings(spark, inputs):
     source = write_inputs(inputs, current_orders=[line(), line(platform="fair", sku="TEST1")])
     typed = statements.typed_orders(spark, source, replace(DEFAULTS, platforms=("fair",), excluded_skus=()))

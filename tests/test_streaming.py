@@ -86,6 +86,13 @@ def test_any_streaming_dataframe_can_feed_a_stream_and_the_session_is_left_as_it
     assert not spark.streams.active
 
 
+def test_a_stream_can_start_before_the_first_file_arrives(spark, inputs, settings):
+    (inputs / "current_orders.parquet").mkdir(parents=True)
+    assert lines.stream_distinct_lines(spark, inputs, settings).isEmpty()
+    deliver(inputs, "current_orders", [line(), line()])
+    assert lines.stream_distinct_lines(spark, inputs, settings).count() == 1
+
+
 def test_a_polling_stream_takes_in_files_while_it_runs(spark, inputs, settings, output):
     def wait_for_delivery(number):
         deadline = time.monotonic() + 120
