@@ -12,7 +12,7 @@ from tallyline.operators.catalogue import catalogue_skus
 from tallyline.operators.cleaning import PARSERS, is_unreadable
 from tallyline.operators.near_matches import nearest_codes
 from tallyline.plans.ledger import Ledger
-from tallyline.schemas import ORDER_COLUMNS
+from tallyline.schemas import LINE_IDENTITY, ORDER_COLUMNS
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sinks.tables import replace_table
 from tallyline.sources.inputs import Source
@@ -76,6 +76,29 @@ def duplicate_order_lines(spark: SparkSession, source: Source, settings: Setting
     )
 
 
+def redelivered_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """List last month's lines that came again in this month's table, and how their profit was corrected.
+
+    The daily reports count such a line in full in both months, although only the correction is new.
+    """
+    current = is_current()
+    return as_doubles(
+        Ledger(spark, source, settings)
+        .net()
+        .filter(is_filled("order_code"))
+        .groupBy(*LINE_IDENTITY)
+        .agg(
+            F.count_if(~current).alias("prior_copies"),
+            F.count_if(current).alias("current_copies"),
+            total("revenue", current).alias("current_revenue"),
+            total("profit", ~current).alias("prior_profit"),
+            total("profit", current).alias("current_profit"),
+        )
+        .filter("prior_copies > 0 AND current_copies > 0")
+        .withColumn("profit_change", F.expr("current_profit - prior_profit"))
+    )
+
+
 def payment_period_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the lines paid before, inside or after their table's month, since the reports trust that split."""
     paid_at, month_start = F.col("paid_at"), midnight(settings.month_start)

@@ -50,8 +50,8 @@ def stock_class_overlaps(spark: SparkSession, source: Source, settings: Settings
     This is how much clearance and new-listing business the report by class shows under another name.
     """
     ledger = Ledger(spark, source, settings)
-    listed = enrichment.with_warehouse_rules(ledger.net(words.CURRENT), ledger.warehouse_keys())
-    classes = enrichment.classify_stock(enrichment.with_sku_rules(listed, ledger.sku_rules(CLASS_LISTS)))
+    lines, lists = ledger.net(words.CURRENT), ledger.sku_rules(CLASS_LISTS)
+    classes = enrichment.classify_stock(enrichment.with_all_rules(lines, lists, ledger.warehouse_keys()))
     rules = {words.CLEARANCE: enrichment.on_clearance(), words.NEW_LISTING: enrichment.is_new_listing()}
     weaker = F.array(*(F.when(applies, stock_class) for stock_class, applies in rules.items()))
     return as_doubles(

@@ -10,7 +10,7 @@ from tallyline.functions.lines import has_value, is_filled
 from tallyline.functions.measures import as_doubles
 from tallyline.operators.joins import lookup
 from tallyline.plans.ledger import Ledger
-from tallyline.schemas import ORDER_COLUMNS
+from tallyline.schemas import LINE_IDENTITY, ORDER_COLUMNS
 from tallyline.session import run_together
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sinks.incremental import IncrementalTable, delivery_label
@@ -19,9 +19,6 @@ from tallyline.sources.inputs import Source
 from tallyline.vocabulary import CURRENT, PRIOR
 from tallyline.workspace import materialize, output_folder
 
-# Lines that agree in these columns, null equalling null, are versions of one another.
-IDENTITY = ("platform", "order_code", "sku", "order_type", "paid_at")
-
 
 def order_history_upsert(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge last month's and then this month's table into the order history, and return the history.
@@ -62,7 +59,7 @@ def merge_into_history(root: str, delivery: str, lines: DataFrame) -> Incrementa
 
 def _replace_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Few lines come twice. Finding them from the identities alone spares the whole rows a shuffle."""
-    stored, delivered = (side.withColumn("identity", F.struct(*IDENTITY)) for side in (stored, delivered))
+    stored, delivered = (side.withColumn("identity", F.struct(*LINE_IDENTITY)) for side in (stored, delivered))
     known, offered = (side.select("identity").distinct() for side in (stored, delivered))
     repeated = materialize(known.join(offered, "identity", "semi").withColumn("replaced", F.lit(True)))
     kept = lookup(stored, repeated, ["identity"], "anti")

@@ -85,6 +85,11 @@ def with_warehouse_rules(lines: DataFrame, stock_keys: DataFrame) -> DataFrame:
     return lookup(keyed, listed, ["stock_key"], only=F.col("platform") == words.AMAZON).drop("stock_key")
 
 
+def with_all_rules(lines: DataFrame, rules: DataFrame, stock_keys: DataFrame) -> DataFrame:
+    """Add both kinds of rule. The SKU join comes last, so that owner and title lookups can reuse its partitioning."""
+    return lookup(with_warehouse_rules(lines, stock_keys), rules, ["sku"], keys_from=lines)
+
+
 def tag_aged_by_warehouse(lines: DataFrame) -> DataFrame:
     """Class an amazon line as aged stock if ``with_warehouse_rules`` found its warehouse and SKU listed."""
     return _overrule(lines, "stock_class", F.col("aged_in_warehouse"), words.AGED)
@@ -113,13 +118,9 @@ def flag_developed_prior(lines: DataFrame) -> DataFrame:
 
 
 def enrich_orders(lines: DataFrame, rules: DataFrame, warehouse_keys: DataFrame, on_miss: str = "keep") -> DataFrame:
-    """Adjust this month's lines and add ``stock_value``, ``stock_class`` and ``developed_flag``.
-
-    The join on the SKU comes last, so that the owner and title lookups can reuse its partitioning.
-    """
+    """Adjust this month's lines and add ``stock_value``, ``stock_class`` and ``developed_flag``."""
     return (
-        lines.transform(with_warehouse_rules, warehouse_keys)
-        .transform(with_sku_rules, rules)
+        lines.transform(with_all_rules, rules, warehouse_keys)
         .transform(adjust_amounts)
         .transform(classify_stock, on_miss)
         .transform(flag_developed)

@@ -6,6 +6,7 @@ frequent key are dealt over several tasks, to each of which that key's table row
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 
+_log = logging.getLogger(__name__)
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
@@ -38,6 +41,7 @@ def lookup(
     *,
     where: Column | None = None,
     only: Column | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named keys, and optionally a further condition ``where``.
 
@@ -45,8 +49,8 @@ def lookup(
     table key repeats the row. In a left join, ``only`` names the rows that may match; the rest are spared
     the shuffle.
 
-    Unless the table is broadcast, the keys of ``rows`` are sampled first, so the rows should be cheap to
-    produce: a scan or a stored table rather than the result of further shuffles.
+    Unless the table is broadcast, the keys of the rows are sampled first. If the rows are costly to produce,
+    store them beforehand or give ``keys_from``, a plain scan with the same keys.
     """
     conditions = [condition for condition in (only, where) if condition is not None]
     fanout_column, shared_salt = _shared_columns(on)
@@ -57,7 +61,7 @@ def lookup(
         return _join(rows, F.broadcast(table), on, how, conditions)
 
     candidates = rows if only is None else rows.filter(only)
-    fanout, salt = _fanout(candidates, on), "_salt"
+    fanout, salt = _fanout(candidates if keys_from is None else keys_from, on), "_salt"
     joined = _join(_deal(candidates, fanout, salt), _copy(table, fanout, salt), [*on, salt], how, conditions).drop(salt)
     if only is None:
         return joined
@@ -103,6 +107,7 @@ def _fanout(rows: DataFrame, on: Sequence[str]) -> Column:
         if count >= MIN_SAMPLED_ROWS and count * parts > sample_size:
             # Few distinct widths keep the expression short, and odd ones fall in step with no pattern of partitions.
             keys_by_fanout[2 ** math.ceil(math.log2(count * parts / sample_size)) + 1].append(key)
+    _log.info("Shuffling a lookup on %s, with %d frequent keys", ", ".join(on), sum(map(len, keys_by_fanout.values())))
     fanout = F.lit(1)
     for width, keys in keys_by_fanout.items():
         fanout = F.when(fingerprint.isin(keys), width).otherwise(fanout)

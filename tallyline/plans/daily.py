@@ -55,7 +55,7 @@ def daily_run(
         **report_files,
     }
     per_platform = detail.groupBy(F.concat(F.lit("detail_"), "platform").alias("output_name"))
-    return as_doubles(per_platform.agg(*control_measures()).union(control_totals(written)))
+    return as_doubles(outputs.receipt(per_platform.agg(*control_measures()).union(control_totals(written))))
 
 
 def export_statement(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -58,6 +58,10 @@ class Outputs:
         order = site_report.row_order() if name == "site_report" else REPORT_KEYS[name]
         return write_report(report, f"{self.folder}/reports/{name}", order)
 
+    def receipt(self, totals_per_output: DataFrame) -> DataFrame:
+        """The control totals of the run date's outputs. They are kept for every date, as a record of the runs."""
+        return write_report(totals_per_output, f"{self.folder}/receipts/{self.run_date.isoformat()}", ["output_name"])
+
 
 def statement_columns(statement: DataFrame) -> DataFrame:
     """The statement under the column names that other systems read."""

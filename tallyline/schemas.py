@@ -54,6 +54,9 @@ STORE = ["platform", "account"]
 # An item is one product within one order. A refund or resend repeats the item of its sale.
 ITEM_KEY = ["platform", "order_code", "sku"]
 
+# Lines that agree in these columns, null equalling null, are versions of one another.
+LINE_IDENTITY = [*ITEM_KEY, "order_type", "paid_at"]
+
 # The names under which other systems know the statement's columns. The rest keep their own.
 PUBLISHED_NAMES = {
     "order_type": "orderType",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from urllib.parse import quote, unquote
 
@@ -17,6 +18,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _MARKER = "delivery="
 
+_log = logging.getLogger(__name__)
+
 
 class IncrementalTable:
     """The rows lie in ``<root>/rows``, where any Parquet reader can use them.
@@ -53,6 +56,7 @@ class IncrementalTable:
         """
         self._finish_stopped_merge()
         if self._holds(delivery):
+            _log.warning("%s already holds delivery %s, which is not merged again", self.path, delivery)
             return
         if not self._is_loaded():
             # There is nothing to lose yet, so the first delivery needs no staging.
@@ -78,6 +82,7 @@ class IncrementalTable:
             stage = f"{self._staging}/{name}"
             for delivery in self._marked_in(stage):
                 if not self._holds(delivery):
+                    _log.warning("Finishing the stopped merge of %s; %s is not needed afterwards", delivery, stage)
                     self._publish(stage, delivery)
 
     def _publish(self, stage: str, delivery: str) -> None:

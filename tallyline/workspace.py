@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,8 @@ from tallyline.filesystem import scratch_folder
 from tallyline.session import is_local
 from tallyline.settings import Settings
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -33,7 +36,9 @@ def output_folder(spark: SparkSession, settings: Settings) -> str:
     """The configured output folder, or else a new one in the shared folder."""
     if settings.output_dir:
         return settings.output_dir.rstrip("/")
-    return f"{shared_folder(spark)}/tallyline/output-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/tallyline/output-{uuid.uuid4().hex}"
+    _log.info("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -60,11 +60,13 @@ def test_a_failed_refresh_keeps_the_old_rows_and_an_empty_one_removes_them(spark
     assert spark.read.parquet(f"{folder}/table=neighbour").count() == 2
 
 
-def test_a_stopped_daily_run_is_completed_by_running_it_again(spark, samples, settings):
+def test_a_stopped_daily_run_is_completed_by_running_it_again(spark, samples, settings, output):
     source = str(samples / "sf0.001")
     with stopped_at("tallyline.plans.outputs.write_report"):
         daily.daily_run(spark, source, settings)
+    assert not (output / "receipts").exists()
     totals = daily.daily_run(spark, source, settings).toArrow()
+    assert len(csv_records(output / "receipts" / "2024-02-26")) == 1 + totals.num_rows
     assert_same(totals, defined(source, "daily_run"))
 
     profit = dict(zip(totals["output_name"].to_pylist(), totals["profit"].to_pylist()))
