@@ -14,23 +14,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.measures import total
+
 # Frequent keys are recognised from a sample. It only decides where rows are joined, never which.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 
+# Relative to the broadcast threshold: up to what stored size a table is trusted, and how large it may be unpacked.
+UNMEASURED_SHARE = 0.125
+MAX_UNPACKED_MULTIPLE = 16
+
+# What a hash table spends on each row besides its values.
+ROW_OVERHEAD_BYTES = 48
+
 _log = logging.getLogger(__name__)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the table is small enough to send to every executor.
 
-    Spark sizes a join as the product of its sides. A lookup table never multiplies its inputs, so the
-    size of the files behind it is a bound as well, and the smaller of the two counts.
+    As stored, it must be within ``spark.sql.autoBroadcastJoinThreshold``. Repetitive text compresses very
+    well, so a table that uses more than a small part of that allowance is also measured unpacked.
     """
-    plan = table._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    stored = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-    return min(int(plan.stats().sizeInBytes()), stored) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit, stored = table.sparkSession._jconf.autoBroadcastJoinThreshold(), _stored_bytes(table)
+    if stored > limit:
+        return False
+    return stored <= UNMEASURED_SHARE * limit or _unpacked_bytes(table) <= MAX_UNPACKED_MULTIPLE * limit
 
 
 def lookup(
@@ -87,6 +96,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _stored_bytes(table: DataFrame) -> int:
+    """Spark's estimate or, as that multiplies the sides of a join, the size of the files if it is less."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    files = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return min(int(plan.stats().sizeInBytes()), files)
+
+
+def _unpacked_bytes(table: DataFrame) -> int:
+    return table.agg(total(F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES)).first()[0]
+
+
 def _shared_columns(on: Sequence[str]) -> tuple[str, str]:
     return "_fanout_" + "_".join(on), "_salt_" + "_".join(on)
 
@@ -120,7 +141,8 @@ def _deal(rows: DataFrame, fanout: Column, salt: str) -> DataFrame:
 
 
 def _copy(table: DataFrame, fanout: Column, salt: str) -> DataFrame:
-    return table.withColumn(salt, F.explode(F.sequence(F.lit(0), fanout - 1)))
+    # The hint stops Spark from broadcasting, by its stored size, a table that was measured as too large.
+    return table.withColumn(salt, F.explode(F.sequence(F.lit(0), fanout - 1))).hint("merge")
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, conditions: Sequence[Column]) -> DataFrame:

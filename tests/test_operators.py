@@ -18,6 +18,7 @@ from tallyline.operators.joins import lookup
 from tallyline.operators.near_matches import nearest_codes
 from tallyline.operators.running import running_totals, totals_with_median
 from tallyline.operators.sampling import sample_per_group
+from tallyline.workspace import materialize
 from tests.comparison import assert_same, rows_of
 from tests.support import LARGE_TABLES, frame, plan_of, session_options
 
@@ -62,6 +63,16 @@ def test_a_salted_lookup_spreads_the_frequent_key(spark, skewed, labels):
         assert largest_share(lookup(skewed, labels, ["key"])) < 0.125
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, skewed):
+    def plan(length):
+        labels = spark.range(0, 5000, numPartitions=1).selectExpr("string(id) key", f"repeat('x', {length}) label")
+        return plan_of(lookup(skewed, materialize(labels), ["key"]))
+
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "Broadcast" in plan(10)
+        assert "Broadcast" not in plan(2000)
+
+
 def test_only_the_named_rows_match_whether_or_not_the_table_is_broadcast(spark, labels):
     rows = frame(spark, "key string, wanted boolean", [("5", True), ("5", False), ("5", None)])
     for options in ({}, LARGE_TABLES):
