@@ -41,10 +41,10 @@ def approx_distinct_orders(spark: SparkSession, source: Source, settings: Settin
     order = F.when(is_filled("order_code"), F.xxhash64("platform", "order_code"))
     sku = F.when(F.isnotnull("sku"), F.xxhash64("sku"))
     cells = (
-        ledger.credit(ledger.comparable())
+        ledger.credit_for_summing(ledger.comparable())
         .groupBy("period", *BUCKET_INPUTS, pay_date().alias("pay_date"))
         .agg(
-            F.count("*").alias("line_count"),
+            *totals("line_count"),
             F.hll_sketch_agg(order, DISTINCT_SKETCH_BITS).alias("orders"),
             F.hll_sketch_agg(sku, DISTINCT_SKETCH_BITS).alias("skus"),
         )

@@ -105,7 +105,7 @@ def top_skus_per_salesperson(
     """Show each salesperson the SKUs that earned them most this month, and those that lost them most."""
     ledger = Ledger(spark, source, settings)
     results = (
-        ledger.credit(ledger.net(CURRENT).dropna(subset="sku"))
+        ledger.credit_for_summing(ledger.net(CURRENT).dropna(subset="sku"))
         .groupBy("salesperson", "sku")
         .agg(*totals("profit", "revenue"))
         .filter("profit != 0")
@@ -138,7 +138,7 @@ def profit_bridge(spark: SparkSession, source: Source, settings: Settings = DEFA
     ledger, current = Ledger(spark, source, settings), is_current()
     countable = is_sale() & F.expr("sku IS NOT NULL AND profit IS NOT NULL AND coalesce(quantity, 0) > 0")
     per_sku = (
-        ledger.credit(ledger.comparable())
+        ledger.credit_for_summing(ledger.comparable())
         .groupBy("salesperson", "sku")
         .agg(
             total("profit", ~current).alias("prior_profit"),
@@ -166,6 +166,6 @@ def credit_audit_sample(
 ) -> DataFrame:
     """Draw a repeatable random sample of each salesperson's credited lines, for checking by hand."""
     ledger = Ledger(spark, source, settings)
-    lines = ledger.credit(ledger.net(CURRENT))
-    shown = lines.select("salesperson", "platform", "order_code", "sku", "paid_at", "revenue", "profit")
-    return as_doubles(sample_per_group(shown, ["salesperson"], size, seed))
+    lines = ledger.credit_with_copies(ledger.net(CURRENT))
+    shown = lines.select("salesperson", "platform", "order_code", "sku", "paid_at", "revenue", "profit", "copies")
+    return as_doubles(sample_per_group(shown, ["salesperson"], size, seed, copies="copies"))

@@ -49,9 +49,9 @@ def store_hierarchy_totals(spark: SparkSession, source: Source, settings: Settin
     """Give this month's results at every depth from company (0) through platform and site to store account (3)."""
     ledger = Ledger(spark, source, settings)
     orders = (
-        ledger.credit(ledger.net(CURRENT))
+        ledger.credit_for_summing(ledger.net(CURRENT))
         .groupBy(*HIERARCHY, order_identity().alias("order"))
-        .agg(F.count("*").alias("line_count"), *totals("revenue", "profit"))
+        .agg(*totals("line_count", "revenue", "profit"))
     )
     levels = orders.rollup(*HIERARCHY).agg(
         (len(HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth"),

@@ -35,10 +35,9 @@ def mix_adjusted_margins(
     ``ridge`` is an amount of revenue: with much less behind it, a person's or SKU's effect stays near 0.
     """
     ledger = Ledger(spark, source, settings)
-    sales = ledger.credit(ledger.sales(CURRENT).filter("sku IS NOT NULL AND profit IS NOT NULL AND revenue > 0"))
-    cells = materialize(
-        sales.groupBy("salesperson", "sku").agg(F.count("*").alias("line_count"), *totals("revenue", "profit"))
-    )
+    sales = ledger.sales(CURRENT).filter("sku IS NOT NULL AND profit IS NOT NULL AND revenue > 0")
+    per_sku = ledger.credit_for_summing(sales).groupBy("salesperson", "sku")
+    cells = materialize(per_sku.agg(*totals("line_count", "revenue", "profit")))
     everyone = Window.orderBy("salesperson").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     people = materialize(
         cells.groupBy("salesperson")

@@ -1,8 +1,8 @@
 """Crediting order lines to salespeople.
 
 A line appears once per owner row, each time with its full amounts, or once without an owner. Detail
-outputs credit line by line. Reports over a few coarse columns sum first and credit the sums, which
-gives the same figures while moving far fewer rows.
+outputs credit line by line. Summaries reach the same figures with far fewer rows: a repeated owner row
+multiplies the amounts instead of the lines, and reports over a few coarse columns sum before they credit.
 """
 
 from __future__ import annotations
@@ -68,14 +68,20 @@ def sum_by_owner_key(lines: DataFrame, ebay_sites: Iterable[str], by: Sequence[s
 
 
 def credit_sums(sums: DataFrame, owner_rows: DataFrame) -> DataFrame:
-    """Credit the result of ``sum_by_owner_key`` to the people in ``owners.owner_rows``.
+    """Credit the result of ``sum_by_owner_key`` to the people in ``owners.owner_rows``."""
+    credited = sums.join(count_repeats(owner_rows, "copies"), OWNER_KEY, "left")
+    return multiply_out(credited.fillna({"salesperson": UNASSIGNED, "copies": 1}))
 
-    A person's repeated owner rows multiply the amounts rather than the rows.
-    """
-    owners = owner_rows.groupBy(*owner_rows.columns).agg(F.count("*").alias("_copies"))
-    credited = sums.join(owners, OWNER_KEY, "left").fillna({"salesperson": UNASSIGNED, "_copies": 1})
-    return credited.withColumns({name: F.expr(f"{name} * _copies") for name in _amounts_in(sums)}).drop("_copies")
+
+def count_repeats(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct rows, each with how often it occurs."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
+def multiply_out(rows: DataFrame) -> DataFrame:
+    """Multiply the amounts by the rows' ``copies``, which gives the same sums as repeating the rows would."""
+    return rows.withColumns({name: F.expr(f"{name} * copies") for name in _amounts_in(rows)}).drop("copies")
 
 
 def _amounts_in(rows: DataFrame) -> list[str]:
-    return [name for name in ("line_count", "revenue", "profit", "stock_value") if name in rows.columns]
+    return [name for name in ("line_count", "revenue", "profit", "quantity", "stock_value") if name in rows.columns]

@@ -59,6 +59,11 @@ def clean_orders(raw: DataFrame, settings: Settings) -> DataFrame:
     return type_orders(reported_lines(raw, settings), settings.strict)
 
 
+def is_before_cutoff(settings: Settings) -> Column:
+    """Whether a line of last month was paid in the part of it that compares with this month so far."""
+    return F.col("paid_at") < midnight(settings.prior_cutoff)
+
+
 def prior_period_cutoff(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Keep the part of last month that compares with this month so far. Undated lines are dropped."""
-    return lines.filter(F.col("paid_at") < midnight(settings.prior_cutoff))
+    """Keep last month's lines from before the cutoff, however old. Undated lines are dropped."""
+    return lines.filter(is_before_cutoff(settings))

@@ -28,13 +28,13 @@ def account_assignments(account_owners: DataFrame, owner_month: str) -> DataFram
     return valid.select("platform", "account", "salesperson")
 
 
-def site_owners(products: DataFrame, owner_columns: Mapping[str, str]) -> DataFrame:
-    """Each catalogue row's ``sku`` and ``site_owners``, a map from ebay site to its owner or null."""
+def site_owners(products: DataFrame, owner_columns: Mapping[str, str], *kept: str) -> DataFrame:
+    """Each catalogue row's ``sku``, any ``kept`` columns, and ``site_owners``: a map from site to owner or null."""
     entries = []
     for site, name in owner_columns.items():
         owner = F.col(name)
         entries += [F.lit(site), F.when(~owner.isin(*PRODUCT_PLACEHOLDERS), owner)]
-    return products.select("sku", F.create_map(*entries).cast("map<string,string>").alias("site_owners"))
+    return products.select("sku", *kept, F.create_map(*entries).cast("map<string,string>").alias("site_owners"))
 
 
 def site_assignments(products: DataFrame, owner_columns: Mapping[str, str]) -> DataFrame:

@@ -10,23 +10,28 @@ from pyspark.sql import functions as F
 from tallyline.operators.running import top_per_group
 
 
-def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+def sample_per_group(
+    rows: DataFrame, keys: Sequence[str], size: int, seed: int, copies: str | None = None
+) -> DataFrame:
     """Draw up to ``size`` rows per group without replacement, adding ``draw_number`` and the rows' ``weight``.
 
+    Keys must not be null. If column ``copies`` is named, each row stands for that many identical ones.
+
     Every row, repeats included, runs an exponential race on a hash of its content, and the first ones
     home are drawn. Of n identical rows only the first ``size`` finishers are made: after k of them, the
-    next follows at an exponential interval of rate n - k. Keys must not be null.
+    next follows at an exponential interval of rate n - k.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    copies = distinct.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
+    content = [name for name in rows.columns if name != copies]
+    distinct = rows.groupBy(*content).agg(F.sum(copies or F.lit(1)).alias("_copies"))
+    runners = distinct.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
 
-    content = F.xxhash64(F.lit(seed), "_copy", *rows.columns, *map(F.isnull, rows.columns))
-    uniform = (F.shiftrightunsigned(content, 11) + 1) / float(2**53)
+    fingerprint = F.xxhash64(F.lit(seed), "_copy", *content, *map(F.isnull, content))
+    uniform = (F.shiftrightunsigned(fingerprint, 11) + 1) / float(2**53)
     interval = -F.log(uniform) / F.expr("_copies - _copy")
-    raced = copies.withColumn("_finish", F.sum(interval).over(Window.partitionBy(*rows.columns).orderBy("_copy")))
-    drawn = top_per_group(raced, keys, ["_finish", *rows.columns], size, "draw_number")
+    raced = runners.withColumn("_finish", F.sum(interval).over(Window.partitionBy(*content).orderBy("_copy")))
+    drawn = top_per_group(raced, keys, ["_finish", *content], size, "draw_number")
 
     group_size = F.sum("_copies")
     weights = distinct.groupBy(*keys).agg((group_size / F.least(group_size, F.lit(size))).alias("weight"))
-    others = (name for name in rows.columns if name not in keys)
+    others = (name for name in content if name not in keys)
     return drawn.join(weights, list(keys)).select(*keys, "draw_number", "weight", *others)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline import schemas
-from tallyline.functions.lines import is_sale
+from tallyline.functions.lines import is_current, is_sale
 from tallyline.operators import attribution, catalogue, cleaning, enrichment, owners, rule_lists
 from tallyline.operators.joins import salt_together
 from tallyline.settings import Settings
@@ -76,7 +76,7 @@ class Ledger:
 
     def comparable(self) -> DataFrame:
         """The net lines of this month and of the matching part of last month."""
-        return self.net(CURRENT).union(self.prior_to_date())
+        return self.net().filter(is_current() | cleaning.is_before_cutoff(self.settings))
 
     def clearance(self) -> DataFrame:
         """Each clearance SKU with its start."""
@@ -115,8 +115,21 @@ class Ledger:
         """Credit any typed lines one by one, without classifying them."""
         return attribution.normalise_salesperson(self._assign(lines, self.site_owners()))
 
+    def credit_with_copies(self, lines: DataFrame) -> DataFrame:
+        """Like ``credit``, but a repeated owner row adds to the line's ``copies`` instead of repeating the line."""
+        sites, counts = self.settings.site_owner_columns, ("account_copies", "listing_copies")
+        accounts = attribution.count_repeats(self.account_assignments(), "account_copies")
+        products = attribution.count_repeats(self.table("products").drop("product_title"), "listing_copies")
+        listings = owners.site_owners(products, sites, "listing_copies")
+        credited = attribution.normalise_salesperson(attribution.assign_owners(lines, accounts, listings, sites))
+        return credited.withColumn("copies", F.coalesce(*counts, F.lit(1))).drop(*counts)
+
+    def credit_for_summing(self, lines: DataFrame) -> DataFrame:
+        """Credited lines whose amounts and ``line_count`` are multiplied by their copies."""
+        return attribution.multiply_out(self.credit_with_copies(lines).withColumn("line_count", F.lit(1)))
+
     def owner_sums(self, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Line count, revenue and profit per owner key and some columns with few values."""
+        """The line count and summed amounts per owner key and some columns with few values."""
         return attribution.sum_by_owner_key(lines, self.settings.site_owner_columns, by)
 
     def credit_sums(self, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -19,7 +19,7 @@ def totals_with_subtotals(
 ) -> DataFrame:
     """Give this month's profit and revenue, with the refunds and losses among them, by any one line column."""
     ledger = Ledger(spark, source, settings)
-    lines = ledger.credit(ledger.net(CURRENT))
+    lines = ledger.credit_for_summing(ledger.net(CURRENT))
     return as_doubles(reports.totals_with_subtotals(lines, [by], site_report.refund_amount(), reports.loss_profit()))
 
 
@@ -37,7 +37,7 @@ def aged_stock_value(spark: SparkSession, source: Source, settings: Settings = D
 def loss_profit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give what each salesperson's loss-making sales lost this month."""
     ledger = Ledger(spark, source, settings)
-    return _per_salesperson(ledger.credit(ledger.typed(CURRENT)), reports.loss_profit())
+    return _per_salesperson(ledger.credit_for_summing(ledger.typed(CURRENT)), reports.loss_profit())
 
 
 def regular_loss_profit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.analytics.people import top_skus_per_salesperson
 from tallyline.operators import reports
@@ -12,7 +13,9 @@ from tallyline.operators.site_report import site_report
 from tallyline.plans.ledger import AGED_LIST, Ledger
 from tallyline.plans.reports import site_sums
 from tallyline.settings import DEFAULTS
+from tests.comparison import rows_of
 from tests.support import plan_of, session_options
+from tests.tables import line, write_inputs
 
 
 @pytest.fixture
@@ -33,8 +36,9 @@ def test_the_scorecard_scans_only_the_rows_and_columns_it_needs(ledger):
     assert not re.search("Python|NestedLoop|Cartesian|SortMergeJoin", plan)
 
 
-def test_the_site_report_scans_each_period_once(ledger):
-    assert len(order_scans(plan_of(site_report(site_sums(ledger))))) == 2
+def test_the_site_report_scans_each_period_once_and_reads_times_only_for_the_cutoff(ledger):
+    scans = order_scans(plan_of(site_report(site_sums(ledger))))
+    assert sorted(("prior_orders" in scan, "paid_at" in scan) for scan in scans) == [(False, False), (True, True)]
 
 
 def test_large_sku_tables_share_one_shuffle_of_the_lines(spark, ledger):
@@ -55,3 +59,16 @@ def test_only_a_table_of_one_unsplittable_file_is_spread_first(spark, ledger, tm
     assert ("Exchange" in plan_of(orders)) == (spark.sparkContext.defaultParallelism > 2)
     orders.write.parquet(str(tmp_path / "current_orders.parquet"))
     assert "Exchange" not in plan_of(Ledger(spark, tmp_path, DEFAULTS).table("current_orders"))
+
+
+def test_summaries_do_not_repeat_lines_for_repeated_owner_rows(spark, inputs):
+    source = write_inputs(
+        inputs,
+        current_orders=[line(platform="ebay"), line()] * 500,
+        products=[("A", f"title {number}", None, "Una") for number in range(3000)],
+        account_owners=[("amazon", "shop", "Uri", "202402")] * 2000,
+    )
+    ledger = Ledger(spark, source, DEFAULTS)
+    for credited, rows in ((ledger.credit_for_summing(ledger.net()), 500), (ledger.credit_sums(ledger.net()), 1)):
+        people = credited.groupBy("salesperson").agg(F.count("*"), F.sum("line_count"), F.sum("revenue"))
+        assert rows_of(people) == [("una", rows, 1_500_000, 15_000_000), ("uri", rows, 1_000_000, 10_000_000)]
