@@ -38,6 +38,7 @@ def mix_adjusted_margins(
     sales = ledger.sales(CURRENT).filter("sku IS NOT NULL AND profit IS NOT NULL AND revenue > 0")
     per_sku = ledger.credit_for_summing(sales).groupBy("salesperson", "sku")
     cells = materialize(per_sku.agg(*totals("line_count", "revenue", "profit")))
+    # One row per salesperson, numbered to give each a place in the solver's vectors.
     everyone = Window.orderBy("salesperson").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     people = materialize(
         cells.groupBy("salesperson")

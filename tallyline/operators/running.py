@@ -26,6 +26,7 @@ def running_totals(
     ranged = rows.repartitionByRange(*keys, *order)
     pieces = materialize(ranged.withColumn("_piece", F.struct(*keys, F.spark_partition_id().alias("_range"))))
 
+    # This window sees one row per range, so it is small even when there are no keys to partition it by.
     group = Window.partitionBy(*(f"_piece.{key}" for key in keys)).orderBy("_piece._range")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -20,7 +20,7 @@ from tallyline.session import run_together
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sources.inputs import Database, Source
 from tallyline.vocabulary import CURRENT, PRIOR
-from tallyline.workspace import materialize
+from tallyline.workspace import materialize, short_lived_scratch
 
 SITE_REPORT_INPUTS = ("order_type", *BUCKET_INPUTS, "revenue", "profit")
 PRIOR_REPORT_INPUTS = (*SITE_REPORT_INPUTS, "salesperson", "developer", "developed_flag")
@@ -38,17 +38,19 @@ def daily_run(
     replaces its previous version, so a stopped run is simply started again.
     """
     outputs = Outputs(spark, settings)
-    titled, prior = _credit_both_periods(Ledger(spark, source, settings), Ledger.titled)
-    assigned = titled.filter("coalesce(title_number, 1) = 1").select(*CREDITED_COLUMNS)
-    credited, statement = normalise_salesperson(assigned), normalise_salesperson(titled).select(*STATEMENT_COLUMNS)
-
-    detail, statement_file, statement_table, report_files = run_together(
-        spark,
-        partial(outputs.platform_detail, assigned),
-        partial(outputs.statement, statement),
-        partial(outputs.statement_table, statement, database),
-        partial(_write_reports, outputs, credited, prior),
-    )
+    with short_lived_scratch(spark):
+        titled, prior = _credit_both_periods(Ledger(spark, source, settings), Ledger.titled)
+        statement = normalise_salesperson(titled).select(*STATEMENT_COLUMNS)
+        # Only the statement repeats a line for each of its catalogue rows.
+        assigned = titled.filter("coalesce(title_number, 1) = 1").select(*CREDITED_COLUMNS)
+        detail, statement_file, statement_table, report_files = run_together(
+            spark,
+            partial(outputs.platform_detail, assigned),
+            partial(outputs.statement, statement),
+            partial(outputs.statement_table, statement, database),
+            partial(_write_reports, outputs, normalise_salesperson(assigned), prior),
+        )
+
     written = {
         "current_statement": statement_file,
         STATEMENT_TABLE: statement_table.toDF(*STATEMENT_COLUMNS),

@@ -15,7 +15,7 @@ from tallyline.workspace import materialize
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyline.session import is_local
 from tallyline.settings import Settings
 from tallyline.sources.inputs import Frames, Source, stream_orders
 from tallyline.vocabulary import CURRENT
+from tallyline.workspace import short_lived_scratch
 
 # A month of state does not fit the heap, so it is kept in RocksDB unless the session chooses otherwise.
 STATE_DEFAULTS = {
@@ -71,12 +72,14 @@ class Feed:
         """Call ``handle`` with each numbered delivery, as a ledger whose current orders are just that delivery.
 
         The lookups are then those of the batch jobs, which can size their tables and spread frequent keys.
+        Those tables are read anew for each delivery, so a changed list applies from the next one on.
         After a stop the last delivery may come again under the same number, so ``handle`` must be repeatable.
         """
 
         def deliver(orders: DataFrame, number: int) -> None:
             tables = Frames({ORDER_TABLES[CURRENT]: orders}, otherwise=source)
-            handle(Ledger(orders.sparkSession, tables, replace(settings, typed_dir=None)), number)
+            with short_lived_scratch(spark):
+                handle(Ledger(orders.sparkSession, tables, replace(settings, typed_dir=None)), number)
 
         self.run(spark, self.raw(spark, source).writeStream.foreachBatch(deliver), root)
 

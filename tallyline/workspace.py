@@ -7,14 +7,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.filesystem import scratch_folder
+from tallyline.filesystem import scratch_folder, staging_folder
 from tallyline.session import is_local
 from tallyline.settings import Settings
 
 _log = logging.getLogger(__name__)
+_scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,11 +50,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     the columns they need, and has a known size by which Spark can choose its joins.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, f"{shared_folder(spark)}/tallyline") + "/rows"
+    path = scratch_folder(spark, _scratch_parent.get() or f"{shared_folder(spark)}/tallyline") + "/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized within the block at its end, rather than with the application."""
+    with staging_folder(spark, f"{shared_folder(spark)}/tallyline") as folder:
+        outer = _scratch_parent.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_parent.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions within the block. Lost parts are computed again."""

@@ -11,10 +11,11 @@ from hypothesis import example, given, strategies
 from hypothesis import settings as hypothesis_settings
 
 from tallyline.audits.orders import order_quarantine
+from tallyline.filesystem import exists
 from tallyline.plans import daily, statements
 from tallyline.sinks.csv_files import write_lines
 from tallyline.sinks.tables import refresh_file_table
-from tallyline.workspace import shared_folder
+from tallyline.workspace import materialize, shared_folder, short_lived_scratch
 from tests.comparison import assert_same, defined, rows_of
 from tests.support import csv_records, frame, stopped_at
 from tests.tables import line, write_inputs
@@ -75,6 +76,7 @@ def test_a_stopped_daily_run_is_completed_by_running_it_again(spark, samples, se
 
 
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, inputs, settings, output):
+    # The unreadable values are made up for the test.
     source = write_inputs(inputs, current_orders=[line(), line(revenue=""), *[line(profit="?", paid_at="soon")] * 2])
     assert rows_of(order_quarantine(spark, source, settings).select("bad_columns")) == [("profit,paid_at",)] * 2
 
@@ -84,6 +86,16 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, inputs, set
     assert rows_of(counts) == [("上期", 0, 0, 0), ("本期", 4, 2, 2)]
 
 
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    def stored_file():
+        return materialize(spark.range(3)).inputFiles()[0]
+
+    before = stored_file()
+    with short_lived_scratch(spark):
+        within = stored_file()
+    assert [exists(spark, file) for file in (before, within, stored_file())] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(options):
         return SimpleNamespace(conf=options, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -96,6 +96,7 @@ def test_a_database_does_not_show_its_credentials():
 
 def test_strict_mode_stops_at_an_unreadable_value_and_keeps_the_stored_lines(spark, tmp_path, settings, output):
     strict = replace(settings, strict=True)
+    # The unreadable values are made up for the test.
     harmless = [line(revenue=" ", paid_at=None), line(platform="other", profit="n/a")]
     statements.typed_orders(spark, write_inputs(tmp_path / "good", current_orders=harmless), strict)
     with pytest.raises(Exception, match="unreadable quantity: 1.5"):
