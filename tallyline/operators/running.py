@@ -1,7 +1,7 @@
 """Running totals, exact medians and top rows over groups of any size.
 
 A plain window sorts each group in one task. Here the rows are cut into evenly sized ranges, each range
-is summed on its own, and only one row per range is needed to carry the totals across them.
+is summed on its own, and only two rows per range are needed to carry the totals across them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.measures import or_zero, totals
 from tallyline.workspace import materialize
 
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Mapping[str, Column | str]
@@ -26,21 +28,31 @@ def running_totals(
     ranged = rows.repartitionByRange(*keys, *order)
     pieces = materialize(ranged.withColumn("_piece", F.struct(*keys, F.spark_partition_id().alias("_range"))))
 
-    # This window sees one row per range, so it is small even when there are no keys to partition it by.
+    piece = Window.partitionBy("_piece").orderBy(*order)
+    sums = {}
+    for name, value in values.items():
+        sums[f"running_{name}"] = or_zero(f"running_{name}") + F.sum(value).over(piece.rowsBetween(_FIRST, 0))
+        sums[f"overall_{name}"] = F.coalesce(f"overall_{name}", F.sum(value).over(piece.rowsBetween(_FIRST, _LAST)))
+    carried = F.broadcast(_carried_totals(pieces, keys, values))
+    return pieces.join(carried, "_piece", "left").withColumns(sums).drop("_piece")
+
+
+def _carried_totals(pieces: DataFrame, keys: Sequence[str], values: Mapping[str, Column | str]) -> DataFrame:
+    """What the ranges before a piece add to its group, and the group's total.
+
+    Only the first and the last group of a range can continue in another. So this has at most two rows
+    per range, whatever the size of the data, and is safe both to broadcast and to sort in one task.
+    """
+    ends = pieces.groupBy("_piece._range").agg(F.array(F.min("_piece"), F.max("_piece")).alias("ends"))
+    at_ends = pieces.join(F.broadcast(ends.select(F.explode("ends").alias("_piece"))), "_piece", "semi")
+    piece_sums = at_ends.groupBy("_piece").agg(*(F.sum(value).alias(name) for name, value in values.items()))
     group = Window.partitionBy(*(f"_piece.{key}" for key in keys)).orderBy("_piece._range")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    piece_sums = pieces.groupBy("_piece").agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    carried = piece_sums.select(
+    return piece_sums.select(
         "_piece",
-        *(or_zero(F.sum(name).over(earlier)).alias(f"running_{name}") for name in values),
-        *(F.sum(name).over(whole).alias(f"overall_{name}") for name in values),
+        *(F.sum(name).over(group.rowsBetween(_FIRST, -1)).alias(f"running_{name}") for name in values),
+        *(F.sum(name).over(group.rowsBetween(_FIRST, _LAST)).alias(f"overall_{name}") for name in values),
     )
 
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(values[name]).over(so_far) for name in values}
-    return pieces.join(carried, "_piece").withColumns(running).drop("_piece")
-
 
 def totals_with_median(rows: DataFrame, keys: Sequence[str], value: str, *measures: Column) -> DataFrame:
     """Per group, some additive measures and, in place of column ``value``, its exact median.

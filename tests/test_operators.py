@@ -82,7 +82,8 @@ def test_only_the_named_rows_match_whether_or_not_the_table_is_broadcast(spark,
 
 
 def test_running_totals_carry_across_ranges(spark, large_tables, chance):
-    rows = [(chance.choice(["hot", "hot", "hot", "cold", None]), step, chance.randint(-5, 9)) for step in range(900)]
+    names = ["hot"] * 60 + ["cold", None] * 15 + [f"{letter}{number}" for letter in "az" for number in range(30)]
+    rows = [(chance.choice(names), step, chance.randint(-5, 9)) for step in range(900)]
     table = frame(spark, "name string, step int, value int", rows)
     sums, running = Counter(), {}
     for name, step, value in rows:

@@ -10,6 +10,7 @@ from datetime import date
 import pytest
 
 from tallyline import CsvFolder, Database, Frames
+from tallyline.analytics.people import salesperson_daily_progress
 from tallyline.plans import daily, statements, steps
 from tallyline.schemas import ORDER_COLUMNS
 from tallyline.settings import DEFAULTS
@@ -143,3 +144,12 @@ def test_the_run_date_sets_the_cutoff_and_the_owner_month(spark, inputs):
 
     assert credited(date(2024, 2, 2)) == [("2023-12-31", "jan")]
     assert credited(date(2024, 2, 3)) == [("2023-12-31", "feb"), ("2024-01-01", "feb")]
+
+
+def test_progress_follows_the_run_date_into_a_month_longer_than_the_last(spark, inputs):
+    prior = [line(paid_at=day) for day in ("2024-02-01", "2024-02-27", "2024-02-28")]
+    source = write_inputs(inputs, prior_orders=prior, current_orders=[line(paid_at="2024-03-30")])
+    progress = salesperson_daily_progress(spark, source, replace(DEFAULTS, run_date=date(2024, 3, 31)))
+    days = progress.orderBy("pay_date").collect()
+    assert [day.revenue_to_date for day in days] == [0] * 29 + [10]
+    assert [day.prior_revenue_to_date for day in days] == [10] * 26 + [20] + [None] * 3
