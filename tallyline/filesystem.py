@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -47,6 +47,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, and the folders above it."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(content)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, for libraries that don't know Spark's default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 class ParquetLayout(NamedTuple):
     """What a Parquet file's footer says about it."""
 

@@ -36,21 +36,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, settings: Settings) -> str:
     """The configured output folder, or else a new one in the shared folder."""
-    if settings.output_dir:
-        return settings.output_dir.rstrip("/")
+    return settings.output_dir.rstrip("/") if settings.output_dir else new_output_folder(spark)
+
+
+def new_output_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder, which outlasts the application."""
     folder = f"{shared_folder(spark)}/tallyline/output-{uuid.uuid4().hex}"
     _log.info("No output folder was given; writing to %s", folder)
     return folder
 
 
+def new_scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder, which is removed when the application ends."""
+    return scratch_folder(spark, f"{shared_folder(spark)}/tallyline")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table that lasts until the application ends.
 
     Unlike a cache, the table survives lost executors, cuts the lineage, lets later steps read only
     the columns they need, and has a known size by which Spark can choose its joins.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, _scratch_parent.get() or f"{shared_folder(spark)}/tallyline") + "/rows"
+    spark, parent = rows.sparkSession, _scratch_parent.get()
+    path = (scratch_folder(spark, parent) if parent else new_scratch_folder(spark)) + "/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
