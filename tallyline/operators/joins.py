@@ -20,8 +20,7 @@ from tallyline.functions.measures import total
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 
-# Relative to the broadcast threshold: up to what stored size a table is trusted, and how large it may be unpacked.
-UNMEASURED_SHARE = 0.125
+# How many times the broadcast threshold a table may take up once it is unpacked.
 MAX_UNPACKED_MULTIPLE = 16
 
 # What a hash table spends on each row besides its values.
@@ -34,12 +33,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is small enough to send to every executor.
 
     As stored, it must be within ``spark.sql.autoBroadcastJoinThreshold``. Repetitive text compresses very
-    well, so a table that uses more than a small part of that allowance is also measured unpacked.
+    well, so a table that passes is also measured unpacked.
     """
-    limit, stored = table.sparkSession._jconf.autoBroadcastJoinThreshold(), _stored_bytes(table)
-    if stored > limit:
-        return False
-    return stored <= UNMEASURED_SHARE * limit or _unpacked_bytes(table) <= MAX_UNPACKED_MULTIPLE * limit
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _stored_bytes(table) <= limit and _unpacked_bytes(table) <= MAX_UNPACKED_MULTIPLE * limit
 
 
 def lookup(
