@@ -119,14 +119,15 @@ def gumbel_top_k(rows: DataFrame, log_weight: Column, draw: Column, size: int) -
 
 
 def _target_like_count(weighed: DataFrame) -> int:
-    """How many documents weigh more than the middle of the gap between the bad examples and the good ones.
+    """How many documents weigh about as much as the good examples.
 
-    The gap ignores the 5% of each kind that lie nearest the other. Without a gap, the line is the good side's edge.
+    The line lies a quarter of the way from their 5th percentile down to the median of the bad examples, as
+    losing a good document is the worse mistake.
     """
     edges = (
         F.percentile_approx(F.when(F.col("label") == label, F.col("log_weight")), share)
-        for label, share in ((1, 0.05), (0, 0.95))
+        for label, share in ((1, 0.05), (0, 0.5))
     )
     good, bad = weighed.agg(*edges).first()
-    line = -math.inf if good is None or bad is None else min(good, (good + bad) / 2)
+    line = -math.inf if good is None or bad is None else good - max(good - bad, 0) / 4
     return weighed.filter(F.col("log_weight") >= line).count()
