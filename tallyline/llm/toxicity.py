@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -47,7 +48,9 @@ PRIOR_WEIGHTS = (-3.0, 6.0, 5.0, 0.0)
 # Labelled data holds few deliberate misspellings, so each toxic example also counts this much as all misspelled.
 DISGUISED_SHARE = 0.05
 
+# A text uses a word once, and a stem once for each different word that starts with it, up to USES_PER_TEXT.
 STEM_LENGTHS = (4, 5, 6)
+USES_PER_TEXT = 3
 NOMINATIONS_PER_TEXT = 4
 
 _HITS = "n_words long, hits array<struct<word: string, term: string, edits: int, position: long, abuse: double>>"
@@ -57,15 +60,15 @@ _HITS = "n_words long, hits array<struct<word: string, term: string, edits: int,
 class Training:
     """Bounds on the labelled sample and the model, and what a term must show to enter the lexicon.
 
-    ``min_precision`` of the texts that hold it must be toxic, with a log-likelihood ratio of ``min_evidence``
+    ``min_precision`` of its uses must be in toxic texts, with a log-likelihood ratio of ``min_evidence``
     against chance. ``known_terms`` enter regardless.
     """
 
     max_labelled: int = 20_000
     max_terms: int = 5_000
     max_harmless: int = 50_000
-    min_precision: float = 0.7
-    min_evidence: float = 8.0
+    min_precision: float = 0.6
+    min_evidence: float = 9.0
     known_terms: Sequence[str] = ()
 
 
@@ -156,21 +159,22 @@ def _mine_terms(examples: DataFrame, toxic_share: float, training: Training) ->
 
     def candidates(text: str) -> tuple[list[str]]:
         words = set(_WORD.findall(text.lower()))
-        return ([*words, *{word[:length] + STEM for length in STEM_LENGTHS for word in words if len(word) >= length}],)
+        stems = Counter(word[:length] + STEM for length in STEM_LENGTHS for word in words if len(word) >= length)
+        return ([*words, *(stem for stem, count in stems.items() for _ in range(min(count, USES_PER_TEXT)))],)
 
-    def terms_of(texts: DataFrame) -> DataFrame:
-        return map_texts(texts, candidates, "term array<string>").withColumn("term", F.explode("term"))
-
-    counts = terms_of(examples).groupBy("term").agg(F.count("*").alias("texts"), F.avg("label").alias("precision"))
+    uses = map_texts(examples, candidates, "terms array<string>").select("label", F.explode("terms").alias("term"))
+    counts = uses.groupBy("term").agg(F.count("*").alias("uses"), F.avg("label").alias("precision"))
     shares = (F.col("precision"), toxic_share), (1 - F.col("precision"), 1 - toxic_share)
-    evidence = F.col("texts") * sum(F.coalesce(seen * F.log(seen / usual), F.lit(0.0)) for seen, usual in shares)
+    evidence = F.col("uses") * sum(F.coalesce(seen * F.log(seen / usual), F.lit(0.0)) for seen, usual in shares)
     precise = counts.filter(F.col("precision") >= max(training.min_precision, toxic_share))
     strong = materialize(precise.filter(evidence >= training.min_evidence).select("term", evidence.alias("evidence")))
 
     toxic = examples.filter("label = 1").select(F.xxhash64("text").alias("example"), "text")
-    held = lookup(terms_of(toxic), strong, ["term"], "inner").withColumn("is_stem", F.col("term").endswith(STEM))
+    offered = map_texts(toxic, candidates, "terms array<string>")
+    held = lookup(offered.selectExpr("example", "explode(array_distinct(terms)) AS term"), strong, ["term"], "inner")
     order = [F.desc("evidence"), F.desc(F.length("term")), "term"]
-    nominated = top_per_group(held, ["example", "is_stem"], order, NOMINATIONS_PER_TEXT).select("term", "evidence")
+    by_kind = held.withColumn("is_stem", F.col("term").endswith(STEM))
+    nominated = top_per_group(by_kind, ["example", "is_stem"], order, NOMINATIONS_PER_TEXT).select("term", "evidence")
     return [row.term for row in nominated.distinct().orderBy(*order).take(training.max_terms)]
 
 
