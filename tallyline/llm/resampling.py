@@ -46,6 +46,26 @@ class Resampling:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class NgramModels:
+    """Each bucket's probability in all texts, and its count in the target texts."""
+
+    raw: np.ndarray
+    target_counts: np.ndarray
+    target_total: int
+
+    def log_ratios(self, ngrams: np.ndarray, is_target: bool = False) -> np.ndarray:
+        """For each of a text's buckets, the log of its probability under the target model over that under the other.
+
+        The target model is smoothed towards the other, so a bucket about which little is known is neutral. A target
+        text is weighed without its own counts, or it would outweigh the equally good ones that have no label.
+        """
+        counts, total, smoothing = self.target_counts[ngrams], self.target_total, len(self.raw)
+        if is_target:
+            counts, total = counts - np.bincount(ngrams)[ngrams], total - len(ngrams)
+        return np.log((counts / self.raw[ngrams] + smoothing) / (total + smoothing))
+
+
 def resample_by_quality(docs: DataFrame, labels: DataFrame, options: Resampling = Resampling()) -> DataFrame:
     """For each row its ``doc_id``, whether it is ``kept``, its ``log_weight`` and the ``gumbel_key`` that decided.
 
@@ -56,14 +76,14 @@ def resample_by_quality(docs: DataFrame, labels: DataFrame, options: Resampling
     # The sample's limit bounds this broadcast.
     sample = F.broadcast(labelled_sample(docs, labels, "quality", options.max_labelled))
     texts = docs.select("doc_id", "text").join(sample, "doc_id", "left")
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(texts.select("label", "text"), options.buckets))
+    models = docs.sparkSession.sparkContext.broadcast(fit_models(texts.select("label", "text"), options.buckets))
 
-    def weigh(text: str) -> tuple[float | None]:
-        terms = ratios.value[ngram_buckets(text, options.buckets)]
+    def weigh(text: str, label: int | None) -> tuple[float | None]:
+        terms = models.value.log_ratios(ngram_buckets(text, options.buckets), is_target=label == 1)
         return (terms.mean() * min(len(terms), options.reference_ngrams) if len(terms) else None,)
 
     drawn = texts.withColumn("draw", uniform(F.lit(options.seed), "doc_id", "text"))
-    weighed = materialize(map_texts(drawn, weigh, "log_weight double"))
+    weighed = materialize(map_texts(drawn, weigh, "log_weight double", given=["label"]))
     size = _target_like_count(weighed) if options.size is None else options.size
     selected = gumbel_top_k(weighed, F.col("log_weight"), F.col("draw"), size)
     return selected.select("doc_id", "kept", "log_weight", "gumbel_key")
@@ -84,11 +104,8 @@ def ngram_buckets(text: str, buckets: int) -> np.ndarray:
     return (np.concatenate([tokens, hash_windows(tokens, range(2))]) % np.uint64(buckets)).view(np.int64)
 
 
-def log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
-    """Per bucket, the log of its probability in the texts with ``label`` 1 over that in all texts.
-
-    The target model is smoothed towards the other, so a bucket about which little is known is neutral.
-    """
+def fit_models(texts: DataFrame, buckets: int) -> NgramModels:
+    """Count the n-grams of all texts and of those with ``label`` 1. Each task sends at most one row per bucket."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros((2, buckets), np.int64)
@@ -101,9 +118,7 @@ def log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
     summed = map_batches(texts, count, "bucket long, raw long, target long").groupBy("bucket").sum("raw", "target")
     used, *sums = (column.to_numpy() for column in summed.toArrow().columns)
     raw, target = (np.bincount(used, weights, minlength=buckets) for weights in sums)
-    raw_model = (raw + 1) / (raw.sum() + buckets)
-    target_model = (target + buckets * raw_model) / (target.sum() + buckets)
-    return np.log(target_model / raw_model)
+    return NgramModels((raw + 1) / (raw.sum() + buckets), target, int(target.sum()))
 
 
 def gumbel_top_k(rows: DataFrame, log_weight: Column, draw: Column, size: int) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -39,8 +42,20 @@ def texts_in(batch: pa.RecordBatch | pa.Table) -> Iterator[str]:
         yield (value.as_py() or b"").decode(errors="replace")
 
 
-def map_texts(rows: DataFrame, function: Callable[[str], tuple], schema: str) -> DataFrame:
-    """Replace column ``text`` by the columns of ``schema``, whose values ``function`` returns for each text."""
+def text_slices(batches: Batches, size: int) -> Batches:
+    """The same rows in slices that hold about ``size`` bytes of text, or one longer text."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        starts = np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=-1))
+        for start, end in pairwise([*starts, batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
+def map_texts(rows: DataFrame, function: Callable[..., tuple], schema: str, given: Sequence[str] = ()) -> DataFrame:
+    """Replace column ``text`` by the columns of ``schema``.
+
+    ``function`` returns their values, from the text and the row's values in the columns ``given``.
+    """
     carried = [field for field in rows.schema if field.name != "text"]
     added = StructType.fromDDL(schema)
     result, added_type = StructType([*carried, *added]), to_arrow_type(added)
@@ -49,7 +64,8 @@ def map_texts(rows: DataFrame, function: Callable[[str], tuple], schema: str) ->
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
-                values = pa.array([function(text) for text in texts_in(part)], added_type)
+                others = (part[name].to_pylist() for name in given)
+                values = pa.array(list(map(function, texts_in(part), *others)), added_type)
                 yield pa.record_batch([*part.drop_columns("text").columns, *values.flatten()], names=result.names)
 
     return map_batches(rows, apply, result)

@@ -32,8 +32,9 @@ def test_weights_are_the_ratio_of_the_two_models_and_the_largest_keys_are_drawn(
 
     counts = np.array([np.bincount(ngram_buckets(text, 64), minlength=64) for text in texts])
     raw = (counts.sum(axis=0) + 1) / (counts.sum() + 64)
-    wanted = (counts[target].sum(axis=0) + 64 * raw) / (counts[target].sum() + 64)
-    weights = counts @ np.log(wanted / raw) * np.minimum(256 / counts.sum(axis=1), 1)
+    others = np.array([counts[[each for each in target if each != doc_id]].sum(axis=0) for doc_id in range(30)])
+    wanted = (others + 64 * raw) / (others.sum(axis=1, keepdims=True) + 64)
+    weights = (counts * np.log(wanted / raw)).sum(axis=1) * np.minimum(256 / counts.sum(axis=1), 1)
     assert [row.log_weight for row in result] == pytest.approx(weights.tolist())
     assert [row.kept for row in sorted(result, key=lambda row: -row.gumbel_key)] == [True] * 12 + [False] * 18
     assert bag(resample_by_quality(documents(spark, texts).repartition(5), labels, options)) == bag(result)
