@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import reduce
 from typing import NamedTuple
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.lines import is_filled, order_identity
-from tallyline.operators.joins import lookup
+from tallyline.operators.joins import lookup, shuffle_partitions
 from tallyline.operators.running import top_per_group
 from tallyline.workspace import materialize
 
@@ -107,35 +107,29 @@ def _count_candidates(items: DataFrame) -> DataFrame:
 def frequent_sets(baskets: Baskets, min_orders: int, min_support: float) -> DataFrame:
     """The sorted sets of two or more ``skus`` that enough mixed baskets hold, with ``order_count`` and ``support``.
 
-    Sets grow by one SKU per pass, and only frequent sets are extended. Baskets are first cut down to the
-    frequent SKUs, of which there are at most the mean basket size divided by ``min_support``; so a huge
-    order costs no more than one that holds each of those once.
+    Baskets are first cut down to the frequent SKUs, of which there are at most the mean basket size divided by
+    ``min_support``; so a huge order costs no more than one that holds each of those once. Parallel FP-growth then
+    finds the sets of all sizes with one shuffle, each task those whose rarest SKU is among its own.
     """
     basket_count = baskets.sizes.count()
-    enough = F.col("order_count") >= max(min_orders, math.ceil(Fraction(str(min_support)) * basket_count))
+    needed = max(min_orders, math.ceil(Fraction(str(min_support)) * basket_count))
 
-    frequent_skus = baskets.mixed.groupBy("sku").agg(F.count("*").alias("order_count")).filter(enough)
+    frequent_skus = baskets.mixed.groupBy("sku").count().filter(F.col("count") >= needed)
     contents = materialize(
         lookup(baskets.mixed, materialize(frequent_skus), ["sku"], "semi")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("sku")).alias("content"))
-        .filter(F.size("content") > 1)
-        .groupBy("content")
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.collect_list("sku").alias("items"))
+        .filter(F.size("items") > 1)
+    )
+    remaining = contents.count()
+    if remaining < needed:
+        found = contents.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
+    else:
+        # The miner rounds its share up to whole baskets; half a basket less keeps that rounding exact.
+        miner = FPGrowth(minSupport=(needed - 0.5) / remaining, numPartitions=shuffle_partitions(contents))
+        found = miner.fit(contents).freqItemsets
+    return found.filter(F.size("items") > 1).select(
+        F.sort_array("items").alias("skus"),
+        F.col("freq").alias("order_count"),
+        F.try_divide("freq", F.lit(basket_count)).alias("support"),
     )
-
-    levels = []
-    occurrences = _extend(contents.withColumns({"skus": F.array().cast("array<string>"), "position": F.lit(0)}))
-    while not levels or not levels[-1].isEmpty():
-        occurrences = _extend(occurrences)
-        counts = occurrences.groupBy("skus").agg(F.sum("baskets").alias("order_count"))
-        levels.append(materialize(counts.filter(enough)))
-        occurrences = lookup(occurrences, levels[-1], ["skus"], "semi")
-    return reduce(DataFrame.union, levels).withColumn("support", F.try_divide("order_count", F.lit(basket_count)))
-
-
-def _extend(occurrences: DataFrame) -> DataFrame:
-    """Extend each set found in a basket by each of the basket's later SKUs."""
-    later = F.explode(F.sequence(F.col("position") + 1, F.size("content")))
-    moved = occurrences.filter("position < size(content)").withColumn("position", later)
-    return moved.withColumn("skus", F.expr("array_append(skus, element_at(content, position))"))
