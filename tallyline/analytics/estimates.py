@@ -25,8 +25,9 @@ DISTINCT_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"margin_p05": 0.05, "margin_p50": 0.5, "margin_p95": 0.95}
 
-# With this many counters, a SKU's estimate is off by about 0.02% of its platform's lines at most.
-TRACKED_SKUS = 10_000
+# With n counters, a SKU's estimate is off by less than ERROR_FACTOR / n of its platform's lines.
+ERROR_FACTOR = 3
+SPARKS_MAX_COUNTERS = 1_000_000
 
 BUCKET = ("period", "section", "bucket")
 
@@ -82,10 +83,13 @@ def heavy_hitter_skus(
 ) -> DataFrame:
     """Find the SKUs that hold at least ``min_share`` of a platform's sales, without counting every SKU.
 
-    So that none is missed through the sketch's error, the line is drawn a tenth below that share.
+    The sketch gets enough counters to err by under a tenth of that share, and the line is drawn that much
+    lower, so none is missed.
     """
-    cutoff = 0.9 * min_share
-    leaders = F.call_function("approx_top_k", "sku", F.lit(math.ceil(2 / cutoff)), F.lit(TRACKED_SKUS))
+    if not 10 * ERROR_FACTOR / SPARKS_MAX_COUNTERS <= min_share <= 1:
+        raise ValueError(f"min_share must be between {10 * ERROR_FACTOR / SPARKS_MAX_COUNTERS} and 1")
+    cutoff, counters = 0.9 * min_share, round(10 * ERROR_FACTOR / min_share)
+    leaders = F.call_function("approx_top_k", "sku", F.lit(math.ceil(2 / cutoff)), F.lit(counters))
     return (
         Ledger(spark, source, settings)
         .sales()

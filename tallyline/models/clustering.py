@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -12,24 +12,26 @@ from pyspark.sql import functions as F
 
 from tallyline.workspace import cached
 
-ROWS_PER_PARTITION = 100_000
-MIN_PARTITIONS = 4
+_log = logging.getLogger(__name__)
 
 
-def with_clusters(rows: DataFrame, keys: Sequence[str], point: Column, count: int, name: str) -> DataFrame:
+def with_clusters(
+    rows: DataFrame, keys: Sequence[str], point: Column, count: int, name: str, *, max_iterations: int, partitions: int
+) -> DataFrame:
     """Add column ``name``: the row's cluster from 1 to at most ``count``, by ascending first coordinate.
 
-    ``rows`` should be a stored table with unique ``keys``; ``point`` is an array of doubles.
+    ``rows`` should be a stored table with unique ``keys``; ``point`` is an array of doubles. The fit runs on
+    ``partitions`` tasks. Starting centres are drawn task by task, so that number is part of the seed. Centres
+    that still move after ``max_iterations`` are used as they are, with a warning.
     """
-    size = rows.count()
-    if size == 0 or count < 2:
+    if count < 2 or rows.isEmpty():
         return rows.withColumn(name, F.lit(1))
     located = rows.withColumn("features", array_to_vector(point))
-    # Starting centres are drawn partition by partition, so the layout must follow from the data alone.
-    partitions = max(MIN_PARTITIONS, math.ceil(size / ROWS_PER_PARTITION))
     with cached(located.repartition(partitions, *keys).sortWithinPartitions(*keys).select("features")) as points:
         # Unlike the block solver, the row solver copes with finding fewer centres than were asked for.
-        model = KMeans(k=count, seed=0, maxIter=100, tol=0.005, solver="row").fit(points)
+        model = KMeans(k=count, seed=0, maxIter=max_iterations, tol=0.005, solver="row").fit(points)
+    if model.summary.numIter >= max_iterations:
+        _log.warning("The centres of %s had not settled after %d iterations", name, max_iterations)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) + 1 for centre in centres]

@@ -24,9 +24,6 @@ from tallyline.workspace import materialize, output_folder
 # Each correction is held back as if this many typical lines had called for none.
 RIDGE_LINES = 1.0
 
-# A line whose selling cost is beyond this multiple of its revenue is learned from as if it were at that limit.
-COST_LIMIT = 3.0
-
 
 def _ridge_step() -> list[Column]:
     """Solve the two normal equations for what the parameters so far leave unexplained."""
@@ -48,11 +45,14 @@ MODEL = LayeredModel(
 )
 
 
-def expected_profit_model(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def expected_profit_model(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, cost_limit: float = 3.0
+) -> DataFrame:
     """Learn from last month what profit a sale shows, store the model, and estimate it for this month's sales.
 
     Sales need a positive revenue, quantity and unit cost. Orders that repeat their total on every line are
-    left out, since their revenue is not the line's own.
+    left out, since their revenue is not the line's own. A line whose selling cost is beyond ``cost_limit`` times
+    its revenue is learned from as if it were at that limit, so that a mistyped profit cannot decide the fit.
     """
     ledger, path = Ledger(spark, source, settings), f"{output_folder(spark, settings)}/models/expected_profit"
     order = ["period", "platform", "order_code"]
@@ -62,15 +62,15 @@ def expected_profit_model(spark: SparkSession, source: Source, settings: Setting
         sales = lookup(ledger.sales(period), misstated, order, "anti")
         return sales.filter("revenue > 0 AND quantity > 0 AND unit_cost > 0")
 
-    train(usable(PRIOR), path)
+    train(usable(PRIOR), path, cost_limit)
     return as_doubles(score(usable(CURRENT), path).select(*ITEM_KEY, "paid_at", "revenue", "profit", "expected_profit"))
 
 
-def train(sales: DataFrame, path: str) -> None:
+def train(sales: DataFrame, path: str, cost_limit: float) -> None:
     """Fit the model to the sales that state a profit, and store it."""
     revenue, units = F.col("revenue").cast("double"), F.col("quantity").cast("double")
     stated = _after_goods() - F.col("profit")
-    cost = F.greatest(F.least(stated, COST_LIMIT * revenue), -COST_LIMIT * revenue)
+    cost = F.greatest(F.least(stated, cost_limit * revenue), -cost_limit * revenue)
     # Errors grow with the size of a line. Weighing them accordingly also stops one huge line from deciding the fit.
     weight = F.pow(revenue + units, -2)
     cells = (

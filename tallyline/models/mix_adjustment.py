@@ -28,23 +28,33 @@ MAX_STEPS = 1000
 
 
 def mix_adjusted_margins(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, ridge: float = 100.0
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    *,
+    ridge: float = 100.0,
+    max_people: int = 20_000,
 ) -> DataFrame:
     """Give each salesperson's margin on this month's sales, and what it would be with an average mix of SKUs.
 
     ``ridge`` is an amount of revenue: with much less behind it, a person's or SKU's effect stays near 0.
+    The solver's vectors are held in one place, so more than ``max_people`` salespeople are an error.
     """
     ledger = Ledger(spark, source, settings)
     sales = ledger.sales(CURRENT).filter("sku IS NOT NULL AND profit IS NOT NULL AND revenue > 0")
-    per_sku = ledger.credit_for_summing(sales).groupBy("salesperson", "sku")
+    per_sku = ledger.credit_sums(sales, ["sku"]).groupBy("salesperson", "sku")
     cells = materialize(per_sku.agg(*totals("line_count", "revenue", "profit")))
+    per_person = materialize(cells.groupBy("salesperson").agg(*totals("line_count", "revenue", "profit")))
+    if per_person.count() > max_people:
+        raise ValueError(f"there are more than max_people={max_people} salespeople")
     # One row per salesperson, numbered to give each a place in the solver's vectors.
     everyone = Window.orderBy("salesperson").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     people = materialize(
-        cells.groupBy("salesperson")
-        .agg(*totals("line_count", "revenue", "profit"))
-        .withColumn("person", F.row_number().over(Window.orderBy("salesperson")) - 1)
-        .withColumn("overall", ratio(F.sum("profit").over(everyone), F.sum("revenue").over(everyone)))
+        per_person.select(
+            "*",
+            (F.row_number().over(Window.orderBy("salesperson")) - 1).alias("person"),
+            ratio(F.sum("profit").over(everyone), F.sum("revenue").over(everyone)).alias("overall"),
+        )
     )
     numbered = lookup(cells, people.select("salesperson", "person", "overall"), ["salesperson"], "inner")
     effect = F.get(F.lit(_personal_effects(numbered, ridge)), "person")

@@ -29,20 +29,29 @@ AVERAGE_STORES = 30
 
 
 def account_sku_recommendations(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, count: int = 10, peer_groups: int = 6
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    *,
+    count: int = 10,
+    peer_groups: int = 6,
+    max_iterations: int = 100,
+    partitions: int = 4,
 ) -> DataFrame:
     """Suggest to each store the ``count`` best catalogue SKUs of its peer group that it has no line for.
 
     A store's success with a SKU is the logarithm of its sales, or 0 if the SKU lost it money after refunds.
     ``score`` is the mean success among its peers, and ``peer_sellers`` the number of them that had any.
-    Products marked as infringing or hazardous are never suggested.
+    Products marked as infringing or hazardous are never suggested. The stores are clustered on ``partitions``
+    tasks, in at most ``max_iterations``.
     """
     ledger = Ledger(spark, source, settings)
     success = F.when(total("profit") > 0, F.log1p(F.count_if(is_sale()))).otherwise(0.0)
     offers = materialize(
         ledger.typed().dropna(subset=["account", "sku"]).groupBy(*STORE, "sku").agg(success.alias("success"))
     )
-    clustered = with_clusters(materialize(_profiles(offers)), STORE, F.col("profile"), peer_groups, "peer_group")
+    fit = {"max_iterations": max_iterations, "partitions": partitions}
+    clustered = with_clusters(materialize(_profiles(offers)), STORE, F.col("profile"), peer_groups, "peer_group", **fit)
     stores = materialize(clustered.drop("profile"))
     offers = lookup(offers, stores, STORE, "inner")
 

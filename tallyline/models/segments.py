@@ -19,9 +19,19 @@ MIN_DEVIATION = 1e-12
 
 
 def sku_segments(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, segments: int = 5, min_sales: int = 5
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    *,
+    segments: int = 5,
+    min_sales: int = 5,
+    max_iterations: int = 100,
+    partitions: int = 4,
 ) -> DataFrame:
-    """Cluster SKUs by how often they sell, at what amount and at what margin. Higher segments sell more often."""
+    """Cluster SKUs by how often they sell, at what amount and at what margin. Higher segments sell more often.
+
+    The fit stops after ``max_iterations``, with a warning. Give it one of its ``partitions`` per million SKUs or so.
+    """
     skus = materialize(
         Ledger(spark, source, settings)
         .sales()
@@ -35,7 +45,8 @@ def sku_segments(
         .filter(F.col("sale_lines") >= min_sales)
     )
     point = _standardised(skus, [F.log("sale_lines"), F.log("mean_revenue"), F.col("margin")])
-    return with_clusters(skus, ["sku"], point, segments, "segment")
+    fit = {"max_iterations": max_iterations, "partitions": partitions}
+    return with_clusters(skus, ["sku"], point, segments, "segment", **fit)
 
 
 def _standardised(rows: DataFrame, features: Sequence[Column]) -> Column:

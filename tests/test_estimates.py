@@ -6,10 +6,13 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyline import Frames
 from tallyline.analytics import estimates
 from tallyline.analytics.people import credit_audit_sample
 from tests.comparison import defined, rows_of
+from tests.tables import PLAIN_SALE
 
 
 def exact_counts(lines):
@@ -59,6 +62,19 @@ def test_every_heavy_hitter_is_found_and_no_light_one(spark, varied):
         assert abs(row.line_estimate - lines[key]) <= 0.001 * row.platform_lines
 
 
+@pytest.mark.parametrize("min_share", [0.005, 0.0002])
+def test_heavy_hitters_keep_their_error_bound_with_more_skus_than_counters(spark, min_share):
+    total, step = 400_000, round(min_share * 400_000 / 10)
+    # Three SKUs hold 10, 11 and 7 tenths of the share. Every other line has a SKU of its own.
+    place = f"id * 7919 % {total} div {step}"
+    sku = f"CASE WHEN {place} < 10 THEN 'at' WHEN {place} < 21 THEN 'over' WHEN {place} < 28 THEN 'under' END"
+    values = {name: F.lit(value) for name, value in PLAIN_SALE.items()} | {"sku": F.expr(f"nvl({sku}, string(id))")}
+    orders = spark.range(total).withColumns(values).drop("id")
+    source = Frames({"current_orders": orders, "prior_orders": orders.limit(0)})
+    found = dict(estimates.heavy_hitter_skus(spark, source, min_share=min_share).select("sku", "line_estimate").collect())
+    assert found == pytest.approx({"at": 10 * step, "over": 11 * step}, abs=step)
+
+
 def test_the_audit_sample_is_drawn_evenly_from_each_persons_lines(spark, varied):
     drawn = credit_audit_sample(spark, varied).toArrow()
     shown = [name for name in drawn.column_names if name not in ("draw_number", "weight")]
