@@ -105,14 +105,14 @@ def top_skus_per_salesperson(
     """Show each salesperson the SKUs that earned them most this month, and those that lost them most."""
     ledger = Ledger(spark, source, settings)
     results = (
-        ledger.credit_for_summing(ledger.net(CURRENT).dropna(subset="sku"))
+        ledger.credit_sums(ledger.net(CURRENT).dropna(subset="sku"), ["sku"])
         .groupBy("salesperson", "sku")
         .agg(*totals("profit", "revenue"))
         .filter("profit != 0")
         .withColumn("side", F.when(F.col("profit") > 0, "best").otherwise("worst"))
     )
     extremes = top_per_group(results, ["salesperson", "side"], [F.abs("profit").desc(), "sku"], count)
-    titled = extremes.join(first_titles(ledger.table("products")), "sku", "left")
+    titled = extremes.join(first_titles(ledger.titles()), "sku", "left")
     return as_doubles(titled.select("salesperson", "side", "place", "sku", "product_title", "profit", "revenue"))
 
 
@@ -136,9 +136,10 @@ def profit_bridge(spark: SparkSession, source: Source, settings: Settings = DEFA
     effect. The rest are SKUs gained, SKUs lost, and all other lines: refunds, resends and incomplete sales.
     """
     ledger, current = Ledger(spark, source, settings), is_current()
-    countable = is_sale() & F.expr("sku IS NOT NULL AND profit IS NOT NULL AND coalesce(quantity, 0) > 0")
+    is_complete = F.expr("sku IS NOT NULL AND profit IS NOT NULL AND coalesce(quantity, 0) > 0")
+    lines, countable = ledger.comparable().withColumn("countable", is_sale() & is_complete), F.col("countable")
     per_sku = (
-        ledger.credit_for_summing(ledger.comparable())
+        ledger.credit_sums(lines, ["period", "sku", "countable"])
         .groupBy("salesperson", "sku")
         .agg(
             total("profit", ~current).alias("prior_profit"),

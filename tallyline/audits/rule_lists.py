@@ -51,7 +51,8 @@ def stock_class_overlaps(spark: SparkSession, source: Source, settings: Settings
     """
     ledger = Ledger(spark, source, settings)
     lines, lists = ledger.net(words.CURRENT), ledger.sku_rules(CLASS_LISTS)
-    classes = enrichment.classify_stock(enrichment.with_all_rules(lines, lists, ledger.warehouse_keys()))
+    prepared = enrichment.prepare_lookups(lines, ledger.warehouse_keys(), lists)
+    classes = enrichment.classify_stock(enrichment.with_all_rules(*prepared))
     rules = {words.CLEARANCE: enrichment.on_clearance(), words.NEW_LISTING: enrichment.is_new_listing()}
     weaker = F.array(*(F.when(applies, stock_class) for stock_class, applies in rules.items()))
     return as_doubles(

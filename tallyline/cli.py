@@ -18,7 +18,7 @@ from tallyline.streaming.feed import Feed
 from tallyline.streaming.file_ingest import ingest_order_files
 
 # How to read a job's own parameter from text, by its annotation.
-_CONVERTERS = {"int": int, "float": float, "date | None": date.fromisoformat}
+_CONVERTERS = {"int": int, "float": float, "bool": json.loads, "date | None": date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

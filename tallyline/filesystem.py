@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -41,12 +40,6 @@ def first_name(spark: SparkSession, folder: str) -> str | None:
     return next((name for name in names_in(spark, folder) if not name.startswith(("_", "."))), None)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, and the folders above it."""
-    system, location = _locate(spark, path)
-    system.create(location).close()
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, and the folders above it."""
     system, location = _locate(spark, path)
@@ -54,27 +47,37 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and host, for libraries that don't know Spark's default file system."""
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file through a draft, so that it is never seen half written."""
+    write_bytes(spark, f"{path}.draft", text.encode())
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    options = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(options, 1)
+    overwrite[0] = options.OVERWRITE
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(location.suffix(".draft"), location, overwrite)
 
 
-class ParquetLayout(NamedTuple):
-    """What a Parquet file's footer says about it."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
 
-    columns: list[str]
-    row_groups: int
-    rows_per_group: int
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, for libraries that don't know Spark's default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
 
 
-def parquet_layout(spark: SparkSession, file: str) -> ParquetLayout:
-    """Read one file's footer, without starting a job."""
+def parquet_columns(spark: SparkSession, file: str) -> list[str]:
+    """The columns named in one file's footer, read without starting a job."""
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, file)[1])
-    columns = [column.getName() for column in footer.getFileMetaData().getSchema().getFields().toArray()]
-    groups = footer.getBlocks()
-    return ParquetLayout(columns, len(groups), groups[0].getRowCount() if groups else 0)
+    return [column.getName() for column in footer.getFileMetaData().getSchema().getFields().toArray()]
 
 
 def scratch_folder(spark: SparkSession, parent: str) -> str:

@@ -16,7 +16,7 @@ from tallyline.functions.lines import is_current
 from tallyline.functions.measures import as_doubles, totals
 from tallyline.operators.attribution import credit_sums
 from tallyline.plans.ledger import Ledger
-from tallyline.schemas import MONEY_SUM
+from tallyline.schemas import MONEY_SUM, ORDER_TABLES
 from tallyline.settings import DEFAULTS, ONE_DAY, Settings
 from tallyline.sinks.csv_files import write_report_per
 from tallyline.sources.csv_files import read_written_csv
@@ -37,33 +37,39 @@ def report_backfill(
     """Write both periods' salesperson totals for every run date in a range, by default the month so far.
 
     Each date has its own cutoffs and owner month, but the orders are scanned only once. Finished dates
-    are recorded under ``settings.run_date``: started again, the same backfill continues with the rest,
-    while that of a later day rebuilds them all from its newer inputs.
+    are recorded with the version of the inputs: started again, a backfill continues with the rest, and once an
+    input has grown or been corrected it rebuilds them all.
     """
     first_date, last_date = first_date or settings.month_start, last_date or settings.run_date
     if first_date > last_date:
         raise ValueError(f"the range {first_date} to {last_date} holds no run date")
     root = f"{output_folder(spark, settings)}/backfill"
-    finished = f"{root}/finished/{settings.run_date}"
+    ledger, finished = Ledger(spark, source, settings), f"{root}/input_versions"
+    version = ledger.version(*ORDER_TABLES.values(), "account_owners", "products")
     days = (first_date + offset * ONE_DAY for offset in range((last_date - first_date).days + 1))
-    pending = [replace(settings, run_date=day) for day in days if not filesystem.exists(spark, f"{finished}/{day}")]
+    outdated = (day for day in days if filesystem.read_text(spark, f"{finished}/{day}") != version)
+    pending = [replace(settings, run_date=day) for day in outdated]
 
     if pending:
-        ledger = Ledger(spark, source, settings)
         sums = materialize(ledger.owner_sums(ledger.net().withColumn("pay_date", pay_date()), ["period", "pay_date"]))
         for owner_month, group in groupby(pending, key=lambda run: run.owner_month):
             runs = list(group)
             reports = _totals_per_run(credit_sums(sums, ledger.owner_rows(owner_month)), runs)
             dates = [run.run_date for run in runs]
+            _record(spark, finished, dates, "unfinished")
             write_report_per(reports, f"{root}/reports", "run_date", dates, order=["period", "salesperson"])
-            for day in dates:
-                filesystem.touch(spark, f"{finished}/{day}")
+            _record(spark, finished, dates, version)
 
     written = read_written_csv(spark, f"{root}/reports", REPORT_SCHEMA)
     in_range = written.filter(F.col("run_date").between(first_date, last_date))
     return as_doubles(in_range.select("run_date", "period", "salesperson", "profit", "revenue"))
 
 
+def _record(spark: SparkSession, folder: str, dates: Sequence[date], version: str) -> None:
+    for day in dates:
+        filesystem.replace_text(spark, f"{folder}/{day}", version)
+
+
 def _totals_per_run(credited: DataFrame, runs: Sequence[Settings]) -> DataFrame:
     """Add each person's daily sums to every run, of one owner month, that would have seen them."""
     daily = credited.groupBy("period", "salesperson", "pay_date").agg(*totals("profit", "revenue"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +12,11 @@ from tallyline.functions.dates import month_label, pay_date
 from tallyline.functions.lines import has_value, is_filled
 from tallyline.functions.measures import as_doubles
 from tallyline.operators.joins import lookup
+from tallyline.operators.prefilter import split_candidates
 from tallyline.plans.ledger import Ledger
-from tallyline.schemas import LINE_IDENTITY, ORDER_COLUMNS
-from tallyline.session import run_together
+from tallyline.schemas import LINE_IDENTITY, ORDER_COLUMNS, ORDER_TABLES
 from tallyline.settings import DEFAULTS, Settings
-from tallyline.sinks.incremental import IncrementalTable, delivery_label
+from tallyline.sinks.incremental import IncrementalTable, read_incremental
 from tallyline.sinks.tables import replace_table
 from tallyline.sources.inputs import Source
 from tallyline.vocabulary import CURRENT, PRIOR
@@ -23,45 +26,50 @@ from tallyline.workspace import materialize, output_folder
 def order_history_upsert(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge last month's and then this month's table into the order history, and return the history.
 
-    ``merge_action`` says what the second merge did: ``inserted`` the line, ``replaced`` an earlier
-    version with it, or ``kept`` it from before. Each table is merged once per run date.
+    Each table is the delivery of its month: once it has grown or been corrected, it replaces what that month had
+    delivered before. ``merge_action`` says whether this month's table ``inserted`` the line, ``replaced`` an earlier
+    month's version with it, or left it ``kept``.
     """
     ledger, root = Ledger(spark, source, settings), f"{output_folder(spark, settings)}/order_history"
-    latest = f"{settings.run_date}-current"
-    merge_into_history(root, f"{settings.run_date}-prior", ledger.typed(PRIOR))
-    history = merge_into_history(root, latest, ledger.typed(CURRENT))
+    for period in (PRIOR, CURRENT):
+        merge_into_history(root, ledger.month_of(period), ledger.version(ORDER_TABLES[period]), ledger.typed(period))
+
+    is_earlier = ~has_value("delivery", ledger.month_of(CURRENT))
+    action = F.when(is_earlier, "kept").when(F.isnotnull("last_delivery"), "replaced").otherwise("inserted")
+    return as_doubles(read_history(spark, root).select(*ORDER_COLUMNS, action.alias("merge_action")))
 
-    action = F.when(~has_value("delivery", latest), "kept").when(F.col("replaced"), "replaced").otherwise("inserted")
-    return as_doubles(history.read().select(*ORDER_COLUMNS, action.alias("merge_action")))
 
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of the history at ``root``, each in its latest version."""
+    return read_incremental(spark, root).filter("last_delivery IS NULL OR last_delivery = delivery")
 
-def merge_into_history(root: str, delivery: str, lines: DataFrame) -> IncrementalTable:
+
+def merge_into_history(root: str, delivery: str, version: str, lines: DataFrame) -> None:
     """Merge typed lines into the history at ``root``, rewriting only the payment months in which they fall.
 
+    Deliveries have names that sort by age, such as ``yyyyMM``. A replaced line stays in the files, marked with the
+    ``last_delivery`` that brought it, and so comes back if another ``version`` of that delivery no longer has it.
     Lines without an order code cannot be recognised when they come again, so they go to quarantine.
     """
     lines, identifiable = lines.select(*ORDER_COLUMNS), is_filled("order_code")
     delivered = lines.filter(identifiable).withColumns(
         {
             "delivery": F.lit(delivery),
-            "replaced": F.lit(False),
+            "last_delivery": F.lit(None).cast("string"),
             "pay_month": F.coalesce(month_label(pay_date()), F.lit("undated")),
         }
     )
     history = IncrementalTable(lines.sparkSession, root, delivered.schema, partition_by="pay_month")
-    run_together(
-        lines.sparkSession,
-        lambda: replace_table(lines.filter(~identifiable), f"{root}/quarantine/{delivery_label(delivery)}"),
-        lambda: history.merge(delivery, delivered, _replace_versions),
-    )
-    return history
+    if history.deliveries().get(delivery) != version:
+        replace_table(lines.filter(~identifiable), f"{root}/quarantine/delivery={quote(delivery, safe='')}")
+        history.merge(delivery, delivered, partial(_with_delivery, delivery=delivery), version)
 
 
-def _replace_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Few lines come twice. Finding them from the identities alone spares the whole rows a shuffle."""
-    stored, delivered = (side.withColumn("identity", F.struct(*LINE_IDENTITY)) for side in (stored, delivered))
-    known, offered = (side.select("identity").distinct() for side in (stored, delivered))
-    repeated = materialize(known.join(offered, "identity", "semi").withColumn("replaced", F.lit(True)))
-    kept = lookup(stored, repeated, ["identity"], "anti")
-    merged = lookup(delivered.drop("replaced"), repeated, ["identity"]).fillna(False, "replaced")
-    return kept.unionByName(merged).drop("identity")
+def _with_delivery(stored: DataFrame, delivered: DataFrame, delivery: str) -> DataFrame:
+    """Few lines come twice. Finding them from the identities alone spares the other rows a shuffle."""
+    merged = stored.filter(F.col("delivery") != delivery).unionByName(delivered).drop("last_delivery")
+    lines = merged.withColumn("identity", F.struct(*LINE_IDENTITY))
+    spans = lines.groupBy("identity").agg(F.min("delivery").alias("first"), F.max("delivery").alias("last_delivery"))
+    repeated = materialize(spans.filter("first != last_delivery").drop("first"))
+    candidates, others = split_candidates(lines, repeated, ["identity"])
+    return lookup(candidates, repeated, ["identity"]).unionByName(others, allowMissingColumns=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,18 +16,21 @@ from tallyline.schemas import STORE
 from tallyline.settings import DEFAULTS, ONE_DAY, Settings
 from tallyline.sinks.incremental import IncrementalTable
 from tallyline.sources.inputs import Source
+from tallyline.sources.versions import combined_version, content_version
 from tallyline.vocabulary import CURRENT, EBAY
 from tallyline.workspace import materialize, output_folder
 
-# Accounts are spread over this many partitions, and only those with a changed account are rewritten.
-# Lines of ebay never change hands this way and have a partition of their own.
-ACCOUNT_SHARDS = 8
+# The table has a partition per account, named by a hash below this number, and only changed ones are rewritten.
+# Lines of ebay never change hands this way and have one partition between them.
+ACCOUNT_SHARDS = 2**16
 
 
 def statement_reassignment(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Store this month's lines under last month's owners, apply this month's, and report whose credit changed.
 
     This is the change that the third day of a month brings, when the new owner snapshot takes effect.
+    If that snapshot is corrected, a rerun credits anew the accounts that either version changes. If the orders,
+    the catalogue or last month's owners have changed, it stores the lines afresh first.
     """
     ledger = Ledger(spark, source, settings)
     new_month = settings.owner_month
@@ -40,11 +42,13 @@ def statement_reassignment(spark: SparkSession, source: Source, settings: Settin
     credited = normalise_salesperson(credited).withColumn("shard", _shard())
     root = f"{output_folder(spark, settings)}/credited_lines/{settings.run_date}"
     table = IncrementalTable(spark, root, credited.schema, partition_by="shard")
-    table.merge(f"owners-{old_month}", credited, DataFrame.unionByName)
+    loaded = combined_version(ledger.version("current_orders", "products"), content_version(old_owners))
+    table.merge(f"owners-{old_month}", credited, lambda _, fresh: fresh.hint("rebalance", "shard"), loaded)
 
     changed = materialize(changed_accounts(old_owners, new_owners).withColumn("shard", _shard()))
-    table.merge(f"owners-{new_month}", changed, partial(reassign, owners=new_owners))
-    affected = lookup(table.read().filter(F.col("shard") >= 0), changed.select(*STORE), STORE, "semi")
+    update, version = f"owners-{new_month}", combined_version(loaded, content_version(new_owners))
+    table.merge(update, changed, lambda stored, _: reassign(stored, new_owners), version)
+    affected = lookup(table.read(partitions_of=update), changed.select(*STORE), STORE, "semi")
     return as_doubles(_credit_changes(affected, old_owners))
 
 
@@ -55,12 +59,11 @@ def changed_accounts(old_owners: DataFrame, new_owners: DataFrame) -> DataFrame:
     return balances.filter(~has_value("platform", EBAY)).filter("rows != 0").select(*STORE).dropna().distinct()
 
 
-def reassign(stored: DataFrame, accounts: DataFrame, owners: DataFrame) -> DataFrame:
-    """Credit the stored lines of ``accounts`` to ``owners``, and pass all others through. Repeating it is harmless."""
-    accounts = accounts.select(*STORE)
-    lines = lookup(stored, accounts, STORE, "semi").filter(_is_first_copy()).drop("salesperson", "owner_number")
+def reassign(stored: DataFrame, owners: DataFrame) -> DataFrame:
+    """Credit stored lines off ebay to ``owners`` instead. Repeating it is harmless."""
+    lines = stored.filter(_is_first_copy()).drop("salesperson", "owner_number")
     credited = attribute_by_account(lines, _numbered(owners)).withColumnRenamed("account_owner", "salesperson")
-    return lookup(stored, accounts, STORE, "anti").unionByName(normalise_salesperson(credited))
+    return normalise_salesperson(credited)
 
 
 def _numbered(owners: DataFrame) -> DataFrame:

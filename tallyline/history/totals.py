@@ -2,48 +2,88 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.dates import month_label, pay_date
+from tallyline.functions.dates import pay_date
 from tallyline.functions.measures import as_doubles, totals
+from tallyline.operators.cleaning import clean_orders
+from tallyline.operators.enrichment import zero_refund_revenue
 from tallyline.plans.ledger import Ledger
-from tallyline.schemas import MONEY_SUM
+from tallyline.schemas import MONEY_SUM, ORDER_TABLES
 from tallyline.settings import DEFAULTS, Settings
-from tallyline.sinks.incremental import IncrementalTable, adding_on
+from tallyline.sinks.incremental import IncrementalTable
 from tallyline.sources.inputs import Source
+from tallyline.sources.versions import combined_version, file_state, written_at
 from tallyline.vocabulary import CURRENT, PRIOR
-from tallyline.workspace import cached_summary, output_folder
+from tallyline.workspace import output_folder
 
 KEYS = ("pay_date", "platform", "salesperson")
+AMOUNTS = ("line_count", "revenue", "profit")
+
+# Each row also keeps what every delivery contributed, so that a corrected delivery can be taken out again.
 SCHEMA = f"""
-    pay_date date, platform string, salesperson string, line_count bigint,
-    revenue {MONEY_SUM}, profit {MONEY_SUM}, deliveries int, pay_month string
+    pay_date date, platform string, salesperson string, line_count bigint, revenue {MONEY_SUM}, profit {MONEY_SUM},
+    shares array<struct<delivery: string, line_count: bigint, revenue: {MONEY_SUM}, profit: {MONEY_SUM}>>
 """
 
 
 def daily_totals_merge(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add last month's and this month's table to the stored daily totals, and return the totals.
+    """Bring the stored daily totals up to date with last month's and this month's table, and return the totals.
 
-    Each table is one delivery, named after its month, and is added once however often it is offered.
-    A feed of smaller deliveries calls ``add_to_daily_totals`` with each of them instead.
+    Each table is the delivery of its month. If a table in a folder has only gained files since the last run, just
+    those are read and added. If it has changed in any other way, or lies elsewhere, it is read whole and replaces
+    what its month had contributed. Lines are credited to the owners in force on the run that reads them.
     """
     ledger, root = Ledger(spark, source, settings), f"{output_folder(spark, settings)}/daily_totals"
-    add_to_daily_totals(root, f"{settings.prior_month_start:%Y%m}", ledger.net(PRIOR), ledger)
-    table = add_to_daily_totals(root, f"{settings.month_start:%Y%m}", ledger.net(CURRENT), ledger)
-    return as_doubles(table.read().drop("pay_month"))
+    for period in (PRIOR, CURRENT):
+        _take_in(root, period, ledger)
+    return as_doubles(read_daily_totals(spark, root))
+
 
+def read_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The totals at ``root``, each with the number of ``deliveries`` that contributed to it."""
+    return IncrementalTable(spark, root, SCHEMA).read().select(*KEYS, *AMOUNTS, F.size("shares").alias("deliveries"))
 
-def add_to_daily_totals(root: str, delivery: str, lines: DataFrame, ledger: Ledger) -> IncrementalTable:
-    """Credit net lines to the ledger's owners and add them to the totals at ``root``. Late lines add to old days."""
-    sums = daily_sums(lines, ledger).withColumns({"deliveries": F.lit(1), "pay_month": month_label("pay_date")})
-    table = IncrementalTable(ledger.spark, root, SCHEMA, partition_by="pay_month")
-    with cached_summary(sums) as sums:
-        table.merge(delivery, sums, adding_on([*KEYS, "pay_month"]))
-    return table
+
+def add_to_daily_totals(
+    root: str, delivery: str, version: str, lines: DataFrame, ledger: Ledger, extend: bool = False
+) -> None:
+    """Credit net lines to the ledger's owners and add them to the totals at ``root``. Late lines add to old days.
+
+    The same ``version`` of a delivery changes nothing. Another replaces it or, with ``extend``, adds to it.
+    """
+    combine = partial(_with_shares, withdrawn=None if extend else delivery)
+    sums = daily_sums(lines, ledger).withColumn("delivery", F.lit(delivery))
+    IncrementalTable(ledger.spark, root, SCHEMA).merge(delivery, sums, combine, version)
 
 
 def daily_sums(lines: DataFrame, ledger: Ledger) -> DataFrame:
     """The credited line count, revenue and profit of dated net lines, per day, platform and salesperson."""
     credited = ledger.credit_sums(lines.withColumn("pay_date", pay_date()), ["pay_date"])
-    return credited.groupBy(*KEYS).agg(*totals("line_count", "revenue", "profit")).dropna(subset="pay_date")
+    return credited.groupBy(*KEYS).agg(*totals(*AMOUNTS)).dropna(subset="pay_date")
+
+
+def _take_in(root: str, period: str, ledger: Ledger) -> None:
+    month, table = ledger.month_of(period), ORDER_TABLES[period]
+    if not ledger.reads_files(table):
+        add_to_daily_totals(root, month, ledger.version(table), ledger.net(period), ledger)
+        return
+
+    def version_of(rows: DataFrame) -> str:
+        digest, newest = file_state(rows)
+        return f"{combined_version(digest, ledger.settings.selection)}@{newest}"
+
+    rows, known = ledger.table(table), IncrementalTable(ledger.spark, root, SCHEMA).deliveries().get(month, "")
+    is_old = written_at() <= int(known.partition("@")[2] or -1)
+    has_only_grown = bool(known) and version_of(rows.filter(is_old)) == known
+    lines = zero_refund_revenue(clean_orders(rows.filter(~is_old) if has_only_grown else rows, ledger.settings))
+    add_to_daily_totals(root, month, version_of(rows), lines, ledger, extend=has_only_grown)
+
+
+def _with_shares(stored: DataFrame, sums: DataFrame, withdrawn: str | None) -> DataFrame:
+    kept = stored.select(*KEYS, F.inline("shares")).filter(~F.col("delivery").eqNullSafe(withdrawn))
+    shares = kept.unionByName(sums).groupBy(*KEYS, "delivery").agg(*totals(*AMOUNTS))
+    return shares.groupBy(*KEYS).agg(*totals(*AMOUNTS), F.collect_list(F.struct("delivery", *AMOUNTS)).alias("shares"))

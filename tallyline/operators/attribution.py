@@ -61,10 +61,14 @@ def normalise_salesperson(lines: DataFrame) -> DataFrame:
 def sum_by_owner_key(lines: DataFrame, ebay_sites: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``line_count`` and summed amounts of the creditable lines, per owner key and the columns ``by``.
 
-    Those columns must have few values; then no key keeps many rows, however many lines it had.
+    A key then keeps no more rows than those columns have values, however many lines it had.
     """
-    keyed = with_owner_key(lines.filter(is_creditable(ebay_sites))).withColumn("line_count", F.lit(1))
-    return keyed.groupBy(*dict.fromkeys([*OWNER_KEY, *by])).agg(*totals(*_amounts_in(keyed)))
+    return sum_again(with_owner_key(lines.filter(is_creditable(ebay_sites))).withColumn("line_count", F.lit(1)), by)
+
+
+def sum_again(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduce sums per owner key to fewer columns."""
+    return sums.groupBy(*dict.fromkeys([*OWNER_KEY, *by])).agg(*totals(*_amounts_in(sums)))
 
 
 def credit_sums(sums: DataFrame, owner_rows: DataFrame) -> DataFrame:

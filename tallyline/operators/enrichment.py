@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyline import vocabulary as words
 from tallyline.functions.lines import has_value, is_refund, is_resend
-from tallyline.operators.joins import lookup
+from tallyline.operators.joins import SAMPLE_FRACTION, lookup, salt_together, which_fit_broadcast
+from tallyline.operators.prefilter import blank_unlisted
 from tallyline.operators.rule_lists import RULE_COLUMNS
+from tallyline.workspace import materialize
 
 
 def zero_refund_revenue(lines: DataFrame) -> DataFrame:
@@ -79,15 +81,39 @@ def warehouse_stock_key() -> Column:
 
 
 def with_warehouse_rules(lines: DataFrame, stock_keys: DataFrame) -> DataFrame:
-    """Add ``aged_in_warehouse``: true for an amazon line whose stock is among the distinct ``stock_keys``."""
+    """Add ``aged_in_warehouse``: true for an amazon line whose stock is in ``rule_lists.warehouse_rules``."""
     keyed = lines.withColumn("stock_key", warehouse_stock_key())
-    listed = stock_keys.withColumn("aged_in_warehouse", F.lit(True))
-    return lookup(keyed, listed, ["stock_key"], only=F.col("platform") == words.AMAZON).drop("stock_key")
+    return lookup(keyed, stock_keys, ["stock_key"], only=F.col("platform") == words.AMAZON).drop("stock_key")
 
 
-def with_all_rules(lines: DataFrame, rules: DataFrame, stock_keys: DataFrame) -> DataFrame:
-    """Add both kinds of rule. The SKU join comes last, so that owner and title lookups can reuse its partitioning."""
-    return lookup(with_warehouse_rules(lines, stock_keys), rules, ["sku"], keys_from=lines)
+def prepare_lookups(
+    lines: DataFrame, stock_keys: DataFrame, rules: DataFrame, *tables: DataFrame
+) -> tuple[DataFrame, ...]:
+    """Prepare ``with_all_rules`` and lookups in further tables by SKU, so that all shuffle the lines once at most.
+
+    Returns the lines, the rules and those tables. If amazon's aged-stock sheet is too large to broadcast, it
+    becomes a rule by SKU too. Its keys don't say where the warehouse ends, so one pass over the lines finds the
+    stock that they name, and takes the sample of frequent SKUs on the way.
+    """
+    if which_fit_broadcast(stock_keys, rules, *tables)[0]:
+        return salt_together(with_warehouse_rules(lines, stock_keys), ["sku"], rules, *tables)
+
+    key = F.when(has_value("platform", words.AMAZON), warehouse_stock_key()).alias("stock_key")
+    stock = lines.select("sku", "warehouse", key, (F.rand(0) < SAMPLE_FRACTION).alias("sampled"))
+    seen = materialize(blank_unlisted(stock, stock_keys, "stock_key").filter("sampled OR stock_key IS NOT NULL"))
+    listed = seen.drop("sampled").distinct().join(stock_keys.hint("merge"), "stock_key", "semi")
+    by_sku = listed.groupBy("sku").agg(F.collect_list("warehouse").alias("aged_warehouses"))
+    all_rules = materialize(rules.join(by_sku, "sku", "full"))
+    return salt_together(lines, ["sku"], all_rules, *tables, sample=seen.filter("sampled"))
+
+
+def with_all_rules(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the rules by SKU and ``aged_in_warehouse``, given the lines and rules of ``prepare_lookups``."""
+    ruled = with_sku_rules(lines, rules)
+    if "aged_warehouses" not in rules.columns:
+        return ruled
+    listed = has_value("platform", words.AMAZON) & F.array_contains("aged_warehouses", F.col("warehouse"))
+    return ruled.withColumn("aged_in_warehouse", listed).drop("aged_warehouses")
 
 
 def tag_aged_by_warehouse(lines: DataFrame) -> DataFrame:
@@ -96,10 +122,14 @@ def tag_aged_by_warehouse(lines: DataFrame) -> DataFrame:
 
 
 def classify_stock(lines: DataFrame, on_miss: str = "keep") -> DataFrame:
-    """Set ``stock_class`` by all rules, from the weakest to the strongest."""
+    """Set ``stock_class`` by the warehouse and all lists."""
+    return apply_lists(classify_warehouse(lines), on_miss)
+
+
+def apply_lists(lines: DataFrame, on_miss: str = "keep") -> DataFrame:
+    """Let the lists overrule the base stock class, from the weakest to the strongest."""
     return (
-        lines.transform(classify_warehouse)
-        .transform(tag_clearance, on_miss)
+        lines.transform(tag_clearance, on_miss)
         .transform(tag_new_listing)
         .transform(tag_aged_by_sku)
         .transform(tag_aged_by_warehouse)
@@ -117,10 +147,10 @@ def flag_developed_prior(lines: DataFrame) -> DataFrame:
     return flag_developed(lines, "developed_prior")
 
 
-def enrich_orders(lines: DataFrame, rules: DataFrame, warehouse_keys: DataFrame, on_miss: str = "keep") -> DataFrame:
-    """Adjust this month's lines and add ``stock_value``, ``stock_class`` and ``developed_flag``."""
+def enrich_orders(lines: DataFrame, rules: DataFrame, on_miss: str = "keep") -> DataFrame:
+    """Adjust the lines of ``prepare_lookups``, and add ``stock_value``, ``stock_class`` and ``developed_flag``."""
     return (
-        lines.transform(with_all_rules, rules, warehouse_keys)
+        lines.transform(with_all_rules, rules)
         .transform(adjust_amounts)
         .transform(classify_stock, on_miss)
         .transform(flag_developed)

@@ -10,11 +10,14 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.measures import total
+from tallyline.session import run_together
 
 # Frequent keys are recognised from a sample. It only decides where rows are joined, never which.
 SAMPLE_FRACTION = 0.01
@@ -26,17 +29,30 @@ MAX_UNPACKED_MULTIPLE = 16
 # What a hash table spends on each row besides its values.
 ROW_OVERHEAD_BYTES = 48
 
+# The steps of a plan that yield their rows in the same order on every attempt.
+_ORDER_KEEPING = {"LogicalRelation", "Range", "Project", "Filter", "Union"}
+
 _log = logging.getLogger(__name__)
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is small enough to send to every executor.
 
     As stored, it must be within ``spark.sql.autoBroadcastJoinThreshold``. Repetitive text compresses very
-    well, so a table that passes is also measured unpacked.
+    well, so a table that passes is also measured unpacked, once for each DataFrame.
     """
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _stored_bytes(table) <= limit and _unpacked_bytes(table) <= MAX_UNPACKED_MULTIPLE * limit
+    if _stored_bytes(table) > limit:
+        return False
+    if table not in _measured:
+        _measured[table] = _unpacked_bytes(table)
+    return _measured[table] <= MAX_UNPACKED_MULTIPLE * limit
+
+
+def which_fit_broadcast(*tables: DataFrame) -> list[bool]:
+    """``fits_broadcast`` for several tables, measured at the same time."""
+    return run_together(tables[0].sparkSession, *(partial(fits_broadcast, table) for table in tables))
 
 
 def lookup(
@@ -47,7 +63,6 @@ def lookup(
     *,
     where: Column | None = None,
     only: Column | None = None,
-    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named keys, and optionally a further condition ``where``.
 
@@ -56,7 +71,7 @@ def lookup(
     the shuffle.
 
     Unless the table is broadcast, the keys of the rows are sampled first. If the rows are costly to produce,
-    store them beforehand or give ``keys_from``, a plain scan with the same keys.
+    store them beforehand.
     """
     conditions = [condition for condition in (only, where) if condition is not None]
     fanout_column, shared_salt = _shared_columns(on)
@@ -67,27 +82,36 @@ def lookup(
         return _join(rows, F.broadcast(table), on, how, conditions)
 
     candidates = rows if only is None else rows.filter(only)
-    fanout, salt = _fanout(candidates if keys_from is None else keys_from, on), "_salt"
+    fanout, salt = _fanout(key_sample(candidates, on), on), "_salt"
     joined = _join(_deal(candidates, fanout, salt), _copy(table, fanout, salt), [*on, salt], how, conditions).drop(salt)
     if only is None:
         return joined
     return joined.unionByName(rows.filter(~F.coalesce(only, F.lit(False))), allowMissingColumns=True)
 
 
-def salt_together(rows: DataFrame, on: Sequence[str], *tables: DataFrame) -> tuple[DataFrame, ...]:
+def salt_together(
+    rows: DataFrame, on: Sequence[str], *tables: DataFrame, sample: DataFrame | None = None
+) -> tuple[DataFrame, ...]:
     """Prepare several lookups on the same key, so that they shuffle the rows once between them.
 
-    Returns the rows and the tables, to be passed to ``lookup`` as usual. If two or more of the tables are
-    too large to broadcast, the rows carry helper columns until the caller selects those it wants.
+    Returns the rows and the tables, to be passed to ``lookup`` as usual. If two or more of the tables are too
+    large to broadcast, the rows carry helper columns until the caller selects those it wants. The same holds
+    for one such table if the caller has already taken the ``sample`` of the rows' keys.
     """
-    small = [fits_broadcast(table) for table in tables]
-    if small.count(False) < 2:
+    small = which_fit_broadcast(*tables)
+    if small.count(False) < (2 if sample is None else 1):
         return rows, *tables
-    fanout, (fanout_column, salt) = _fanout(rows, on), _shared_columns(on)
+    fanout = _fanout(key_sample(rows, on) if sample is None else sample, on)
+    fanout_column, salt = _shared_columns(on)
     copied = (table if fits else _copy(table, fanout, salt) for table, fits in zip(tables, small))
     return rows.withColumn(fanout_column, fanout), *copied
 
 
+def key_sample(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys of a small share of the rows, from which the frequent ones are recognised."""
+    return rows.select(*on).sample(fraction=SAMPLE_FRACTION, seed=0)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -102,21 +126,22 @@ def _stored_bytes(table: DataFrame) -> int:
 
 
 def _unpacked_bytes(table: DataFrame) -> int:
-    return table.agg(total(F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES)).first()[0]
+    # The table is small as stored, so one task can measure it without a shuffle.
+    return table.coalesce(1).agg(total(F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES)).first()[0]
 
 
 def _shared_columns(on: Sequence[str]) -> tuple[str, str]:
     return "_fanout_" + "_".join(on), "_salt_" + "_".join(on)
 
 
-def _fanout(rows: DataFrame, on: Sequence[str]) -> Column:
+def _fanout(sample: DataFrame, on: Sequence[str]) -> Column:
     """Into how many parts to cut each key, so that no part exceeds a quarter of a task's fair share.
 
     Fewer than ``parts`` keys can each hold more than one part's worth of rows, which bounds the list.
     """
-    parts = 4 * shuffle_partitions(rows)
+    parts = 4 * shuffle_partitions(sample)
     fingerprint = F.xxhash64(*on)
-    sampled = rows.select(fingerprint.alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
+    sampled = sample.select(fingerprint.alias("key"))
     counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(parts + 1))
     sample_size = counts.pop(None, 0)
 
@@ -133,8 +158,21 @@ def _fanout(rows: DataFrame, on: Sequence[str]) -> Column:
 
 
 def _deal(rows: DataFrame, fanout: Column, salt: str) -> DataFrame:
-    # The input partition separates even identical rows, and unlike a random number it is the same on a retry.
-    return rows.withColumn(salt, F.spark_partition_id() % fanout)
+    """Salt by where a row lies, which separates even identical rows and must be the same on a retry.
+
+    Rows that come straight from files are dealt in turn, so that even one unsplittable file is spread. After a
+    shuffle their order can differ between attempts, so only their partition is used.
+    """
+    in_file_order = _keeps_order(rows._jdf.queryExecution().optimizedPlan())
+    place = F.monotonically_increasing_id() if in_file_order else F.spark_partition_id()
+    return rows.withColumn(salt, place % fanout)
+
+
+def _keeps_order(plan) -> bool:
+    if plan.nodeName() == "Join":
+        return "broadcast" in plan.hint().rightHint().toString() and _keeps_order(plan.left())
+    children = plan.children()
+    return plan.nodeName() in _ORDER_KEEPING and all(_keeps_order(children.apply(at)) for at in range(children.size()))
 
 
 def _copy(table: DataFrame, fanout: Column, salt: str) -> DataFrame:

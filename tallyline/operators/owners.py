@@ -22,6 +22,11 @@ def names_account_owner() -> Column:
     return ~F.col("salesperson").isin(*ACCOUNT_PLACEHOLDERS)
 
 
+def names_product_owner(column: str) -> Column:
+    """Whether one of the catalogue's owner columns names a person rather than a placeholder. Null for a null name."""
+    return ~F.col(column).isin(*PRODUCT_PLACEHOLDERS)
+
+
 def account_assignments(account_owners: DataFrame, owner_month: str) -> DataFrame:
     """The ``platform``, ``account`` and ``salesperson`` of one month's rows that name a person."""
     valid = account_owners.filter(has_value("owner_month", owner_month) & names_account_owner())
@@ -32,8 +37,7 @@ def site_owners(products: DataFrame, owner_columns: Mapping[str, str], *kept: st
     """Each catalogue row's ``sku``, any ``kept`` columns, and ``site_owners``: a map from site to owner or null."""
     entries = []
     for site, name in owner_columns.items():
-        owner = F.col(name)
-        entries += [F.lit(site), F.when(~owner.isin(*PRODUCT_PLACEHOLDERS), owner)]
+        entries += [F.lit(site), F.when(names_product_owner(name), F.col(name))]
     return products.select("sku", *kept, F.create_map(*entries).cast("map<string,string>").alias("site_owners"))
 
 

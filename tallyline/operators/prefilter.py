@@ -35,3 +35,15 @@ def split_candidates(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tu
     """The rows whose key may be in the table, and those whose key certainly is not."""
     marked, candidate = mark_candidates(rows, table, on, "_candidate"), F.col("_candidate")
     return marked.filter(candidate).drop("_candidate"), marked.filter(~candidate).drop("_candidate")
+
+
+def blank_unlisted(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Make the key null where the table certainly lacks it, so that a sum by that key merges all such rows."""
+    marked = mark_candidates(rows, table, [key], "_candidate")
+    return marked.withColumn(key, F.when(F.col("_candidate"), F.col(key))).drop("_candidate")
+
+
+def join_listed(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """A left join after ``blank_unlisted``. The many null keys are spread by other columns, not sent to one task."""
+    spread = rows.withColumn("_spread", F.when(F.isnull(key), F.hash(*spread_by)).otherwise(F.hash(key)))
+    return spread.join(table.withColumn("_spread", F.hash(key)), [key, "_spread"], "left").drop("_spread")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.lines import has_value
 from tallyline.functions.parsing import parse_time
 from tallyline.operators.joins import lookup
-from tallyline.vocabulary import LAST_MONTH_SHEET, OTHER_PLATFORMS_SHEET, THIS_MONTH_SHEET
+from tallyline.vocabulary import AMAZON_SHEET, LAST_MONTH_SHEET, OTHER_PLATFORMS_SHEET, THIS_MONTH_SHEET
 
 RULE_FLAGS = ("new_listing", "developed_current", "developed_prior", "aged")
 RULE_COLUMNS = (*RULE_FLAGS, "clearance_at")
@@ -31,6 +31,11 @@ def aged_stock_keys(aged_stock: DataFrame, sheet: str) -> DataFrame:
     return aged_stock.filter(has_value("list_scope", sheet)).select("stock_key").dropna().distinct()
 
 
+def warehouse_rules(aged_stock: DataFrame) -> DataFrame:
+    """Each ``stock_key`` of amazon's aged-stock sheet, marked as ``aged_in_warehouse``."""
+    return aged_stock_keys(aged_stock, AMAZON_SHEET).withColumn("aged_in_warehouse", F.lit(True))
+
+
 def active_batches(batches: DataFrame) -> DataFrame:
     """Each clearance batch that has a readable start, with its earliest one."""
     starts = batches.select("batch", parse_time("effective_at").alias("effective_at"))

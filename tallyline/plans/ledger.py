@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline import schemas
 from tallyline.functions.lines import is_current, is_sale
 from tallyline.operators import attribution, catalogue, cleaning, enrichment, owners, rule_lists
+from tallyline.operators.class_sums import sum_by_class
 from tallyline.operators.joins import salt_together
 from tallyline.settings import Settings
-from tallyline.sources.inputs import Source, read_table
+from tallyline.sources.inputs import Source
+from tallyline.sources.reader import InputReader
 from tallyline.sources.typed_store import TypedStore
-from tallyline.vocabulary import AMAZON_SHEET, CURRENT, PRIOR
+from tallyline.sources.versions import combined_version, content_version, file_state
+from tallyline.vocabulary import CURRENT, PRIOR
 
 # Which rule lists a view consults. A job names only those that bear on its result, and reads no others.
 AGED_LIST = ("aged_stock",)
@@ -33,31 +37,69 @@ class Ledger:
         self.spark = spark
         self.source = source
         self.settings = settings
-        self._tables: dict[str, DataFrame] = {}
+        self._inputs = InputReader(spark, source, settings)
 
     def table(self, name: str) -> DataFrame:
-        """One input table, as text."""
-        if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.source, name, schemas.input_columns(self.settings)[name])
-        return self._tables[name]
-
-    def check_inputs(self) -> None:
-        """Open all nine tables, so that a missing table or column is found before anything is written."""
-        for name in schemas.input_columns(self.settings):
-            self.table(name)
+        """One whole input table, as text."""
+        if name not in schemas.ORDER_TABLES.values():
+            return self._inputs.fetch(name)
+        unreported = F.isnull("platform") | ~F.col("platform").isin(*self.settings.platforms)
+        return self._inputs.fetch(name, parts=[*self._each_platform(), unreported])
+
+    def reported_rows(self, name: str) -> DataFrame:
+        """An order table's rows on the reported platforms, as text."""
+        return self._inputs.fetch(name, F.col("platform").isin(*self.settings.platforms), parts=self._each_platform())
+
+    def owner_snapshot(self, owner_month: str, platforms: Sequence[str] | None = None) -> DataFrame:
+        """The rows of ``account_owners`` that name a person in one month, on some platforms or on all."""
+        valid = (F.col("owner_month") == owner_month) & owners.names_account_owner()
+        where = valid if platforms is None else valid & F.col("platform").isin(*platforms)
+        return self._inputs.fetch("account_owners", where)
+
+    def owned_products(self) -> DataFrame:
+        """The SKU and owner columns of the catalogue rows that name a person in any of them."""
+        columns = list(dict.fromkeys(self.settings.site_owner_columns.values()))
+        owned = reduce(or_, map(owners.names_product_owner, columns), F.lit(False))
+        return self._inputs.fetch("products", owned, ["sku", *columns])
+
+    def titles(self) -> DataFrame:
+        """The SKU and title of every catalogue row."""
+        return self._inputs.fetch("products", columns=["sku", "product_title"])
+
+    def check_inputs(self, *names: str) -> None:
+        """Open these tables or all nine, so that a missing table or column is found before anything is written."""
+        for name in names or schemas.input_columns(self.settings):
+            self._inputs.open(name)
+
+    def reads_files(self, name: str) -> bool:
+        """Whether the views get this table straight from the files of an input folder."""
+        is_replaced = self.settings.typed_dir is not None and name in schemas.ORDER_TABLES.values()
+        return not is_replaced and self._inputs.is_in_folder(name)
+
+    def version(self, *names: str) -> str:
+        """A digest that changes whenever these tables do, or the settings that select from them."""
+        periods = {table: period for period, table in schemas.ORDER_TABLES.items()}
+
+        def version_of(name: str) -> str:
+            if self.reads_files(name):
+                return file_state(self.table(name)).digest
+            return content_version(self.typed(periods[name]) if name in periods else self.table(name))
+
+        return combined_version(*map(version_of, names), self.settings.selection)
+
+    def month_of(self, period: str) -> str:
+        """The month in which a period's lines were booked, as ``yyyyMM``."""
+        return f"{self.settings.month_start if period == CURRENT else self.settings.prior_month_start:%Y%m}"
 
     def raw(self, *periods: str) -> DataFrame:
         """The order rows exactly as delivered, labelled with their ``period``."""
-        labelled = (
-            self.table(schemas.ORDER_TABLES[period]).select(F.lit(period).alias("period"), "*")
-            for period in periods or (CURRENT, PRIOR)
-        )
-        return reduce(DataFrame.union, labelled)
+        return _labelled(self.table, periods)
 
     def typed(self, *periods: str) -> DataFrame:
         """The typed lines of the reported platforms and real products."""
         if self.settings.typed_dir is None:
-            return cleaning.clean_orders(self.raw(*periods), self.settings)
+            real = cleaning.exclude_skus(_labelled(self.reported_rows, periods), self.settings.excluded_skus)
+            return cleaning.type_orders(real, self.settings.strict)
         store = TypedStore(self.settings.typed_dir)
         stored = reduce(DataFrame.union, (store.read(self.spark, period) for period in periods or (CURRENT, PRIOR)))
         return cleaning.reported_lines(stored, self.settings)
@@ -84,27 +126,29 @@ class Ledger:
 
     def sku_rules(self, lists: Collection[str] = ALL_LISTS) -> DataFrame:
         """The named rule lists, as one row per SKU."""
-        tables = {name: self.table(name) for name in lists if name != "clearance"}
-        if "clearance" in lists:
-            batches, items = self.table("clearance_batches"), self.table("clearance_items")
-            tables["clearance"] = rule_lists.clearance_entries(batches, items)
-        return rule_lists.sku_rules(**tables)
+        return rule_lists.sku_rules(**self._lists(lists))
 
     def warehouse_keys(self) -> DataFrame:
         """The keys of amazon's aged-stock sheet."""
-        return rule_lists.aged_stock_keys(self.table("aged_stock"), AMAZON_SHEET)
+        return rule_lists.warehouse_rules(self.table("aged_stock"))
+
+    def clearance_miss(self) -> str:
+        """The setting of that name. It applies only while a clearance batch is active."""
+        blanks = self.settings.clearance_miss == "null"
+        return "null" if blanks and not rule_lists.active_batches(self.table("clearance_batches")).isEmpty() else "keep"
 
     def account_assignments(self, owner_month: str | None = None) -> DataFrame:
         """The account owners of a month, by default the one in force."""
-        return owners.account_assignments(self.table("account_owners"), owner_month or self.settings.owner_month)
+        month = owner_month or self.settings.owner_month
+        return owners.account_assignments(self.owner_snapshot(month), month)
 
     def site_owners(self) -> DataFrame:
-        """The ebay owners of each catalogue row."""
-        return owners.site_owners(self.table("products"), self.settings.site_owner_columns)
+        """The ebay owners of each catalogue row that has any."""
+        return owners.site_owners(self.owned_products(), self.settings.site_owner_columns)
 
     def site_assignments(self) -> DataFrame:
         """The ebay owners, as one row per site, SKU and owner."""
-        return owners.site_assignments(self.table("products"), self.settings.site_owner_columns)
+        return owners.site_assignments(self.owned_products(), self.settings.site_owner_columns)
 
     def owner_rows(self, owner_month: str | None = None) -> DataFrame:
         """The account and ebay owners of the reported platforms, under one key."""
@@ -119,7 +163,7 @@ class Ledger:
         """Like ``credit``, but a repeated owner row adds to the line's ``copies`` instead of repeating the line."""
         sites, counts = self.settings.site_owner_columns, ("account_copies", "listing_copies")
         accounts = attribution.count_repeats(self.account_assignments(), "account_copies")
-        products = attribution.count_repeats(self.table("products").drop("product_title"), "listing_copies")
+        products = attribution.count_repeats(self.owned_products(), "listing_copies")
         listings = owners.site_owners(products, sites, "listing_copies")
         credited = attribution.normalise_salesperson(attribution.assign_owners(lines, accounts, listings, sites))
         return credited.withColumn("copies", F.coalesce(*counts, F.lit(1))).drop(*counts)
@@ -129,7 +173,7 @@ class Ledger:
         return attribution.multiply_out(self.credit_with_copies(lines).withColumn("line_count", F.lit(1)))
 
     def owner_sums(self, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The line count and summed amounts per owner key and some columns with few values."""
+        """The line count and summed amounts per owner key and the columns ``by``."""
         return attribution.sum_by_owner_key(lines, self.settings.site_owner_columns, by)
 
     def credit_sums(self, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -138,24 +182,31 @@ class Ledger:
 
     def enriched(self, lists: Collection[str] = ALL_LISTS) -> DataFrame:
         """This month's lines, adjusted and classified."""
-        return self._enrich(self.typed(CURRENT), self.sku_rules(lists)).select(*schemas.ENRICHED_COLUMNS)
+        (lines,) = self._enrich(self.typed(CURRENT), lists)
+        return lines.select(*schemas.ENRICHED_COLUMNS)
 
     def class_sums(self, lists: Collection[str]) -> DataFrame:
         """This month's credited amounts per stock class and order type, with losing lines summed apart."""
-        lines = self.enriched(lists).withColumn("below_zero", F.col("profit") < 0)
-        return self.credit_sums(lines, ["stock_class", "order_type", "below_zero"])
+        lines = enrichment.adjust_amounts(self.typed(CURRENT)).withColumn("below_zero", F.col("profit") < 0)
+        sites, by = self.settings.site_owner_columns, ["order_type", "below_zero"]
+        sums = sum_by_class(lines, sites, by, **self._lists(lists), on_miss=self.clearance_miss())
+        return attribution.credit_sums(sums, self.owner_rows())
+
+    def assigned(self, lists: Collection[str] = ALL_LISTS, where: Column | None = None) -> DataFrame:
+        """This month's classified lines with their owners as the owner tables spell them, or null.
 
-    def assigned(self, lists: Collection[str] = ALL_LISTS) -> DataFrame:
-        """This month's classified lines with their owners as the owner tables spell them, or null."""
-        return self._assign_classified(lists).select(*schemas.CREDITED_COLUMNS)
+        ``where`` picks among the typed lines. A later filter could not move below the salt of a shuffled lookup.
+        """
+        lines = self.typed(CURRENT) if where is None else self.typed(CURRENT).filter(where)
+        return self._assign_classified(lines, lists).select(*schemas.CREDITED_COLUMNS)
 
-    def credited(self, lists: Collection[str] = ALL_LISTS) -> DataFrame:
-        """This month's classified lines, credited to salespeople."""
-        return attribution.normalise_salesperson(self.assigned(lists))
+    def credited(self, lists: Collection[str] = ALL_LISTS, where: Column | None = None) -> DataFrame:
+        """The ``assigned`` lines, credited to salespeople."""
+        return attribution.normalise_salesperson(self.assigned(lists, where))
 
     def titled(self) -> DataFrame:
         """The ``assigned`` lines once per catalogue row, with its ``product_title`` and ``title_number``."""
-        titled = self._assign_classified(ALL_LISTS, catalogue.numbered_titles(self.table("products")))
+        titled = self._assign_classified(self.typed(CURRENT), ALL_LISTS, catalogue.numbered_titles(self.titles()))
         return titled.select(*schemas.STATEMENT_COLUMNS, "title_number")
 
     def statement(self) -> DataFrame:
@@ -171,21 +222,36 @@ class Ledger:
         credited = attribution.normalise_salesperson(self._assign(flagged, site_owners))
         return credited.select(*schemas.PRIOR_STATEMENT_COLUMNS)
 
-    def _enrich(self, lines: DataFrame, rules: DataFrame) -> DataFrame:
-        on_miss = self.settings.clearance_miss
-        if on_miss == "null" and rule_lists.active_batches(self.table("clearance_batches")).isEmpty():
-            on_miss = "keep"
-        return enrichment.enrich_orders(lines, rules, self.warehouse_keys(), on_miss)
+    def _each_platform(self) -> list[Column]:
+        return [F.col("platform") == platform for platform in dict.fromkeys(self.settings.platforms)]
+
+    def _lists(self, names: Collection[str]) -> dict[str, DataFrame]:
+        tables = {name: self.table(name) for name in names if name != "clearance"}
+        if "clearance" in names:
+            batches, items = self.table("clearance_batches"), self.table("clearance_items")
+            tables["clearance"] = rule_lists.clearance_entries(batches, items)
+        return tables
+
+    def _enrich(self, lines: DataFrame, lists: Collection[str], *tables: DataFrame) -> tuple[DataFrame, ...]:
+        """The enriched lines, and further tables by SKU in which they can be looked up without another shuffle."""
+        lines, rules, *tables = enrichment.prepare_lookups(lines, self.warehouse_keys(), self.sku_rules(lists), *tables)
+        return enrichment.enrich_orders(lines, rules, self.clearance_miss()), *tables
 
     def _assign(self, lines: DataFrame, site_owners: DataFrame) -> DataFrame:
         accounts = self.account_assignments()
         return attribution.assign_owners(lines, accounts, site_owners, self.settings.site_owner_columns)
 
-    def _assign_classified(self, lists: Collection[str], *titles: DataFrame) -> DataFrame:
+    def _assign_classified(self, lines: DataFrame, lists: Collection[str], *titles: DataFrame) -> DataFrame:
         """Look up rules, owners and, if given, titles, shuffling the lines by SKU at most once."""
-        creditable = self.typed(CURRENT).filter(attribution.is_creditable(self.settings.site_owner_columns))
-        lines, rules, site_owners, *titles = salt_together(
-            creditable, ["sku"], self.sku_rules(lists), self.site_owners(), *titles
-        )
-        assigned = self._assign(self._enrich(lines, rules), site_owners)
-        return reduce(catalogue.attach_titles, titles, assigned)
+        creditable = lines.filter(attribution.is_creditable(self.settings.site_owner_columns))
+        enriched, site_owners, *titles = self._enrich(creditable, lists, self.site_owners(), *titles)
+        return reduce(catalogue.attach_titles, titles, self._assign(enriched, site_owners))
+
+
+def _labelled(rows_of: Callable[[str], DataFrame], periods: Sequence[str]) -> DataFrame:
+    """The rows of some periods' order tables, or of both, with a first column that names the ``period``."""
+    labelled = (
+        rows_of(schemas.ORDER_TABLES[period]).select(F.lit(period).alias("period"), "*")
+        for period in periods or (CURRENT, PRIOR)
+    )
+    return reduce(DataFrame.union, labelled)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.functions.measures import as_doubles
 from tallyline.operators import reports, site_report
-from tallyline.plans.ledger import AGED_LIST, Ledger
+from tallyline.operators.enrichment import adjust_amounts
+from tallyline.plans.ledger import AGED_LIST, CLASS_LISTS, Ledger
 from tallyline.plans.reports import account_figures, developer_figures, site_sums
+from tallyline.schemas import CREDITED_COLUMNS
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sinks import csv_files
 from tallyline.sources.inputs import Source
@@ -17,10 +20,23 @@ from tallyline.vocabulary import CURRENT
 def totals_with_subtotals(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, by: str = "platform"
 ) -> DataFrame:
-    """Give this month's profit and revenue, with the refunds and losses among them, by any one line column."""
-    ledger = Ledger(spark, source, settings)
-    lines = ledger.credit_for_summing(ledger.net(CURRENT))
-    return as_doubles(reports.totals_with_subtotals(lines, [by], site_report.refund_amount(), reports.loss_profit()))
+    """Give this month's profit and revenue, with the refunds and losses among them, by any one line column.
+
+    ``by`` is a column of the credited lines. If it is their ``revenue`` or ``profit``, it is shown as ``line_<by>``.
+    """
+    if by not in CREDITED_COLUMNS:
+        raise ValueError(f"by must be one of {', '.join(CREDITED_COLUMNS)}")
+    ledger, key = Ledger(spark, source, settings), f"line_{by}"
+    if by == "stock_class":
+        sums = ledger.class_sums(CLASS_LISTS)
+    else:
+        lines = ledger.enriched(["developed"]) if by == "developed_flag" else adjust_amounts(ledger.typed(CURRENT))
+        # The key is a copy, because the amounts themselves are summed and multiplied by their owner rows.
+        groups = {"below_zero": F.col("profit") < 0} | ({key: F.col(by)} if by in lines.columns else {})
+        sums = ledger.credit_sums(lines.withColumns(groups), ["order_type", *groups])
+    keys = [key if key in sums.columns else by]
+    report = reports.totals_with_subtotals(sums, keys, site_report.refund_amount(), reports.loss_profit())
+    return as_doubles(report if by in report.columns else report.withColumnRenamed(key, by))
 
 
 def salesperson_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,7 +53,8 @@ def aged_stock_value(spark: SparkSession, source: Source, settings: Settings = D
 def loss_profit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give what each salesperson's loss-making sales lost this month."""
     ledger = Ledger(spark, source, settings)
-    return _per_salesperson(ledger.credit_for_summing(ledger.typed(CURRENT)), reports.loss_profit())
+    lines = ledger.typed(CURRENT).withColumn("below_zero", F.col("profit") < 0)
+    return _per_salesperson(ledger.credit_sums(lines, ["order_type", "below_zero"]), reports.loss_profit())
 
 
 def regular_loss_profit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.lines import has_value, is_current
 from tallyline.functions.measures import as_doubles
-from tallyline.operators import enrichment, reports
+from tallyline.operators import reports
 from tallyline.operators import site_report as sites
+from tallyline.operators.attribution import credit_sums, sum_again
+from tallyline.operators.prefilter import split_candidates
 from tallyline.plans.ledger import AGED_LIST, CLASS_LISTS, Ledger
 from tallyline.plans.outputs import Outputs
 from tallyline.session import run_together
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sources.inputs import Source
-from tallyline.vocabulary import CURRENT, PRIOR
+from tallyline.vocabulary import CURRENT, LAST_MONTH_SHEET, PRIOR, THIS_MONTH_SHEET
 from tallyline.workspace import materialize
 
 DEVELOPER_FILES = {CURRENT: "developer_current", PRIOR: "developer_prior"}
@@ -73,10 +75,13 @@ def account_figures(ledger: Ledger) -> DataFrame:
 
 def developer_figures(ledger: Ledger) -> DataFrame:
     """The rows of the developer report for both periods."""
-    listed = F.when(is_current(), F.col("developed_current")).otherwise(F.col("developed_prior"))
-    lines = enrichment.with_sku_rules(ledger.comparable(), ledger.sku_rules(["developed"])).filter(listed)
-    sums = ledger.credit_sums(enrichment.flag_developed(lines, listed), ["period", "developer", "developed_flag"])
-    return reports.developer_totals(sums, by=["period"])
+    developed, on = ledger.table("developed"), ["list_period", "sku"]
+    sheet = F.when(is_current(), THIS_MONTH_SHEET).otherwise(LAST_MONTH_SHEET)
+    # Only the few lines that a Bloom filter of the list lets through are summed, and only their sums meet the list.
+    candidates, _ = split_candidates(ledger.comparable().withColumn("list_period", sheet), developed, on)
+    listed = ledger.owner_sums(candidates, ["period", "developer", *on]).join(developed, on, "semi")
+    credited = credit_sums(sum_again(listed, ["period", "developer"]), ledger.owner_rows())
+    return reports.totals_with_subtotals(credited, ["period", "developer"])
 
 
 def site_sums(ledger: Ledger) -> DataFrame:

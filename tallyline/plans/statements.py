@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.lines import is_loss
 from tallyline.functions.measures import as_doubles
 from tallyline.operators import reports
 from tallyline.operators.catalogue import catalogue_skus
@@ -87,6 +88,6 @@ def load_statement_table(
 
 def loss_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the loss-making sales behind the scorecard's two loss figures."""
-    losses = reports.loss_lines(Ledger(spark, source, settings).credited(CLASS_LISTS))
+    losses = reports.loss_lines(Ledger(spark, source, settings).credited(CLASS_LISTS, where=is_loss()))
     identity = ("salesperson", "platform", "account", "order_code", "sku", "paid_at")
     return as_doubles(losses.select(*identity, "stock_class", "revenue", "profit", "regular"))

@@ -12,6 +12,7 @@ from tallyline.functions.measures import as_doubles
 from tallyline.operators import attribution, catalogue, cleaning, enrichment, rule_lists, site_report
 from tallyline.plans import outputs
 from tallyline.plans.ledger import Ledger
+from tallyline.schemas import ORDER_TABLES
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sources.inputs import Source
 from tallyline.vocabulary import AMAZON_SHEET, CURRENT, EBAY, PRIOR, THIS_MONTH_SHEET
@@ -21,7 +22,7 @@ def scan_orders(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, period: str = CURRENT
 ) -> DataFrame:
     """Read one period's raw order rows for the reported platforms."""
-    return cleaning.select_platforms(Ledger(spark, source, settings).raw(period), settings.platforms).drop("period")
+    return Ledger(spark, source, settings).reported_rows(ORDER_TABLES[period])
 
 
 def account_assignments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,7 +37,7 @@ def site_assignments(spark: SparkSession, source: Source, settings: Settings = D
 
 def product_titles(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the SKU and title of every catalogue row."""
-    return catalogue.product_titles(Ledger(spark, source, settings).table("products"))
+    return Ledger(spark, source, settings).titles()
 
 
 def new_listing_skus(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -106,7 +107,8 @@ def classify_warehouse(spark: SparkSession, source: Source, settings: Settings =
 
 def tag_clearance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Show this month's stock classes under the clearance rule alone."""
-    return _shown(enrichment.tag_clearance(_classified(Ledger(spark, source, settings), "clearance")))
+    ledger = Ledger(spark, source, settings)
+    return _shown(enrichment.tag_clearance(_classified(ledger, "clearance"), ledger.clearance_miss()))
 
 
 def tag_new_listing(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -163,7 +165,7 @@ def normalise_salesperson(spark: SparkSession, source: Source, settings: Setting
 def attach_titles(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Show this month's lines with their product titles, once per catalogue row."""
     ledger = Ledger(spark, source, settings)
-    titles = catalogue.product_titles(ledger.table("products"))
+    titles = ledger.titles()
     return as_doubles(catalogue.attach_titles(ledger.typed(CURRENT), titles))
 
 

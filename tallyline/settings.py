@@ -29,7 +29,7 @@ class Settings:
             ``"keep"`` leaves its class; ``"null"`` blanks it, so that only the three special classes are reported.
         output_dir: Where files and tables are kept. Without it, each call writes to a new folder
             under ``spark.checkpoint.dir``, so incremental jobs and streams start from nothing.
-        typed_dir: The ``typed_orders`` folder that the job of that name wrote from the same inputs.
+        typed_dir: The typed lines that ``typed_orders`` or ``ingest_order_files`` has stored.
             Batch jobs then read their lines from it, instead of each converting the text again.
     """
 
@@ -51,6 +51,11 @@ class Settings:
         if self.clearance_miss not in ("keep", "null"):
             raise ValueError('clearance_miss must be "keep" or "null"')
 
+    @property
+    def selection(self) -> tuple:
+        """The settings that decide which lines count. Stored results are outdated once these differ."""
+        return sorted(self.platforms), sorted(self.site_owner_columns.items()), sorted(self.excluded_skus)
+
     @property
     def owner_month(self) -> str:
         """The owner snapshot in force, as ``yyyyMM``."""

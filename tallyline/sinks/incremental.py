@@ -1,119 +1,116 @@
-"""A plain Parquet table that takes in named deliveries, each exactly once."""
+"""A Parquet table that takes in named deliveries, each exactly once."""
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Sequence
-from urllib.parse import quote, unquote
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline import filesystem
-from tallyline.sinks.tables import no_rows, read_stored
+from tallyline.sinks.tables import no_rows
 
 # Given the stored rows of some partitions and a delivery, returns those partitions' whole new content.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_MARKER = "delivery="
+_ONLY_SHELF = "all"
 
 _log = logging.getLogger(__name__)
 
 
 class IncrementalTable:
-    """The rows lie in ``<root>/rows``, where any Parquet reader can use them.
+    """Each partition has two folders, ``<root>/versions/slot=<0 or 1>/shelf=<value>``. A manifest names the live one.
 
-    Overwriting several partitions is not atomic, so an update is written in full to a staging folder
-    first, then copied over its partitions, and then recorded. A run that stops before the staged update
-    is complete has changed nothing; after that, the next run repeats the copy.
+    A merge writes the partitions that it changes once, into their spare folders, and then a new manifest. A run
+    that stops before that has changed nothing, and leaves nothing that the next would not overwrite. The spare
+    folders hold outdated rows, so use ``read`` or ``read_incremental`` rather than the files.
 
     There must be one writer at a time, and partition values must be numbers, dates or plain words.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str, partition_by: str | None = None):
         self.spark = spark
+        self.root = root
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self.partition_by = partition_by
-        self.path = f"{root}/rows"
-        self._applied = f"{root}/applied"
-        self._staging = f"{root}/staging"
-
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        if not self._is_loaded():
-            return no_rows(self.spark, self.schema)
-        return read_stored(self.spark, self.path, self.schema)
+        self._shelf = F.col(partition_by).cast("string") if partition_by else F.lit(_ONLY_SHELF)
+        self._is_partitioned = partition_by is not None
+
+    def read(self, partitions_of: str | None = None) -> DataFrame:
+        """The stored rows: all, or those of the partitions in which one delivery fell."""
+        manifest = _manifest(self.spark, self.root)
+        shelves = manifest["slots"] if partitions_of is None else manifest["deliveries"][partitions_of]["shelves"]
+        return self._read({shelf: manifest["slots"].get(shelf) for shelf in shelves})
 
-    def deliveries(self) -> set[str]:
-        """The names of the deliveries that the table holds."""
-        return set(self._marked_in(self._applied))
+    def deliveries(self) -> dict[str, str]:
+        """The version of each delivery that the table holds, by name."""
+        return {name: entry["version"] for name, entry in _manifest(self.spark, self.root)["deliveries"].items()}
 
-    def merge(self, delivery: str, rows: DataFrame, combine: Combine) -> None:
+    def merge(self, delivery: str, rows: DataFrame, combine: Combine, version: str = "") -> None:
         """Replace the partitions in which ``rows`` fall with ``combine(their stored rows, rows)``.
 
-        Other partitions are not even opened. A delivery that the table already holds changes nothing.
+        Other partitions are not even opened. A delivery that the table holds in this ``version`` changes nothing.
+        If it holds another version, that one's partitions are combined too, and ``combine`` must withdraw it.
         """
-        self._finish_stopped_merge()
-        if self._holds(delivery):
-            _log.warning("%s already holds delivery %s, which is not merged again", self.path, delivery)
-            return
-        if not self._is_loaded():
-            # There is nothing to lose yet, so the first delivery needs no staging.
-            self._write(combine(self.read(), rows), self.path, "static")
-            self._mark(self._applied, delivery)
+        manifest = _manifest(self.spark, self.root)
+        slots, earlier = manifest["slots"], manifest["deliveries"].get(delivery, {"version": None, "shelves": []})
+        if earlier["version"] == version:
+            _log.info("%s already holds delivery %s as it is", self.root, delivery)
             return
 
-        stored, touched = self.read(), []
-        if self.partition_by:
-            # One value per folder, so the list is no longer than Spark's own listing of the table.
-            touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-            stored = stored.filter(F.col(self.partition_by).isin(touched))
-        with filesystem.staging_folder(self.spark, self._staging) as stage:
-            self._write(combine(stored, rows), f"{stage}/rows", "static")
-            for partition in (f"{self.partition_by}={value}" for value in touched):
-                if not filesystem.exists(self.spark, f"{stage}/rows/{partition}"):
-                    filesystem.touch(self.spark, f"{stage}/emptied/{partition}")
-            self._mark(stage, delivery)
-            self._publish(stage, delivery)
-
-    def _finish_stopped_merge(self) -> None:
-        for name in filesystem.names_in(self.spark, self._staging):
-            stage = f"{self._staging}/{name}"
-            for delivery in self._marked_in(stage):
-                if not self._holds(delivery):
-                    _log.warning("Finishing the stopped merge of %s; %s is not needed afterwards", delivery, stage)
-                    self._publish(stage, delivery)
-
-    def _publish(self, stage: str, delivery: str) -> None:
-        staged = read_stored(self.spark, f"{stage}/rows", self.schema)
-        self._write(staged, self.path, "dynamic")
-        for partition in filesystem.names_in(self.spark, f"{stage}/emptied"):
-            staged.limit(0).drop(self.partition_by).write.parquet(f"{self.path}/{partition}", "overwrite")
-        self._mark(self._applied, delivery)
-
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        columns = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
-        writer = rows.selectExpr(*columns).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, "overwrite", self.partition_by)
-
-    def _is_loaded(self) -> bool:
-        return filesystem.first_name(self.spark, self._applied) is not None
-
-    def _holds(self, delivery: str) -> bool:
-        return filesystem.exists(self.spark, f"{self._applied}/{delivery_label(delivery)}")
-
-    def _mark(self, folder: str, delivery: str) -> None:
-        filesystem.touch(self.spark, f"{folder}/{delivery_label(delivery)}")
-
-    def _marked_in(self, folder: str) -> list[str]:
-        names = filesystem.names_in(self.spark, folder)
-        return [unquote(name.removeprefix(_MARKER)) for name in names if name.startswith(_MARKER)]
-
-
-def delivery_label(delivery: str) -> str:
-    """A delivery's name in a form that is safe as the name of a file or folder."""
-    return _MARKER + quote(delivery, safe="")
+        if slots:
+            shelves = self._shelves_of(rows)
+            touched = {shelf: slots.pop(shelf, None) for shelf in {*shelves, *earlier["shelves"]}}
+            slots |= self._rewrite(combine(self._read(touched), rows), touched)
+        else:
+            self._write(combine(self._read({}), rows), F.lit(0), "static")
+            folders = filesystem.names_in(self.spark, f"{self.root}/versions/slot=0")
+            shelves = [name.removeprefix("shelf=") for name in folders]
+            slots |= dict.fromkeys(shelves, 0)
+
+        manifest["deliveries"][delivery] = {"version": version, "shelves": shelves}
+        manifest |= {"number": manifest["number"] + 1, "schema": self.schema.jsonValue()}
+        filesystem.replace_text(self.spark, f"{self.root}/manifest-{manifest['number'] % 2}.json", json.dumps(manifest))
+
+    def _shelves_of(self, rows: DataFrame) -> list[str]:
+        if not self._is_partitioned:
+            return [_ONLY_SHELF]
+        # One value per folder, so the list is no longer than Spark's own listing of the table.
+        return [shelf for (shelf,) in rows.select(self._shelf).distinct().collect()]
+
+    def _read(self, slots: Mapping[str, int | None]) -> DataFrame:
+        if not {0, 1} & set(slots.values()):
+            return no_rows(self.spark, self.schema)
+        schema = StructType([*self.schema]).add("slot", "integer").add("shelf", "string")
+        live = [(F.col("slot") == slot) & F.col("shelf").isin(_shelves_in(slots, slot)) for slot in (0, 1)]
+        stored = self.spark.read.schema(schema).parquet(f"{self.root}/versions")
+        return stored.filter(live[0] | live[1]).select(*self.schema.names)
+
+    def _rewrite(self, rows: DataFrame, slots: Mapping[str, int | None]) -> dict[str, int]:
+        """Write to the spare folders of these partitions, and return the new slots of those that still have rows."""
+        spare = {shelf: int(slot == 0) for shelf, slot in slots.items()}
+
+        def first_file(shelf: str) -> str | None:
+            return filesystem.first_name(self.spark, f"{self.root}/versions/slot={spare[shelf]}/shelf={shelf}")
+
+        outdated = {shelf: first_file(shelf) for shelf in spare}
+        self._write(rows, self._shelf.isin(_shelves_in(spare, 1)).cast("int"), "dynamic")
+        return {shelf: slot for shelf, slot in spare.items() if first_file(shelf) != outdated[shelf]}
+
+    def _write(self, rows: DataFrame, slot: Column, overwrite_mode: str) -> None:
+        typed = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
+        writer = typed.withColumns({"slot": slot, "shelf": self._shelf}).write.partitionBy("slot", "shelf")
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(f"{self.root}/versions", "overwrite")
+
+
+def read_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the incremental table at ``root``."""
+    manifest = _manifest(spark, root)
+    if not manifest["number"]:
+        raise FileNotFoundError(f"{root} holds no incremental table")
+    return IncrementalTable(spark, root, StructType.fromJson(manifest["schema"])).read()
 
 
 def adding_on(keys: Sequence[str]) -> Combine:
@@ -124,3 +121,14 @@ def adding_on(keys: Sequence[str]) -> Combine:
         return stored.unionByName(delivered.select(*stored.columns)).groupBy(*keys).agg(*sums)
 
     return add
+
+
+def _manifest(spark: SparkSession, root: str) -> dict:
+    """The newer of two manifests. They are replaced in turn, so a stop at any moment leaves one whole."""
+    texts = (filesystem.read_text(spark, f"{root}/manifest-{turn}.json") for turn in (0, 1))
+    empty = {"number": 0, "slots": {}, "deliveries": {}}
+    return max((json.loads(text) for text in texts if text), key=lambda manifest: manifest["number"], default=empty)
+
+
+def _shelves_in(slots: Mapping[str, int | None], slot: int) -> list[str]:
+    return [shelf for shelf in slots if slots[shelf] == slot]

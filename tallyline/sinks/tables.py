@@ -62,4 +62,4 @@ def refresh_database_table(rows: DataFrame, database: Database, name: str) -> Da
     """Replace the rows of a database table, keeping its definition. It is emptied only once the new rows exist."""
     writer = materialize(rows).write.option("truncate", "true")
     writer.jdbc(database.url, database.name_of(name), "overwrite", dict(database.properties))
-    return database.read(rows.sparkSession, name)
+    return database.load(rows.sparkSession, name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,8 +17,8 @@ DIALECT = {
 }
 
 # An empty field is null and a quoted one ("") is empty text. Spark keeps the two apart only when its null
-# marker is something else, so the marker is U+FFFF, which Unicode reserves as never being a character.
-READ_OPTIONS = {**DIALECT, "multiLine": "true", "nullValue": "\uffff"}
+# marker is something else, so the marker is a random one that no file holds.
+READ_OPTIONS = {**DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex}
 
 # Naming the line end stops the reader from guessing it, and from rewriting line breaks inside values.
 LINE_END = "\n"

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from tallyline import filesystem
 from tallyline.schemas import ORDER_COLUMNS, ORDER_TABLES, text_schema
 from tallyline.sources.csv_files import READ_OPTIONS
-from tallyline.workspace import materialize
-
-# Fewer rows than this are not worth a task of their own.
-ROWS_PER_TASK = 25_000
 
 
 class InputError(ValueError):
@@ -34,90 +30,103 @@ class TableSource(Protocol):
 Source = TableSource | str | os.PathLike
 
 
+@dataclass(frozen=True, kw_only=True)
+class Naming:
+    """What an existing system calls the tables and columns, where that differs from their names here.
+
+    Attributes:
+        table_names: Its name for a table.
+        column_names: Per table, its name for a column. The order tables' columns go by position instead.
+    """
+
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+    def name_of(self, table: str) -> str:
+        """What the source calls the table."""
+        return self.table_names.get(table, table)
+
+
 @dataclass(frozen=True)
-class ParquetFolder:
-    """A folder that holds each table as ``<table>.parquet``: one file, or a folder of files."""
+class ParquetFolder(Naming):
+    """A folder that holds each table as ``<table>.parquet``: one file, or a folder of files.
+
+    Spark cannot split a row group, so a small order table keeps only one core busy. ``spread_over`` shuffles the
+    order rows over that many tasks before their text is converted. It changes no result; leave it out at scale.
+    """
 
     root: str
+    spread_over: int | None = None
 
     def path(self, table: str) -> str:
         """Where the table lies."""
-        return f"{self.root.rstrip('/')}/{table}.parquet"
+        return f"{self.root.rstrip('/')}/{self.name_of(table)}.parquet"
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table, with every column declared as text.
-
-        Spark cannot split a row group. A table that is one file with only a few is dealt over the idle
-        cores before its text is converted; a larger table is never shuffled for this.
-        """
-        layout = self._layout(spark, table)
-        rows = spark.read.schema(text_schema(layout.columns)).parquet(self.path(table))
-        tasks = min(spark.sparkContext.defaultParallelism, layout.row_groups * layout.rows_per_group // ROWS_PER_TASK)
-        if tasks > 2 * layout.row_groups:
-            return rows.repartition(tasks, F.expr("_metadata.row_index div 64"))
+        """The table, with every column declared as text."""
+        rows = spark.read.schema(text_schema(self._columns(spark, table))).parquet(self.path(table))
+        if self.spread_over and table in ORDER_TABLES.values():
+            return rows.repartition(self.spread_over, F.expr("_metadata.row_index div 64"))
         return rows
 
     def stream(self, spark: SparkSession, table: str, options: Mapping[str, str]) -> DataFrame:
         """An order table's files as a stream, including those that arrive later. Its folder may still be empty."""
         path = self.path(table)
         is_empty = filesystem.exists(spark, path) and filesystem.first_name(spark, path) is None
-        schema = text_schema(ORDER_COLUMNS if is_empty else self._layout(spark, table).columns)
+        schema = text_schema(ORDER_COLUMNS if is_empty else self._columns(spark, table))
         if filesystem.is_file(spark, path):
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         return spark.readStream.schema(schema).options(**options).parquet(path)
 
-    def _layout(self, spark: SparkSession, table: str) -> filesystem.ParquetLayout:
-        """The stored columns and, for a single file, its row groups. One footer tells, unless there are subfolders."""
+    def _columns(self, spark: SparkSession, table: str) -> list[str]:
+        """The stored columns. One footer tells, unless there are subfolders."""
         path = self.path(table)
         if filesystem.is_file(spark, path):
-            return filesystem.parquet_layout(spark, path)
+            return filesystem.parquet_columns(spark, path)
         first = filesystem.first_name(spark, path)
         if first is None:
             raise InputError(f"table {table} has no files at {path}")
         is_flat = filesystem.is_file(spark, f"{path}/{first}")
-        stored = filesystem.parquet_layout(spark, f"{path}/{first}") if is_flat else spark.read.parquet(path)
-        return filesystem.ParquetLayout(stored.columns, row_groups=0, rows_per_group=0)
+        return filesystem.parquet_columns(spark, f"{path}/{first}") if is_flat else spark.read.parquet(path).columns
 
 
 @dataclass(frozen=True)
-class CsvFolder:
-    """A folder that holds each table as ``<table>.csv`` with a header, such as sheets saved from a workbook."""
+class CsvFolder(Naming):
+    """A folder that holds each table as ``<table>.csv`` with a header, such as sheets saved from a workbook.
+
+    While values may hold line breaks, each file is read by one task. Without ``multi_line``, large files are split.
+    """
 
     root: str
+    multi_line: bool = True
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """The table, with every column read as text."""
-        return spark.read.options(**READ_OPTIONS, mode="FAILFAST").csv(f"{self.root.rstrip('/')}/{table}.csv")
+        reader = spark.read.options(**READ_OPTIONS, mode="FAILFAST").option("multiLine", self.multi_line)
+        return reader.csv(f"{self.root.rstrip('/')}/{self.name_of(table)}.csv")
 
 
 @dataclass(frozen=True)
-class Database:
+class Database(Naming):
     """Tables behind a JDBC URL.
 
+    A job asks only for the rows and columns that it needs, and keeps a snapshot of them, so that the database is
+    read once and every step sees the same rows. An order table is fetched in one part per platform.
+
     Attributes:
         url: The JDBC URL.
         properties: Options of Spark's JDBC source, such as ``user``, ``password`` and ``fetchsize``.
             ``numPartitions`` limits the connections that write at once.
-        table_names: The database's name for each table that it calls something else.
-        slices: For a large table, SQL conditions that split it into parts to be read in parallel.
-            Every row must meet exactly one of them.
+        slices: For a large table, SQL conditions that split it further into parts to be read in parallel.
+            Every row must meet exactly one of them; ``sources.slices`` makes such conditions.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    table_names: Mapping[str, str] = field(default_factory=dict)
     slices: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
-    def name_of(self, table: str) -> str:
-        """What the database calls the table."""
-        return self.table_names.get(table, table)
-
     def load(self, spark: SparkSession, table: str) -> DataFrame:
-        """A snapshot of the table, so that the database is read once and every step sees the same rows."""
-        return materialize(self.read(spark, table))
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as the database has it whenever the result is used."""
         slices = list(self.slices.get(table, ())) or None
         reader = spark.read.option("preferTimestampNTZ", "true")
@@ -153,16 +162,25 @@ def as_source(source: Source) -> TableSource:
     return ParquetFolder(os.fspath(source)) if isinstance(source, (str, os.PathLike)) else source
 
 
+def holder_of(source: Source, table: str) -> TableSource | DataFrame:
+    """What finally supplies a table, through any ``Frames``."""
+    while isinstance(source, Frames):
+        source = source._holder(table)
+    return source if isinstance(source, DataFrame) else as_source(source)
+
+
 def read_table(spark: SparkSession, source: Source, table: str, columns: Sequence[str]) -> DataFrame:
     """An input table as text columns. Order tables are bound by position and all others by name."""
-    stored = as_source(source).load(spark, table)
+    stored, holder = as_source(source).load(spark, table), holder_of(source, table)
     if table in ORDER_TABLES.values():
         return bind_order_columns(stored, table)
+    renamed = holder.column_names.get(table, {}) if isinstance(holder, Naming) else {}
+    wanted = {name: renamed.get(name, name) for name in columns}
     spelled = {name.lower(): name for name in stored.columns}
-    missing = [name for name in columns if name.lower() not in spelled]
+    missing = [name for name in wanted.values() if name.lower() not in spelled]
     if missing:
         raise InputError(f"table {table} lacks the column(s) {', '.join(missing)}")
-    return _as_text(stored, {name: spelled[name.lower()] for name in columns})
+    return _as_text(stored, {name: spelled[theirs.lower()] for name, theirs in wanted.items()})
 
 
 def stream_orders(spark: SparkSession, source: Source, table: str, options: Mapping[str, str]) -> DataFrame:
@@ -184,4 +202,6 @@ def bind_order_columns(stored: DataFrame, table: str = "orders") -> DataFrame:
 def _as_text(stored: DataFrame, stored_names: Mapping[str, str]) -> DataFrame:
     if stored.schema == text_schema(stored_names):
         return stored
-    return stored.selectExpr(*(f"CAST(`{old}` AS STRING) AS `{new}`" for new, old in stored_names.items()))
+    # A needless cast of a database's text column would keep filters on it from being sent there.
+    as_text = {name: f"`{name}`" if kind == "string" else f"CAST(`{name}` AS STRING)" for name, kind in stored.dtypes}
+    return stored.selectExpr(*(f"{as_text[old]} AS `{new}`" for new, old in stored_names.items()))

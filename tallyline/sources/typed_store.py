@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.lines import has_value, is_current
@@ -12,7 +12,7 @@ from tallyline.schemas import ORDER_COLUMNS, line_schema
 from tallyline.vocabulary import CURRENT, PRIOR
 
 # Folder names stay in ASCII, which every file system and locale can store.
-_FOLDERS = {CURRENT: "current", PRIOR: "prior"}
+PERIOD_FOLDERS = {CURRENT: "current", PRIOR: "prior"}
 
 
 @dataclass(frozen=True)
@@ -23,12 +23,20 @@ class TypedStore:
 
     def write(self, lines: DataFrame) -> None:
         """Replace the stored lines."""
-        folder = F.when(is_current(), _FOLDERS[CURRENT]).otherwise(_FOLDERS[PRIOR])
-        writer = lines.withColumn("period", folder).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, "overwrite", ["period", "platform"])
+        _writer(lines, "static").parquet(self.path, "overwrite", ["period", "platform"])
+
+    def append(self, lines: DataFrame, delivery: int) -> None:
+        """Add a numbered delivery, so that repeating it doubles nothing. A store is filled this way or by ``write``."""
+        numbered = lines.withColumn("delivery", F.lit(delivery))
+        _writer(numbered, "dynamic").parquet(self.path, "overwrite", ["period", "platform", "delivery"])
 
     def read(self, spark: SparkSession, period: str) -> DataFrame:
         """One period's lines. Filters on the platform skip folders, and those on the payment time skip row groups."""
         stored = spark.read.schema(line_schema(["period", *ORDER_COLUMNS])).parquet(self.path)
-        lines = stored.filter(has_value("period", _FOLDERS[period]))
+        lines = stored.filter(has_value("period", PERIOD_FOLDERS[period]))
         return lines.select(F.lit(period).alias("period"), *ORDER_COLUMNS)
+
+
+def _writer(lines: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    folder = F.when(is_current(), PERIOD_FOLDERS[CURRENT]).otherwise(PERIOD_FOLDERS[PRIOR])
+    return lines.withColumn("period", folder).write.option("partitionOverwriteMode", overwrite_mode)

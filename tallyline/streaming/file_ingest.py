@@ -5,29 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.filesystem import exists
 from tallyline.functions.lines import is_filled
 from tallyline.functions.measures import as_doubles, total, totals
 from tallyline.operators.cleaning import clean_orders
 from tallyline.schemas import ORDER_COLUMNS, line_schema, text_schema
 from tallyline.settings import DEFAULTS, Settings
-from tallyline.sinks.tables import append_delivery, read_stored
+from tallyline.sinks.tables import append_delivery, no_rows
 from tallyline.sources.csv_files import READ_OPTIONS
+from tallyline.sources.typed_store import PERIOD_FOLDERS, TypedStore
 from tallyline.streaming.feed import CATCH_UP, Feed
+from tallyline.vocabulary import CURRENT
 from tallyline.workspace import cached, output_folder
 
 
 def ingest_order_files(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, *, feed: Feed = CATCH_UP
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    *,
+    period: str = CURRENT,
+    multi_line: bool = True,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Load the new CSV files in ``folder`` into the typed table, and return its control totals per platform.
 
     Each file has a header, which is skipped: the 16 fields are taken by position. Records of another
     width go to quarantine with the name of their file. A file that was loaded before is not loaded again.
+    If no value holds a line break, turn off ``multi_line`` so that a large file is read by many tasks.
+
+    The lines are stored as those of ``period`` in ``<output>/ingested_orders/typed``, which other jobs take as
+    their ``typed_dir``.
     """
     root = f"{output_folder(spark, settings)}/ingested_orders"
+    store, progress = TypedStore(f"{root}/typed"), f"{root}/{PERIOD_FOLDERS[period]}"
     records = (
         spark.readStream.schema(text_schema([*ORDER_COLUMNS, "bad_record"]))
         .options(**READ_OPTIONS, **feed.source_options, columnNameOfCorruptRecord="bad_record")
+        .option("multiLine", multi_line)
         .csv(folder)
         .withColumn("file_name", F.col("_metadata.file_name"))
     )
@@ -36,11 +51,12 @@ def ingest_order_files(
         with cached(delivery):
             whole = F.isnull("bad_record")
             lines = clean_orders(delivery.filter(whole).select(*ORDER_COLUMNS), settings)
-            append_delivery(lines, f"{root}/rows", number)
-            append_delivery(delivery.filter(~whole).select("file_name", "bad_record"), f"{root}/quarantine", number)
+            store.append(lines.withColumn("period", F.lit(period)), number)
+            append_delivery(delivery.filter(~whole).select("file_name", "bad_record"), f"{progress}/quarantine", number)
 
-    feed.run(spark, records.writeStream.foreachBatch(load), root)
-    return as_doubles(platform_control_totals(read_stored(spark, f"{root}/rows", line_schema(ORDER_COLUMNS))))
+    feed.run(spark, records.writeStream.foreachBatch(load), progress)
+    loaded = store.read(spark, period) if exists(spark, store.path) else no_rows(spark, line_schema(ORDER_COLUMNS))
+    return as_doubles(platform_control_totals(loaded))
 
 
 def platform_control_totals(lines: DataFrame) -> DataFrame:

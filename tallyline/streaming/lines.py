@@ -38,19 +38,19 @@ def stream_distinct_lines(
 ) -> DataFrame:
     """Store each typed order line once, however often and however much later the feed delivers it again.
 
-    A line is new if it was first and last seen in the same micro-batch. Unlike ``dropDuplicates``, this
-    aggregation merges copies before the shuffle, so a flood of one line does not land on one task.
+    The state holds only a SHA-256 digest of each line. Copies are first dropped among those of one input
+    partition, so a flood of one line does not land on one task.
     """
     root = f"{output_folder(spark, settings)}/live/distinct_lines"
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*ORDER_COLUMNS)), 256))
     new_lines = (
         feed.typed(spark, source, settings)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*ORDER_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .filter("is_new")
-        .drop("is_new")
+        .withColumns({"digest": digest, "input_partition": F.spark_partition_id()})
+        .dropDuplicates(["digest", "input_partition"])
+        .dropDuplicates(["digest"])
+        .select(*ORDER_COLUMNS)
     )
-    writer = new_lines.writeStream.outputMode("update")
+    writer = new_lines.writeStream
     feed.run(spark, writer.foreachBatch(lambda lines, number: append_delivery(lines, f"{root}/rows", number)), root)
     return as_doubles(read_stored(spark, f"{root}/rows", new_lines.schema))
 

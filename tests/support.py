@@ -33,14 +33,17 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Change options of the session for the length of the block."""
-    before = {key: spark.conf.get(key) for key in options}
+    before = {key: spark.conf.get(key, None) for key in options}
     try:
         for key, value in options.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager
@@ -64,6 +67,23 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Compute the result, and return how many rows went into each of its shuffles."""
+
+    def walk(node) -> Iterator[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        elif node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for index in range(node.children().size()):
+            yield from walk(node.children().apply(index))
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
 def csv_records(folder: Path) -> list[list[str]]:
     """The header and the records of a CSV output, as Python's own reader sees them."""
     headers, records = [], []

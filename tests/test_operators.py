@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tallyline.operators import baskets
 from tallyline.operators.as_of import as_of_join
 from tallyline.operators.components import connected_components
-from tallyline.operators.joins import lookup
+from tallyline.operators.joins import fits_broadcast, lookup
 from tallyline.operators.near_matches import nearest_codes
+from tallyline.operators.prefilter import WORDS_OPTION, split_candidates
 from tallyline.operators.running import running_totals, totals_with_median
 from tallyline.operators.sampling import sample_per_group
 from tallyline.workspace import materialize
@@ -63,6 +64,30 @@ def test_a_salted_lookup_spreads_the_frequent_key(spark, skewed, labels):
         assert largest_share(lookup(skewed, labels, ["key"])) < 0.125
 
 
+def test_a_frequent_key_within_one_input_partition_is_spread_too(spark, skewed, labels):
+    one_file = materialize(skewed.coalesce(1))
+    with session_options(spark, {**LARGE_TABLES, "spark.sql.shuffle.partitions": "32"}):
+        sizes = [size for _, size in lookup(one_file, labels, ["key"]).groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 0.125 * sum(sizes)
+        # After a shuffle a retry may order the rows differently, so there they must not be dealt by position.
+        assert "monotonically" not in plan_of(lookup(one_file.repartition(4), labels, ["key"]))
+
+
+def test_long_repetitive_titles_are_not_broadcast_at_the_default_threshold(spark):
+    titles = spark.range(100_000).selectExpr("string(id) AS sku", "repeat('x', 5000) AS product_title")
+    assert not fits_broadcast(materialize(titles))
+
+
+@pytest.mark.parametrize(("words", "most"), [(2**20, 1010), (128, 2200), (1, 20_000)])
+def test_a_prefilter_misses_no_key_however_full_it_is(spark, words, most):
+    rows, table = spark.range(20_000), spark.range(0, 20_000, 20).selectExpr("int(id) AS id")
+    with session_options(spark, {WORDS_OPTION: str(words)}):
+        candidates, others = ({row.id for row in side.collect()} for side in split_candidates(rows, table, ["id"]))
+    assert candidates >= set(range(0, 20_000, 20))
+    assert len(candidates) <= most
+    assert others == set(range(20_000)) - candidates
+
+
 def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, skewed):
     def plan(length):
         labels = spark.range(0, 5000, numPartitions=1).selectExpr("string(id) key", f"repeat('x', {length}) label")
@@ -174,6 +199,13 @@ def test_frequent_sets_of_every_size_are_found(spark, chance):
     assert {tuple(row.skus): row.order_count for row in found} == expected
 
 
+def test_every_subset_of_a_recurring_order_is_found_by_several_tasks(spark):
+    found = baskets.frequent_sets(stored_baskets(spark, [range(16)] * 5), 5, 0.001)
+    per_task = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2**16 - 1 - 16
+    assert len(per_task) == 8
+
+
 def edits(one, other):
     if not one or not other:
         return len(one + other)

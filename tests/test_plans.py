@@ -7,15 +7,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.analytics.people import top_skus_per_salesperson
-from tallyline.operators import reports
+from tallyline import ParquetFolder
+from tallyline.analytics.people import profit_bridge, top_skus_per_salesperson
+from tallyline.jobs import all_jobs
+from tallyline.operators import enrichment, joins, reports
 from tallyline.operators.site_report import site_report
-from tallyline.plans.ledger import AGED_LIST, Ledger
-from tallyline.plans.reports import site_sums
+from tallyline.plans.ledger import AGED_LIST, CLASS_LISTS, Ledger
+from tallyline.plans.report_parts import loss_profit, totals_with_subtotals
+from tallyline.plans.reports import developer_figures, site_sums
+from tallyline.plans.statements import loss_lines
 from tallyline.settings import DEFAULTS
-from tests.comparison import rows_of
-from tests.support import plan_of, session_options
-from tests.tables import line, write_inputs
+from tests.comparison import assert_same, defined, rows_of
+from tests.support import LARGE_TABLES, plan_of, session_options, shuffled_rows
+from tests.tables import FBA, line, write_inputs
 
 
 @pytest.fixture
@@ -33,7 +37,7 @@ def test_the_scorecard_scans_only_the_rows_and_columns_it_needs(ledger):
     (scan,) = order_scans(plan)
     assert "In(platform" in scan.partition("PushedFilters")[2]
     assert not re.search("order_code|item_id|developer|country", scan.partition("ReadSchema")[2])
-    assert not re.search("Python|NestedLoop|Cartesian|SortMergeJoin", plan)
+    assert not re.search("Python|NestedLoop|Cartesian", plan)
 
 
 def test_the_site_report_scans_each_period_once_and_reads_times_only_for_the_cutoff(ledger):
@@ -48,17 +52,57 @@ def test_large_sku_tables_share_one_shuffle_of_the_lines(spark, ledger):
     assert len(re.findall(r"SortMergeJoin \[sku#\d+, _salt_sku", plan)) == 3
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*\b_salt_sku", plan)) == 1
     assert not re.search(r"BroadcastHashJoin \[(sku|stock_key)", plan)
+    assert len(order_scans(plan)) == 1
+    assert "stock_key" not in plan
+
+
+def test_one_pass_over_the_orders_prepares_all_shuffled_lookups(spark, ledger, monkeypatch):
+    stored, materialize = [], enrichment.materialize
+    monkeypatch.setattr(enrichment, "materialize", lambda rows: stored.append(plan_of(rows)) or materialize(rows))
+    monkeypatch.setattr(joins, "key_sample", lambda *_: pytest.fail("the keys were sampled again"))
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):
+        ledger.statement()
+    assert sum(len(order_scans(plan)) for plan in stored) == 1
+
+
+def test_summaries_shuffle_only_sums_and_candidates_and_loss_lines_only_losses(spark, inputs):
+    orders = [line(sku=f"K{number}", order_code=number, profit=number - 10) for number in range(5000)]
+    listed = [f"K{number}" for number in range(20)]
+    source = write_inputs(
+        inputs,
+        current_orders=orders + [line(platform=platform) for platform in ("ebay", "wish")] * 1000,
+        aged_stock=[("amazon", FBA + sku) for sku in listed] + [("其他平台", "A")],
+        developed=[("本月", sku) for sku in listed],
+        new_listings=[("A",)],
+        clearance_batches=[("one", "2024-02-01")],
+        clearance_items=[("one", sku) for sku in listed],
+        products=[("A", "Lamp", "Una", "Uri")],
+        account_owners=[("amazon", "shop", "Ann", "202402")],
+    )
+    ledger = Ledger(spark, source, DEFAULTS)
+    with session_options(spark, LARGE_TABLES):
+        summaries = [ledger.class_sums(AGED_LIST), ledger.class_sums(CLASS_LISTS), developer_figures(ledger)]
+        for result in [*summaries, *(job(spark, source) for job in (loss_profit, totals_with_subtotals, loss_lines))]:
+            assert 0 < max(shuffled_rows(result)) < 30
+        for job in (top_skus_per_salesperson, profit_bridge):
+            result = job(spark, source)
+            assert "_salt" not in plan_of(result)
+            assert max(shuffled_rows(result)) == len(orders) + 2
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, samples):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(top_skus_per_salesperson(spark, samples / "sf0.001")))
 
 
-def test_only_a_table_of_one_unsplittable_file_is_spread_first(spark, ledger, tmp_path):
-    orders = ledger.table("current_orders")
-    assert ("Exchange" in plan_of(orders)) == (spark.sparkContext.defaultParallelism > 2)
-    orders.write.parquet(str(tmp_path / "current_orders.parquet"))
-    assert "Exchange" not in plan_of(Ledger(spark, tmp_path, DEFAULTS).table("current_orders"))
+def test_orders_are_spread_before_parsing_only_on_request(spark, ledger):
+    assert "Exchange" not in plan_of(ledger.typed())
+    assert "Exchange" in plan_of(Ledger(spark, ParquetFolder(str(ledger.source), spread_over=8), DEFAULTS).typed())
+
+
+@pytest.mark.parametrize("name", ["daily_run", "salesperson_scorecard", "salesperson_by_class", "developer_report"])
+def test_spreading_the_orders_changes_no_result(spark, samples, name):
+    source = ParquetFolder(str(samples / "sf0.1"), spread_over=8)
+    assert_same(all_jobs()[name](spark, source), defined(source.root, name))
 
 
 def test_summaries_do_not_repeat_lines_for_repeated_owner_rows(spark, inputs):

@@ -16,7 +16,7 @@ from tallyline.schemas import ORDER_COLUMNS
 from tallyline.settings import DEFAULTS
 from tallyline.sources.inputs import InputError
 from tests.comparison import assert_same, defined, rows_of
-from tests.support import frame
+from tests.support import frame, session_options
 from tests.tables import deliver, line, write_inputs
 
 
@@ -70,6 +70,15 @@ def test_sheets_saved_by_a_spreadsheet_are_read(spark, tmp_path):
     assert rows_of(steps.product_titles(spark, CsvFolder(str(tmp_path)))) == [("007", '灯, "a"\nb ')]
 
 
+def test_a_csv_file_without_line_breaks_in_values_is_split_and_no_text_reads_as_null(spark, tmp_path):
+    skus = ["\uffff", *map(str, range(3000))]
+    (tmp_path / "new_listings.csv").write_text("\n".join(["sku", *skus]), encoding="utf-8-sig")
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = CsvFolder(str(tmp_path), multi_line=False).load(spark, "new_listings")
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+        assert sorted(row.sku for row in rows.collect()) == sorted(skus)
+
+
 def test_orders_are_read_from_a_database_in_slices(spark, inputs, database):
     orders = [line(platform=platform, revenue=" 1.50", site=None) for platform in ("amazon", "wish", "other")]
     folder = write_inputs(inputs, current_orders=orders, prior_orders=[line()])

@@ -5,12 +5,15 @@ from __future__ import annotations
 import csv
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from tallyline import Frames
-from tallyline.schemas import ORDER_COLUMNS, text_schema
+from tallyline.plans.reports import site_report
+from tallyline.schemas import ORDER_COLUMNS, ORDER_TABLES, text_schema
+from tallyline.sinks.csv_files import write_lines
 from tallyline.streaming import lines, totals, watches
 from tallyline.streaming.feed import Feed
 from tallyline.streaming.file_ingest import ingest_order_files
@@ -24,9 +27,9 @@ FILE_BY_FILE = Feed(files_per_delivery=1)
 STOPS = {
     lines.stream_statement: ("tallyline.streaming.lines.append_delivery", 2),
     lines.stream_distinct_lines: ("tallyline.streaming.lines.append_delivery", 2),
-    totals.stream_scorecard: ("tallyline.sinks.incremental.IncrementalTable._write", 3),
-    totals.stream_site_hourly: ("tallyline.sinks.incremental.IncrementalTable._write", 3),
-    watches.stream_loss_alerts: ("tallyline.sinks.incremental.IncrementalTable._write", 3),
+    totals.stream_scorecard: ("tallyline.sinks.incremental.IncrementalTable._write", 2),
+    totals.stream_site_hourly: ("tallyline.sinks.incremental.IncrementalTable._write", 2),
+    watches.stream_loss_alerts: ("tallyline.sinks.incremental.IncrementalTable._write", 2),
     watches.stream_account_spells: ("tallyline.streaming.watches.refresh_file_table", 2),
 }
 
@@ -62,6 +65,18 @@ def test_refunds_and_sales_pair_across_restarts_whichever_comes_first(spark, inp
     assert_same(pairs, defined(source, "stream_refund_matches"))
 
 
+def test_refund_pairs_are_stored_once_after_a_stop_within_a_delivery(spark, inputs, settings, output):
+    source = write_inputs(inputs, files=2, **awkward_tables(500))
+    lines.stream_refund_matches(spark, source, settings, feed=FILE_BY_FILE)
+    # Leave things as a stop would: the second delivery's files are written, but neither log records it.
+    root = output / "live" / "refund_matches"
+    for log in (root / "checkpoint" / "commits", root / "rows" / "_spark_metadata"):
+        (log / "1").unlink()
+        (log / ".1.crc").unlink()
+    resumed = lines.stream_refund_matches(spark, source, settings, feed=FILE_BY_FILE)
+    assert_same(resumed, defined(source, "stream_refund_matches"))
+
+
 def test_a_late_sale_withdraws_an_alert(spark, inputs, settings):
     source = write_inputs(inputs, current_orders=[line(profit="-1")] * 3)
     assert watches.stream_loss_alerts(spark, source, settings).count() == 4
@@ -128,8 +143,17 @@ def test_export_files_are_loaded_once_and_misshapen_records_set_aside(spark, inp
     export("tuesday.csv", [line(sku="", revenue="n/a", country=None), line(sku="A ")], "\n")
     assert load() == [("amazon", 3, 2, 3, 20, 6)]
 
-    stored = spark.read.parquet(str(output / "ingested_orders" / "rows" / "delivery=0"))
+    stored = spark.read.parquet(str(output / "ingested_orders" / "typed")).filter("delivery = 0")
     assert rows_of(stored.select("listed_seller", "country")) == [('a,"b"\nc', "US")]
-    quarantined = spark.read.parquet(str(output / "ingested_orders" / "quarantine")).collect()
+    quarantined = spark.read.parquet(str(output / "ingested_orders" / "current" / "quarantine")).collect()
     assert [row.file_name for row in quarantined] == ["monday.csv"] * 2
     assert "sale,amazon,US" in {row.bad_record.strip() for row in quarantined}
+
+
+def test_a_report_runs_from_ingested_exports(spark, awkward, inputs, settings, output):
+    for period, table in ORDER_TABLES.items():
+        write_lines(spark.read.parquet(f"{awkward}/{table}.parquet"), str(inputs / table))
+        ingest_order_files(spark, str(inputs / table), settings, period=period)
+    without_orders = Frames(dict.fromkeys(ORDER_TABLES.values()), otherwise=awkward)
+    report = site_report(spark, without_orders, replace(settings, typed_dir=str(output / "ingested_orders" / "typed")))
+    assert_same(report, defined(awkward, "site_report"))
