@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.lines import has_value, is_among, is_refund
+from tallyline.functions.lines import has_value, is_among, is_current, is_refund
 from tallyline.functions.measures import as_doubles, or_zero, total, totals
+from tallyline.functions.parsing import parse_time
 from tallyline.operators.attribution import is_creditable
 from tallyline.operators.catalogue import catalogue_skus
 from tallyline.operators.cleaning import type_orders
@@ -61,8 +62,9 @@ def _sums_with_copies(ledger: Ledger) -> DataFrame:
     listing = ["platform", "site", "sku"]
     accounts = ledger.account_assignments().filter(~has_value("platform", EBAY))
     listings = ledger.site_assignments().withColumn("platform", F.lit(EBAY))
+    lines = type_orders(ledger.raw(CURRENT), ledger.settings.strict)
     return (
-        lookup(type_orders(ledger.raw(CURRENT)), _row_counts(accounts, STORE, "account_rows"), STORE)
+        lookup(lines, _row_counts(accounts, STORE, "account_rows"), STORE)
         .groupBy(*listing, "account_rows")
         .agg(
             F.count("*").alias("line_count"),
@@ -91,7 +93,8 @@ def dropped_line_audit(spark: SparkSession, source: Source, settings: Settings =
     """Total the lines that no report shows, by the ``platform``, ``sku`` or ebay ``site`` for which they are dropped.
 
     ``misspelled`` marks a reported platform or site in another case or with padding: revenue that is
-    lost to a typing mistake rather than left out on purpose.
+    lost to a typing mistake rather than left out on purpose. Last month's lines without a readable time pass no
+    cutoff, and are shown under the reason ``paid_at`` with a null value.
     """
 
     def cause(column: str, reported: Iterable[str] = ()) -> Column:
@@ -102,10 +105,11 @@ def dropped_line_audit(spark: SparkSession, source: Source, settings: Settings =
         F.when(~is_among("platform", settings.platforms), cause("platform", settings.platforms))
         .when(is_among("sku", settings.excluded_skus), cause("sku"))
         .when(~is_creditable(settings.site_owner_columns), cause("site", settings.site_owner_columns))
+        .when(~is_current() & F.isnull(parse_time("paid_at")), cause("paid_at").withField("value", F.lit(None)))
     )
     dropped = Ledger(spark, source, settings).raw().withColumn("cause", dropped_for).dropna(subset="cause")
     return as_doubles(
-        zero_refund_revenue(type_orders(dropped))
+        zero_refund_revenue(type_orders(dropped, settings.strict))
         .groupBy("period", "cause.reason", "cause.value", "cause.misspelled")
         .agg(F.count("*").alias("line_count"), *totals("revenue", "profit"))
     )

@@ -80,6 +80,8 @@ def redelivered_lines(spark: SparkSession, source: Source, settings: Settings =
     """List last month's lines that came again in this month's table, and how their profit was corrected.
 
     The daily reports count such a line in full in both months, although only the correction is new.
+    ``profit_change`` compares the profit per copy. ``repeat_effect`` is the rest of the difference between the
+    two tables' summed profits, which comes from repeated copies alone.
     """
     current = is_current()
     return as_doubles(
@@ -95,7 +97,8 @@ def redelivered_lines(spark: SparkSession, source: Source, settings: Settings =
             total("profit", current).alias("current_profit"),
         )
         .filter("prior_copies > 0 AND current_copies > 0")
-        .withColumn("profit_change", F.expr("current_profit - prior_profit"))
+        .withColumn("profit_change", F.expr("current_profit / current_copies - prior_profit / prior_copies"))
+        .withColumn("repeat_effect", F.expr("current_profit - prior_profit - profit_change"))
     )
 
 

@@ -10,6 +10,10 @@ dropped AS (
     SELECT *, 'site', site, lower(trim(site, ' ')) IN ('uk', 'us') FROM reported
     WHERE platform = 'ebay' AND coalesce(site, '') NOT IN ('UK', 'US')
         AND coalesce(sku, '') NOT IN ('S3148030710', 'TEST1')
+    UNION ALL
+    SELECT *, 'paid_at', NULL, false FROM reported
+    WHERE period = '上期' AND paid_at IS NULL AND (platform <> 'ebay' OR site IN ('UK', 'US'))
+        AND coalesce(sku, '') NOT IN ('S3148030710', 'TEST1')
 )
 SELECT period, reason, value, coalesce(near, false) AS misspelled, count(*) AS line_count,
     coalesce(sum(revenue) FILTER (order_type IS DISTINCT FROM 'refund'), 0)::DOUBLE AS revenue,
