@@ -1,4 +1,4 @@
-"""Tables that are updated delivery by delivery, also when a run stops halfway."""
+"""Tables that are updated delivery by delivery, also when inputs change or a run stops halfway."""
 
 from __future__ import annotations
 
@@ -6,30 +6,34 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyline import Frames, ParquetFolder
 from tallyline.functions.measures import as_doubles
+from tallyline.history import totals
 from tallyline.history.backfill import report_backfill
-from tallyline.history.orders import merge_into_history, order_history_upsert
-from tallyline.history.reassignment import changed_accounts, reassign, statement_reassignment
-from tallyline.history.totals import add_to_daily_totals
+from tallyline.history.closing import month_end_close
+from tallyline.history.orders import merge_into_history, order_history_upsert, read_history
+from tallyline.history.reassignment import reassign, statement_reassignment
+from tallyline.history.totals import add_to_daily_totals, daily_totals_merge, read_daily_totals
 from tallyline.plans.ledger import Ledger
 from tallyline.schemas import ORDER_COLUMNS
 from tallyline.settings import DEFAULTS
-from tallyline.sinks.incremental import IncrementalTable, adding_on
+from tallyline.sinks.incremental import IncrementalTable, adding_on, read_incremental
 from tallyline.vocabulary import CURRENT, PRIOR
 from tests.comparison import assert_same, defined, rows_of
 from tests.support import csv_records, data_files, frame, stopped_at
-from tests.tables import line, write_inputs
+from tests.tables import deliver, line, write_inputs
 
 COUNTS = "name string, amount bigint, part int"
 ADD = adding_on(["name", "part"])
 
-# A merge writes its staged rows, marks them complete, writes them to the table, and marks the delivery applied.
+# A merge writes its rows to spare folders, then a draft of the manifest, and then puts that in place.
 STOPS = {
-    "before staging": ("tallyline.sinks.incremental.IncrementalTable._write", 1),
-    "after staging": ("tallyline.filesystem.touch", 1),
-    "before publishing": ("tallyline.sinks.incremental.IncrementalTable._write", 2),
-    "after publishing": ("tallyline.filesystem.touch", 2),
+    "before the rows": ("tallyline.sinks.incremental.IncrementalTable._write", 1, False),
+    "after the rows": ("tallyline.sinks.incremental.IncrementalTable._write", 1, True),
+    "after the draft": ("tallyline.filesystem.write_bytes", 1, True),
+    "after the manifest": ("tallyline.filesystem.replace_text", 1, True),
 }
 
 
@@ -40,35 +44,33 @@ def test_a_delivery_counts_once_wherever_its_merge_stopped(spark, tmp_path, mome
     second = frame(spark, COUNTS, [("a", 10, 1), ("c", 10, 3)])
     with stopped_at(*STOPS[moment]):
         table.merge("second/一", second, ADD)
+    assert rows_of(table.read()) in ([("a", 1, 1), ("b", 1, 2)], [("a", 11, 1), ("b", 1, 2), ("c", 10, 3)])
 
     table.merge("third", frame(spark, COUNTS, [("a", 100, 1)]), ADD)
     table.merge("second/一", second, ADD)
     table.merge("second/一", second, ADD)
-    assert rows_of(table.read()) == [("a", 111, 1), ("b", 1, 2), ("c", 10, 3)]
-    assert table.deliveries() == {"first", "second/一", "third"}
-
-
-def test_a_partition_lost_while_publishing_is_restored(spark, tmp_path):
-    table = IncrementalTable(spark, str(tmp_path), COUNTS, partition_by="part")
-    rows = frame(spark, COUNTS, [("a", 1, 1)])
-    table.merge("first", rows, ADD)
-    with stopped_at(*STOPS["before publishing"]):
-        table.merge("second", rows, ADD)
-    rows.limit(0).drop("part").write.parquet(f"{table.path}/part=1", "overwrite")
-
-    table.merge("second", rows, ADD)
-    assert rows_of(table.read()) == [("a", 2, 1)]
+    assert rows_of(read_incremental(spark, str(tmp_path))) == [("a", 111, 1), ("b", 1, 2), ("c", 10, 3)]
+    assert table.deliveries().keys() == {"first", "second/一", "third"}
+    # Nothing is left over but one outdated copy of the partition that was rewritten.
+    assert len(data_files(tmp_path)) == 4
 
 
 def test_a_stopped_first_load_leaves_no_trace(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), COUNTS, partition_by="part")
-    with stopped_at("tallyline.filesystem.touch"):
+    with stopped_at(*STOPS["after the rows"]):
         table.merge("first", frame(spark, COUNTS, [("a", 1, 1)]), ADD)
     assert table.read().isEmpty()
     table.merge("other", frame(spark, COUNTS, [("b", 1, 2)]), ADD)
     assert rows_of(table.read()) == [("b", 1, 2)]
 
 
+def test_an_emptied_partition_does_not_bring_back_its_outdated_copy(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), COUNTS, partition_by="part")
+    for version, rows in enumerate([[("a", 1, 1)], [("a", 2, 1)], [("b", 3, 2)], [], [("c", 4, 1)]]):
+        table.merge("only", frame(spark, COUNTS, rows), lambda _, delivered: delivered, str(version))
+        assert rows_of(table.read()) == rows
+
+
 def test_the_history_rewrites_only_the_months_of_the_merged_lines(spark, inputs, output):
     january = {"paid_at": "2024-01-09", "sku": None}
     prior = [line(paid_at="2023-12-30"), line(**january), line(**january), line(paid_at=None), line(order_code="")]
@@ -76,13 +78,13 @@ def test_the_history_rewrites_only_the_months_of_the_merged_lines(spark, inputs,
     ledger = Ledger(spark, write_inputs(inputs, prior_orders=prior, current_orders=current), DEFAULTS)
 
     def untouched():
-        return data_files(output / "rows" / "pay_month=202312") | data_files(output / "rows" / "pay_month=undated")
+        return {file for file in data_files(output) if file.parent.name in ("shelf=202312", "shelf=undated")}
 
-    merge_into_history(str(output), "january", ledger.typed(PRIOR))
+    merge_into_history(str(output), "202401", "first", ledger.typed(PRIOR))
     before = untouched()
-    for delivery in ("february", "february again"):
-        history = merge_into_history(str(output), delivery, ledger.typed(CURRENT)).read()
-        assert rows_of(history.select("pay_month", "profit")) == [
+    for delivery, version in (("202402", "first"), ("202402", "again"), ("202403", "first")):
+        merge_into_history(str(output), delivery, version, ledger.typed(CURRENT))
+        assert rows_of(read_history(spark, str(output)).select("pay_month", "profit")) == [
             ("202312", 2),
             ("202401", 9),
             ("202402", 2),
@@ -90,12 +92,19 @@ def test_the_history_rewrites_only_the_months_of_the_merged_lines(spark, inputs,
         ]
     assert len(before) == 2
     assert untouched() == before
-    assert spark.read.parquet(str(output / "quarantine" / "delivery=january")).count() == 1
+    assert spark.read.parquet(str(output / "quarantine" / "delivery=202401")).count() == 1
+
+
+def test_a_withdrawn_correction_brings_the_earlier_line_back(spark, tmp_path, settings):
+    for run, (current, expected) in enumerate([([line(profit="9")], (9, "replaced")), ([], (2, "kept"))]):
+        this_month = write_inputs(tmp_path / str(run), prior_orders=[line()], current_orders=current)
+        history = order_history_upsert(spark, Frames({"current_orders": this_month}, tmp_path / "0"), settings)
+        assert rows_of(history.select("profit", "merge_action")) == [expected]
 
 
 def test_a_stopped_history_merge_can_be_rerun(spark, samples, settings):
     source = str(samples / "sf0.001")
-    with stopped_at("tallyline.filesystem.touch", 3):
+    with stopped_at("tallyline.filesystem.replace_text", 2):
         order_history_upsert(spark, source, settings)
     assert_same(order_history_upsert(spark, source, settings), defined(source, "order_history_upsert"))
 
@@ -104,25 +113,92 @@ def test_daily_totals_ignore_the_order_and_repetition_of_deliveries(spark, sampl
     source = str(samples / "sf0.001")
     ledger = Ledger(spark, source, DEFAULTS)
     for period in (CURRENT, PRIOR, CURRENT):
-        table = add_to_daily_totals(str(output), period, ledger.net(period), ledger)
-    assert_same(as_doubles(table.read().drop("pay_month")), defined(source, "daily_totals_merge"))
+        add_to_daily_totals(str(output), period, "first", ledger.net(period), ledger)
+    assert_same(as_doubles(read_daily_totals(spark, str(output))), defined(source, "daily_totals_merge"))
+
+
+def backfilled(spark, source, settings):
+    return report_backfill(spark, source, settings, first_date=settings.run_date)
+
+
+def reassigned(spark, source, settings):
+    statement_reassignment(spark, source, settings)
+    return read_incremental(spark, f"{settings.output_dir}/credited_lines/{settings.run_date}")
+
+
+@pytest.mark.parametrize("job", [daily_totals_merge, order_history_upsert, backfilled, reassigned])
+def test_every_line_counts_once_from_day_to_day_in_one_output_folder(spark, tmp_path, settings, job):
+    # Each line's profit is another power of two, so a sum tells exactly which lines it holds.
+    def sales(*profits):
+        return [line(order_code=profit, profit=profit) for profit in profits]
+
+    def profit(source, month, day):
+        return job(spark, source, replace(settings, run_date=date(2024, month, day))).agg(F.sum("profit")).first()[0]
 
+    growing = write_inputs(tmp_path / "growing", current_orders=sales(1))
+    assert profit(growing, 2, 26) == 1
+    deliver(tmp_path / "growing", "current_orders", sales(2, 4))
+    assert profit(growing, 2, 27) == 7
 
-def test_reassigned_lines_equal_freshly_credited_ones(spark, samples, settings, output):
+    unchanged = data_files(tmp_path / "output")
+    assert profit(growing, 2, 27) == 7
+    assert data_files(tmp_path / "output") == unchanged
+
+    assert profit(write_inputs(tmp_path / "corrected", current_orders=sales(1, 2, 8)), 2, 27) == 11
+    march = write_inputs(tmp_path / "march", prior_orders=sales(1, 2, 8, 16), current_orders=sales(32))
+    assert profit(march, 3, 20) == (32 if job is reassigned else 1 + 2 + 8 + 16 + 32)
+
+
+@pytest.mark.parametrize("spread_over", [None, 2])
+def test_daily_totals_read_only_the_files_that_a_table_has_gained(spark, inputs, settings, monkeypatch, spread_over):
+    source = ParquetFolder(write_inputs(inputs, current_orders=[line()] * 5, prior_orders=[line()] * 3), spread_over)
+    daily_totals_merge(spark, source, settings)
+    deliver(inputs, "current_orders", [line()] * 2)
+
+    read, daily_sums = [], totals.daily_sums
+    monkeypatch.setattr(totals, "daily_sums", lambda lines, ledger: read.append(lines) or daily_sums(lines, ledger))
+    assert rows_of(daily_totals_merge(spark, source, settings).select("line_count", "deliveries")) == [(10, 2)]
+    assert [lines.count() for lines in read] == [0, 2]
+
+
+def test_orders_that_come_from_no_folder_are_recognised_by_their_content(spark, inputs, settings):
+    folder, schema = write_inputs(inputs), ", ".join(f"{name} string" for name in ORDER_COLUMNS)
+    for orders in ([line()], [line()], [line(), line()], [line()]):
+        source = Frames({"current_orders": frame(spark, schema, orders)}, otherwise=folder)
+        assert daily_totals_merge(spark, source, settings).first().line_count == len(orders)
+
+
+def test_reassigned_lines_equal_freshly_credited_ones(spark, samples, settings):
     source = str(samples / "sf0.001")
-    table = output / "credited_lines" / "2024-02-26" / "rows"
-    with stopped_at("tallyline.filesystem.touch", 2):
+    with stopped_at("tallyline.filesystem.replace_text", 2):
         statement_reassignment(spark, source, settings)
-    ebay_files = data_files(table / "shard=-1")
     assert_same(statement_reassignment(spark, source, settings), defined(source, "statement_reassignment"))
-    assert ebay_files
-    assert data_files(table / "shard=-1") == ebay_files
 
     ledger, columns = Ledger(spark, source, settings), [*ORDER_COLUMNS, "salesperson"]
-    stored, fresh = spark.read.parquet(str(table)), ledger.credit(ledger.net(CURRENT)).select(columns).toArrow()
+    stored, fresh = reassigned(spark, source, settings), ledger.credit(ledger.net(CURRENT)).select(columns)
     assert_same(stored.select(columns), fresh)
-    changed = changed_accounts(ledger.account_assignments("202401"), ledger.account_assignments())
-    assert_same(reassign(stored, changed, ledger.account_assignments()).select(columns), fresh)
+    again = reassign(stored.filter("platform != 'ebay'"), ledger.account_assignments())
+    assert_same(again.select(columns), fresh.filter("platform != 'ebay'"))
+
+
+def test_corrected_owners_are_applied_and_unchanged_accounts_keep_their_files(spark, tmp_path, settings, output):
+    accounts = [f"shop{number}" for number in range(10)]
+    orders = write_inputs(tmp_path / "orders", current_orders=[line(account=account) for account in accounts])
+    january = [("amazon", account, "Jan", "202401") for account in accounts]
+
+    for run, changes in enumerate([{"shop0": "Wrong"}, {"shop1": "Right"}]):
+        february = [("amazon", account, changes.get(account, "Jan"), "202402") for account in accounts]
+        source = Frames({"account_owners": write_inputs(tmp_path / str(run), account_owners=january + february)}, orders)
+        stored = reassigned(spark, source, settings)
+        assert rows_of(stored.select("account", "salesperson")) == [(row[1], row[2].lower()) for row in february]
+
+    assert rows_of(statement_reassignment(spark, source, settings).select("salesperson", "profit_change")) == [
+        ("jan", -2),
+        ("right", 2),
+    ]
+    first_load = min(data_files(output), key=lambda file: file.stat().st_mtime).name.partition("-")[2][6:]
+    original = stored.filter(F.input_file_name().endswith(first_load))
+    assert rows_of(original.select("account")) == [(account,) for account in accounts[2:]]
 
 
 def test_a_stopped_backfill_continues_with_the_unfinished_dates(spark, samples, settings, output):
@@ -147,3 +223,22 @@ def test_a_later_backfill_replaces_only_its_dates_even_with_nothing(spark, tmp_p
     reports = output / "backfill" / "reports"
     assert csv_records(reports / f"run_date={first}")[1:] == [["本期", "未指定", "2.0000", "10.0000"]]
     assert csv_records(reports / f"run_date={second}") == [["period", "salesperson", "profit", "revenue"]]
+
+
+def test_a_close_shows_late_and_corrected_lines_and_replaces_only_its_month(spark, tmp_path, settings, output):
+    def sale(code, profit, **values):
+        return line(**{"order_code": code, "profit": profit, "paid_at": "2024-01-15", **values})
+
+    booked = [sale("same", 1), sale("twice", 2), sale("twice", 2), sale("moved", 8), sale("", 16)]
+    arrived = [sale("same", 1), sale("twice", 3), sale("moved", 8, account="other"), sale("", 16), sale("late", 32)]
+    elsewhere = [sale("old", 64, paid_at="2023-12-31 23:59:59"), sale("undated", 128, paid_at=None), line()]
+    owners = [("amazon", "shop", "Jan", "202401"), ("amazon", "shop", "Feb", "202402")]
+    source = write_inputs(tmp_path / "in", prior_orders=booked + elsewhere, current_orders=arrived, account_owners=owners)
+
+    assert rows_of(month_end_close(spark, source, settings)) == [
+        ("jan", 50, 20, -20, 50, 29, 48, -9, 68),
+        ("未指定", 0, 0, 10, 10, 0, 0, 8, 8),
+    ]
+    month_end_close(spark, source, settings, month="202312")
+    assert month_end_close(spark, write_inputs(tmp_path / "none"), settings).isEmpty()
+    assert rows_of(spark.read.parquet(str(output / "closed_months")).select("table", "final_profit")) == [(202312, 64)]
