@@ -11,10 +11,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyline.llm.hashing import hash_each
-from tallyline.llm.texts import Batches, map_batches, map_texts, texts_in
-from tallyline.llm.tokenizing import SharedTokenizer
+from tallyline.llm.texts import Batches, map_batches, text_slices, texts_in, whole_text
+from tallyline.llm.tokenizing import SLICE_BYTES, SharedTokenizer
 
 # Each of so many tasks nominates at most a table's worth of pre-tokens, which bounds what is collected.
 NOMINATING_TASKS = 8
@@ -54,13 +55,17 @@ def count_tokens(
     sample = docs.select("text").sample(fraction=min(sample_documents / max(docs.count(), 1), 1.0), seed=0)
     table = docs.sparkSession.sparkContext.broadcast(frequent_lengths(sample, tokenizer, table_entries))
 
-    def count(text: str) -> tuple[int, int]:
-        pieces = tokenizer.encoder.pre_tokens(text)
-        known = table.value.lengths(hash_each(pieces))
-        misses = [pieces[index] for index in np.flatnonzero(known == 0).tolist()]
-        return len(text.encode()), int(known.sum()) + tokenizer.encoder.count(misses)
+    def count(batches: Batches) -> Batches:
+        for batch in text_slices(batches, SLICE_BYTES):
+            pieces, starts = tokenizer.encoder.pre_tokens(list(texts_in(batch)))
+            lengths = table.value.lengths(_hashes(pieces.dictionary)).astype(np.int64)
+            misses = np.flatnonzero(lengths == 0)
+            lengths[misses] = tokenizer.encoder.count(pieces.dictionary.take(misses))
+            so_far = np.concatenate([[0], lengths[pieces.indices].cumsum()])
+            yield batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(so_far[starts])))
 
-    return map_texts(docs.select("doc_id", "text"), count, "n_bytes long, n_tokens long")
+    texts = docs.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), "text")
+    return map_batches(texts, count, texts.drop("text").schema.add("n_tokens", "long"))
 
 
 def frequent_lengths(sample: DataFrame, tokenizer: SharedTokenizer, entries: int) -> LengthTable:
@@ -68,15 +73,19 @@ def frequent_lengths(sample: DataFrame, tokenizer: SharedTokenizer, entries: int
 
     def nominate(batches: Batches) -> Batches:
         seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in texts_in(batch):
-                seen.update(tokenizer.encoder.pre_tokens(text))
+        for batch in text_slices(batches, SLICE_BYTES):
+            pieces, _ = tokenizer.encoder.pre_tokens(list(texts_in(batch)))
+            seen.update(dict(zip(pieces.dictionary.to_pylist(), np.bincount(pieces.indices).tolist())))
         frequent = dict(seen.most_common(entries))
-        lengths = [tokenizer.encoder.count([piece]) for piece in frequent]
-        columns = hash_each(list(frequent)).view(np.int64), lengths, list(frequent.values())
+        pieces = pa.array(list(frequent), pa.large_string())
+        columns = _hashes(pieces).view(np.int64), tokenizer.encoder.count(pieces), list(frequent.values())
         yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], names=["hash", "length", "seen"])
 
     nominees = map_batches(sample.repartition(NOMINATING_TASKS), nominate, "hash long, length long, seen long")
     merged = nominees.toArrow().group_by(["hash", "length"]).aggregate([("seen", "sum")])
     best = merged.sort_by([("seen_sum", "descending")]).slice(0, entries)
     return LengthTable(best["hash"].to_numpy().view(np.uint64), best["length"].to_numpy())
+
+
+def _hashes(pieces: pa.Array) -> np.ndarray:
+    return hash_each(pieces.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist())

@@ -26,10 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.filesystem import exists, full_uri
-from tallyline.llm.texts import SLICE_ROWS, Batches, map_batches, texts_in, whole_text
-from tallyline.llm.tokenizing import Encoder, SharedTokenizer
-
-_WRITE_BUFFER_BYTES = 2**20
+from tallyline.llm.texts import SLICE_ROWS, Batches, map_batches, text_slices, texts_in, whole_text
+from tallyline.llm.tokenizing import SLICE_BYTES, Encoder, SharedTokenizer
 
 
 def write_token_files(
@@ -80,7 +78,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _write_shard(folder: str, shard: int, batches: Batches, encoder: Encoder, end_id: int) -> pa.RecordBatch:
     system, stem = _locate(folder, shard)
     system.create_dir(stem.rpartition("/")[0])
-    end, n_documents, n_tokens = np.array([end_id], encoder.id_type).tobytes(), 0, 0
+    n_documents = n_tokens = 0
     with (
         _new_file(system, f"{stem}.tokens") as tokens,
         _new_file(system, f"{stem}.offsets") as offsets,
@@ -88,12 +86,13 @@ def _write_shard(folder: str, shard: int, batches: Batches, encoder: Encoder, en
         pq.ParquetWriter(id_file, pa.schema({"doc_id": pa.int64()})) as doc_ids,
     ):
         offsets.write(bytes(8))
-        for batch in batches:
+        for batch in text_slices(batches, SLICE_BYTES):
+            ids, starts = encoder.encode_texts(list(texts_in(batch)))
+            ends = n_tokens + np.cumsum(np.diff(starts) + 1)
+            tokens.write(np.insert(ids, starts[1:], end_id))
+            offsets.write(ends.astype("<u8"))
             doc_ids.write(pa.record_batch({"doc_id": batch["doc_id"]}))
-            n_documents += batch.num_rows
-            for text in texts_in(batch):
-                n_tokens += tokens.write(encoder.encode(encoder.pre_tokens(text)) + end) // len(end)
-                offsets.write(n_tokens.to_bytes(8, "little"))
+            n_documents, n_tokens = n_documents + batch.num_rows, int(ends[-1])
     entry = {"shard": shard, "id_type": encoder.id_type.str, "n_documents": n_documents, "n_tokens": n_tokens}
     return pa.RecordBatch.from_pylist([entry])
 
@@ -127,6 +126,6 @@ def _locate(folder: str, shard: int) -> tuple[FileSystem, str]:
 def _new_file(system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write under a name of this attempt's own, so that a lost or repeated task never leaves half a file."""
     draft = f"{path}.{uuid.uuid4().hex}.partial"
-    with system.open_output_stream(draft, compression=None, buffer_size=_WRITE_BUFFER_BYTES) as stream:
+    with system.open_output_stream(draft, compression=None) as stream:
         yield stream
     system.move(draft, path)

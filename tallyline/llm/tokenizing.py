@@ -9,11 +9,16 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cached_property, lru_cache
+import sys
+from codecs import charmap_decode
+from collections.abc import Sequence
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,10 +28,15 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 CACHE_BYTES = 64 * 2**20
 _ENTRY_BYTES = 130
 
-# Cuts only where the library is certain to, whichever Unicode version it knows. The choices are a word that
-# ends before an ASCII character, a lone line break, and anything else up to the next white space; the last may
-# leave a few pre-tokens joined. U+001C to U+001F are white space to Python but not to the library.
-_PRE_TOKEN = re.compile(r" ?[^\W_]++(?![^\x00-\x7f])|\n(?=\S)|[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s+")
+# Texts are cut and looked up about so many bytes at a time.
+SLICE_BYTES = 2 * 2**20
+
+# How byte-level vocabularies spell each byte: a visible one as itself, and the others in turn from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
+# Kinds of character. The last two are white space.
+_ALPHANUMERIC, _ASCII_SIGN, _OTHER, _LINE_FEED, _SPACE = range(5)
 
 
 class Encoder:
@@ -39,37 +49,58 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
 
         settings = json.loads(definition)
         self._can_cut = _is_plain_byte_level(settings)
-        special = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
+        self._special = [token["content"] for token in settings["added_tokens"]]
         self._cache: dict[str, bytes] = {}
         self._cache_bytes = 0
 
-    def pre_tokens(self, text: str) -> list[str]:
-        """Pieces that make up the text, and whose ids in turn are exactly the text's ids."""
-        if not self._can_cut:
-            return [text]
-        pieces = []
-        for index, part in enumerate(self._special.split(text)):
-            pieces += [part] if index % 2 else _PRE_TOKEN.findall(part)
-        return pieces
-
-    def encode(self, pieces: list[str]) -> bytes:
-        """The ids of all the pieces, packed as ``id_type``."""
+    def pre_tokens(self, texts: Sequence[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Pieces whose ids in turn are exactly the texts' ids, and the offsets at which each text's pieces begin."""
+        joined, starts = "".join(texts), np.cumsum([0, *map(len, texts)])
+        cuts = _certain_cuts(joined) & self._can_cut
+        for token in self._special:
+            at = -1
+            while (at := joined.find(token, at + 1)) >= 0:
+                cuts[at + 1 : at + len(token)] = False
+        cuts[starts] = True
+
+        data, positions = joined.encode(), np.flatnonzero(cuts)
+        first_bytes = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
+        offsets = pa.py_buffer(first_bytes[positions])
+        pieces = pa.LargeStringArray.from_buffers(len(positions) - 1, offsets, pa.py_buffer(data))
+        return pieces.dictionary_encode(), positions.searchsorted(starts)
+
+    def encode(self, distinct: pa.Array) -> pa.LargeBinaryArray:
+        """The ids of each piece, packed as ``id_type``."""
         if self._cache_bytes > CACHE_BYTES:
             self._cache, self._cache_bytes = {}, 0
-        unseen, code = list(set(pieces).difference(self._cache)), self.id_type.char
-        for piece, encoding in zip(unseen, self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self._cache[piece] = packed = pack(f"<{len(encoding)}{code}", *encoding.ids)
-            self._cache_bytes += _ENTRY_BYTES + len(piece) + len(packed)
-        return b"".join(map(self._cache.__getitem__, pieces))
-
-    def count(self, pieces: list[str]) -> int:
-        """How many ids the pieces have between them."""
-        return len(self.encode(pieces)) // self.id_type.itemsize
+        pieces, cache = distinct.to_numpy(zero_copy_only=False), self._cache
+        return pa.array([cache.get(piece) or self._encode_new(piece) for piece in pieces], pa.large_binary())
+
+    def count(self, distinct: pa.Array) -> np.ndarray:
+        """How many ids each piece has."""
+        return pc.binary_length(self.encode(distinct)).to_numpy() // self.id_type.itemsize
+
+    def encode_texts(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All the texts' ids in turn, and the offsets at which each text's ids begin."""
+        pieces, starts = self.pre_tokens(texts)
+        _, offsets, ids = self.encode(pieces.dictionary).take(pieces.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[starts]
+        return np.frombuffer(ids[: bounds[-1]], self.id_type), bounds // self.id_type.itemsize
+
+    def _encode_new(self, piece: str) -> bytes:
+        if self._can_cut and piece.removeprefix(" ").isalpha():
+            # A plain word is a single pre-token, so the library's model can take it without the costlier splitter.
+            ids = [token.id for token in self._model.tokenize(charmap_decode(piece.encode(), None, _BYTE_SYMBOLS)[0])]
+        else:
+            ids = self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+        self._cache[piece] = packed = pack(f"<{len(ids)}{self.id_type.char}", *ids)
+        self._cache_bytes += _ENTRY_BYTES + len(piece) + len(packed)
+        return packed
 
 
 class SharedTokenizer:
@@ -92,6 +123,31 @@ def _worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _certain_cuts(text: str) -> np.ndarray:
+    """For each position and the end, whether the library starts a pre-token there, whichever Unicode it knows.
+
+    It does where white space begins, where an ASCII sign follows a letter or digit, and after a lone line feed.
+    Its few other cuts are not made, which only leaves some pre-tokens joined.
+    """
+    kinds = _character_kinds().take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+    is_space, cuts = kinds >= _LINE_FEED, np.zeros(len(text) + 1, bool)
+    cuts[1:-1] = ~is_space[:-1] & is_space[1:] | (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _ASCII_SIGN)
+    cuts[2:-1] |= ~is_space[:-2] & (kinds[1:-1] == _LINE_FEED) & ~is_space[2:]
+    return cuts
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    kinds = np.where(characters < "\x80", _ASCII_SIGN, _OTHER).astype(np.uint8)
+    kinds[np.char.isalnum(characters)] = _ALPHANUMERIC
+    kinds[np.char.isspace(characters)] = _SPACE
+    kinds[ord("\n")] = _LINE_FEED
+    # These four separators are white space to Python but not to the library.
+    kinds[0x1C:0x20] = _ASCII_SIGN
+    return kinds
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (
@@ -100,4 +156,5 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(token[flag] for token in settings["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
+        and not any(re.fullmatch(r" ?\w*", token["content"]) for token in settings["added_tokens"])
     )

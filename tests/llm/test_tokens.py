@@ -6,6 +6,7 @@ import os
 import sys
 import zlib
 from functools import cache
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,8 @@ from tallyline.llm.tokenizing import DEFAULT_FILE, Encoder, SharedTokenizer
 from tests.llm.corpus import ODD_ROWS, bag, documents, odd_documents, prose
 from tests.support import plan_of
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 aZé中²7_.!'", "  ", "'s", "'ll", "́", "😀", "<|endoftext|>", "<|", "word"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003aZé中²7_.!'\u0301😀", "  ", "'s", "'ll", "<|endoftext|>", "<|end", "oftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=12).map("".join)
 
 
 def tokenizer_file(name=DEFAULT_FILE):
@@ -48,24 +50,29 @@ def cuts_of(text):
 
 
 @settings(max_examples=2000, deadline=None, database=None)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=12).map("".join))
-def test_pre_tokens_give_the_ids_of_the_whole_text(text):
-    pieces = encoder().pre_tokens(text)
-    assert "".join(pieces) == text
-    assert np.frombuffer(encoder().encode(pieces), "<u2").tolist() == ids_of(text)
-    if "<|endoftext|>" not in text:
-        assert [cut for piece in pieces for cut in cuts_of(piece)] == cuts_of(text)
+@given(st.lists(TEXTS, min_size=1, max_size=3))
+def test_pre_tokens_give_the_ids_of_the_whole_texts(texts):
+    pieces, piece_starts = encoder().pre_tokens(texts)
+    ids, id_starts = encoder().encode_texts(texts)
+    for index, text in enumerate(texts):
+        own = pieces[piece_starts[index] : piece_starts[index + 1]].to_pylist()
+        assert "".join(own) == text
+        assert ids[id_starts[index] : id_starts[index + 1]].tolist() == ids_of(text)
+        if "<|endoftext|>" not in text:
+            assert [cut for piece in own for cut in cuts_of(piece)] == cuts_of(text)
 
 
-def test_the_library_ends_a_word_after_every_character_where_we_do():
-    endings = [chr(code) for code in range(sys.maxunicode + 1) if chr(code).isalnum()]
-    assert all(len(cuts_of(f"{ending}!")) == 2 for ending in endings)
+def test_the_library_cuts_around_every_character_wherever_we_do():
+    characters = [each for each in map(chr, range(sys.maxunicode + 1)) if each.isalnum() or each.isspace()]
+    text = "".join(f"{character}!" for character in characters)
+    ours, theirs = encoder().pre_tokens([text])[0].to_pylist(), cuts_of(text)
+    assert set(accumulate(len(piece.encode()) for piece in ours)) <= set(accumulate(map(len, theirs)))
 
 
 def test_a_full_cache_is_emptied_without_harm(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 1000)
     for text in (prose(seed, 50) for seed in range(5)):
-        assert encoder().count(encoder().pre_tokens(text)) == len(ids_of(text))
+        assert encoder().encode_texts([text])[0].tolist() == ids_of(text)
 
 
 def test_counts_match_the_library_on_the_sample_without_a_shuffle(spark, sample):
