@@ -99,7 +99,8 @@ def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links(cells: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Pairs of nodes that connect whatever the confirmed links within the cells connect."""
-    needed = materialize(split_candidates(texts, cells, ["node"])[0].dropDuplicates(["node"]))
+    candidates, _ = split_candidates(texts, cells, ["node"])
+    needed = materialize(candidates.dropDuplicates(["node"]).join(cells.hint("merge"), "node", "semi"))
     followers = _deal(cells.filter("node != leader"), block_size).select("leader", "node", "block", "blocks")
     placed = followers.unionByName(followers.withColumn("node", F.col("leader")).distinct())
     roles = {"attached": F.expr("node = leader"), "asks": F.lit(True), "answers": F.lit(True), "visit": F.lit(0)}

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ WORD = f"[^{SPACE}]+"
 SLICE_ROWS = 256
 
 _ARCHIVE = "tallyline-modules.zip"
+_shipping = Lock()
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -79,12 +81,16 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 def ship_modules(spark: SparkSession) -> None:
     """Let the executors import this library even where it is not installed. It is sent once per application."""
-    if any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
-        return
+    with _shipping:
+        if not any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+            path = f"{new_scratch_folder(spark)}/{_ARCHIVE}"
+            write_bytes(spark, path, _zipped_modules())
+            spark.sparkContext.addPyFile(full_uri(spark, path))
+
+
+def _zipped_modules() -> bytes:
     package, content = Path(__file__).parent.parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_scratch_folder(spark)}/{_ARCHIVE}"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(full_uri(spark, path))
+    return content.getvalue()

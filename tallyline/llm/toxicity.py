@@ -129,12 +129,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
         return model
 
     model = replace(model, terms=tuple(sorted({*model.terms, *_mine_terms(examples, toxic_share, training)})))
-    found = materialize(_find_hits(examples, model))
-    harmless = _harmless_words(found, training)
-    counted = found.withColumn("hits", F.filter("hits", lambda hit: ~hit["word"].isin(harmless)))
-    table = counted.select("label", *_features()).toArrow()
+    model = replace(model, harmless=frozenset(_harmless_words(_find_hits(examples, model), training)))
+    table = _find_hits(examples, model).select("label", *_features()).toArrow()
     outcomes, *features = (column.to_numpy() for column in table.columns)
-    return replace(model, harmless=frozenset(harmless), weights=_fit_weights(np.column_stack(features), outcomes))
+    return replace(model, weights=_fit_weights(np.column_stack(features), outcomes))
 
 
 def _find_hits(texts: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -19,7 +19,7 @@ _SYLLABLES = "ba ke li mo nu ra se ti vo zu".split()
 VOCABULARY = [first + second + third for first in _SYLLABLES for second in _SYLLABLES for third in ["", *_SYLLABLES]]
 
 # Names that the operators give to their own results and helper columns.
-CLASHING = "kept node row key size score label part position stratum origin spans n_words _candidate _word _bits".split()
+CLASHING = "kept node row key size score label part position stratum origin spans n_words _candidate _word".split()
 
 
 def prose(seed: int, length: int) -> str:

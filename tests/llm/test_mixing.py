@@ -33,7 +33,8 @@ def test_the_excess_is_shared_out_until_no_source_is_over_its_limit(spark):
     docs = corpus(spark, {"Z": 500, "a": 100, "b": 10, None: 390})
     usage = plan_mix(docs, cyclic_weights(docs, (1, 2, 3)), MixOptions(block_words=16)).usage()
     found = usage.groupBy("source", "source_size", "target").agg(F.sum("taken"))
-    assert bag(found) == bag([("Z", 500, 335.0, 335), ("a", 100, 300.0, 300), ("b", 10, 30.0, 30), (None, 390, 335.0, 335)])
+    expected = [("Z", 500, 335.0, 335), ("a", 100, 300.0, 300), ("b", 10, 30.0, 30), (None, 390, 335.0, 335)]
+    assert bag(found) == bag(expected)
 
 
 def test_blocks_documents_and_usage_hold_the_same_words_however_the_input_is_partitioned(spark):

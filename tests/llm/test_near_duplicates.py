@@ -49,7 +49,9 @@ def test_the_sample_matches_brute_force(spark, sample):
     assert bag(queries.near_duplicate_groups(spark, sample)) == brute_force(texts, STRICT)
 
 
-@pytest.mark.parametrize(("similarity", "block_size", "options"), [(Similarity(), 1000, {}), (STRICT, 12, LARGE_TABLES)])
+@pytest.mark.parametrize(
+    ("similarity", "block_size", "options"), [(Similarity(), 1000, {}), (STRICT, 12, LARGE_TABLES)]
+)
 def test_a_large_family_matches_brute_force_in_blocks_of_any_size(spark, similarity, block_size, options):
     sharing_a_passage = [f"{prose(9, 100)} {prose(seed, seed % 40)}" for seed in range(100, 180)]
     texts = family_tree(250) + sharing_a_passage

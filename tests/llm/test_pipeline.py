@@ -51,7 +51,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sorted(row.doc_id for row in clean) == [*range(60)]
     assert Counter(row.source for row in mixed for _ in words_of(row.text)) == {"a": 3000, "b": 6000, "c": 9000}
     assert all(row.n_chars == len(row.text) for row in mixed)
-    assert bag((row.doc_id, row.n_tokens) for row in tokens) == bag((row.doc_id, len(ids_of(row.text)) + 1) for row in mixed)
+    lengths = [(row.doc_id, len(ids_of(row.text)) + 1) for row in mixed]
+    assert bag((row.doc_id, row.n_tokens) for row in tokens) == bag(lengths)
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])

@@ -49,7 +49,8 @@ def test_the_sample_matches_brute_force(spark, sample):
 
 def test_spans_of_known_shapes_match_brute_force_in_awkward_texts(spark):
     chance = random.Random(0)
-    parts = [*"=: \n'\"😀é", "Token", "API_KEY=", "paſſword=", "secret: ", "AKIA", "ABCDEF", "0123456789abcdef", "1234567"]
+    parts = [*"=: \n'\"😀é", "Token", "API_KEY=", "paſſword=", "secret: ", "AKIA", "ABCDEF"]
+    parts += ["0123456789abcdef", "1234567"]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(400)]
     texts += ["token:token : abcdefghij", "AKIA" + "A" * 11, "AKIA" + "A" * 12, "a" * 31, "a" * 32, "f" * 100_000]
     texts += [f"{LONG_TEXT} passwd=12345678", "😀token=12345678 " * 5000]

@@ -91,7 +91,8 @@ def test_held_out_documents_are_recognised(spark, samples):
 def test_held_out_labels_have_no_effect(spark, sample, tmp_path):
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
     queries.read_table(spark, sample, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    queries.read_table(spark, sample, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = queries.read_table(spark, sample, "documents").select("doc_id", "text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(queries.toxicity_scores(spark, str(tmp_path))) == bag(queries.toxicity_scores(spark, sample))
 
 
