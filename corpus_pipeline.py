@@ -7,6 +7,8 @@ through all stages but the last, and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,12 @@ from tallyline.llm.mixing import cyclic_weights, plan_mix
 from tallyline.llm.near_duplicates import drop_near_duplicates
 from tallyline.llm.queries import SOURCE_WEIGHTS, export_tokens, read_table
 from tallyline.llm.resampling import drop_low_quality
+from tallyline.session import build_session
 from tallyline.workspace import new_scratch_folder, short_lived_scratch
 
+# The session option that names the folder for the token files. Without it they go to a new shared folder.
+TOKENS_OPTION = "spark.tallyline.tokens.dir"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws as like the well-rated ones."""
@@ -40,11 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and list what they hold.
-
-    They go to the folder in the session option ``spark.tallyline.tokens.dir``, or else to a new shared one.
-    """
-    return export_tokens(docs, spark.conf.get("spark.tallyline.tokens.dir", None))
+    """Write the token files and list what they hold."""
+    return export_tokens(docs, spark.conf.get(TOKENS_OPTION, None))
 
 
 STAGES = [
@@ -64,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="new folder for the token files")
+    options = parser.parse_args()
+    stored = run(build_session(options={TOKENS_OPTION: options.tokens}), options.input)
+    stored.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
