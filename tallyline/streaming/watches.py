@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import hours, pay_date
 from tallyline.functions.lines import is_sale
 from tallyline.functions.measures import as_doubles, totals
-from tallyline.schemas import STORE
+from tallyline.plans.ledger import Ledger
+from tallyline.schemas import MONEY_SUM, STORE
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sinks.incremental import IncrementalTable
-from tallyline.sinks.tables import file_table_path, read_stored, refresh_file_table
 from tallyline.sources.inputs import Source
 from tallyline.streaming.feed import CATCH_UP, Feed
-from tallyline.workspace import cached, output_folder
+from tallyline.vocabulary import CURRENT
+from tallyline.workspace import cached, cached_summary, output_folder
 
 MIN_LOSING_LINES = 3
 ALERT_KEY = ["platform", "sku", "span_start"]
@@ -22,6 +23,13 @@ ALERT_KEY = ["platform", "sku", "span_start"]
 # A longer silence ends a spell. It must be at least a day, because each day's sales are merged first.
 SILENCE_HOURS = 24
 
+# The spells are partitioned by a hash of their store, so a delivery rewrites only those near its own stores.
+STORE_SHARDS = 16
+SPELL_SCHEMA = f"""
+    platform string, account string, first_sale_at timestamp_ntz, last_sale_at timestamp_ntz,
+    sale_lines bigint, revenue {MONEY_SUM}, shard int
+"""
+
 
 def stream_loss_alerts(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, feed: Feed = CATCH_UP
@@ -67,37 +75,38 @@ def stream_account_spells(
 ) -> DataFrame:
     """Keep each store's unbroken spells of selling, so that a silence from a suspension or outage shows quickly.
 
-    The state is one row per store and day, however much the store sells. Spells are chained from those
-    rows after every delivery, which lets a late sale extend a spell or join two.
+    The stored spells are the only state. Each delivery is reduced to one short spell per store and day, and those
+    are chained with the stored ones, which lets a late sale extend a spell or join two.
     """
     root = f"{output_folder(spark, settings)}/live/account_spells"
-    selling_days = (
-        feed.typed(spark, source, settings)
-        .filter(is_sale() & F.isnotnull("account") & F.isnotnull("paid_at"))
-        .groupBy(*STORE, pay_date().alias("pay_date"))
-        .agg(
+    spells = IncrementalTable(spark, root, SPELL_SCHEMA, partition_by="shard")
+
+    def add(ledger: Ledger, number: int) -> None:
+        sales = ledger.sales(CURRENT).dropna(subset=["account", "paid_at"])
+        days = sales.groupBy(*STORE, pay_date().alias("pay_date")).agg(
             F.min("paid_at").alias("first_sale_at"),
             F.max("paid_at").alias("last_sale_at"),
             F.count("*").alias("sale_lines"),
             *totals("revenue"),
         )
-    )
-    writer = selling_days.writeStream.outputMode("complete")
-    feed.run(spark, writer.foreachBatch(lambda days, _: refresh_file_table(_spells(days), root, "spells")), root)
-    return as_doubles(read_stored(spark, file_table_path(root, "spells"), _spells(selling_days).schema))
+        with cached_summary(days.drop("pay_date").withColumn("shard", F.pmod(F.hash(*STORE), STORE_SHARDS))) as short:
+            spells.merge(str(number), short, _chained)
+
+    feed.run_with_ledger(spark, source, settings, root, add)
+    return as_doubles(spells.read().drop("shard"))
 
 
-def _spells(selling_days: DataFrame) -> DataFrame:
-    by_day = Window.partitionBy(*STORE).orderBy("pay_date")
-    ends_silence = F.col("first_sale_at") - F.lag("last_sale_at").over(by_day) > hours(SILENCE_HOURS)
+def _chained(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    by_start = Window.partitionBy(*STORE).orderBy("first_sale_at")
+    last_sale = F.max("last_sale_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        selling_days.withColumn("ends_silence", ends_silence)
-        .withColumn("spell", F.count_if("ends_silence").over(by_day))
-        .groupBy(*STORE, "spell")
+        stored.unionByName(delivered)
+        .withColumn("ends_silence", F.col("first_sale_at") - last_sale > hours(SILENCE_HOURS))
+        .withColumn("spell", F.count_if("ends_silence").over(by_start))
+        .groupBy(*STORE, "shard", "spell")
         .agg(
             F.min("first_sale_at").alias("first_sale_at"),
             F.max("last_sale_at").alias("last_sale_at"),
             *totals("sale_lines", "revenue"),
         )
-        .drop("spell")
     )

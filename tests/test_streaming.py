@@ -30,7 +30,7 @@ STOPS = {
     totals.stream_scorecard: ("tallyline.sinks.incremental.IncrementalTable._write", 2),
     totals.stream_site_hourly: ("tallyline.sinks.incremental.IncrementalTable._write", 2),
     watches.stream_loss_alerts: ("tallyline.sinks.incremental.IncrementalTable._write", 2),
-    watches.stream_account_spells: ("tallyline.streaming.watches.refresh_file_table", 2),
+    watches.stream_account_spells: ("tallyline.sinks.incremental.IncrementalTable._write", 2),
 }
 
 
