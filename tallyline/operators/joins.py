@@ -29,8 +29,8 @@ MAX_UNPACKED_MULTIPLE = 16
 # What a hash table spends on each row besides its values.
 ROW_OVERHEAD_BYTES = 48
 
-# The steps of a plan that yield their rows in the same order on every attempt.
-_ORDER_KEEPING = {"LogicalRelation", "Range", "Project", "Filter", "Union"}
+# Besides file scans and broadcast joins, the steps that yield their rows in the same order on every attempt.
+_ORDER_KEEPING = {"Range", "Project", "Filter", "Union"}
 
 _log = logging.getLogger(__name__)
 _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -169,6 +169,8 @@ def _deal(rows: DataFrame, fanout: Column, salt: str) -> DataFrame:
 
 
 def _keeps_order(plan) -> bool:
+    if plan.nodeName() == "LogicalRelation":
+        return plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
     if plan.nodeName() == "Join":
         return "broadcast" in plan.hint().rightHint().toString() and _keeps_order(plan.left())
     children = plan.children()

@@ -101,8 +101,9 @@ def test_the_daily_run_works_from_the_extracts_alone(spark, database, folder, re
 def test_extracts_are_replaced_but_not_if_a_mapped_column_is_missing(spark, database, inputs, settings, output):
     source_extract(spark, database, settings)
     before = data_files(output)
+    misnamed = replace(database, column_names=COLUMN_NAMES | {"products": {"sku": "productCode"}})
     with pytest.raises(InputError, match="productCode"):
-        source_extract(spark, replace(database, column_names=COLUMN_NAMES | {"products": {"sku": "productCode"}}), settings)
+        source_extract(spark, misnamed, settings)
     assert data_files(output) == before
 
     later = write_inputs(inputs, products=[("A", "Lamp", None, None)])

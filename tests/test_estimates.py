@@ -71,8 +71,8 @@ def test_heavy_hitters_keep_their_error_bound_with_more_skus_than_counters(spark
     values = {name: F.lit(value) for name, value in PLAIN_SALE.items()} | {"sku": F.expr(f"nvl({sku}, string(id))")}
     orders = spark.range(total).withColumns(values).drop("id")
     source = Frames({"current_orders": orders, "prior_orders": orders.limit(0)})
-    found = dict(estimates.heavy_hitter_skus(spark, source, min_share=min_share).select("sku", "line_estimate").collect())
-    assert found == pytest.approx({"at": 10 * step, "over": 11 * step}, abs=step)
+    found = estimates.heavy_hitter_skus(spark, source, min_share=min_share).select("sku", "line_estimate")
+    assert dict(found.collect()) == pytest.approx({"at": 10 * step, "over": 11 * step}, abs=step)
 
 
 def test_the_audit_sample_is_drawn_evenly_from_each_persons_lines(spark, varied):

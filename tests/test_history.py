@@ -188,7 +188,8 @@ def test_corrected_owners_are_applied_and_unchanged_accounts_keep_their_files(sp
 
     for run, changes in enumerate([{"shop0": "Wrong"}, {"shop1": "Right"}]):
         february = [("amazon", account, changes.get(account, "Jan"), "202402") for account in accounts]
-        source = Frames({"account_owners": write_inputs(tmp_path / str(run), account_owners=january + february)}, orders)
+        owners = write_inputs(tmp_path / str(run), account_owners=january + february)
+        source = Frames({"account_owners": owners}, otherwise=orders)
         stored = reassigned(spark, source, settings)
         assert rows_of(stored.select("account", "salesperson")) == [(row[1], row[2].lower()) for row in february]
 
@@ -233,7 +234,8 @@ def test_a_close_shows_late_and_corrected_lines_and_replaces_only_its_month(spar
     arrived = [sale("same", 1), sale("twice", 3), sale("moved", 8, account="other"), sale("", 16), sale("late", 32)]
     elsewhere = [sale("old", 64, paid_at="2023-12-31 23:59:59"), sale("undated", 128, paid_at=None), line()]
     owners = [("amazon", "shop", "Jan", "202401"), ("amazon", "shop", "Feb", "202402")]
-    source = write_inputs(tmp_path / "in", prior_orders=booked + elsewhere, current_orders=arrived, account_owners=owners)
+    orders = {"prior_orders": booked + elsewhere, "current_orders": arrived}
+    source = write_inputs(tmp_path / "in", **orders, account_owners=owners)
 
     assert rows_of(month_end_close(spark, source, settings)) == [
         ("jan", 50, 20, -20, 50, 29, 48, -9, 68),

@@ -67,7 +67,8 @@ def test_a_salted_lookup_spreads_the_frequent_key(spark, skewed, labels):
 def test_a_frequent_key_within_one_input_partition_is_spread_too(spark, skewed, labels):
     one_file = materialize(skewed.coalesce(1))
     with session_options(spark, {**LARGE_TABLES, "spark.sql.shuffle.partitions": "32"}):
-        sizes = [size for _, size in lookup(one_file, labels, ["key"]).groupBy(F.spark_partition_id()).count().collect()]
+        per_task = lookup(one_file, labels, ["key"]).groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in per_task.collect()]
         assert max(sizes) < 0.125 * sum(sizes)
         # After a shuffle a retry may order the rows differently, so there they must not be dealt by position.
         assert "monotonically" not in plan_of(lookup(one_file.repartition(4), labels, ["key"]))
