@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup
-from tallyline.workspace import materialize
+from tallyline.workspace import materialize, materialize_outcome
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that a two-column edge list links to another its ``component``: one of its members."""
+    return materialize_outcome(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     links = _simplify(edges.toDF("node", "other"))
     merges = [_merge_targets(links, seed=0)]
     while True:

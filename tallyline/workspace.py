@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
@@ -57,10 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors, cuts the lineage, lets later steps read only
     the columns they need, and has a known size by which Spark can choose its joins.
     """
-    spark, parent = rows.sparkSession, _scratch_parent.get()
-    path = (scratch_folder(spark, parent) if parent else new_scratch_folder(spark)) + "/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _new_table_path(rows.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``steps`` returns, and remove the tables that it materialized on the way."""
+    path = _new_table_path(spark)
+    with short_lived_scratch(spark):
+        return _store(steps(), path)
 
 
 @contextmanager
@@ -86,3 +90,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def cached_summary(summary: DataFrame) -> AbstractContextManager[DataFrame]:
     """``cached`` for a small aggregate, whose nearly empty partitions Spark would not merge once it is cached."""
     return cached(summary.coalesce(summary.sparkSession.sparkContext.defaultParallelism))
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    parent = _scratch_parent.get()
+    return (scratch_folder(spark, parent) if parent else new_scratch_folder(spark)) + "/rows"
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
