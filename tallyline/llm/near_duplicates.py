@@ -25,7 +25,7 @@ from tallyline.llm.similarity import Similarity
 from tallyline.llm.texts import map_texts, texts_in
 from tallyline.operators.joins import lookup
 from tallyline.operators.prefilter import split_candidates
-from tallyline.workspace import materialize
+from tallyline.workspace import materialize, materialize_outcome
 
 # A block holds about so many texts; a long text counts once more for every SHINGLES_PER_PLACE of its shingles.
 BLOCK_SIZE = 1000
@@ -44,7 +44,7 @@ def find_near_duplicates(
     words or without an id is linked with nothing and is kept. Rows that share an id are each judged by their own
     text, and repeated rows get the same result. ``block_size`` affects only how the work is divided.
     """
-    groups = _groups(docs, similarity, block_size)
+    groups = materialize_outcome(docs.sparkSession, lambda: _groups(docs, similarity, block_size))
     result = groups.select("node.doc_id", "n_shingles", F.col("smallest.doc_id").alias("component_id"))
     return result.withColumn("kept", F.expr("doc_id <=> component_id"))
 
@@ -53,8 +53,8 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """All columns of exactly one row per group, that with the smallest id. Of rows equal in id and text one stays."""
-    counted = _groups(docs, similarity, block_size).groupBy("node", "smallest").count()
-    surplus = materialize(counted.filter("node != smallest OR count > 1"))
+    groups = materialize_outcome(docs.sparkSession, lambda: _groups(docs, similarity, block_size))
+    surplus = materialize(groups.groupBy("node", "smallest").count().filter("node != smallest OR count > 1"))
     rows = docs.select(row_key("text").alias("node"), F.struct("*").alias("row"))
     suspects, others = split_candidates(rows, surplus, ["node"])
     cleared = suspects.dropDuplicates(["node"]).join(surplus.filter("node != smallest").hint("merge"), "node", "anti")

@@ -35,13 +35,13 @@ class Resampling:
     """How the models are fitted and the sample is drawn.
 
     The target model learns from at most ``max_labelled`` labelled documents; the other learns from all. A text
-    with more than ``reference_ngrams`` n-grams is weighed as an average passage of that many, so that length
+    with more than ``passage_ngrams`` n-grams is weighed as an average passage of that many, so that length
     alone decides nothing. ``size`` is the number to draw; by default, as many as resemble the target.
     """
 
     buckets: int = 2**14
     max_labelled: int = 200_000
-    reference_ngrams: int = 256
+    passage_ngrams: int = 256
     size: int | None = None
     seed: int = 0
 
@@ -80,7 +80,7 @@ def resample_by_quality(docs: DataFrame, labels: DataFrame, options: Resampling
 
     def weigh(text: str, label: int | None) -> tuple[float | None]:
         terms = models.value.log_ratios(ngram_buckets(text, options.buckets), is_target=label == 1)
-        return (terms.mean() * min(len(terms), options.reference_ngrams) if len(terms) else None,)
+        return (terms.mean() * min(len(terms), options.passage_ngrams) if len(terms) else None,)
 
     drawn = texts.withColumn("draw", uniform(F.lit(options.seed), "doc_id", "text"))
     weighed = materialize(map_texts(drawn, weigh, "log_weight double", given=["label"]))
