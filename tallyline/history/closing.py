@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_label, pay_date
 from tallyline.functions.lines import is_current, is_filled
 from tallyline.functions.measures import as_doubles, total
-from tallyline.operators.attribution import credit_sums, sum_again
+from tallyline.operators.attribution import credit_sums, is_creditable, sum_again
+from tallyline.operators.owners import with_owner_key
 from tallyline.operators.prefilter import blank_unlisted
 from tallyline.plans.ledger import Ledger
 from tallyline.schemas import LINE_IDENTITY
@@ -43,12 +44,13 @@ def month_end_close(
     # Few lines arrive after their month. Booked lines that none of them can correct are summed without their identity.
     arrived = materialize(paid_in_month(CURRENT))
     booked = blank_unlisted(paid_in_month(PRIOR), arrived, "identity")
-    sums = ledger.owner_sums(booked.unionByName(arrived), ["period", "identity"])
+    sums = sum_again(with_owner_key(booked.unionByName(arrived)), ["period", "identity", "site"])
 
+    # A line that cannot be credited may still correct another or be corrected, so it is dropped only afterwards.
     versions = Window.partitionBy("identity", F.when(F.isnull("identity"), F.struct("period", "owner_key")))
     in_both_tables = F.min("period").over(versions) != F.max("period").over(versions)
-    kinds = sum_again(sums.withColumn("corrected", in_both_tables), ["period", "corrected"])
-    closed = credit_sums(kinds, ledger.owner_rows(month)).groupBy("salesperson")
+    kinds = sums.withColumn("corrected", in_both_tables).filter(is_creditable(settings.site_owner_columns))
+    closed = credit_sums(sum_again(kinds, ["period", "corrected"]), ledger.owner_rows(month)).groupBy("salesperson")
     figures = closed.agg(*_figures("revenue"), *_figures("profit"))
     return as_doubles(refresh_file_table(figures, f"{output_folder(spark, settings)}/closed_months", month))
 

@@ -244,3 +244,12 @@ def test_a_close_shows_late_and_corrected_lines_and_replaces_only_its_month(spar
     month_end_close(spark, source, settings, month="202312")
     assert month_end_close(spark, write_inputs(tmp_path / "none"), settings).isEmpty()
     assert rows_of(spark.read.parquet(str(output / "closed_months")).select("table", "final_profit")) == [(202312, 64)]
+
+
+def test_a_correction_may_move_a_line_off_a_reported_site_or_onto_one(spark, inputs):
+    def sale(code, site, profit):
+        return line(platform="ebay", order_code=code, site=site, profit=profit, paid_at="2024-01-15")
+
+    booked, arrived = [sale("off", "UK", 1), sale("onto", "uk", 2)], [sale("off", "uk", 4), sale("onto", "UK", 8)]
+    closed = month_end_close(spark, write_inputs(inputs, prior_orders=booked, current_orders=arrived))
+    assert rows_of(closed.select("booked_profit", "late_profit", "profit_correction", "final_profit")) == [(1, 0, 7, 8)]
