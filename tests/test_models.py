@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline import Frames
+from tallyline.functions.parsing import parse_time
 from tallyline.models import expected_profit, forecasts, refund_risk
 from tallyline.models.mix_adjustment import mix_adjusted_margins
 from tallyline.models.recommendations import account_sku_recommendations
 from tallyline.models.segments import sku_segments
 from tallyline.plans.ledger import Ledger
+from tallyline.settings import DEFAULTS
 from tests.comparison import assert_same, defined, rows_of
 from tests.support import LARGE_TABLES, session_options
 from tests.tables import line, write_inputs
@@ -180,6 +182,23 @@ def test_recommendations_recover_the_products_held_out_of_each_niche(spark, inpu
     assert set(rows_of(suggested.select("account", "sku"))) == held_out
 
 
+def test_peer_groups_beat_overall_popularity_where_stores_specialise(spark, samples):
+    folder = samples / "sf0.1"
+    archive = spark.read.parquet(str(folder / "archived_orders.parquet"))
+    in_december = F.month(parse_time("paid_at")) == 12
+
+    def source(orders):
+        return Frames({"current_orders": orders, "prior_orders": orders.limit(0)}, otherwise=folder)
+
+    sold_later = Ledger(spark, source(archive.filter(in_december)), DEFAULTS).sales().filter("profit > 0")
+
+    def hit_rate(**options):
+        suggested = account_sku_recommendations(spark, source(archive.filter(~in_december)), **options)
+        return suggested.join(sold_later, ["platform", "account", "sku"], "semi").count() / suggested.count()
+
+    assert hit_rate() > 1.1 * hit_rate(peer_groups=1)
+
+
 def test_a_store_that_sells_nearly_everything_is_still_offered_the_rest(spark, inputs):
     skus = [f"K{number:03}" for number in range(200)]
     orders = [line(account="all", sku=sku) for sku in [*skus, "hazard"]] + [line(account="all", sku="loser", profit=-1)]
