@@ -3,10 +3,10 @@
 1. Every text is sketched, and texts with equal shingle sets are reduced to one.
 2. Sets that agree on a band of registers share a bucket. Each bucket is led by its best-connected member, and
    all the buckets of one leader form a cell. So a text is shuffled once per cell rather than once per band or pair.
-3. A cell is cut into blocks of bounded size, each with a copy of the leader. Within a block, candidates are
-   screened by their estimated similarity and confirmed on their full sets.
-4. In a cell of several blocks, the members that did not reach the leader may still be linked across blocks.
-   Those with too many shingles of their own provably are not; the rest meet every block of the cell.
+3. A cell that fits a block of bounded size is settled in one task: candidates are screened by their estimated
+   similarity and confirmed on their full sets.
+4. A larger cell is cut into blocks, whose members are compared with the leader alone. An exact filter then
+   brings those that did not reach it together with their possible partners, in further blocks.
 5. The links, at most one per member and block, are closed into components.
 """
 
@@ -14,24 +14,21 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyline.llm import set_sketch
+from tallyline.llm.blocks import BLOCK_SIZE, cross_block_visits, deal_into_blocks
 from tallyline.llm.components import smallest_reachable
-from tallyline.llm.selection import row_key
+from tallyline.llm.selection import ROW_KEY, row_key
 from tallyline.llm.similarity import Similarity
 from tallyline.llm.texts import map_texts, texts_in
 from tallyline.operators.joins import lookup
 from tallyline.operators.prefilter import split_candidates
 from tallyline.workspace import materialize, materialize_outcome
 
-# A block holds about so many texts; a long text counts once more for every SHINGLES_PER_PLACE of its shingles.
-BLOCK_SIZE = 1000
-SHINGLES_PER_PLACE = 2000
-
-_NODE = "struct<doc_id: long, content: long>"
+_COMPARED = f"leader {ROW_KEY}, node {ROW_KEY}, blocks long, root {ROW_KEY}, n_shingles long, extra array<long>"
 _LEADERS_GROUP = -1
 
 
@@ -101,27 +98,18 @@ def _links(cells: DataFrame, texts: DataFrame, similarity: Similarity, block_siz
     """Pairs of nodes that connect whatever the confirmed links within the cells connect."""
     candidates, _ = split_candidates(texts, cells, ["node"])
     needed = materialize(candidates.dropDuplicates(["node"]).join(cells.hint("merge"), "node", "semi"))
-    followers = _deal(cells.filter("node != leader"), block_size).select("leader", "node", "block", "blocks")
+    followers = deal_into_blocks(cells.filter("node != leader"), block_size).drop("n_shingles")
     placed = followers.unionByName(followers.withColumn("node", F.col("leader")).distinct())
-    roles = {"attached": F.expr("node = leader"), "asks": F.lit(True), "answers": F.lit(True), "visit": F.lit(0)}
-    within = materialize(_compare(materialize(placed).withColumns(roles), needed, similarity))
+    roles = "node = leader AS attached", "node = leader OR blocks = 1 AS asks", "true AS answers", "0 AS visit"
+    within = materialize(_compare(materialize(placed).selectExpr("*", *roles), needed, similarity))
 
-    divided = within.filter("blocks > 1")
     links = within.select("node", "root")
-    if divided.filter("root != leader").isEmpty():
+    if within.filter("blocks > 1 AND root != leader").isEmpty():
         return links
-    visits = materialize(_visits(divided, _deal(_strays(divided, similarity), block_size)))
+    visits = cross_block_visits(within, similarity.percent, block_size).withColumn("blocks", F.lit(1).cast("long"))
     return links.unionByName(_compare(visits, needed, similarity).select("node", "root"))
 
 
-def _deal(members: DataFrame, block_size: int) -> DataFrame:
-    """Give each member a ``block`` among the ``blocks`` that its leader's members need."""
-    places = F.sum(F.col("n_shingles") + SHINGLES_PER_PLACE) / SHINGLES_PER_PLACE
-    large = members.groupBy("leader").agg(F.ceil(places / block_size).alias("blocks")).filter("blocks > 1")
-    sized = lookup(members, materialize(large), ["leader"]).fillna({"blocks": 1})
-    return sized.withColumn("block", F.pmod(F.xxhash64("leader", "node"), "blocks"))
-
-
 def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Link each block's members, and give those that were not yet ``attached`` to the leader their ``root``.
 
@@ -138,44 +126,6 @@ def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         if block["blocks"][0].as_py() > 1:
             extra = [np.setdiff1d(each, sets[attached.argmax()], assume_unique=True).view(np.int64) for each in sets]
         found = {"root": roots, "n_shingles": list(map(len, sets)), "extra": pa.array(extra, pa.list_(pa.int64()))}
-        return pa.table({name: block[name] for name in ("leader", "node", "block", "blocks")} | found).filter(~attached)
-
-    schema = f"leader {_NODE}, node {_NODE}, block long, blocks long, root {_NODE}, n_shingles long, extra array<long>"
-    return lookup(members, texts, ["node"], "inner").groupBy("leader", "block", "visit").applyInArrow(link, schema)
-
-
-def _strays(divided: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that did not reach their leader, yet share enough shingles with their cell to have a link in it."""
-    holders = divided.select(F.xxhash64("leader").alias("cell"), "node.*", F.explode("extra").alias("shingle"))
-    holder = F.struct(*(F.min(name).alias(name) for name in ("doc_id", "content"))).alias("node")
-    unshared = holders.groupBy("cell", "shingle").agg(holder, F.count("*").alias("holders")).filter("holders = 1")
-    own = unshared.groupBy("cell", "node").agg(F.count("*").alias("own"))
-    shortest = divided.groupBy("leader").agg(F.min("n_shingles").alias("shortest"))
-
-    loose = lookup(divided.filter("root != leader").select("leader", "node", "n_shingles"), shortest, ["leader"])
-    measured = loose.withColumn("cell", F.xxhash64("leader")).join(own.hint("merge"), ["cell", "node"], "left")
-    possible = measured.fillna({"own": 0}).filter(_could_link(similarity))
-    return materialize(possible.select("leader", "node", "n_shingles"))
-
-
-def _could_link(similarity: Similarity) -> Column:
-    """The best possible partner has all the shingles that are not the member's ``own``, and as few others as it can."""
-    common = F.col("n_shingles") - F.col("own")
-    return 100 * common >= similarity.percent * (F.col("own") + F.greatest(common, "shortest"))
-
-
-def _visits(divided: DataFrame, strays: DataFrame) -> DataFrame:
-    """Bring each block of strays together with each block of their cell."""
-
-    def block_counts(members: DataFrame) -> DataFrame:
-        return members.groupBy("leader").agg(F.max("blocks").alias("others"))
+        return pa.table({name: block[name] for name in ("leader", "node", "blocks")} | found).filter(~attached)
 
-    each_other = F.explode(F.sequence(F.lit(0), F.col("others") - 1))
-    guests = lookup(strays, block_counts(divided), ["leader"], "inner").select(
-        "leader", "node", F.col("block").alias("visit"), F.lit(False).alias("attached"), each_other.alias("block")
-    )
-    hosts = lookup(divided.drop("extra"), block_counts(strays), ["leader"], "inner").select(
-        "leader", "node", "block", F.expr("root = leader").alias("attached"), each_other.alias("visit")
-    )
-    both = guests.withColumn("asks", F.lit(True)).unionByName(hosts.withColumn("asks", F.lit(False)))
-    return both.withColumns({"answers": ~F.col("asks"), "blocks": F.lit(1).cast("long")})
+    return lookup(members, texts, ["node"], "inner").groupBy("leader", "block", "visit").applyInArrow(link, _COMPARED)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyline.operators.prefilter import split_candidates
 from tallyline.workspace import materialize
 
+ROW_KEY = "struct<doc_id: long, content: long>"
+
 
 def row_key(*content: Column | str) -> Column:
     """A key that sorts by ``doc_id`` and is never null. A hash of the content tells rows with one id apart."""

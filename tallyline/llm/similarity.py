@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,6 +11,9 @@ import numpy as np
 from tallyline.llm import set_sketch
 from tallyline.llm.hashing import hash_each, hash_windows
 
+# Among so few sets, ordering their shingles would cost more than the comparisons that it saves.
+_FEW_SETS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -44,28 +47,32 @@ class Similarity:
     def holds(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two non-empty sets of shingles are linked."""
         common = np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first)
-        return 100 * common >= self.percent * (len(first) + len(second) - common)
+        return self._suffices(common, len(first) + len(second))
 
     def link(self, sets: Sequence[np.ndarray], groups: np.ndarray, asks: np.ndarray, answers: np.ndarray) -> np.ndarray:
         """Merge the numbered ``groups`` wherever a set that asks is linked to one that answers.
 
         A merged group takes the lower number. Sets that are in one group by then are never compared, so a block
-        of close copies costs one comparison each.
+        of close copies costs one comparison each. Nor are sets whose rarest shingles rule a link out.
         """
         registers, sizes = np.stack([set_sketch.sketch(each) for each in sets]), np.array([len(each) for each in sets])
+        most_in_common = _overlap_bounds(sets, self.percent)
         groups, waiting = groups.copy(), answers.copy()
         for one in sorted(np.flatnonzero(asks), key=groups.__getitem__):
             waiting[one] = False
-            for other in self._likely_partners(registers, sizes, one, waiting & (groups != groups[one])):
+            possible = self._suffices(most_in_common(one), sizes + sizes[one])
+            for other in self._likely_partners(registers, sizes, one, waiting & possible & (groups != groups[one])):
                 low, high = sorted((groups[one], groups[other]))
                 if low != high and self.holds(sets[one], sets[other]):
                     groups[groups == high] = low
         return groups
 
+    def _suffices(self, common: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        return 100 * common >= self.percent * (both_sizes - common)
+
     def _likely_partners(self, registers: np.ndarray, sizes: np.ndarray, one: int, among: np.ndarray) -> np.ndarray:
         """Those that share a band with ``one`` and whose sketches don't rule out the threshold, likeliest first."""
-        comparable = 100 * np.minimum(sizes, sizes[one]) >= self.percent * np.maximum(sizes, sizes[one])
-        others = np.flatnonzero(among & comparable)
+        others = np.flatnonzero(among)
         equal = (registers[others] == registers[one])[:, : self.bands * self.band_width]
         others = others[equal.reshape(-1, self.bands, self.band_width).all(axis=2).any(axis=1)]
         if not len(others):
@@ -75,3 +82,27 @@ class Similarity:
         log_ratio = likelihood.at(np.maximum(estimate, self.percent / 100)) - likelihood.at(estimate)
         plausible = log_ratio >= np.log(self.miss_rate)
         return others[plausible][np.argsort(-estimate[plausible])]
+
+
+def _overlap_bounds(sets: Sequence[np.ndarray], percent: int) -> Callable[[int], np.ndarray]:
+    """A function that bounds what one set has in common with each, unless that is too little for a link anyway.
+
+    With every set ordered from the rarest shingle, two have no more in common than is left from their first
+    shared one on.
+    """
+    sizes = np.array([len(each) for each in sets])
+    if len(sets) <= _FEW_SETS:
+        return lambda one: np.minimum(sizes, sizes[one])
+    _, which, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    ranks = np.split(holders.argsort(kind="stable").argsort()[which], sizes.cumsum()[:-1])
+    prefixes = [np.sort(each)[: len(each) * (100 - percent) // 100 + 1] for each in ranks]
+    left = [size - np.arange(len(prefix)) for size, prefix in zip(sizes, prefixes)]
+    shingles = np.unique(np.concatenate(prefixes), return_inverse=True)[1]
+    starts, all_left = np.cumsum([0, *map(len, prefixes)]), np.concatenate(left)
+
+    def bounds(one: int) -> np.ndarray:
+        own_left = np.zeros(len(shingles), np.int64)
+        own_left[shingles[starts[one] : starts[one + 1]]] = left[one]
+        return np.maximum.reduceat(np.minimum(own_left[shingles], all_left), starts[:-1])
+
+    return bounds

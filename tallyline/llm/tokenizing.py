@@ -78,8 +78,8 @@ class Encoder:
         """The ids of each piece, packed as ``id_type``."""
         if self._cache_bytes > CACHE_BYTES:
             self._cache, self._cache_bytes = {}, 0
-        pieces, cache = distinct.to_numpy(zero_copy_only=False), self._cache
-        return pa.array([cache.get(piece) or self._encode_new(piece) for piece in pieces], pa.large_binary())
+        pieces, known = distinct.to_numpy(zero_copy_only=False), self._cache
+        return pa.array([known.get(piece) or self._encode_new(piece) for piece in pieces], pa.large_binary())
 
     def count(self, distinct: pa.Array) -> np.ndarray:
         """How many ids each piece has."""

@@ -7,13 +7,24 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.llm import near_duplicates, queries, set_sketch
 from tallyline.llm.components import smallest_reachable
 from tallyline.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tallyline.llm.selection import row_key
 from tallyline.llm.similarity import Similarity
-from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_ROWS, bag, documents, prose, substituted, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    LONG_TEXT,
+    ODD_ROWS,
+    VOCABULARY,
+    bag,
+    documents,
+    prose,
+    substituted,
+    with_clashing_columns,
+)
 from tests.support import LARGE_TABLES, frame, session_options
 
 STRICT = Similarity(shingle_words=3, percent=85)
@@ -71,6 +82,24 @@ def test_links_across_the_blocks_of_a_single_cell_are_all_found(spark):
     assert bag(found) == bag((row[0], row[2]) for row in brute_force(enumerate(texts), STRICT) if not row[3])
 
 
+def test_strays_of_a_large_family_do_not_meet_all_of_it(spark, monkeypatch):
+    chance, texts, visits = random.Random(0), [], []
+    for _ in range(3000):
+        words = prose(0, 150).split()
+        for position in chance.sample(range(150), chance.randint(0, 8)):
+            words[position] = chance.choice(VOCABULARY[:30])
+        texts.append(" ".join(words))
+
+    def watched(*arguments, plan=near_duplicates.cross_block_visits):
+        planned = plan(*arguments)
+        visits.extend(planned.groupBy("visit", "block").agg(F.count_if("asks") * F.count_if("answers")).collect())
+        return planned
+
+    monkeypatch.setattr(near_duplicates, "cross_block_visits", watched)
+    assert find_near_duplicates(documents(spark, texts), STRICT, block_size=100).filter("kept").count() > 1000
+    assert 0 < sum(row[-1] for row in visits) < 30 * len(texts)
+
+
 def test_the_threshold_case_and_short_texts(spark):
     words = [f"w{index}" for index in range(22)]
     texts = [" ".join(words), " ".join(words[:19]), " ".join(words[4:]), "Ab C", "aB\tc", "É", "é", "", "", None]
