@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallyline.operators.prefilter import split_candidates
 from tallyline.workspace import materialize
 
+# Fresh keys get exactly the type of stored ones. Otherwise a join would cast them, and so shuffle their rows again.
 ROW_KEY = "struct<doc_id: long, content: long>"
 
 
 def row_key(*content: Column | str) -> Column:
     """A key that sorts by ``doc_id`` and is never null. A hash of the content tells rows with one id apart."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*content).alias("content"))
+    return F.struct("doc_id", F.xxhash64(*content)).cast(ROW_KEY)
 
 
 def uniform(*values: Column | str) -> Column:

@@ -53,6 +53,7 @@ def test_blocks_documents_and_usage_hold_the_same_words_however_the_input_is_par
     assert Counter((word[0], count) for word, count in uses.items()) == {("a", 1): 500, ("b", 2): 115, ("b", 3): 90}
 
     assert Counter(word for row in mix.documents().collect() for word in row.text.split()) == uses
+    assert "hashpartitioning(cast(" not in plan_of(mix.documents()), "the texts would be shuffled a second time"
     taken = [(row.doc_id, sum(uses[word] for word in row.text.split())) for row in docs.collect()]
     assert bag(mix.usage().select("doc_id", "taken")) == bag(taken)
     with session_options(spark, LARGE_TABLES):
