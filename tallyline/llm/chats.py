@@ -2,7 +2,7 @@
 
 A service that logs the whole history at every request stores each conversation many times, a little longer each
 time. Every prefix of turns gets a rolling hash; a conversation whose final hash is also that of a proper prefix
-of another is such a snapshot, and an anti-join removes it before any text is shuffled.
+of another is such a snapshot, and an anti-join removes it. That takes hashes alone; the texts are then shuffled once.
 """
 
 from __future__ import annotations
@@ -10,18 +10,22 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.expressions import prefix_sums
 from tallyline.llm.texts import whole_text
 from tallyline.operators.joins import lookup
+from tallyline.operators.prefilter import split_candidates
 from tallyline.operators.running import running_totals
 from tallyline.workspace import materialize
 
 UNKNOWN_ROLE = "unknown"
 TURNS_PER_PART = 4096
 
+# Each message has two independent hashes, which give the prefix hashes 128 bits between them.
+_LANES = ("low", "high")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -48,21 +52,21 @@ def format_chats(
     included, in code points with exclusive ends. A conversation is one row, unless it has more than
     ``turns_per_part`` turns and so continues in further parts. ``maximal_conversations`` says how odd rows count.
     """
-    header = F.concat(F.lit(template.opening), template.defuse(F.col("role")), F.lit("\n"))
-    turn = F.struct(
-        "position",
-        F.concat(header, template.defuse(F.col("text")), F.lit(f"{template.closing}\n")).alias("text"),
-        F.when(F.col("role") == template.trained_role, F.length(header)).alias("trained_from"),
-    )
-    part = F.expr(f"(position - 1) div {turns_per_part}").alias("part")
-    parts = maximal_conversations(turns).groupBy("conv_id", part, "n_copies")
+
+    def render(message: Column) -> Column:
+        header = F.concat(F.lit(template.opening), template.defuse(message["role"]), F.lit("\n"))
+        return F.struct(
+            F.concat(header, template.defuse(message["text"]), F.lit(f"{template.closing}\n")).alias("text"),
+            F.when(message["role"] == template.trained_role, F.length(header)).alias("trained_from"),
+        )
 
     def span(turn: Column, end: Column) -> Column:
         start = end - F.length(turn["text"]) + turn["trained_from"]
         return F.when(start.isNotNull(), F.struct(start.alias("start"), (end - 1).alias("end")))
 
+    rendered = maximal_conversations(turns, turns_per_part).withColumn("turns", F.transform("messages", render))
     ends = prefix_sums(F.transform("turns.text", lambda text: F.length(text)))
-    return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
+    return rendered.select(
         "conv_id",
         "part",
         F.size("turns").alias("n_turns"),
@@ -72,8 +76,8 @@ def format_chats(
     )
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The turns of the conversations that are no proper prefix of another, with ``position`` counted from 1.
+def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``messages``, in order, of each ``part`` of the conversations that are no proper prefix of another.
 
     Conversations compare by their roles and texts in order, whatever their turn numbers. Of equal ones the smallest
     ``conv_id`` stays, and ``n_copies`` counts them. A null text is empty and a null role is ``unknown``. Repeated
@@ -82,23 +86,58 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     """
     role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
     known = turns.filter("conv_id IS NOT NULL").select("conv_id", "turn", role, whole_text())
-    # A message's place ends in two independent hashes of it, which give the prefix hashes 128 bits between them.
-    lanes = {lane: F.xxhash64(F.lit(lane), "role", "text").alias(lane) for lane in ("low", "high")}
-    place = F.struct(F.isnull("turn").alias("unnumbered"), "turn", *lanes.values())
-    messages = known.select("conv_id", place.alias("place"), "role", "text")
+    hashes = (F.xxhash64(F.lit(lane), "role", "text").alias(lane) for lane in _LANES)
+    place = F.struct(F.isnull("turn").alias("unnumbered"), "turn", *hashes)
+    messages = _with_parts(known.withColumn("place", place), turns_per_part)
 
-    keys = ["conv_id", "place"]
-    counted = running_totals(messages.select(*keys).distinct(), ["conv_id"], ["place"], {"turns": F.lit(1)})
-    numbered = materialize(counted.withColumnsRenamed({"running_turns": "position", "overall_turns": "n_turns"}))
-    terms = {lane: F.xxhash64("position", f"place.{lane}").cast("decimal(20, 0)") for lane in lanes}
-    rolled = running_totals(numbered, ["conv_id"], ["position"], terms)
-    prefixes = materialize(
-        rolled.selectExpr("conv_id", "position = n_turns AS is_whole", "struct(running_low, running_high) AS prefix")
-    )
-
-    copies = F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
+    prefixes = _prefixes(messages, turns_per_part)
+    copies = F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"), F.max("part").alias("last_part")
     continued = prefixes.filter("NOT is_whole").select("prefix").distinct()
     maximal = prefixes.filter("is_whole").groupBy("prefix").agg(*copies).join(continued, "prefix", "anti")
-    kept = lookup(numbered.drop("n_turns"), materialize(maximal.drop("prefix")), ["conv_id"], "inner")
-    retained = messages.dropDuplicates(keys).join(kept.hint("merge"), keys)
-    return retained.select("conv_id", "position", "role", "text", "n_copies")
+    kept = materialize(maximal.selectExpr("conv_id", "explode(sequence(0, last_part)) AS part", "n_copies"))
+
+    candidates, _ = split_candidates(messages, kept, ["conv_id"])
+    in_order = F.sort_array(F.collect_set(F.struct("place", "role", "text")))
+    plain = F.transform(in_order, lambda message: message.dropFields("place")).alias("messages")
+    return candidates.groupBy("conv_id", "part").agg(plain).join(kept.hint("merge"), ["conv_id", "part"])
+
+
+def _with_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``. Only conversations that overflow one have their turns numbered, and then range by range."""
+    overflowing = materialize(messages.groupBy("conv_id").count().filter(F.col("count") > turns_per_part))
+    if overflowing.isEmpty():
+        return messages.withColumn("part", F.lit(0).cast("long"))
+    keys = ["conv_id", "place"]
+    long, short = split_candidates(messages, overflowing, ["conv_id"])
+    numbered = running_totals(long.select(*keys).distinct(), ["conv_id"], ["place"], {"turns": F.lit(1)})
+    parts = materialize(numbered.selectExpr(*keys, f"(running_turns - 1) div {turns_per_part} AS part"))
+    return lookup(long, parts, keys, "inner").unionByName(short.withColumn("part", F.lit(0)))
+
+
+def _prefixes(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """The hash of every ``prefix`` of every conversation, and whether it ``is_whole``.
+
+    Each turn rolls a hash of its position and content into the prefix before it by exclusive or. So the parts of a
+    conversation are hashed apart, and each only passes its last value on to the later ones.
+    """
+    by_part = Window.partitionBy("conv_id").orderBy("part")
+
+    def within_part(lane: str) -> Column:
+        first = F.col("part") * turns_per_part
+        terms = F.transform("places", lambda place, index: F.xxhash64(first + index, place[lane]))
+        return prefix_sums(terms, lambda one, other: one.bitwiseXOR(other)).alias(lane)
+
+    def carried(lane: str) -> Column:
+        earlier = F.bit_xor(F.element_at(lane, -1)).over(by_part.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(earlier, F.lit(0)).alias(f"carried_{lane}")
+
+    outlines = messages.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    hashed = outlines.select("conv_id", "part", *map(within_part, _LANES))
+    final_index = F.when(F.lead("part").over(by_part).isNull(), F.size("low") - 1).alias("final_index")
+    parts = materialize(hashed.select("*", *map(carried, _LANES), final_index))
+    return parts.select("*", F.posexplode(F.arrays_zip(*_LANES)).alias("index", "own")).select(
+        "conv_id",
+        "part",
+        F.expr("index <=> final_index").alias("is_whole"),
+        F.struct(*(F.expr(f"own.{lane} ^ carried_{lane}").alias(lane) for lane in _LANES)).alias("prefix"),
+    )

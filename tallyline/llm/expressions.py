@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -20,12 +21,15 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def prefix_sums(values: Column) -> Column:
-    """The running sums of a non-empty array. Strides double, so a long array takes only a few passes."""
+def prefix_sums(values: Column, add: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The running sums of a non-empty array, by any associative ``add`` to which 0 adds nothing.
+
+    Strides double, so a long array takes only a few passes.
+    """
 
     def add_stride(sums: Column, step: Column) -> Column:
         stride = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(sums, lambda value, at: add(value, F.coalesce(F.get(sums, at - stride), F.lit(0))))
 
     def scan(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array)))), array, add_stride)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.llm import queries
 from tallyline.llm.chats import format_chats
@@ -28,15 +29,17 @@ def brute_force(rows):
             yield conv_id, len(log), len(same), rendered(log)
 
 
-@pytest.mark.parametrize("options", [{}, LARGE_TABLES])
-def test_only_maximal_conversations_remain(spark, options):
+@pytest.mark.parametrize(("turns_per_part", "options"), [(10, {}), (2, LARGE_TABLES)])
+def test_only_maximal_conversations_remain(spark, turns_per_part, options):
     chance, rows = random.Random(0), []
     for conv_id in range(200):
         numbers = sorted(chance.sample(range(50), chance.randint(1, 4)))
         rows += [(conv_id, turn, chance.choice(["user", "assistant"]), chance.choice("ab")) for turn in numbers]
     chance.shuffle(rows)
     with session_options(spark, options):
-        chats = format_chats(frame(spark, TURNS, rows))
+        parts = format_chats(frame(spark, TURNS, rows + rows[:100]), turns_per_part=turns_per_part)
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct("part", "text")))["text"], "").alias("text")
+        chats = parts.groupBy("conv_id", "n_copies").agg(F.sum("n_turns").alias("n_turns"), whole)
         assert bag(chats.select("conv_id", "n_turns", "n_copies", "text")) == bag(brute_force(rows))
 
 
