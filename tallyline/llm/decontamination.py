@@ -4,6 +4,9 @@ A spaced seed (Ma, Tromp and Li, 2002) hashes the words at some positions of a w
 The seeds of both sides are joined, and each hit is verified on the words around it. The masks form a lossless
 family (Kucherov, Noé and Roytberg, 2005): wherever the allowed substitutions fall, some mask avoids them all.
 A Bloom filter of the benchmark's seeds keeps nearly all of the corpus's seeds out of the join.
+
+Items built from one template put many different contexts under the same seed. Hits on such a crowded seed are
+verified by a second join, on hashes of every choice of words that would prove an overlap, instead of one by one.
 """
 
 from __future__ import annotations
@@ -13,16 +16,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
+from math import comb
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyline.llm.expressions import let
 from tallyline.llm.hashing import hash_each, hash_windows
 from tallyline.llm.selection import without_documents
-from tallyline.llm.texts import map_texts
-from tallyline.operators.joins import lookup
+from tallyline.llm.texts import SLICE_ROWS, Batches, map_batches, map_texts
+from tallyline.operators.joins import lookup, shuffle_partitions
 from tallyline.workspace import materialize
 
 _WORD = re.compile(r"\w+")
@@ -68,6 +74,11 @@ class SeedFamily:
         """How many words before a seed a window that holds it can start."""
         return self.window - 1 - min(offsets[-1] for offsets in self.offsets)
 
+    @property
+    def crowd(self) -> int:
+        """With more contexts than this under one seed, ``proofs`` cost less than comparing a hit with each."""
+        return comb(self.window, self.substitutions)
+
     def seeds(self, text: str, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[int, list[tuple]]:
         """The number of words, and each wanted seed with its position and the odd hashes of the words around it."""
         hashes, found = hash_each(_WORD.findall(text.lower())), []
@@ -78,6 +89,27 @@ class SeedFamily:
         words = np.pad(hashes.astype(np.int32) | 1, (self.margin, self.window)) if found else None
         return len(hashes), [(seed, at, words[at : at + self.margin + self.window]) for seed, at in found]
 
+    def proofs(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each context and each choice of positions that can make an overlap: its hash, and its number of words."""
+        sums = contexts.astype(np.uint64) @ self._choices
+        lengths = (contexts != 0).astype(np.int8) @ (self._choices != 0)
+        return (sums ^ (sums >> np.uint64(32))).view(np.int64), lengths
+
+    @cached_property
+    def _choices(self) -> np.ndarray:
+        """A column per choice: 0 where a word is left out, else a multiplier for its distance from the first word."""
+        needed, width = self.window - self.substitutions, self.margin + self.window
+        shapes = [[0, *rest] for rest in combinations(range(1, self.window), needed - 1)]
+        shapes += [list(range(length)) for length in range(self.min_item_words, needed)]
+        multipliers = hash_each([str(distance) for distance in range(width)]) | np.uint64(1)
+        return np.column_stack(
+            [
+                np.roll(multipliers * np.isin(np.arange(width), shape), start)
+                for shape in shapes
+                for start in range(width - shape[-1])
+            ]
+        )
+
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` that overlap, ignoring case and punctuation.
@@ -86,44 +118,109 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily
     ``first_seed`` and ``last_seed`` are the word positions of the outermost verified hits. Null and empty texts
     overlap nothing. Repeated rows change nothing, and rows that share an id, or lack one, are reported together.
     """
+    index = _item_seeds(benchmark, family)
+    hits = _verified_hits(_suspects(docs, index, family), index, family)
+    return hits.groupBy("doc_id", "item_id").agg(
+        F.max("matched_words").alias("matched_words"),
+        F.min("position").alias("first_seed"),
+        F.max("position").alias("last_seed"),
+    )
+
+
+def flag_contamination(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
+    """For each row: whether its ``doc_id`` is ``contaminated``, and the smallest item it overlaps, ``first_item_id``.
+
+    This agrees with ``benchmark_overlaps``, but never lists the pairs of many documents and many items that share a
+    passage. A row without an id is not flagged.
+    """
+    found = _first_overlaps(docs, benchmark, family).withColumn("contaminated", F.lit(True))
+    flagged = lookup(docs.select("doc_id"), found, ["doc_id"]).fillna({"contaminated": False})
+    return flagged.select("doc_id", "contaminated", "first_item_id")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
+    """All columns of the rows that ``flag_contamination`` does not flag."""
+    return without_documents(docs, _first_overlaps(docs, benchmark, family))
+
+
+def _item_seeds(benchmark: DataFrame, family: SeedFamily) -> DataFrame:
+    """Each ``seed`` of each item, the words ``expected`` around it, and how many of them an overlap has ``needed``."""
     items = map_texts(benchmark.select("item_id", "text"), family.seeds, _SEEDS)
     needed = F.least("n_words", F.lit(family.window - family.substitutions)).alias("needed")
     item_seeds = items.filter(F.col("n_words") >= family.min_item_words).select("item_id", needed, F.inline("seeds"))
-    index = materialize(item_seeds.select("seed", "item_id", "needed", F.col("context").alias("expected")).distinct())
+    return materialize(item_seeds.select("seed", "item_id", "needed", F.col("context").alias("expected")).distinct())
+
 
+def _suspects(docs: DataFrame, index: DataFrame, family: SeedFamily) -> DataFrame:
+    """The documents' seeds that the index may hold, each with its ``position`` and ``context``."""
     bloom = docs.sparkSession.sparkContext.broadcast(_seed_filter(index))
 
     def likely_seeds(text: str) -> tuple:
         return family.seeds(text, lambda seeds: _passing(bloom.value, seeds))
 
     scanned = map_texts(docs.select("doc_id", "text"), likely_seeds, _SEEDS)
-    suspects = materialize(scanned.select("doc_id", F.inline("seeds")))
+    return materialize(scanned.select("doc_id", F.inline("seeds")))
+
+
+def _verified_hits(suspects: DataFrame, index: DataFrame, family: SeedFamily) -> DataFrame:
     hits = lookup(suspects, index, ["seed"], "inner").withColumn("matched_words", _best_window(family))
-    return (
-        hits.filter("matched_words >= needed")
-        .groupBy("doc_id", "item_id")
-        .agg(
-            F.max("matched_words").alias("matched_words"),
-            F.min("position").alias("first_seed"),
-            F.max("position").alias("last_seed"),
-        )
-    )
+    return hits.filter("matched_words >= needed")
 
 
-def flag_contamination(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
-    """For each row: whether its ``doc_id`` is ``contaminated``, by ``n_items`` items, of which ``first_item_id``.
+def _first_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:
+    """Each overlapping ``doc_id`` with its ``first_item_id``, at a bounded cost for each seed of a document."""
+    index, first = _item_seeds(benchmark, family), F.min("item_id").alias("item_id")
+    passages = materialize(index.groupBy("seed", "needed", "expected").agg(first))
+    suspects = _suspects(docs, passages, family)
 
-    A row without an id is not flagged.
-    """
-    overlaps = benchmark_overlaps(docs, benchmark, family).groupBy("doc_id")
-    found = materialize(overlaps.agg(F.count("*").alias("n_items"), F.min("item_id").alias("first_item_id")))
-    flagged = lookup(docs.select("doc_id"), found, ["doc_id"]).fillna({"n_items": 0})
-    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "first_item_id")
+    def first_of(hits: DataFrame) -> DataFrame:
+        return materialize(hits.groupBy("doc_id").agg(first).toDF("doc_id", "first_item_id"))
 
+    by_seed = passages.groupBy("seed").agg(F.count("*").alias("contexts"), F.min("item_id").alias("lowest"))
+    crowded = by_seed.filter(F.col("contexts") > family.crowd).drop("contexts")
+    if crowded.isEmpty():
+        return first_of(_verified_hits(suspects, passages, family))
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
-    """All columns of the rows that ``flag_contamination`` does not flag."""
-    return without_documents(docs, benchmark_overlaps(docs, benchmark, family))
+    crowded = materialize(crowded)
+    found = first_of(_verified_hits(suspects, materialize(lookup(passages, crowded, ["seed"], "anti")), family))
+    in_crowds = lookup(materialize(lookup(suspects, crowded, ["seed"], "inner")), found, ["doc_id"])
+    undecided = in_crowds.filter("first_item_id IS NULL OR lowest < first_item_id")
+    proven = _proven_hits(undecided, lookup(passages, crowded, ["seed"], "semi"), family)
+    return first_of(proven.select("doc_id", "item_id").union(found))
+
+
+def _proven_hits(suspects: DataFrame, passages: DataFrame, family: SeedFamily) -> DataFrame:
+    """Join both sides on their proofs. Each proof stands for its smallest item, so no hit is multiplied."""
+
+    def own(batch: pa.RecordBatch, proofs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(lengths == batch["needed"].to_numpy()[:, None])
+
+    contexts = passages.selectExpr("item_id", "expected AS context", "needed")
+    offered = _with_proofs(contexts.repartition(shuffle_partitions(contexts), "item_id"), family, own)
+    index = materialize(offered.groupBy("seed").agg(F.min("item_id").alias("item_id")))
+    bloom = suspects.sparkSession.sparkContext.broadcast(_seed_filter(index))
+
+    def likely(batch: pa.RecordBatch, proofs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return _passing(bloom.value, proofs.ravel())
+
+    held = materialize(_with_proofs(suspects.select("doc_id", "context"), family, likely))
+    return lookup(held, index, ["seed"], "inner")
+
+
+def _with_proofs(rows: DataFrame, family: SeedFamily, wanted: Callable[..., np.ndarray]) -> DataFrame:
+    """The rows' first column, and as ``seed`` those proofs of their ``context`` whose flat positions are wanted."""
+    owner = rows.schema[0]
+
+    def expand(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                proofs, lengths = family.proofs(part["context"].flatten().to_numpy().reshape(part.num_rows, -1))
+                chosen = wanted(part, proofs, lengths)
+                owners = part[owner.name].take(chosen // proofs.shape[1])
+                yield pa.record_batch({owner.name: owners, "seed": proofs.ravel()[chosen]})
+
+    return map_batches(rows, expand, StructType([owner]).add("seed", "long"))
 
 
 def _seed_filter(index: DataFrame) -> np.ndarray:

@@ -52,6 +52,29 @@ def test_overlaps_match_brute_force(spark, options):
         assert bag(found.select("doc_id", "item_id")) == bag(expected)
 
 
+@pytest.mark.parametrize("options", [{}, LARGE_TABLES])
+def test_items_built_from_templates_match_brute_force(spark, options):
+    chance, many = random.Random(1), SeedFamily().crowd + 5
+    # Shared words that are too few for an overlap, just enough, far more than enough, and most of a short item.
+    layouts = ((3, 8, 5), (0, 12, 6), (2, 24, 3), (0, 7, 2))
+    items = [
+        f"{prose(chance.random(), before)} {prose(shared, shared)} {prose(chance.random(), after)}"
+        for before, shared, after in layouts
+        for _ in range(many)
+    ]
+    chance.shuffle(items)
+    texts = []
+    for seed, item in enumerate(chance.sample(items, 80)):
+        passage = substituted(item, chance.sample(range(len(item.split())), chance.randint(0, 4)))
+        texts.append(f"{prose(seed + 1000, chance.choice([0, 4]))} {passage}")
+    firsts = [next((at for at, item in enumerate(items) if overlaps(text, item)), None) for text in texts]
+    assert 10 < firsts.count(None) < 70 and len(set(firsts)) > 10
+
+    with session_options(spark, options):
+        flags = flag_contamination(documents(spark, texts), frame(spark, BENCHMARK, list(enumerate(items))))
+        assert bag(flags) == bag((doc_id, first is not None, first) for doc_id, first in enumerate(firsts))
+
+
 def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark):
     item = prose(7, 13)
     edits = [*combinations(range(13), 2), *combinations(range(13), 3)]
@@ -64,8 +87,9 @@ def test_odd_rows_and_odd_items(spark):
     ending = " ".join(LONG_TEXT.split()[-20:])
     items = [(1, ending), (1, ending), (2, None), (3, ""), (None, prose(2, 70)), (4, "two words"), (5, prose(5, 80))]
     docs, benchmark = odd_documents(spark), with_clashing_columns(frame(spark, BENCHMARK, items))
-    flags = flag_contamination(docs, benchmark).select("doc_id", "contaminated", "n_items")
-    assert bag(flags) == bag((row[0], row[0] in (4, 6), int(row[0] in (4, 6))) for row in ODD_ROWS)
+    flags = flag_contamination(docs, benchmark)
+    assert bag(flags) == bag((row[0], row[0] in (4, 6), 1 if row[0] == 4 else None) for row in ODD_ROWS)
+    assert bag(benchmark_overlaps(docs, benchmark).select("doc_id", "item_id")) == bag([(4, 1), (6, None), (None, 5)])
     assert bag(drop_contaminated(docs, benchmark)) == bag(docs.filter("doc_id IS NULL OR doc_id NOT IN (4, 6)"))
 
 
