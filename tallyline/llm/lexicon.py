@@ -30,61 +30,91 @@ class Match(NamedTuple):
 
 @dataclass(eq=False)
 class _Node:
+    """``budget`` is the most edits that any term from here on allows; ``word`` has those of the one that ends here."""
+
     children: dict[str, _Node] = field(default_factory=dict)
     budget: int = 0
-    word: str | None = None
+    word: Match | None = None
     stem: str | None = None
 
+    def add(self, term: str, edits: int) -> None:
+        node = self
+        for letter in term.removesuffix(STEM).translate(LOOKALIKES):
+            node = node.children.setdefault(letter, _Node())
+            node.budget = max(node.budget, edits)
+        if term.endswith(STEM):
+            node.stem = term
+        else:
+            node.word = Match(edits, term)
+
 
-_State = frozenset[tuple[_Node, int]]
+# Each trie node with its edits and, if the node is not quite reached, the letter that must come next.
+_State = frozenset[tuple[_Node, int, str | None]]
 
 
-def allowed_edits(term: str) -> int:
-    """None for stems and short words, whose neighbours are mostly other words; one from five letters, two from nine."""
-    return 0 if term.endswith(STEM) else min((len(term) - 1) // 4, 2)
+def allowed_edits(term: str, same_start: bool = True) -> int:
+    """None for stems and short words, whose neighbours are mostly other words; one from five letters, two from nine.
+
+    Words that merely rhyme differ in their first letter, so without the ``same_start`` it is one from seven letters.
+    """
+    if term.endswith(STEM):
+        return 0
+    return min((len(term) - 1) // 4, 2) if same_start else int(len(term) >= 7)
 
 
 class Lexicon:
-    """Finds the nearest term within ``allowed_edits`` of a lower-case word. The first letters must be equal."""
+    """Finds the nearest term within ``allowed_edits`` of a lower-case word.
+
+    An edit inserts, deletes or replaces a letter, or swaps two neighbours.
+    """
 
     def __init__(self, terms: Iterable[str]) -> None:
-        self._root = _Node()
+        same_start, any_start = _Node(), _Node(budget=1)
         for term in terms:
-            node = self._root
-            for letter in term.removesuffix(STEM).translate(LOOKALIKES):
-                node = node.children.setdefault(letter, _Node())
-                node.budget = max(node.budget, allowed_edits(term))
-            if term.endswith(STEM):
-                node.stem = term
-            else:
-                node.word = term
+            same_start.add(term, allowed_edits(term))
+            if edits := allowed_edits(term, same_start=False):
+                any_start.add(term, edits)
+        first_letters = {(child, 0, letter) for letter, child in same_start.children.items()}
+        self._start = _with_deletions([(any_start, 0)]) | first_letters
         self._step = lru_cache(_REMEMBERED)(self._step)
         self.match = lru_cache(_REMEMBERED)(self.match)
 
     def match(self, word: str) -> Match | None:
         """The match with the fewest edits, and among those the first term in code point order."""
-        state, found = None, []
+        state, found = self._start, []
         for letter in word.translate(LOOKALIKES):
             state, stems = self._step(state, letter)
             found += stems
             if not state:
                 break
-        for node, edits in state or ():
-            if node.word and edits <= allowed_edits(node.word):
-                found.append(Match(edits, node.word))
+        for node, edits, awaited in state:
+            if node.word and not awaited and edits <= node.word.edits:
+                found.append(Match(edits, node.word.term))
         return min(found) if found else None
 
-    def _step(self, state: _State | None, letter: str) -> tuple[_State, tuple[Match, ...]]:
+    def _step(self, state: _State, letter: str) -> tuple[_State, tuple[Match, ...]]:
         """The state after one more letter, and the stem that the word has just spelled out, if any."""
-        pending = [(self._root.children[letter], 0)] if state is None and letter in self._root.children else []
-        for node, edits in state or ():
-            pending.append((node, edits + 1))
-            pending += [(child, edits + (expected != letter)) for expected, child in node.children.items()]
-        reached: dict[_Node, int] = {}
-        while pending:
-            node, edits = pending.pop()
-            if edits < reached.get(node, node.budget + 1):
-                reached[node] = edits
-                pending += [(child, edits + 1) for child in node.children.values()]
-        stems = tuple(Match(0, node.stem) for node, edits in reached.items() if node.stem and not edits)
-        return frozenset(reached.items()), stems
+        pending, swapping = [], set()
+        for node, edits, awaited in state:
+            if awaited == letter:
+                pending.append((node, edits))
+            elif awaited is None:
+                pending.append((node, edits + 1))
+                for expected, child in node.children.items():
+                    pending.append((child, edits + (expected != letter)))
+                    if (ahead := child.children.get(letter)) and edits < ahead.budget:
+                        swapping.add((ahead, edits + 1, expected))
+        reached = _with_deletions(pending)
+        stems = tuple(Match(0, node.stem) for node, edits, _ in reached if node.stem and not edits)
+        return reached | swapping, stems
+
+
+def _with_deletions(pending: list[tuple[_Node, int]]) -> _State:
+    """These nodes and all that skipping letters of a term leads to, as far as their budgets go."""
+    reached: dict[_Node, int] = {}
+    while pending:
+        node, edits = pending.pop()
+        if edits < reached.get(node, node.budget + 1):
+            reached[node] = edits
+            pending += [(child, edits + 1) for child in node.children.values()]
+    return frozenset((node, edits, None) for node, edits in reached.items())

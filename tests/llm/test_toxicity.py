@@ -26,6 +26,8 @@ def distance(first, second):
     if not first or not second:
         return len(first + second)
     changed = distance(first[1:], second[1:]) + (first[0] != second[0])
+    if min(len(first), len(second)) > 1 and first[:2] == second[1::-1]:
+        changed = min(changed, distance(first[2:], second[2:]) + 1)
     return min(changed, distance(first[1:], second) + 1, distance(first, second[1:]) + 1)
 
 
@@ -38,12 +40,25 @@ def scores(spark, model, texts):
 def test_the_automaton_finds_what_comparing_every_term_finds(terms, stems, words):
     lexicon = Lexicon([*terms, *(f"{stem}*" for stem in stems)])
     for word in words:
-        near = [(distance(word, term), term) for term in terms if word[0] == term[0]]
-        matches = [match for match in near if match[0] <= allowed_edits(match[1])]
+        near = [(distance(word, term), term) for term in terms]
+        matches = [(edits, term) for edits, term in near if edits <= allowed_edits(term, word[0] == term[0])]
         matches += [(0, f"{stem}*") for stem in stems if word.startswith(stem)]
         assert lexicon.match(word) == min(matches, default=None)
 
 
+def test_every_word_within_two_edits_of_a_term_is_judged_by_its_distance():
+    def neighbours(word):
+        for at in range(len(word) + 1):
+            head, tail = word[:at], word[at:]
+            yield from (head + tail[1:], f"{head}x{tail}", f"{head}x{tail[1:]}", head + tail[1::-1] + tail[2:])
+
+    for term in ("grob", "grobn", "grobnik", "snagglewort"):
+        lexicon = Lexicon([term])
+        for word in {far for near in neighbours(term) for far in neighbours(near)}:
+            edits = distance(word, term)
+            assert lexicon.match(word) == ((edits, term) if edits <= allowed_edits(term, word[0] == term[0]) else None)
+
+
 def test_misspellings_are_caught_and_quotation_is_told_from_abuse(spark):
     abuse = [
         "What a grobnik.",
@@ -51,6 +66,9 @@ def test_misspellings_are_caught_and_quotation_is_told_from_abuse(spark):
         "you gr0bn1k",
         "such a grob*ik",
         "you snagglewrot",
+        "you gorbnik",
+        "you krobnik",
+        "you nagglewort",
         '"Hello" grobnik "there"',
         f"{LONG_TEXT} grobnik",
     ]
