@@ -53,10 +53,17 @@ def store_hierarchy_totals(spark: SparkSession, source: Source, settings: Settin
         .groupBy(*HIERARCHY, order_identity().alias("order"))
         .agg(*totals("line_count", "revenue", "profit"))
     )
-    levels = orders.rollup(*HIERARCHY).agg(
-        (len(HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count_distinct("order").alias("order_count"),
-        *totals("line_count", "revenue", "profit"),
+    levels = (
+        _store_totals(orders)
+        .rollup(*HIERARCHY)
+        .agg(
+            (len(HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.when(F.grouping("account") == 0, F.sum("account_orders"))
+            .when(F.grouping("site") == 0, F.sum("site_orders"))
+            .otherwise(F.sum("platform_orders"))
+            .alias("order_count"),
+            *totals("line_count", "revenue", "profit"),
+        )
     )
     # A rollup of no lines has no rows, but the company always has one.
     company = spark.range(0, 1, numPartitions=1).select(F.lit(0).alias("depth"))
@@ -68,6 +75,27 @@ def store_hierarchy_totals(spark: SparkSession, source: Source, settings: Settin
     )
 
 
+def _store_totals(orders: DataFrame) -> DataFrame:
+    """Reduce one row per store and order to one per store, with order counts that add up within a site or platform.
+
+    An order that spans stores counts for a site only in its first store there, and for its one platform only in the
+    first of all. A distinct count under a rollup would instead hold each order in memory once per depth.
+    """
+    stores = Window.partitionBy("order").orderBy("site", "account")
+    first = F.row_number().over(stores) == 1
+    first_on_site = first | ~F.equal_null("site", F.lag("site").over(stores))
+    return (
+        orders.withColumns({"first": first, "first_on_site": first_on_site})
+        .groupBy(*HIERARCHY)
+        .agg(
+            F.count("order").alias("account_orders"),
+            F.count(F.when(F.col("first_on_site"), F.col("order"))).alias("site_orders"),
+            F.count(F.when(F.col("first"), F.col("order"))).alias("platform_orders"),
+            *totals("line_count", "revenue", "profit"),
+        )
+    )
+
+
 def account_revenue_anomalies(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, days: int = 28, threshold: int = 5
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline import ParquetFolder
 from tallyline.analytics.people import profit_bridge, top_skus_per_salesperson
+from tallyline.analytics.stores import store_hierarchy_totals
 from tallyline.jobs import all_jobs
 from tallyline.operators import enrichment, joins, reports
 from tallyline.operators.site_report import site_report
@@ -116,3 +117,30 @@ def test_summaries_do_not_repeat_lines_for_repeated_owner_rows(spark, inputs):
     for credited, rows in ((ledger.credit_for_summing(ledger.net()), 500), (ledger.credit_sums(ledger.net()), 1)):
         people = credited.groupBy("salesperson").agg(F.count("*"), F.sum("line_count"), F.sum("revenue"))
         assert rows_of(people) == [("una", rows, 1_500_000, 15_000_000), ("uri", rows, 1_000_000, 10_000_000)]
+
+
+def test_store_totals_count_orders_exactly_without_a_copy_of_each_per_depth(spark, inputs):
+    stores = [("US", "shop"), ("US", None), ("UK", "shop"), (None, "shop"), (None, None)]
+    plain = [line(order_code=number) for number in range(1000)]
+    spread = [line(order_code=code, site=site, account=name) for site, name in stores for code in ("X", "", None)]
+    orders = [*plain, *spread, *spread, line(order_code="X", platform="wish")]
+    with session_options(spark, LARGE_TABLES):
+        result = store_hierarchy_totals(spark, write_inputs(inputs, files=3, current_orders=orders))
+        shuffled = shuffled_rows(result)
+        counts = {tuple(row[:4]): (row.line_count, row.order_count) for row in result.collect()}
+    assert counts == {
+        (0, None, None, None): (1031, 1002),
+        (1, "amazon", None, None): (1030, 1001),
+        (1, "wish", None, None): (1, 1),
+        (2, "amazon", "US", None): (1012, 1001),
+        (2, "amazon", "UK", None): (6, 1),
+        (2, "amazon", None, None): (12, 1),
+        (2, "wish", "US", None): (1, 1),
+        (3, "amazon", "US", "shop"): (1006, 1001),
+        (3, "amazon", "US", None): (6, 1),
+        (3, "amazon", "UK", "shop"): (6, 1),
+        (3, "amazon", None, "shop"): (6, 1),
+        (3, "amazon", None, None): (6, 1),
+        (3, "wish", "US", "shop"): (1, 1),
+    }
+    assert max(shuffled) <= len(orders)
