@@ -48,11 +48,20 @@ class IncrementalTable:
         """The version of each delivery that the table holds, by name."""
         return {name: entry["version"] for name, entry in _manifest(self.spark, self.root)["deliveries"].items()}
 
-    def merge(self, delivery: str, rows: DataFrame, combine: Combine, version: str = "") -> None:
+    def merge(
+        self,
+        delivery: str,
+        rows: DataFrame,
+        combine: Combine,
+        version: str = "",
+        *,
+        partitions: Sequence[str] | None = None,
+    ) -> None:
         """Replace the partitions in which ``rows`` fall with ``combine(their stored rows, rows)``.
 
         Other partitions are not even opened. A delivery that the table holds in this ``version`` changes nothing.
         If it holds another version, that one's partitions are combined too, and ``combine`` must withdraw it.
+        A caller who knows all partition values of ``rows`` can save a scan by giving them, as text, in ``partitions``.
         """
         manifest = _manifest(self.spark, self.root)
         slots, earlier = manifest["slots"], manifest["deliveries"].get(delivery, {"version": None, "shelves": []})
@@ -61,7 +70,7 @@ class IncrementalTable:
             return
 
         if slots:
-            shelves = self._shelves_of(rows)
+            shelves = self._shelves_of(rows, partitions)
             touched = {shelf: slots.pop(shelf, None) for shelf in {*shelves, *earlier["shelves"]}}
             slots |= self._rewrite(combine(self._read(touched), rows), touched)
         else:
@@ -74,9 +83,11 @@ class IncrementalTable:
         manifest |= {"number": manifest["number"] + 1, "schema": self.schema.jsonValue()}
         filesystem.replace_text(self.spark, f"{self.root}/manifest-{manifest['number'] % 2}.json", json.dumps(manifest))
 
-    def _shelves_of(self, rows: DataFrame) -> list[str]:
+    def _shelves_of(self, rows: DataFrame, known: Sequence[str] | None) -> list[str]:
         if not self._is_partitioned:
             return [_ONLY_SHELF]
+        if known is not None:
+            return list(known)
         # One value per folder, so the list is no longer than Spark's own listing of the table.
         return [shelf for (shelf,) in rows.select(self._shelf).distinct().collect()]
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import itertools
 import pkgutil
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -84,6 +85,21 @@ def shuffled_rows(result: DataFrame) -> list[int]:
     return list(walk(result._jdf.queryExecution().executedPlan()))
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many rows all of its jobs read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def csv_records(folder: Path) -> list[list[str]]:
     """The header and the records of a CSV output, as Python's own reader sees them."""
     headers, records = [], []

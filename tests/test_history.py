@@ -22,7 +22,7 @@ from tallyline.settings import DEFAULTS
 from tallyline.sinks.incremental import IncrementalTable, adding_on, read_incremental
 from tallyline.vocabulary import CURRENT, PRIOR
 from tests.comparison import assert_same, defined, rows_of
-from tests.support import csv_records, data_files, frame, stopped_at
+from tests.support import LARGE_TABLES, csv_records, data_files, frame, rows_read, session_options, stopped_at
 from tests.tables import deliver, line, write_inputs
 
 COUNTS = "name string, amount bigint, part int"
@@ -95,6 +95,38 @@ def test_the_history_rewrites_only_the_months_of_the_merged_lines(spark, inputs,
     assert spark.read.parquet(str(output / "quarantine" / "delivery=202401")).count() == 1
 
 
+@pytest.mark.parametrize("options", [{}, LARGE_TABLES], ids=["broadcast", "shuffled"])
+def test_a_first_load_scans_its_lines_twice_and_a_merge_scans_stored_lines_three_times(spark, inputs, output, options):
+    prior, current = ([line(order_code=number) for number in range(start, start + 1000)] for start in (0, 995))
+    ledger = Ledger(spark, write_inputs(inputs, prior_orders=prior, current_orders=current), DEFAULTS)
+    with session_options(spark, options):
+        loaded = rows_read(spark, lambda: merge_into_history(str(output), "202401", "first", ledger.typed(PRIOR)))
+        merged = rows_read(spark, lambda: merge_into_history(str(output), "202402", "first", ledger.typed(CURRENT)))
+    assert len(prior) <= loaded <= 2 * len(prior)
+    assert merged < 3 * len(prior) + 4 * len(current) + 100
+    assert read_history(spark, str(output)).count() == 1995
+
+
+def test_a_merge_quarantines_whole_lines_with_their_repeats_and_leaves_their_months(spark, inputs, settings, output):
+    december, blank = {"paid_at": "2023-12-30"}, dict.fromkeys(set(ORDER_COLUMNS) - {"platform"})
+    rejected = [line(order_code="", **december)] * 2 + [line(**blank)]
+    bare = line(**{**blank, "order_code": "1"})
+    source = write_inputs(inputs, prior_orders=[line(**december), bare], current_orders=[*rejected, bare, bare])
+
+    assert_same(order_history_upsert(spark, source, settings), defined(source, "order_history_upsert"))
+    expected = Ledger(spark, source, settings).typed(CURRENT).filter("order_code IS DISTINCT FROM '1'").drop("period")
+    assert_same(spark.read.parquet(str(output / "order_history" / "quarantine" / "delivery=202402")), expected)
+    assert len(list(output.rglob("shelf=202312"))) == 1
+
+
+def test_the_only_delivery_can_be_corrected_and_followed_by_an_empty_one(spark, tmp_path, output):
+    runs = [("202401", [line(paid_at="2023-12-30")]), ("202401", [line(profit="9")] * 2), ("202402", [])]
+    for run, (delivery, orders) in enumerate(runs):
+        source = ParquetFolder(write_inputs(tmp_path / str(run), current_orders=orders), spread_over=2)
+        merge_into_history(str(output), delivery, str(run), Ledger(spark, source, DEFAULTS).typed(CURRENT))
+    assert rows_of(read_history(spark, str(output)).select("pay_month", "profit")) == [("202402", 9)] * 2
+
+
 def test_a_withdrawn_correction_brings_the_earlier_line_back(spark, tmp_path, settings):
     for run, (current, expected) in enumerate([([line(profit="9")], (9, "replaced")), ([], (2, "kept"))]):
         this_month = write_inputs(tmp_path / str(run), prior_orders=[line()], current_orders=current)
