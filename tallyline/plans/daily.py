@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.measures import as_doubles
+from tallyline.functions.lines import has_value
+from tallyline.functions.measures import as_doubles, totals
 from tallyline.operators import reports
 from tallyline.operators.attribution import normalise_salesperson
 from tallyline.operators.site_report import BUCKET_INPUTS, site_report
@@ -25,6 +26,18 @@ from tallyline.workspace import materialize, short_lived_scratch
 SITE_REPORT_INPUTS = ("order_type", *BUCKET_INPUTS, "revenue", "profit")
 PRIOR_REPORT_INPUTS = (*SITE_REPORT_INPUTS, "salesperson", "developer", "developed_flag")
 
+# The detail in which the reports need each period's amounts. A grouping is named after a column that no other has.
+PRIOR_GROUPINGS = {
+    "salesperson": ("salesperson",),
+    "developer": ("developer", "developed_flag"),
+    "site": (*BUCKET_INPUTS, "order_type"),
+}
+CURRENT_GROUPINGS = {
+    **PRIOR_GROUPINGS,
+    "salesperson": ("salesperson", "stock_class", "order_type", "below_zero"),
+    "account": ("account", "warehouse"),
+}
+
 
 def daily_run(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, database: Database | None = None
@@ -87,18 +100,31 @@ def _credit_both_periods(ledger: Ledger, this_month: Callable[[Ledger], DataFram
     )
 
 
-def _write_reports(outputs: Outputs, current: DataFrame, prior: DataFrame) -> dict[str, DataFrame]:
-    both_periods = current.select(F.lit(CURRENT).alias("period"), *SITE_REPORT_INPUTS).union(
-        prior.select(F.lit(PRIOR), *SITE_REPORT_INPUTS)
+def _stored_sums(lines: DataFrame, groupings: Mapping[str, Sequence[str]], *amounts: str) -> dict[str, DataFrame]:
+    """Sum by all groupings in one scan. One grouping by all of their columns could be nearly as long as the lines."""
+    keys = dict.fromkeys(key for by in groupings.values() for key in by)
+    summed_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in groupings)).alias("summed_by")
+    sums = materialize(lines.groupingSets(list(groupings.values()), *keys).agg(summed_by, *totals(*amounts)))
+    return {name: sums.filter(has_value("summed_by", name)).select(*by, *amounts) for name, by in groupings.items()}
+
+
+def _write_reports(outputs: Outputs, current_lines: DataFrame, prior_lines: DataFrame) -> dict[str, DataFrame]:
+    spark, signed = current_lines.sparkSession, current_lines.withColumn("below_zero", F.col("profit") < 0)
+    current, prior = run_together(
+        spark,
+        partial(_stored_sums, signed, CURRENT_GROUPINGS, "revenue", "profit", "stock_value"),
+        partial(_stored_sums, prior_lines, PRIOR_GROUPINGS, "revenue", "profit"),
     )
+    current_sites = current["site"].select(F.lit(CURRENT).alias("period"), *SITE_REPORT_INPUTS)
+    prior_sites = prior["site"].select(F.lit(PRIOR), *SITE_REPORT_INPUTS)
     summaries = {
-        "salesperson_scorecard": reports.salesperson_scorecard(current),
-        "salesperson_by_class": reports.salesperson_by_class(current),
-        "account_report": reports.account_report(current),
-        "developer_current": reports.developer_totals(current),
-        "developer_prior": reports.developer_totals(prior),
-        "salesperson_prior": reports.salesperson_totals(prior),
-        "site_report": site_report(both_periods),
+        "salesperson_scorecard": reports.salesperson_scorecard(current["salesperson"]),
+        "salesperson_by_class": reports.salesperson_by_class(current["salesperson"]),
+        "account_report": reports.account_report(current["account"]),
+        "developer_current": reports.developer_totals(current["developer"]),
+        "developer_prior": reports.developer_totals(prior["developer"]),
+        "salesperson_prior": reports.salesperson_totals(prior["salesperson"]),
+        "site_report": site_report(current_sites.union(prior_sites)),
     }
     writes = (partial(outputs.report, name, summary) for name, summary in summaries.items())
-    return dict(zip(summaries, run_together(current.sparkSession, *writes)))
+    return dict(zip(summaries, run_together(spark, *writes)))

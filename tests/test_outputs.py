@@ -12,12 +12,12 @@ from hypothesis import settings as hypothesis_settings
 
 from tallyline.audits.orders import order_quarantine
 from tallyline.filesystem import exists
-from tallyline.plans import daily, statements
+from tallyline.plans import daily, reports, statements
 from tallyline.sinks.csv_files import write_lines
 from tallyline.sinks.tables import refresh_file_table
 from tallyline.workspace import materialize, shared_folder, short_lived_scratch
 from tests.comparison import assert_same, defined, rows_of
-from tests.support import csv_records, frame, stopped_at
+from tests.support import csv_records, frame, rows_read, stopped_at
 from tests.tables import line, write_inputs
 
 TEXT = strategies.none() | strategies.text(alphabet=',"\\\r\n\t #a灯😀', max_size=6)
@@ -75,6 +75,29 @@ def test_a_stopped_daily_run_is_completed_by_running_it_again(spark, samples, se
     assert profit["salesperson_scorecard"] == profit["salesperson_by_class"] == pytest.approx(detail)
 
 
+def test_the_daily_reports_share_one_scan_of_the_credited_lines(spark, inputs, settings):
+    current, prior = [line()] * 2000, [line(paid_at="2024-01-10")] * 2000
+    source = write_inputs(inputs, current_orders=current, prior_orders=prior)
+    read = rows_read(spark, lambda: daily.daily_run(spark, source, settings))
+    # All lines are credited and summed. This month's are also written to three outputs and read back from each.
+    needed = 8 * len(current) + 2 * len(prior)
+    assert needed <= read < needed + 200
+
+
+def test_the_daily_run_writes_the_same_reports_as_their_own_jobs(spark, awkward, tmp_path, settings, output):
+    daily.daily_run(spark, awkward, settings)
+    apart = tmp_path / "apart"
+    people = (reports.salesperson_scorecard, reports.salesperson_by_class, reports.salesperson_prior)
+    for job in (*people, reports.account_report, reports.developer_report, reports.site_report):
+        job(spark, awkward, replace(settings, output_dir=str(apart)))
+
+    def written(folder):
+        return {report.name: csv_records(report) for report in (folder / "reports").iterdir()}
+
+    assert len(written(output)) == 7
+    assert written(output) == written(apart)
+
+
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, inputs, settings, output):
     # The unreadable values are made up for the test.
     source = write_inputs(inputs, current_orders=[line(), line(revenue=""), *[line(profit="?", paid_at="soon")] * 2])
