Shuffle rare lines only once in stream_distinct_lines

Symptom: stream_distinct_lines wrote and read 440 MB of shuffle for 0.04 GB of orders.
Evidence: Every line was shuffled twice (219 and 221 MB). The first shuffle only keeps a flood of one line from landing on one task, and it dropped 7,456 of 1,452,842 rows.
Fix: Sketch the frequent items in a folder's new files and let all other lines of those files skip the first shuffle. Floods, backdated files, files that arrive while polling, other sources and streams that are already under way keep both steps.
Effect: at 1 GB of input CPU 961 -> 768 s, shuffle 4.51 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.15 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4037 -> 3082 s, shuffle 26.96 -> 13.22 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 6.81 GB, longest task 40 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1018 -> 696 s, shuffle 4.45 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.10 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -40,6 +40,13 @@ def first_name(spark: SparkSession, folder: str) -> str | None:
     return next((name for name in names_in(spark, folder) if not name.startswith(("_", "."))), None)
 
 
+def newest_time(spark: SparkSession, folder: str) -> int:
+    """When the newest file in a small folder was written, in microseconds. It is -1 if there is none."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return max((1000 * entry.getModificationTime() for entry in entries), default=-1)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, and the folders above it."""
     system, location = _locate(spark, path)

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline import filesystem
 from tallyline.functions.dates import hours
 from tallyline.functions.lines import is_filled, is_refund, is_sale
 from tallyline.functions.measures import as_doubles
+from tallyline.operators.joins import shuffle_partitions
 from tallyline.plans.ledger import Ledger
-from tallyline.schemas import ITEM_KEY, ORDER_COLUMNS, STATEMENT_COLUMNS, line_schema
+from tallyline.schemas import ITEM_KEY, ORDER_COLUMNS, ORDER_TABLES, STATEMENT_COLUMNS, line_schema
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sinks.tables import append_delivery, read_stored
-from tallyline.sources.inputs import Source
+from tallyline.sources.inputs import InputError, Source
+from tallyline.sources.versions import written_at
 from tallyline.streaming.feed import CATCH_UP, Feed
 from tallyline.vocabulary import CURRENT, PRIOR
 from tallyline.workspace import output_folder
 
 REFUND_WINDOW_HOURS = 720
 
+# A sketch with this many counters misses no item that holds more than 0.2% of the lines, however many there are.
+SKETCH_COUNTERS = 3000
+
 
 def stream_statement(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, feed: Feed = CATCH_UP
@@ -39,22 +47,58 @@ def stream_distinct_lines(
     """Store each typed order line once, however often and however much later the feed delivers it again.
 
     The state holds only a SHA-256 digest of each line. Copies are first dropped among those of one input
-    partition, so a flood of one line does not land on one task.
+    partition, so a flood of one line does not land on one task. That takes a shuffle of its own, which the
+    lines that are known to be rare skip.
     """
     root = f"{output_folder(spark, settings)}/live/distinct_lines"
     digest = F.unhex(F.sha2(F.to_json(F.struct(*ORDER_COLUMNS)), 256))
-    new_lines = (
-        feed.typed(spark, source, settings)
-        .withColumns({"digest": digest, "input_partition": F.spark_partition_id()})
-        .dropDuplicates(["digest", "input_partition"])
-        .dropDuplicates(["digest"])
-        .select(*ORDER_COLUMNS)
-    )
+    arriving = feed.typed(spark, source, settings).withColumn("digest", digest)
+    ledger = Ledger(spark, source, replace(settings, typed_dir=None))
+    if _settle_on_bypass(ledger, root):
+        marked = arriving.withColumn("rare", _known_to_be_rare(ledger, root))
+        thinned = marked.filter("rare").union(_once_per_input_partition(marked.filter("NOT rare")))
+    else:
+        thinned = _once_per_input_partition(arriving)
+    new_lines = thinned.dropDuplicates(["digest"]).select(*ORDER_COLUMNS)
     writer = new_lines.writeStream
     feed.run(spark, writer.foreachBatch(lambda lines, number: append_delivery(lines, f"{root}/rows", number)), root)
     return as_doubles(read_stored(spark, f"{root}/rows", new_lines.schema))
 
 
+def _once_per_input_partition(lines: DataFrame) -> DataFrame:
+    placed = lines.withColumn("input_partition", F.spark_partition_id())
+    return placed.dropDuplicates(["digest", "input_partition"]).drop("input_partition")
+
+
+def _settle_on_bypass(ledger: Ledger, root: str) -> bool:
+    """Whether the stream has a branch for rare lines. Spark resumes it only with the branches that it began with."""
+    spark, marker = ledger.spark, f"{root}/has_bypass"
+    if ledger.reads_files(ORDER_TABLES[CURRENT]) and not filesystem.exists(spark, f"{root}/checkpoint"):
+        filesystem.write_bytes(spark, marker, b"")
+    return filesystem.exists(spark, marker)
+
+
+def _known_to_be_rare(ledger: Ledger, root: str) -> Column:
+    """Whether a line is in the files written between the last delivery and now, and its item is rare in them.
+
+    This only decides which way a line takes, never whether it is stored. A branch skips the files that cannot
+    hold any of its lines, so without frequent items each file is read by just one.
+    """
+    if not ledger.reads_files(ORDER_TABLES[CURRENT]):
+        return F.lit(False)
+    since, item = filesystem.newest_time(ledger.spark, f"{root}/checkpoint/commits"), F.xxhash64(*ITEM_KEY)
+    sketch = F.call_function("approx_top_k", item, F.lit(SKETCH_COUNTERS), F.lit(SKETCH_COUNTERS))
+    try:
+        waiting = ledger.reported_rows(ORDER_TABLES[CURRENT]).filter(written_at() > since)
+        line_count, until, leaders = waiting.agg(F.count("*"), F.max(written_at()), sketch).first()
+    except InputError:
+        # A stream may start before its first file arrives.
+        line_count, until, leaders = 0, None, []
+    # As in lookups, a key is frequent if it exceeds a quarter of a task's fair share.
+    frequent = [key for key, count in leaders if count * 4 * shuffle_partitions(waiting) > line_count]
+    return written_at().between(since + 1, until or since) & ~item.isin(frequent)
+
+
 def stream_refund_matches(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, feed: Feed = CATCH_UP, salts: int = 8
 ) -> DataFrame:

@@ -87,6 +87,17 @@ def shuffled_rows(result: DataFrame) -> list[int]:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run an action, and return how many rows all of its jobs read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_received(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """Run an action, and return how many rows were shuffled to the stages that write files, and to all stages."""
+    stages = _stages_of(spark, action)
+    writing = [stage for stage in stages if stage.outputRecords()]
+    return sum(stage.shuffleReadRecords() for stage in writing), sum(stage.shuffleReadRecords() for stage in stages)
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -97,7 +108,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
-    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [core.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def csv_records(folder: Path) -> list[list[str]]:

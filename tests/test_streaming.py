@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -10,7 +11,7 @@ from datetime import datetime
 
 import pytest
 
-from tallyline import Frames
+from tallyline import Frames, ParquetFolder
 from tallyline.plans.reports import site_report
 from tallyline.schemas import ORDER_COLUMNS, ORDER_TABLES, text_schema
 from tallyline.sinks.csv_files import write_lines
@@ -18,7 +19,7 @@ from tallyline.streaming import lines, totals, watches
 from tallyline.streaming.feed import Feed
 from tallyline.streaming.file_ingest import ingest_order_files
 from tests.comparison import assert_same, defined, rows_of
-from tests.support import session_options, stopped_at
+from tests.support import rows_read, rows_received, session_options, stopped_at
 from tests.tables import awkward_tables, deliver, line, write_inputs
 
 FILE_BY_FILE = Feed(files_per_delivery=1)
@@ -50,6 +51,59 @@ def test_deliveries_and_a_restart_do_not_change_the_result(spark, inputs, settin
     assert_same(job(spark, source, settings, feed=FILE_BY_FILE), expected)
 
 
+def test_distinct_lines_are_shuffled_once_and_a_flood_is_thinned_before_it_meets(spark, inputs, settings, output):
+    def run():
+        return lines.stream_distinct_lines(spark, inputs, settings)
+
+    orders = [line(order_code=number) for number in range(1000)]
+    write_inputs(inputs, files=2, current_orders=orders)
+    assert rows_received(spark, run)[1] < 1010
+
+    deliver(inputs, "current_orders", [*orders, *orders[:1] * 5000, line(sku="B")])
+    at_the_end, in_all = rows_received(spark, run)
+    assert 1000 < at_the_end < 1010
+    assert in_all < 6020
+    assert run().count() == 1001
+    # Both branches must take the same files in each delivery, so they keep one list of them.
+    assert len(list((output / "live" / "distinct_lines" / "checkpoint" / "sources").iterdir())) == 1
+
+
+@pytest.mark.parametrize("begins_as_folder", [False, True])
+def test_distinct_lines_resume_with_the_branches_that_they_began_with(spark, inputs, settings, begins_as_folder):
+    folder = write_inputs(inputs, current_orders=[line()])
+    orders = spark.readStream.schema(text_schema(ORDER_COLUMNS)).parquet(f"{folder}/current_orders.parquet")
+    frames = Frames({"current_orders": orders})
+    first, second = (folder, frames) if begins_as_folder else (frames, folder)
+    lines.stream_distinct_lines(spark, first, settings)
+    deliver(inputs, "current_orders", [line(), line(sku="B")])
+    assert lines.stream_distinct_lines(spark, second, settings).count() == 2
+
+
+def test_a_flood_in_a_backdated_file_is_thinned_and_older_files_are_not_read_again(spark, inputs, settings):
+    def run():
+        return lines.stream_distinct_lines(spark, inputs, settings)
+
+    write_inputs(inputs, current_orders=[line(order_code=number) for number in range(1000)])
+    run()
+    deliver(inputs, "current_orders", [line(order_code=number, sku="B") for number in range(100)])
+    assert rows_read(spark, run) <= 200
+
+    deliver(inputs, "current_orders", [line(sku="flood")] * 5000)
+    os.utime(inputs / "current_orders.parquet" / "0002.parquet", (1, 1))
+    deliver(inputs, "current_orders", [line(order_code=number, sku="C") for number in range(100)])
+    assert rows_received(spark, run)[0] == 101
+    assert_same(run(), defined(inputs, "stream_distinct_lines"))
+
+
+def test_lines_with_null_and_empty_values_are_stored_once_whether_rare_or_frequent(spark, inputs, settings):
+    blanks = [line(**dict.fromkeys(set(ORDER_COLUMNS) - {"platform"}, blank)) for blank in (None, "", " ")]
+    source = ParquetFolder(str(inputs), spread_over=2)
+    for orders in (blanks * 100, blanks + [line(order_code=number) for number in range(100)], []):
+        deliver(inputs, "current_orders", orders, [f"column{number}" for number in range(16)])
+        stored = lines.stream_distinct_lines(spark, source, settings)
+    assert stored.count() == stored.distinct().count() == 103
+
+
 def test_refunds_and_sales_pair_across_restarts_whichever_comes_first(spark, inputs, settings):
     refund = line(order_type="refund", paid_at="2024-02-09 12:00:00")
     source = write_inputs(inputs, current_orders=[refund])
